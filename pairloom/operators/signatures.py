@@ -1,0 +1,129 @@
+"""Prefix filtering: the few tokens of a set on which it must meet any similar set.
+
+Put all tokens in one order, rarest first. Two sets that share ``o`` tokens share one among the first
+``size - o + 1`` of each, so only these prefixes are joined (Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection"). Any order gives every match; a good one gives few other candidates.
+Tokens are handled as hashes here. A collision can only add a candidate, which scoring removes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairloom.functions.bitmaps import BITMAP, bitmap_aggregates, overlap_bound
+from pairloom.functions.columns import side
+from pairloom.functions.scores import SLACK
+from pairloom.plans.limits import BROADCAST_ROWS
+from pairloom.plans.scratch import measure
+from pairloom.plans.skew import salted_lookup, tile_crowded
+
+SIGNATURE = ("size", "min_score", "prefix", *BITMAP)
+SIGNATURE_SCHEMA = "size int, min_score double, prefix array<bigint>, " + ", ".join(
+    f"{word} bigint" for word in BITMAP
+)
+
+# A token's code sorts rarest first: its count on a log scale lies above this many bits of its hash.
+HASH_BITS = 56
+
+JACCARD_OVERLAP = "min_score_a / (1 + min_score_a) * (size_a + size_b)"
+
+
+@dataclass(frozen=True)
+class TokenOrder:
+    """``counts`` of the sets that hold each ``token_hash``, for tokens in more than one set."""
+
+    counts: DataFrame
+    largest: int
+
+    SCHEMA = "token_hash bigint, holders bigint"
+
+    @staticmethod
+    def count(sets: DataFrame) -> DataFrame:
+        """The ``counts`` of the tokens of ``sets``, for callers that store them."""
+        counts = _token_hashes(sets).groupBy("token_hash").agg(F.count("*").alias("holders"))
+        return counts.where("holders > 1")
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "TokenOrder":
+        """The order that stored ``counts`` define."""
+        return cls(counts, counts.agg(F.max("holders")).first()[0] or 0)
+
+    @classmethod
+    def learn(cls, sets: DataFrame) -> "TokenOrder":
+        """The order of the tokens of ``sets``, for use in this run."""
+        counts, figures = measure(cls.count(sets), largest=F.max("holders"))
+        return cls(counts, figures.largest)
+
+    def sign(self, sets: DataFrame, min_score: Column, whole: bool = False) -> DataFrame:
+        """``id`` and the ``SIGNATURE`` of each set, for matching at ``min_score`` or above.
+
+        The prefix holds the codes of the leading tokens, or of all if ``whole``. Tokens that the
+        order does not know count as the rarest.
+        """
+        tokens = _token_hashes(
+            sets, "id", F.size("tokens").alias("size"), min_score.cast("double").alias("min_score")
+        )
+        counted = salted_lookup(
+            tokens,
+            self.counts,
+            ["token_hash"],
+            count="holders",
+            largest=self.largest,
+            salt_by="id",
+            how="left",
+        )
+        level = "if(holders IS NULL, 0L, least(floor(3 * log2(holders)), 127))"
+        code = f"shiftleft({level}, {HASH_BITS}) | shiftrightunsigned(token_hash, {64 - HASH_BITS})"
+        length = "size" if whole else f"size + 1 - int(ceil(min_score * size - {SLACK}))"
+        return (
+            counted.withColumn("code", F.expr(code))
+            .groupBy("id", "size", "min_score")
+            .agg(
+                F.expr(f"slice(sort_array(collect_list(code)), 1, {length}) AS prefix"),
+                *bitmap_aggregates("code"),
+            )
+        )
+
+
+def postings(signed: DataFrame, *keep: str) -> DataFrame:
+    """One row per prefix ``code`` of a set; ``rest`` counts that token and those after it."""
+    return signed.select(
+        "id", "size", "min_score", *BITMAP, *keep, F.posexplode("prefix").alias("place", "code")
+    ).selectExpr("* EXCEPT (place)", "size - place AS rest")
+
+
+def shared_postings(signed: DataFrame, *keep: str) -> DataFrame:
+    """``postings`` without tokens that only one set holds. The order must know all the sets."""
+    return postings(signed, *keep).where(F.col("code") >= 1 << HASH_BITS)
+
+
+def candidates(
+    left: DataFrame,
+    right: DataFrame,
+    condition: str = "true",
+    *,
+    overlap: str = JACCARD_OVERLAP,
+    on: Sequence[str] = ("code",),
+    left_rows: int | None = None,
+) -> DataFrame:
+    """The distinct ``id_a, id_b`` of two tables of postings that could share ``overlap`` tokens.
+
+    ``condition`` and ``overlap`` are SQL over both sides' columns. If ``left_rows`` says that the
+    left side is small, it is broadcast and the right side is only scanned.
+    """
+    possible = F.expr(
+        f"({condition}) AND least(rest_a, rest_b, {overlap_bound()}) >= {overlap} - {SLACK}"
+    )
+    left, right = side(left, "a", *on), side(right, "b", *on)
+    if left_rows is not None and left_rows <= BROADCAST_ROWS.of(left):
+        met = right.join(F.broadcast(left), list(on)).where(possible)
+    else:
+        met = tile_crowded(left, right, on).join(possible)
+    return met.select("id_a", "id_b").distinct()
+
+
+def _token_hashes(sets: DataFrame, *keep: Column | str) -> DataFrame:
+    exploded = sets.select(*keep, "tokens").withColumn("token", F.explode("tokens"))
+    return exploded.withColumn("token_hash", F.xxhash64("token")).drop("token", "tokens")
