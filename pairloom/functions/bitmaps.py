@@ -9,27 +9,28 @@ from pyspark.sql import functions as F
 
 BITMAP = ("bits0", "bits1", "bits2", "bits3")
 BITMAP_BITS = 64 * len(BITMAP)
+BITMAP_SCHEMA = ", ".join(f"{word} bigint" for word in BITMAP)
 
 
-def bitmap_aggregates(hashed: str) -> list[Column]:
+def bitmap_aggregates(hashed: str) -> dict[str, Column]:
     """The bitmap columns, as aggregates over rows that each hold one ``hashed`` feature."""
     bit = f"shiftleft(1L, int({hashed} & 63))"
-    return [
-        F.expr(f"bit_or(if((shiftright({hashed}, 6) & 3) = {index}, {bit}, 0L)) AS {word}")
+    return {
+        word: F.expr(f"bit_or(if((shiftright({hashed}, 6) & 3) = {index}, {bit}, 0L))")
         for index, word in enumerate(BITMAP)
-    ]
-
-
-def bits_only_in(own: str, other: str) -> str:
-    """SQL for the number of bits that side ``own`` (``a`` or ``b``) has and ``other`` lacks."""
-    return "(" + " + ".join(f"bit_count({word}_{own} & ~{word}_{other})" for word in BITMAP) + ")"
+    }
 
 
 def differing_bits() -> str:
     """SQL for the number of bits in which sides ``a`` and ``b`` differ."""
-    return "(" + " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in BITMAP) + ")"
+    return _count_bits("{0}_a ^ {0}_b")
+
+
+def overlap_bound(count: str) -> str:
+    """SQL for the most features that two sides can share, if their bitmaps sum up ``count``."""
+    only_a, only_b = _count_bits("{0}_a & ~{0}_b"), _count_bits("{0}_b & ~{0}_a")
+    return f"least({count}_a - {only_a}, {count}_b - {only_b})"
 
 
-def overlap_bound() -> str:
-    """SQL for the most tokens that two sets with these bitmaps and ``size`` can share."""
-    return f"least(size_a - {bits_only_in('a', 'b')}, size_b - {bits_only_in('b', 'a')})"
+def _count_bits(template: str) -> str:
+    return "(" + " + ".join(f"bit_count({template.format(word)})" for word in BITMAP) + ")"

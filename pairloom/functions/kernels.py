@@ -28,6 +28,12 @@ def flat(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Dense vectors as the rows of a matrix, each scaled to length 1."""
     matrix = flat(vectors).flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

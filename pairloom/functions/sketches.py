@@ -1,14 +1,20 @@
 """Locality-sensitive hashes: keys that similar rows are likely to share, and others are not."""
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairloom.functions.bitmaps import BITMAP, BITMAP_BITS
-from pairloom.functions.kernels import directions, flat
+from pairloom.functions.bitmaps import BITMAP, BITMAP_BITS, BITMAP_SCHEMA
+from pairloom.functions.kernels import as_lists, directions, flat
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SKETCH_SCHEMA = f"keys array<bigint>, {BITMAP_SCHEMA}"
 
 
 def tables_needed(agreement: float, width: int, miss_rate: float) -> int:
@@ -22,9 +28,8 @@ def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int) -> C
     """A struct of a non-empty set's ``keys``, each of ``width`` min-hashes, and its bitmap."""
     factors = np.random.default_rng(seed).integers(2**63, size=(tables, width), dtype=np.uint64)
     factors = factors * 2 + 1
-    pack = _packer()
 
-    @F.arrow_udf(_sketch_type())
+    @F.arrow_udf(SKETCH_SCHEMA)
     def sketch(sets: pa.Array) -> pa.Array:
         sets = flat(sets)
         hashes = sets.flatten().to_numpy().view(np.uint64)
@@ -35,7 +40,7 @@ def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int) -> C
             keys[:, table] += np.minimum.reduceat(hashes * factor, starts)
         bits = np.zeros((len(sets), BITMAP_BITS), dtype=bool)
         bits[np.repeat(np.arange(len(sets)), sizes), hashes % BITMAP_BITS] = True
-        return pack(keys.view(np.int64), bits)
+        return _pack(keys.view(np.int64), bits)
 
     return sketch(F.transform(tokens, lambda token: F.xxhash64(token)))
 
@@ -43,30 +48,18 @@ def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int) -> C
 def hyperplane_keys(vector: Column | str, tables: int, width: int, seed: int) -> Column:
     """A struct of a vector's ``keys``, each the sides of ``width`` random planes, and a bitmap of
     the sides of further planes."""
-    pack = _packer()
 
-    @F.arrow_udf(_sketch_type())
+    @F.arrow_udf(SKETCH_SCHEMA)
     def sketch(vectors: pa.Array) -> pa.Array:
         matrix = directions(vectors)
         shape = (matrix.shape[1], BITMAP_BITS + tables * width)
         sides = matrix @ np.random.default_rng(seed).standard_normal(shape) > 0
         codes = sides[:, BITMAP_BITS:].reshape(-1, tables, width) @ (1 << np.arange(width))
-        return pack(codes + (np.arange(tables) << width), sides[:, :BITMAP_BITS])
+        return _pack(codes + (np.arange(tables) << width), sides[:, :BITMAP_BITS])
 
     return sketch(vector)
 
 
-def _sketch_type() -> str:
-    return "keys array<bigint>, " + ", ".join(f"{word} bigint" for word in BITMAP)
-
-
-def _packer():
-    """A function that turns keys and bits into a sketch. It is local, to travel with the tasks."""
-
-    def pack(keys: np.ndarray, bits: np.ndarray) -> pa.StructArray:
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-        words = np.packbits(bits, axis=1).view(np.int64).T
-        columns = [pa.ListArray.from_arrays(offsets, keys.ravel()), *map(pa.array, words)]
-        return pa.StructArray.from_arrays(columns, ["keys", *BITMAP])
-
-    return pack
+def _pack(keys: np.ndarray, bits: np.ndarray) -> pa.StructArray:
+    words = np.packbits(bits, axis=1).view(np.int64).T
+    return pa.StructArray.from_arrays([as_lists(keys), *map(pa.array, words)], ["keys", *BITMAP])

@@ -6,29 +6,23 @@ from pyspark.sql import functions as F
 from pairloom.functions.columns import side
 from pairloom.functions.scores import as_set, require_share
 from pairloom.operators.changes import winning_changes
-from pairloom.operators.set_joins import jaccard_join, score_sets
-from pairloom.operators.signatures import (
-    SIGNATURE,
-    SIGNATURE_SCHEMA,
-    TokenOrder,
-    candidates,
-    postings,
-)
+from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
+from pairloom.operators.set_joins import jaccard_join, score_against
 from pairloom.plans.scratch import materialize, measure, scratch_scope
 from pairloom.sources.folders import Folder
 from pairloom.sources.sinks import MATCH_SCHEMA
 from pairloom.sources.store import KeyedTable, Parts, pin_settings
 
 ITEM_SCHEMA = (
-    "id bigint, tokens array<string>, live boolean, changed_at timestamp, change_id bigint, "
-    + SIGNATURE_SCHEMA
+    "id bigint, tokens array<string>, live boolean, changed_at timestamp, change_id bigint,"
+    f" postings array<struct<{POSTING_SCHEMA}>>"
 )
 
 
 class MatchStore:
     """The tables ``items`` and ``matches`` in one folder, which advance in the same versions.
 
-    Items are stored with their signatures, so a batch signs only its own sets and looks them up in
+    Items are stored with their postings, so a batch prepares only its own sets and looks them up in
     a scan of the rest. Deleted items stay as rows that are not ``live``, so that a late, older
     upsert cannot revive them. The token order is learned again with each snapshot of the items.
 
@@ -42,7 +36,7 @@ class MatchStore:
         self._spark, self._threshold = spark, threshold
         root = Folder(spark, folder)
         pin_settings(root, {"threshold": threshold})
-        self._orders = Parts(root / "token_order", TokenOrder.SCHEMA)
+        self._orders = Parts(root / "token_order", COUNT_SCHEMA)
         self.items = KeyedTable(root / "items", ITEM_SCHEMA, ["id"], None, versions_per_snapshot)
         self.matches = KeyedTable(
             root / "matches", MATCH_SCHEMA, ["id_a", "id_b"], "score", versions_per_snapshot
@@ -73,7 +67,7 @@ class MatchStore:
                 self._merge_items(version + 1, winners)
             self._catch_up()
             if self.items.snapshot_is_due():
-                self._take_snapshot(self.items.version(), self.items.read().drop(*SIGNATURE))
+                self._take_snapshot(self.items.version(), self.items.read().drop("postings"))
 
     def _merge_items(self, version: int, winners: DataFrame) -> None:
         outdated = (
@@ -84,15 +78,17 @@ class MatchStore:
         newer, size = measure(winners.join(outdated.select("id"), "id", "left_anti"))
         if size.rows:
             snapshot = self.items.snapshots.numbers()[-1]
-            self.items.changes.add(version, lambda: self._signed(newer, snapshot))
+            self.items.changes.add(version, lambda: self._with_postings(newer, snapshot))
 
     def _take_snapshot(self, version: int, items: DataFrame) -> None:
-        self._orders.add(version, lambda: TokenOrder.count(items))
-        self.items.snapshots.add(version, lambda: self._signed(items, version))
+        self._orders.add(version, lambda: TokenOrder.learn(items).counts.table)
+        self.items.snapshots.add(version, lambda: self._with_postings(items, version))
 
-    def _signed(self, items: DataFrame, snapshot: int) -> DataFrame:
-        order = TokenOrder.of(self._orders.read([snapshot]))
-        return items.join(order.sign(items, F.lit(self._threshold)), "id", "left")
+    def _with_postings(self, items: DataFrame, snapshot: int) -> DataFrame:
+        order = TokenOrder.read(self._orders.read([snapshot]))
+        postings = order.postings(items, self._threshold, counted=False)
+        packed = F.collect_list(F.struct(*postings.drop("id").columns)).alias("postings")
+        return items.join(postings.groupBy("id").agg(packed), "id", "left")
 
     def _catch_up(self) -> int:
         """Bring the matches to the version of the items, and return it."""
@@ -100,7 +96,7 @@ class MatchStore:
         if self.matches.version() == version:
             return version
         if version == 0:
-            sets = self.items.read().where("size > 0").select("id", "tokens")
+            sets = self.items.read().where(F.array_size("tokens") > 0).select("id", "tokens")
             self.matches.snapshots.add(0, lambda: jaccard_join(sets, self._threshold))
         else:
             self.matches.merge(version, lambda: self._match_changes(version))
@@ -109,11 +105,10 @@ class MatchStore:
     def _match_changes(self, version: int) -> DataFrame:
         """The matches of the changed items, and with a null score those that they have lost."""
         changed, items = self.items.changes.read([version]), self.items.read()
-        codes = changed.agg(F.sum(F.array_size("prefix"))).first()[0] or 0
-        found = candidates(postings(changed), postings(items), "id_a != id_b", left_rows=codes)
-        asked = materialize(found.join(side(changed.select("id", "tokens"), "a"), "id_a"))
+        probes, stored = (rows.selectExpr("id", "inline(postings)") for rows in (changed, items))
+        found = candidates(probes, stored, "id_a != id_b", left_rows=probes.count())
         fresh = (
-            score_sets(asked.join(side(items.select("id", "tokens"), "b"), "id_b"))
+            score_against(found, changed.select("id", "tokens"), items.select("id", "tokens"))
             .where(F.col("score") >= self._threshold)
             .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "score")
         )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
@@ -11,15 +11,21 @@ from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.scores import SLACK, dense_cosine, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
 from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
-from pairloom.operators.set_joins import LINK, score_sets
-from pairloom.operators.signatures import TokenOrder, candidates, shared_postings
+from pairloom.operators.prefixes import TokenOrder, candidates
+from pairloom.operators.set_joins import LINK, score_sets, self_candidates
 from pairloom.plans.scratch import materialize
-from pairloom.plans.skew import tile_crowded
+from pairloom.plans.skew import KeyCounts, tile_crowded
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_RATE = 0.002
 # Standard deviations of margin in the statistical tests below.
 MARGIN = 4.5
+# The typical Jaccard score of sets that share only a common token.
+UNRELATED_JACCARD = 0.04
+# Ruling out this many rows by their bitmaps costs about as much as shuffling one more key.
+STRANGERS_PER_KEY = 100
+# Keys are kept narrow enough for a pair at the threshold to share this fraction of them.
+RAREST_COLLISION = 0.04
 
 
 def approx_jaccard_graph(
@@ -32,12 +38,22 @@ def approx_jaccard_graph(
     """
     require_share(threshold)
     groups = collapse(sets, ["tokens"])
-    # Unrelated sets score about 1/25 at most, so wider keys keep their collisions near one per set.
-    width = min(max(2, math.ceil(math.log(groups.count + 1, 25))), _widest(threshold))
+    width = _key_width(groups.count, UNRELATED_JACCARD, threshold, least=2)
     keys = min_hash_keys("tokens", tables_needed(threshold, width, miss_rate), width, seed)
-    needed = f"{threshold / (1 + threshold)} * (size_a + size_b) - {SLACK}"
-    pairs = _collisions(groups, keys, f"{overlap_bound()} >= {needed}", F.size("tokens").alias("size"))
-    return MatchGraph(groups, score_sets(pairs).where(F.col("score") >= threshold).select(*LINK))
+    keyed = _keyed(groups.leaders.select("id", F.size("tokens").alias("size"), keys.alias("sketch")))
+    needed = f"{threshold / (1 + threshold)}D * (size_a + size_b) - {SLACK}"
+    possible = f"{overlap_bound('size')} >= {needed}"
+    crowds = KeyCounts.crowded(keyed, "key")
+    if crowds.largest:
+        # Small sets with one common token pile up on a key. Their rarer tokens tell them apart.
+        keyed, piled = crowds.split(keyed)
+        rest = groups.leaders.join(piled, "id", "left_semi")
+        exact = self_candidates(rest, TokenOrder.learn(rest), threshold)
+        found = _collisions(keyed, possible).union(exact).distinct()
+    else:
+        found = _collisions(keyed, possible)
+    scored = score_sets(with_both_sides(found, groups.leaders))
+    return MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK))
 
 
 def approx_cosine_graph(
@@ -50,10 +66,12 @@ def approx_cosine_graph(
     require_share(threshold)
     groups = collapse(vectors, ["vector"])
     parted = math.acos(threshold) / math.pi
-    width = min(max(8, (groups.count // 16).bit_length()), _widest(1 - parted))
+    width = _key_width(groups.count, 0.5, 1 - parted, least=8)
     keys = hyperplane_keys("vector", tables_needed(1 - parted, width, miss_rate), width, seed)
     most_bits = BITMAP_BITS * parted + MARGIN * math.sqrt(BITMAP_BITS * parted) + 1
-    pairs = _collisions(groups, keys, f"{differing_bits()} <= {math.ceil(most_bits)}")
+    keyed = _keyed(groups.leaders.select("id", keys.alias("sketch")))
+    found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}")
+    pairs = with_both_sides(found, groups.leaders)
     scored = pairs.withColumn("score", once(dense_cosine("vector_a", "vector_b")))
     return MatchGraph(groups, scored.where(reaches("score", threshold)).select(*LINK))
 
@@ -74,42 +92,48 @@ def estimate_match_counts(
     lowest = min(percents) / 100
     require_share(lowest)
     groups = collapse(sets, ["tokens"])
-    signed = TokenOrder.learn(groups.leaders).sign(groups.leaders, F.lit(lowest))
-    sized = materialize(signed.join(groups.leaders.select("id", "members"), "id"))
+    order = TokenOrder.learn(groups.leaders)
+    postings = materialize(order.postings(groups.leaders, lowest, "members"))
     rate = max(first_sample, first_sample * math.sqrt(groups.count) / 250) / max(groups.count, 1)
     while True:
-        estimates = materialize(_sampled_counts(groups, sized, percents, min(rate, 1.0), seed))
+        estimates = materialize(_sampled_counts(groups, postings, percents, min(rate, 1.0), seed))
         if rate >= 1 or all(_is_settled(row, rate, tolerance) for row in estimates.collect()):
             return estimates.selectExpr("threshold_pct", "bigint(rint(pairs)) AS estimated_pairs")
         rate *= 8
 
 
-def _widest(agreement: float) -> int:
-    """The most hashes per key that still let a pair at the threshold share one key in 25."""
-    return 32 if agreement >= 1 else min(32, max(1, int(math.log(1 / 25, agreement))))
+def _key_width(rows: int, unrelated: float, related: float, least: int) -> int:
+    """Hashes per key, given the chances that unrelated and barely matching rows agree on one.
+
+    Wider keys bring fewer unrelated rows together, but more keys are needed to find the matches.
+    """
+    wanted = max(least, math.ceil(math.log(STRANGERS_PER_KEY / max(rows, 1), unrelated)))
+    widest = math.log(RAREST_COLLISION, related) if related < 1 else wanted
+    return max(1, min(wanted, int(widest)))
+
+
+def _keyed(sketches: DataFrame) -> DataFrame:
+    """One row per ``key`` of each row's ``sketch``, with the sketch's bitmap."""
+    rows = materialize(sketches).select("*", "sketch.*", F.explode("sketch.keys").alias("key"))
+    return rows.drop("sketch", "keys")
 
 
-def _collisions(groups: Duplicates, sketch: Column, possible: str, *extra: Column) -> DataFrame:
-    """The leaders ``id_a < id_b``, with all their columns, that share a key and are ``possible``."""
-    sketches = materialize(groups.leaders.select("id", *extra, sketch.alias("sketch")))
-    keyed = sketches.select("*", "sketch.*", F.explode("sketch.keys").alias("key"))
-    keyed = keyed.drop("sketch", "keys")
+def _collisions(keyed: DataFrame, possible: str) -> DataFrame:
+    """The pairs ``id_a < id_b`` that share a key and are ``possible``."""
     tiles = tile_crowded(side(keyed, "a", "key"), side(keyed, "b", "key"), ["key"])
-    found = tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
-    return with_both_sides(found, groups.leaders)
+    return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
 
 
 def _sampled_counts(
-    groups: Duplicates, signed: DataFrame, percents: Sequence[int], rate: float, seed: int
+    groups: Duplicates, postings: DataFrame, percents: Sequence[int], rate: float, seed: int
 ) -> DataFrame:
     """Per threshold, the estimated ``pairs`` and the ``variance`` of that estimate."""
-    everyone = shared_postings(signed, "members")
-    drawn = everyone.where(f"pmod(xxhash64(id, {seed}), {2**53}) / {2**53} < {rate}D * members")
+    drawn = postings.where(f"pmod(xxhash64(id, {seed}), {2**53}) / {2**53} < {rate}D * members")
     owned = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
     levels = F.explode(F.lit(list(percents))).alias("threshold_pct")
     chance = f"least({rate}D * members_a, 1)"
     sampled = (
-        score_sets(with_both_sides(candidates(drawn, everyone, owned), groups.leaders))
+        score_sets(with_both_sides(candidates(drawn, postings, owned), groups.leaders))
         .select("id_a", "members_a", "members_b", "score", levels)
         .where("score >= threshold_pct / 100")
         .groupBy("threshold_pct", "id_a", "members_a")

@@ -69,7 +69,7 @@ def learn_rules(
 
     One row per chosen rule tells the ``comparisons`` it costs on all items, and the share of true
     matches covered so far: ``recall`` among those learned from, and ``held_out_recall`` among the
-    verdicts that ``held_out`` marks. After the first, rules must fit ``comparisons_per_item``.
+    verdicts that ``held_out`` marks. ``comparisons_per_item`` is the budget for all rules.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give 1 to {MAX_RULES} rules, got {len(rules)}")
@@ -125,13 +125,15 @@ def _choose(
         total = pairs(coverage, held_out)
         return 1 - pairs(uncovered, held_out) / total if total else None
 
+    def gain(rule: int) -> int:
+        covered = pairs([row for row in uncovered if rule in row.rules], False)
+        # A further rule may use only that share of the budget left that it gains of what is missed.
+        affordable = costs[rule] * pairs(uncovered, False) <= (per_item * items - spent) * covered
+        return covered if affordable or not spent else 0
+
     uncovered, spent = coverage, 0
     while True:
-        gains = {
-            rule: pairs([row for row in uncovered if rule in row.rules], False)
-            for rule in sorted(costs)
-            if not spent or spent + costs[rule] <= per_item * items
-        }
+        gains = {rule: gain(rule) for rule in sorted(costs)}
         if not any(gains.values()):
             return
         # Grouping by a rule costs about as much as a few comparisons per item.

@@ -6,8 +6,7 @@ components stay linear even if a third of the table is one group.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +18,21 @@ from pairloom.plans.skew import fan_out, salted_lookup
 
 @dataclass(frozen=True)
 class Duplicates:
-    """The groups of equal ``features`` among ``rows``.
+    """The groups of equal rows in a table.
 
     ``leaders`` has one row per group: the smallest ``id``, the number of ``members`` and the
-    features. There are ``count`` groups with ``total`` members, and the biggest has ``largest``.
+    features. ``repeated`` has ``id``, ``leader`` and ``members`` of each row that has an equal.
+    There are ``count`` groups, and the biggest has ``largest`` members.
     """
 
-    rows: DataFrame
-    features: Sequence[str]
     leaders: DataFrame
+    repeated: DataFrame
     count: int
-    total: int
     largest: int
 
-    @cached_property
-    def repeated(self) -> DataFrame:
-        """``id``, ``leader`` and ``members`` of the rows that have an equal."""
-        shared = self.leaders.where("members > 1").withColumnRenamed("id", "leader")
-        joined = salted_lookup(
-            self.rows.select("id", *self.features),
-            shared.select("leader", "members", *self.features),
-            self.features,
-            count="members",
-            largest=self.largest,
-            salt_by="id",
-        )
-        return materialize(joined.select("id", "leader", "members"))
+    def materialized(self) -> "Duplicates":
+        """The same groups with ``repeated`` computed once, for work that runs several jobs."""
+        return replace(self, repeated=materialize(self.repeated)) if self.largest > 1 else self
 
     def membership(self) -> DataFrame:
         """``id``, ``leader`` and ``members`` of every row."""
@@ -83,8 +71,17 @@ def collapse(rows: DataFrame, features: Sequence[str], carry: Sequence[str] = ()
         F.count("*").alias("members"),
         *[F.min(name).alias(name) for name in carry],
     )
-    leaders, size = measure(grouped, total=F.sum("members"), largest=F.max("members"))
-    return Duplicates(rows, features, leaders, size.rows, size.total, size.largest)
+    leaders, size = measure(grouped, largest=F.max("members"))
+    shared = leaders.where("members > 1").withColumnRenamed("id", "leader")
+    repeated = salted_lookup(
+        rows.select("id", *features),
+        shared.select("leader", "members", *features),
+        features,
+        count="members",
+        largest=size.largest,
+        salt_by="id",
+    )
+    return Duplicates(leaders, repeated.select("id", "leader", "members"), size.rows, size.largest)
 
 
 @dataclass(frozen=True)
@@ -146,8 +143,8 @@ class MatchGraph:
         return self.widen(self.with_loops(**equal))
 
     def materialized(self) -> "MatchGraph":
-        """The same graph with its links computed once, for work that reads them repeatedly."""
-        return MatchGraph(self.groups, materialize(self.links))
+        """The same graph computed once, for work that runs several jobs."""
+        return MatchGraph(self.groups.materialized(), materialize(self.links))
 
 
 @dataclass(frozen=True)

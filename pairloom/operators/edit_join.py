@@ -1,53 +1,43 @@
-"""Exact join of texts that are a few single-character edits apart."""
+"""Exact join of texts that are a few single-character edits apart.
+
+Of any ``limit + 1`` separate pieces of the shorter text, one escapes the edits and lies at nearly
+the same place in the longer text. So only texts that share such a piece are compared (Li et al.,
+"Pass-Join: A Partition-based Method for Similarity Joins").
+"""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.edits import edits_within
 from pairloom.operators.duplicates import MatchGraph, collapse
-from pairloom.plans.scratch import measure
-from pairloom.plans.skew import spread, tile_crowded
+from pairloom.plans.ordering import first_rows
+from pairloom.plans.scratch import materialize, measure
+from pairloom.plans.skew import KeyCounts, tile_crowded
 
 # Spark's own edit distance takes quadratic time even with a limit; longer texts go to Python.
 LONG_TEXT = 1_000
+# Texts that share a piece with very many others are cut this many times finer.
+REFINEMENT = 3
 
 # One bit per character, set if it occurs an odd number of times. An edit flips at most two.
 PARITY = "aggregate(split(text, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, hash(c) & 63))"
 
 
 def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int) -> DataFrame:
-    """The pairs ``id_a < id_b`` of non-empty texts with an edit ``distance`` of at most ``limit``.
-
-    The shorter text is cut into ``limit + 1`` pieces. One of them escapes the edits and lies at
-    nearly the same place in the longer text, so only texts that share such a piece are compared
-    (Li et al., "Pass-Join: A Partition-based Method for Similarity Joins").
-    """
+    """The pairs ``id_a < id_b`` of non-empty texts whose edit ``distance`` is at most ``limit``."""
     if limit < 0:
         raise ValueError(f"the edit limit must not be negative, got {limit}")
     rows = table.select(id_column, text).toDF("id", "text").where("text != ''")
-    groups = collapse(spread(rows, "id"), ["text"])
-    texts, figures = measure(
-        groups.leaders.selectExpr("*", "length(text) AS length", f"{PARITY} AS parity"),
-        longest=F.max("length"),
-    )
-    shorter, longer = _pieces(texts, limit, probing=False), _pieces(texts, limit, probing=True)
-    possible = (
-        "(length_a < length_b OR (length_a = length_b AND id_a < id_b))"
-        f" AND bit_count(parity_a ^ parity_b) <= {2 * limit}"
-    )
-    found = (
-        tile_crowded(side(shorter, "a", "piece"), side(longer, "b", "piece"), ["piece"])
-        .join(F.expr(possible))
-        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-        .distinct()
+    groups = collapse(rows, ["text"])
+    texts = materialize(
+        groups.leaders.selectExpr("*", "length(text) AS length", f"{PARITY} AS parity")
     )
+    found, figures = measure(_candidates(texts, limit).distinct(), longest=F.max("shorter"))
     distance = F.levenshtein("text_a", "text_b", limit)
     if figures.longest > LONG_TEXT:
-        is_long = F.col("length_a") > LONG_TEXT
-        in_python = _long_distance(limit)(*[F.when(is_long, F.col(f"text_{one}")) for one in "ab"])
-        distance = F.coalesce(in_python, distance)
+        distance = F.coalesce(_distance_if_long(limit), distance)
     links = (
         with_both_sides(found, texts)
         .select("id_a", "id_b", "members_a", "members_b", once(distance).alias("distance"))
@@ -56,28 +46,73 @@ def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int)
     return MatchGraph(groups, links).pairs(distance=F.lit(0))
 
 
-def _pieces(texts: DataFrame, limit: int, probing: bool) -> DataFrame:
-    """A text's own pieces or, if ``probing``, those that a text up to ``limit`` shorter may have."""
-    gaps, shifts = "array(0)", "array(0)"
-    if probing:
-        # Some intact piece has at most `part` edits before it and `limit - part` after it.
-        gaps = f"sequence(0, least({limit}, length - 1))"
-        shifts = f"sequence(greatest(-part, gap - {limit} + part), least(part, gap + {limit} - part))"
-    border = "int((length - gap) * bigint({}) div " + f"{limit + 1})"
-    start, end = border.format("part"), border.format("part + 1")
-    piece = f"xxhash64(length - gap, part, substring(text, {start} + shift + 1, {end} - {start}))"
+def _candidates(texts: DataFrame, limit: int) -> DataFrame:
+    own, sought = _own_pieces(texts, limit + 1), _sought_pieces(texts, limit + 1, limit)
+    crowds = KeyCounts.crowded(own, "piece")
+    if not crowds.largest:
+        return _meet(own, sought, limit)
+
+    # A piece that very many texts hold, such as a common beginning, tells nothing. Those texts are
+    # cut finer, and meet on their rarest pieces instead.
+    (own, holders), (sought, seekers) = crowds.split(own), crowds.split(sought)
+    parts = REFINEMENT * (limit + 1)
+    fine = _own_pieces(texts.join(holders, "id", "left_semi"), parts)
+    counted = KeyCounts.of(fine, "piece").attach(fine, how="left")
+    rarest = first_rows(counted, ["id"], [F.expr("width = 0"), "holders", "piece"], limit + 1)
+    fine_sought = _sought_pieces(texts.join(seekers, "id", "left_semi"), parts, limit)
+    return _meet(
+        materialize(own.union(rarest.select(*own.columns))), sought.union(fine_sought), limit
+    )
+
+
+def _meet(own: DataFrame, sought: DataFrame, limit: int) -> DataFrame:
+    possible = (
+        "(length_a < length_b OR (length_a = length_b AND id_a < id_b))"
+        f" AND bit_count(parity_a ^ parity_b) <= {2 * limit}"
+    )
+    tiles = tile_crowded(side(own, "a", "piece"), side(sought, "b", "piece"), ["piece"])
+    return tiles.join(F.expr(possible)).selectExpr("id_a", "id_b", "length_a AS shorter")
+
+
+def _own_pieces(texts: DataFrame, parts: int) -> DataFrame:
+    """Each text cut into ``parts`` pieces of about equal width."""
+    return _pieces(texts, parts, gaps="array(0)", shifts="array(0)")
+
+
+def _sought_pieces(texts: DataFrame, parts: int, limit: int) -> DataFrame:
+    """The pieces that a matching text may have, if it is ``gap`` characters shorter."""
+    # A piece moves by the edits before it, and those after it must make up the rest of the gap.
+    shifts = f"sequence(-(({limit} - gap) div 2), ({limit} + gap) div 2)"
+    if parts == limit + 1:
+        # With all pieces in use, some intact one has at most as many edits as pieces on either side.
+        after = f"({limit} - part)"
+        shifts = f"sequence(greatest(-part, gap - {after}), least(part, gap + {after}))"
+    return _pieces(texts, parts, f"sequence(0, least({limit}, length - 1))", shifts)
+
+
+def _pieces(texts: DataFrame, parts: int, gaps: str, shifts: str) -> DataFrame:
+    start, end = (f"int(bigint(length - gap) * {n} div {parts})" for n in ("part", "(part + 1)"))
     return (
         texts.selectExpr("*", f"explode({gaps}) AS gap")
-        .selectExpr("*", f"explode(sequence(0, {limit})) AS part")
-        .selectExpr("*", f"explode({shifts}) AS shift")
-        .selectExpr("id", "length", "parity", f"{piece} AS piece")
+        .selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part")
+        .selectExpr("*", f"{end} - {start} AS width", f"explode({shifts}) AS shift")
+        .selectExpr(
+            "id",
+            "length",
+            "parity",
+            "width",
+            f"xxhash64(length - gap, part, substring(text, {start} + shift + 1, width)) AS piece",
+        )
     )
 
 
-def _long_distance(limit: int):
+def _distance_if_long(limit: int) -> Column:
+    """The bounded distance of ``text_a`` and ``text_b`` if they are long, and otherwise null."""
+
     @F.arrow_udf("int")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
         texts = zip(left.to_pylist(), right.to_pylist())
         return pa.array([a and edits_within(a, b, limit) for a, b in texts], pa.int32())
 
-    return distance
+    is_long = F.col("length_a") > LONG_TEXT
+    return distance(F.when(is_long, F.col("text_a")), F.when(is_long, F.col("text_b")))

@@ -14,7 +14,7 @@ from pairloom.functions.columns import once
 from pairloom.functions.scores import as_set
 from pairloom.functions.text import words
 from pairloom.plans.scratch import measure
-from pairloom.plans.skew import salted_lookup, spread
+from pairloom.plans.skew import KeyCounts, spread
 
 INFINITY = float("inf")
 
@@ -69,10 +69,9 @@ def tfidf_entries(table: DataFrame, id_column: str, text: str) -> DataFrame:
         "id", F.posexplode_outer("vector").alias("place", "feature", "weight")
     )
     counts, corpus = measure(terms, texts=F.count_if(F.col("place") == 0))
-    holders, figures = measure(counts.groupBy("feature").count(), largest=F.max("count"))
-    return salted_lookup(
-        counts, holders, ["feature"], count="count", largest=figures.largest, salt_by="id"
-    ).selectExpr("id", "feature", f"weight * ln({corpus.texts} / count) AS weight")
+    counted = KeyCounts.of(counts, "feature").attach(counts, how="left")
+    weight = f"weight * ln({corpus.texts} / coalesce(holders, 1)) AS weight"
+    return counted.selectExpr("id", "feature", weight)
 
 
 def vectors_of(

@@ -10,7 +10,7 @@ from pairloom.functions.columns import once, side
 from pairloom.operators.records import Records, index_records, replicate
 from pairloom.plans.layouts import DEFAULT_GROUPS, DEFAULT_PRIME, Layout, NaiveLayout, layout_for
 from pairloom.plans.limits import TILE_ROWS, cores
-from pairloom.plans.skew import TILES_PER_TASK, tile_crowded, tile_evenly
+from pairloom.plans.skew import PAIRS_PER_TASK, tile_crowded, tile_evenly
 
 Scorer = Callable[[Column, Column], Column]
 
@@ -113,6 +113,6 @@ def _pairs_by_key(
 ) -> DataFrame:
     """Join evenly filled buckets with themselves, in tiles that are small and fill the cluster."""
     strips = math.ceil(max(bucket_rows / TILE_ROWS.of(rows), math.sqrt(2 * cores(rows) / keys)))
-    tasks = keys * (bucket_rows / TILE_ROWS.default) ** 2 / TILES_PER_TASK
+    tasks = keys * bucket_rows**2 / PAIRS_PER_TASK
     tiles = tile_evenly(side(rows, "a", *on), side(rows, "b", *on), on, (strips, strips), tasks)
     return tiles.join(F.expr(condition))

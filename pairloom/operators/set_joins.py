@@ -10,8 +10,8 @@ from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.scores import SLACK, require_share, share_or, shared_count
 from pairloom.operators.duplicates import CrossMatches, Duplicates, MatchGraph, collapse
 from pairloom.operators.pairs import all_pairs
+from pairloom.operators.prefixes import IN_PREFIX, TokenOrder, candidates
 from pairloom.operators.records import index_records
-from pairloom.operators.signatures import TokenOrder, candidates, postings, shared_postings
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 
@@ -37,7 +37,7 @@ def jaccard_graph(sets: DataFrame, threshold: float) -> MatchGraph:
     """The sets whose Jaccard score is at least ``threshold``, as a graph for further analysis."""
     require_share(threshold)
     groups = collapse(sets, ["tokens"])
-    links = _self_links(groups, TokenOrder.learn(groups.leaders), F.lit(threshold))
+    links = _self_links(groups, TokenOrder.learn(groups.leaders), threshold)
     return MatchGraph(groups, links.select(*LINK))
 
 
@@ -57,44 +57,49 @@ def jaccard_between(left: DataFrame, right: DataFrame, threshold: float) -> Cros
     """The matches between two collections of sets, whose ids are unrelated."""
     require_share(threshold)
     groups = [collapse(sets, ["tokens"]) for sets in (left, right)]
-    tagged = [
-        one.leaders.select(F.struct(F.lit(index).alias("side"), "id").alias("id"), "tokens")
-        for index, one in enumerate(groups)
-    ]
-    both = tagged[0].union(tagged[1])
-    signed = materialize(TokenOrder.learn(both).sign(both, F.lit(threshold)))
-    sides = [signed.where(f"id.side = {index}").withColumn("id", F.col("id.id")) for index in (0, 1)]
-    found = candidates(*map(shared_postings, sides))
-    scored = score_sets(with_both_sides(found, groups[0].leaders, groups[1].leaders))
+    sides = [one.leaders for one in groups]
+    order = TokenOrder.learn(sides[0].select("tokens").union(sides[1].select("tokens")))
+    found = candidates(*[materialize(order.postings(sets, threshold)) for sets in sides])
+    scored = score_sets(with_both_sides(found, *sides))
     return CrossMatches(*groups, scored.where(F.col("score") >= threshold).select(*LINK))
 
 
+def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> DataFrame:
+    """Score candidates from a small ``batch`` (``id_a``) and a large ``standing`` table (``id_b``).
+
+    The batch's side is written out first. If Spark finds it small, the table is only scanned.
+    """
+    asked = materialize(found.join(side(batch, "a"), "id_a"))
+    return score_sets(asked.join(side(standing, "b"), "id_b"))
+
+
 class SetIndex:
-    """A standing collection of sets, signed once, that batches of other sets are matched against."""
+    """A standing collection of sets, prepared once, that batches of sets are matched against."""
 
     def __init__(self, sets: DataFrame, threshold: float) -> None:
         require_share(threshold)
         self._threshold = threshold
-        self._groups = collapse(sets, ["tokens"])
-        # Resolved now, so that it outlasts the scratch tables of the first batch.
-        self._groups.membership()
+        self._groups = collapse(sets, ["tokens"]).materialized()
         self._order = TokenOrder.learn(self._groups.leaders)
-        self._signed = materialize(self._order.sign(self._groups.leaders, F.lit(threshold)))
+        self._postings = materialize(self._postings_of(self._groups.leaders))
 
-    def match(self, batch: DataFrame) -> DataFrame:
-        """The ``score`` of each set ``id_a`` of the batch and similar standing set ``id_b``.
+    def match(self, batch: DataFrame, *keep: str) -> DataFrame:
+        """The ``score`` of each set ``id_a`` of the batch with each similar standing set ``id_b``.
 
-        The collection is only scanned, not shuffled, as long as the batch is small.
+        The batch's ``keep`` columns come along. A small batch scans the index and shuffles none of it.
         """
-        signed, size = measure(
-            self._order.sign(batch, F.lit(self._threshold)), codes=F.sum(F.size("prefix"))
+        postings, size = measure(self._postings_of(batch))
+        found = candidates(postings, self._postings, left_rows=size.rows)
+        kept = [F.col(f"{name}_a").alias(name) for name in keep]
+        links = (
+            score_against(found, batch, self._groups.leaders)
+            .where(F.col("score") >= self._threshold)
+            .select("id_a", "id_b", "members_b", "score", *kept)
         )
-        found = candidates(postings(signed), postings(self._signed), left_rows=size.codes)
-        asked = materialize(found.join(side(batch.select("id", "tokens"), "a"), "id_a"))
-        scored = score_sets(asked.join(side(self._groups.leaders, "b"), "id_b"))
-        links = scored.where(F.col("score") >= self._threshold)
-        rows = self._groups.widen(links.select("id_a", "id_b", "members_b", "score"), "id_b", "members_b")
-        return rows.drop("members_b")
+        return self._groups.widen(links, "id_b", "members_b").drop("members_b")
+
+    def _postings_of(self, sets: DataFrame) -> DataFrame:
+        return self._order.postings(sets, self._threshold, counted=False)
 
 
 def jaccard_join_within(
@@ -123,9 +128,8 @@ def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
     groups = collapse(sets, ["tokens"])
     order = TokenOrder.learn(groups.leaders)
     # The outer set may be of any size, so it has no prefix: all of its tokens are looked up.
-    outer = shared_postings(materialize(order.sign(groups.leaders, F.lit(threshold), whole=True)))
-    inner = outer.where(f"rest >= min_score * size - {SLACK}")
-    found = candidates(inner, outer, "id_a != id_b", overlap="min_score_a * size_a")
+    outer = materialize(order.postings(groups.leaders, threshold, where="true"))
+    found = candidates(outer.where(IN_PREFIX), outer, "id_a != id_b", overlap="min_score_a * size_a")
     share = shared_count("tokens_a", "tokens_b") / F.size("tokens_a")
     scored = with_both_sides(found, groups.leaders).withColumn("score", once(share))
     links = MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK)).with_loops()
@@ -143,7 +147,7 @@ def top_pairs(sets: DataFrame, count: int) -> DataFrame:
     ranking = [F.desc("score"), "id_a", "id_b"]
     for threshold in FALLING_THRESHOLDS:
         # A link's own pair is the first of the pairs behind it, so the best links hold the answer.
-        links = _self_links(groups, order, F.lit(threshold)).select(*LINK)
+        links = _self_links(groups, order, threshold).select(*LINK)
         pairs_behind = F.expr("sum(double(members_a) * members_b)")
         best, found = measure(links.orderBy(*ranking).limit(count), pairs=pairs_behind)
         if found.pairs >= count:
@@ -165,12 +169,17 @@ def token_dictionary(sets: DataFrame) -> DataFrame:
     )
 
 
-def _self_links(groups: Duplicates, order: TokenOrder, min_score: Column) -> DataFrame:
-    """The matching leaders, ``id_a < id_b``, with all columns of both."""
-    leaders = groups.leaders.withColumn("min_score", min_score)
-    larger = shared_postings(materialize(order.sign(leaders, F.col("min_score"))))
+def self_candidates(sets: DataFrame, order: TokenOrder, min_score: Column | float) -> DataFrame:
+    """The pairs ``id_a < id_b`` of ``sets`` whose Jaccard score could reach ``min_score``."""
+    larger = materialize(order.postings(sets, min_score))
     # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
     smaller = larger.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
     found = candidates(smaller, larger, "size_a < size_b OR (size_a = size_b AND id_a < id_b)")
-    ordered = found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    return score_sets(with_both_sides(ordered, leaders)).where("score >= min_score_a")
+    return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+
+
+def _self_links(groups: Duplicates, order: TokenOrder, min_score: Column | float) -> DataFrame:
+    """The matching leaders, ``id_a < id_b``, with all columns of both."""
+    leaders = groups.leaders.withColumn("min_score", F.lit(min_score))
+    found = self_candidates(leaders, order, min_score)
+    return score_sets(with_both_sides(found, leaders)).where("score >= min_score_a")

@@ -17,7 +17,7 @@ from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
 from pairloom.operators.features import INFINITY
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import fan_out, salted_lookup, tile_crowded
+from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_crowded
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
@@ -107,14 +107,14 @@ def cosine_graph(entries: DataFrame, threshold: float) -> MatchGraph:
 def cosine_links(vectors: SparseVectors, threshold: float) -> DataFrame:
     """The links of ``cosine_graph``, with their number of ``shared`` features."""
     require_share(threshold)
-    tails = _with_tails(vectors, vectors.entries, "pow(value / norm, 2)")
-    postings = tails.where(f"sqrt(tail) >= {threshold} - {SLACK}").selectExpr(
+    tails = _with_tails(vectors, "pow(value / norm, 2)")
+    postings = tails.where(f"sqrt(tail) >= {threshold - SLACK}D").selectExpr(
         "id",
         "feature",
         "value / norm AS head",
         "sqrt(greatest(tail - pow(value / norm, 2), 0)) AS rest",
     )
-    found = _candidates(postings, f"head_a * head_b + rest_a * rest_b >= {threshold} - {SLACK}")
+    found = _candidates(postings, f"head_a * head_b + rest_a * rest_b >= {threshold - SLACK}D")
     return (
         vectors.score(found)
         .where(reaches("cosine", threshold))
@@ -130,10 +130,10 @@ def weighted_jaccard_graph(entries: DataFrame, threshold: float) -> MatchGraph:
     require_share(threshold)
     vectors = sparse_vectors(entries.where(F.expr("weight > 0") | (F.col("weight") == -INFINITY)))
     loose = threshold * (1 - SLACK)
-    tails = _with_tails(vectors, vectors.entries, "weight")
-    postings = tails.where(f"tail >= {loose} * mass").select("id", "feature", "tail", "mass")
+    tails = _with_tails(vectors, "weight")
+    postings = tails.where(f"tail >= {loose}D * mass").select("id", "feature", "tail", "mass")
     found = _candidates(
-        postings, f"least(tail_a, tail_b) >= {loose / (1 + loose)} * (mass_a + mass_b)"
+        postings, f"least(tail_a, tail_b) >= {loose / (1 + loose)}D * (mass_a + mass_b)"
     )
     links = vectors.score(found).where(reaches("weighted_jaccard", threshold))
     return MatchGraph(
@@ -150,8 +150,8 @@ def feature_cosine_join(entries: DataFrame, threshold: float, least_items: int)
     entries = materialize(entries.where("weight != 0"))
     broken = entries.where(F.abs("weight") >= INFINITY).select("id").distinct()
     usable = entries.join(broken, "id", "left_anti")
-    rare = usable.groupBy("feature").count().where(F.col("count") < least_items)
-    columns = usable.join(rare, "feature", "left_anti").select("feature", "id", "weight")
+    frequent = KeyCounts.of(usable, "feature", least_items).attach(usable)
+    columns = frequent.select("feature", "id", "weight")
     vectors = sparse_vectors(columns.toDF("id", "feature", "weight"))
     graph = MatchGraph(vectors.groups, cosine_links(vectors, threshold))
     pairs = graph.pairs(shared=F.col("length"))
@@ -197,14 +197,10 @@ def _profiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_tails(vectors: SparseVectors, entries: DataFrame, share: str) -> DataFrame:
+def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
     """The entries of features that several vectors have, with ``tail``: the sum of ``share`` over
     the vector's features that are at least as common."""
-    counts = entries.groupBy("feature").agg(F.count("*").alias("holders")).where("holders > 1")
-    counts, figures = measure(counts, largest=F.max("holders"))
-    shared = salted_lookup(
-        entries, counts, ["feature"], count="holders", largest=figures.largest, salt_by="id"
-    )
+    shared = KeyCounts.of(vectors.entries, "feature").attach(vectors.entries)
     return running(
         shared.withColumn("rarity", -F.col("holders")),
         "id",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import side
-from pairloom.functions.kernels import bands, directions
+from pairloom.functions.kernels import as_lists, bands, directions
 from pairloom.functions.scores import dense_cosine
 from pairloom.operators.duplicates import collapse
 from pairloom.operators.match_reports import neighbours_of_rows
@@ -21,7 +21,7 @@ from pairloom.operators.matrix_joins import (
     sum_vectors,
     unit_length,
 )
-from pairloom.plans.limits import BROADCAST_ROWS, MATRIX_ROWS, TASK_ROWS, task_count
+from pairloom.plans.limits import MATRIX_ROWS, TASK_ROWS, task_count
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import tile_crowded
 
@@ -103,13 +103,10 @@ def _nearest_cells(centres, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         matrix, table = directions(vectors), centres.value
-        ranked = np.concatenate(
-            [
-                np.argsort(-matrix[band] @ table.T, axis=1)[:, :count].astype(np.int32)
-                for band in bands(len(matrix), len(table))
-            ]
-        )
-        offsets = np.arange(len(ranked) + 1, dtype=np.int32) * ranked.shape[1]
-        return pa.ListArray.from_arrays(offsets, ranked.ravel())
+        ranked = [
+            np.argsort(-matrix[band] @ table.T, axis=1)[:, :count].astype(np.int32)
+            for band in bands(len(matrix), len(table))
+        ]
+        return as_lists(np.concatenate(ranked))
 
     return nearest_cells("vector")

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores, task_count
+from pairloom.plans.scratch import materialize, measure
 
 # Only the heaviest keys are cut, which bounds the broadcast that describes the cuts. Any other key
 # is joined whole, and holds less than one part in this many of the work.
 MAX_CUT_KEYS = 100_000
-TILES_PER_TASK = 32
+SAMPLES_PER_STRIP = 50
+PAIRS_PER_TASK = 4_000_000
 ROWS_PER_TASK = 2_000_000
 
 
@@ -35,6 +37,54 @@ class Tiles:
         return joined.where(condition).drop("strip_a", "strip_b")
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """A stored ``table`` of how many rows (``holders``) hold each value of ``key``.
+
+    ``largest`` is the highest count. The rows that it is joined to need an ``id`` to be salted by.
+    """
+
+    table: DataFrame
+    key: str
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, least: int = 2) -> "KeyCounts":
+        """Count the values that at least ``least`` of the rows hold."""
+        counts = rows.groupBy(key).agg(F.count("*").alias("holders"))
+        return cls._store(counts.where(F.col("holders") >= least), key)
+
+    @classmethod
+    def crowded(cls, rows: DataFrame, key: str) -> "KeyCounts":
+        """Estimate, from a sample, the counts of the values that would fill several strips."""
+        tile_rows = TILE_ROWS.of(rows)
+        step = max(1, tile_rows // SAMPLES_PER_STRIP)
+        counts = rows.sample(1 / step, seed=0).groupBy(key).agg((F.count("*") * step).alias("holders"))
+        return cls._store(counts.where(F.col("holders") > 2 * tile_rows), key)
+
+    @classmethod
+    def read(cls, table: DataFrame, key: str) -> "KeyCounts":
+        """The counts in a table that an earlier run stored."""
+        return cls(table, key, table.agg(F.max("holders")).first()[0] or 0)
+
+    @classmethod
+    def _store(cls, counts: DataFrame, key: str) -> "KeyCounts":
+        table, figures = measure(counts, largest=F.max("holders"))
+        return cls(table, key, figures.largest)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``holders`` to the rows."""
+        return salted_lookup(
+            rows, self.table, [self.key], count="holders", largest=self.largest, salt_by="id", how=how
+        )
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose value is not counted here, and the distinct ``id`` of the others."""
+        counted = self.attach(rows, how="left")
+        others = self.attach(rows).select("id").distinct()
+        return counted.where("holders IS NULL").select(*rows.columns), materialize(others)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal a table of a few files over all cores before costly per-row work."""
     if len(frame.inputFiles()) >= cores(frame):
@@ -58,29 +108,33 @@ def tile_evenly(
 def tile_crowded(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int | None = None
 ) -> Tiles:
-    """Count the rows of each key and cut only the keys whose pairs overfill a tile.
+    """Cut only the keys whose pairs overfill a tile.
 
-    The sides have ``id_a`` and ``id_b``. Both are read twice, so they should be cheap to compute.
+    The sides have ``id_a`` and ``id_b``. They are read twice, so they should be cheap to compute.
+    The first pass only gauges the keys, from a sample; all rows take part in the tiles.
     """
     tile_rows = tile_rows or TILE_ROWS.of(left)
+    step = max(1.0, tile_rows / SAMPLES_PER_STRIP)
     key = F.xxhash64(*on).alias("key_hash")
     totals = Observation()
-    census = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
+    sizes = (
+        left.select(key, F.lit(step).alias("a"), F.lit(0.0).alias("b"))
+        .union(right.select(key, F.lit(0.0), F.lit(step)))
+        .sample(1 / step, seed=0)
         .groupBy("key_hash")
-        .agg(F.expr("double(count_if(is_left)) AS a"), F.expr("double(count_if(NOT is_left)) AS b"))
+        .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .observe(totals, F.expr("sum(a + b) AS rows"), F.expr("sum(a * b) AS pairs"))
     )
+    # Opposite a side with few rows, a strip may be longer.
     cuts = _heaviest_cuts(
-        census.selectExpr(
+        sizes.selectExpr(
             "key_hash",
-            f"ceil(a * least(greatest(b, 1), {tile_rows}) / {tile_rows**2}) AS strips_a",
-            f"ceil(b * least(greatest(a, 1), {tile_rows}) / {tile_rows**2}) AS strips_b",
+            f"ceil(a * least(b + {step}, {tile_rows}) / {tile_rows**2}) AS strips_a",
+            f"ceil(b * least(a + {step}, {tile_rows}) / {tile_rows**2}) AS strips_b",
         )
     )
     rows, pairs = (totals.get[name] or 0 for name in ("rows", "pairs"))
-    tasks = max(rows / ROWS_PER_TASK, pairs / (TILES_PER_TASK * TILE_ROWS.default**2))
+    tasks = max(rows / ROWS_PER_TASK, pairs / PAIRS_PER_TASK)
     if cuts is None:
         return _partition(left, right, list(on), tasks)
     return _partition(

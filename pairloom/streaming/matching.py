@@ -9,9 +9,9 @@ from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import require_share
 from pairloom.jobs.match_store import MatchStore
 from pairloom.operators.features import sets_of
+from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
 from pairloom.operators.searches import SavedSearches
 from pairloom.operators.set_joins import SetIndex, score_sets
-from pairloom.operators.signatures import SIGNATURE_SCHEMA, TokenOrder, candidates, postings
 from pairloom.sources.store import Parts, pin_settings
 from pairloom.streaming.feeds import CHANGES, distinct_upserts
 from pairloom.streaming.job import StreamJob
@@ -60,8 +60,7 @@ class CatalogMatches(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         def matches() -> DataFrame:
-            found = self._index.match(batch).join(batch.selectExpr("id AS id_a", "item_id"), "id_a")
-            others = found.where("id_b != item_id")
+            others = self._index.match(batch, "item_id").where("id_b != item_id")
             return others.selectExpr("id_a AS change_id", "id_b AS matched_id", "score")
 
         self._matches.add(number, matches)
@@ -90,22 +89,24 @@ class WindowMatches(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         require_share(threshold)
+        if lateness < timedelta(seconds=1):
+            raise ValueError(f"the lateness must be at least a second, got {lateness}")
         self._threshold = threshold
         self._window, self._lateness = window // MICROSECOND, lateness // MICROSECOND
         pin_settings(
             self.folder, {"threshold": threshold, "window": self._window, "lateness": self._lateness}
         )
         self._oldest_part = 0
-        self._order = Parts(self.folder / "token_order", TokenOrder.SCHEMA)
-        self._recent = Parts(
-            self.folder / "on_time",
-            f"id bigint, tokens array<string>, item_id bigint, time bigint, {SIGNATURE_SCHEMA}",
+        self._order = Parts(self.folder / "token_order", COUNT_SCHEMA)
+        self._sets = Parts(self.folder / "sets", "id bigint, tokens array<string>")
+        self._postings = Parts(
+            self.folder / "postings", f"id bigint, item_id bigint, time bigint, {POSTING_SCHEMA}"
         )
         self.late = Parts(self.folder / "late", CHANGES.schema)
         self._matches = Parts(self.folder / "matches", "change_a bigint, change_b bigint, score double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_upserts(stream, f"{self._lateness // 1_000_000 + 1} seconds")
+        return distinct_upserts(stream, f"{self._lateness} microseconds")
 
     def store(self, batch: DataFrame, number: int) -> None:
         received = F.unix_micros("received_at")
@@ -113,47 +114,52 @@ class WindowMatches(StreamJob):
         on_time = F.col("time").between(received - self._lateness, received).eqNullSafe(True)
         self.late.add(number, lambda: timed.where(~on_time))
 
-        sets = sets_of(timed.where(on_time), "change_id", "tokens", "item_id", "time", "received_at")
-        tokens, first_received = sets.agg(F.sum(F.size("tokens")), F.min(received)).first()
+        sets = sets_of(timed.where(on_time), "change_id", "tokens", "item_id", "time")
+        tokens, latest = sets.agg(F.sum(F.size("tokens")), F.max("time")).first()
         if not tokens:
             return
         # Any fixed order is exact. That of the first batch knows the commonest tokens.
-        self._order.add(0, lambda: TokenOrder.count(sets))
-        self._recent.add(number, lambda: sets.join(self._signatures(sets), "id"))
-        self._matches.add(number, lambda: self._match(number, tokens, first_received))
+        self._order.add(0, lambda: TokenOrder.learn(sets).counts.table)
+        self._sets.add(number, lambda: sets)
+        self._postings.add(number, lambda: self._postings_of(sets))
+        self._matches.add(number, lambda: self._match(number, tokens))
+        # No later batch is received more than `lateness` before this one, or is more than
+        # `lateness` behind its receipt.
+        self._forget_before(latest - 2 * self._lateness - self._window)
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
-    def _signatures(self, sets: DataFrame) -> DataFrame:
-        return TokenOrder.of(self._order.read()).sign(sets, F.lit(self._threshold))
+    def _postings_of(self, sets: DataFrame) -> DataFrame:
+        order = TokenOrder.read(self._order.read())
+        return order.postings(sets, self._threshold, "item_id", "time", counted=False)
 
-    def _in_reach(self, first_received: int) -> DataFrame:
-        """The stored changes that this batch or a later one can still pair with."""
-        numbers = [number for number in self._recent.numbers() if number >= self._oldest_part]
-        horizon = first_received - 2 * self._lateness - self._window - 1_000_000
-        rows = self._recent.read(numbers, numbered=True).where(F.col("time") >= horizon)
-        self._oldest_part = rows.agg(F.min("part")).first()[0]
-        return rows
+    def _recent(self, table: Parts) -> DataFrame:
+        numbers = [number for number in table.numbers() if number >= self._oldest_part]
+        return table.read(numbers, numbered=True)
 
-    def _match(self, number: int, tokens: int, first_received: int) -> DataFrame:
-        recent = self._in_reach(first_received)
-        # Time is part of the join key: a change can only pair within its own or a neighbouring span.
+    def _forget_before(self, horizon: int) -> None:
+        in_reach = self._recent(self._postings).where(F.col("time") >= horizon)
+        self._oldest_part = in_reach.agg(F.min("part")).first()[0]
+
+    def _match(self, number: int, tokens: int) -> DataFrame:
+        # Time is part of the join key: a change pairs only in its own or a neighbouring span.
         span = F.expr(f"time div {max(self._window, 1)}")
-        listed = postings(recent, "item_id", "time", "part")
-        new = listed.where(F.col("part") == number)
+        recent = self._recent(self._postings)
+        new = recent.where(F.col("part") == number)
         found = candidates(
             new.withColumn("span", F.explode(F.sequence(span - 1, span + 1))),
-            listed.withColumn("span", span),
+            recent.withColumn("span", span),
             f"item_id_a != item_id_b AND abs(time_a - time_b) <= {self._window}"
             " AND (part_b < part_a OR id_a < id_b)",
-            on=["code", "span"],
+            on=["token_hash", "span"],
             left_rows=3 * tokens,
         )
         return (
-            score_sets(with_both_sides(found, recent.select("id", "tokens")))
+            score_sets(with_both_sides(found, self._recent(self._sets)))
             .where(F.col("score") >= self._threshold)
-            .selectExpr("least(id_a, id_b) AS change_a", "greatest(id_a, id_b) AS change_b", "score")
+            .select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "score")
+            .toDF(*self._matches.columns)
         )
 
 
