@@ -24,9 +24,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives on the folder's tables."""
-    actual, expected = frame.toArrow(), run_sql(sql, folder)
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
+    """The result has the columns, types and rows that DuckDB gives on the folder's tables."""
+    expected = run_sql(sql, folder)
     assert _shape(actual) == _shape(expected), f"{_shape(actual)} != {_shape(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 
