@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +54,7 @@ def unit_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     ids = flat(unit["id"])
     cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()
     for band, scores in _cosines(unit["vector"]):
-        rows, columns = np.nonzero(scores >= threshold - 1 / SCORE_STEPS)
+        rows, columns = _where(scores >= threshold - 1 / SCORE_STEPS)
         score = scores[rows, columns].clip(-1, 1)
         a, b = rows + band.start, columns + band.start
         kept = (a < b) & ((cell[a] != cell[b]) | home[a])
@@ -83,21 +84,35 @@ def nearest(queries: pa.Table, others: pa.Table, count: int) -> pa.Table:
         return pa.table(none)
     others = others.sort_by("id_b")
     left, right = directions(queries["vector_a"]), directions(others["vector_b"])
-    width = len(right)
     # One more than asked for, in case the query itself is among them.
-    keep = min(count + 1, width)
-    chosen, scores = np.empty((len(left), keep), dtype=np.int64), np.empty((len(left), keep))
-    for band in bands(len(left), width):
-        cosines = left[band] @ right.T
-        rank = np.arange(width) - np.rint(cosines * SCORE_STEPS) * width
-        chosen[band] = np.argpartition(rank, keep - 1, axis=1)[:, :keep]
-        scores[band] = np.take_along_axis(cosines, chosen[band], axis=1)
-    found = {
-        "id_a": queries["id_a"].take(np.repeat(np.arange(len(left)), keep)),
-        "id_b": others["id_b"].take(chosen.ravel()),
-        "score": scores.ravel().clip(-1, 1),
-    }
-    return pa.table(found).filter(found["id_a"].to_numpy() != found["id_b"].to_numpy())
+    keep = min(count + 1, len(right))
+    best = [_best_columns(left[band] @ right.T, keep) for band in bands(len(left), len(right))]
+    columns, scores = map(np.concatenate, zip(*best))
+    found = pa.table(
+        {
+            "id_a": queries["id_a"].take(np.repeat(np.arange(len(left)), keep)),
+            "id_b": others["id_b"].take(columns),
+            "score": scores.clip(-1, 1),
+        }
+    )
+    return found.filter(pc.field("id_a") != pc.field("id_b"))
+
+
+def _best_columns(scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the ``keep`` columns with the highest scores, and those scores."""
+    # The maxima of a few runs of columns give a floor that leaves only a handful to be sorted.
+    runs = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * keep)))
+    floor = np.sort(np.maximum.reduceat(scores, runs, axis=1), axis=1)[:, [-keep]]
+    rows, columns = _where(scores >= floor - 1 / SCORE_STEPS)
+    passed = scores[rows, columns]
+    ranked = np.lexsort((-np.rint(passed * SCORE_STEPS), rows))
+    chosen = ranked[(np.searchsorted(rows, np.arange(len(scores)))[:, None] + np.arange(keep))]
+    return columns[chosen.ravel()], passed[chosen.ravel()]
+
+
+def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a mask's few true cells; much faster than ``np.nonzero`` in 2-D."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def _cosines(vectors: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -87,7 +87,7 @@ class MatchStore:
     def _with_postings(self, items: DataFrame, snapshot: int) -> DataFrame:
         order = TokenOrder.read(self._orders.read([snapshot]))
         postings = order.postings(items, self._threshold, counted=False)
-        packed = F.collect_list(F.struct(*postings.drop("id").columns)).alias("postings")
+        packed = F.collect_list(F.struct(*postings.drop("id", "holders").columns)).alias("postings")
         return items.join(postings.groupBy("id").agg(packed), "id", "left")
 
     def _catch_up(self) -> int:

@@ -10,9 +10,10 @@ from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_boun
 from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.scores import SLACK, dense_cosine, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
-from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
-from pairloom.operators.prefixes import TokenOrder, candidates
-from pairloom.operators.set_joins import LINK, score_sets, self_candidates
+from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse
+from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
+from pairloom.operators.set_joins import score_sets
+from pairloom.operators.variants import prepare_groups
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import KeyCounts, tile_crowded
 
@@ -48,7 +49,7 @@ def approx_jaccard_graph(
         # Small sets with one common token pile up on a key. Their rarer tokens tell them apart.
         keyed, piled = crowds.split(keyed)
         rest = groups.leaders.join(piled, "id", "left_semi")
-        exact = self_candidates(rest, TokenOrder.learn(rest), threshold)
+        exact = self_candidates(materialize(TokenOrder.learn(rest).postings(rest, threshold)))
         found = _collisions(keyed, possible).union(exact).distinct()
     else:
         found = _collisions(keyed, possible)
@@ -92,8 +93,7 @@ def estimate_match_counts(
     lowest = min(percents) / 100
     require_share(lowest)
     groups = collapse(sets, ["tokens"])
-    order = TokenOrder.learn(groups.leaders)
-    postings = materialize(order.postings(groups.leaders, lowest, "members"))
+    groups, postings = prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
     rate = max(first_sample, first_sample * math.sqrt(groups.count) / 250) / max(groups.count, 1)
     while True:
         estimates = materialize(_sampled_counts(groups, postings, percents, min(rate, 1.0), seed))
@@ -140,9 +140,14 @@ def _sampled_counts(
         .agg(F.expr(f"sum(double(members_b)) * members_a / {chance} AS pairs"))
         .selectExpr("threshold_pct", "pairs", f"(1 - {chance}) * pairs * pairs AS variance")
     )
-    equal = groups.leaders.selectExpr("coalesce(sum(members / 2 * (members - 1)), 0) AS pairs")
+    inside = groups.leaders.where("members > 1").select("*", levels)
+    exact = inside.where("inner_score >= threshold_pct / 100").selectExpr(
+        "threshold_pct", "members / 2 * (members - 1)", "0D"
+    )
+    none = postings.sparkSession.range(1, numPartitions=1).select(levels, F.lit(0.0), F.lit(0.0))
     return (
-        sampled.union(equal.select(levels, "pairs", F.lit(0.0)))
+        sampled.union(exact)
+        .union(none)
         .groupBy("threshold_pct")
         .agg(F.sum("pairs").alias("pairs"), F.sum("variance").alias("variance"))
     )

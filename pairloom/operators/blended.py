@@ -15,43 +15,52 @@ from pairloom.plans.scratch import materialize
 def with_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
     """Add ``cosine`` to rows that name two leading vectors, ``vector_a`` and ``vector_b``.
 
-    It is null where one of them is null. ``pairs`` is read twice.
+    It is null where one of them is null. ``pairs`` is read more than once.
     """
-    keyed = pairs.withColumns(
-        {"low": F.least("vector_a", "vector_b"), "high": F.greatest("vector_a", "vector_b")}
+    keyed = pairs.selectExpr(
+        "*", "least(vector_a, vector_b) AS low", "greatest(vector_a, vector_b) AS high"
     )
     different = keyed.where("low != high")
     wanted = different.select("low", "high").distinct().toDF("id_a", "id_b")
     cosines = vectors.score(wanted).select("id_a", "id_b", "cosine").toDF("low", "high", "cosine")
-    same = keyed.where("low <=> high").withColumn("cosine", F.expr("if(vector_a = vector_b, 1D, NULL)"))
     scored = different.join(cosines, ["low", "high"], "left").fillna(0.0, ["cosine"])
-    return scored.unionByName(same).drop("low", "high")
+    rest = keyed.where("low <=> high").selectExpr("*", "if(vector_a = vector_b, 1D, NULL) AS cosine")
+    return scored.unionByName(rest).drop("low", "high")
 
 
 def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose ``score``, the mean of their ``jaccard`` and ``cosine``, reaches a threshold.
-
-    Each part must then reach ``2 * threshold - 1``, so either one can find the candidates. Tokens
-    do, except among rows whose set is held by very many: those are told apart by their vectors.
-    """
+    """The pairs whose ``score``, the mean of ``jaccard`` and ``cosine``, reaches ``threshold``."""
     least = 2 * threshold - 1 - SLACK
     if not 0 < least < 1:
         raise ValueError(f"the threshold must be above 0.5 and at most 1, got {threshold}")
     vectors = sparse_vectors(entries)
     with_vector = sets.join(vectors.groups.membership().selectExpr("id", "leader AS vector"), "id")
     groups = collapse(with_vector, ["tokens", "vector"])
-
-    by_tokens, crowd = jaccard_graph(groups.leaders.select("id", "tokens"), least), TILE_ROWS.of(sets)
-    found = by_tokens.widen(by_tokens.with_loops().where(F.least("members_a", "members_b") <= crowd))
-    if by_tokens.groups.largest > crowd:
-        crowded = by_tokens.groups.repeated.where(F.col("members") > crowd)
-        close = cosine_graph(entries.join(crowded, "id", "left_semi"), least).pairs().drop("score")
-        scored = score_sets(with_both_sides(close, groups.leaders))
-        found = found.union(scored.select(*found.columns))
-
-    pairs = with_both_sides(found.withColumnRenamed("score", "jaccard"), groups.leaders.drop("tokens"))
+    found = _candidates(groups.leaders.select("id", "tokens"), entries, least)
+    pairs = with_both_sides(found, groups.leaders.select("id", "members", "vector"))
     links = with_cosine(materialize(pairs), vectors).selectExpr(
-        "id_a", "id_b", "members_a", "members_b", "jaccard", "cosine", "(jaccard + cosine) / 2 AS score"
+        "id_a",
+        "id_b",
+        "members_a",
+        "members_b",
+        "score AS jaccard",
+        "cosine",
+        "(score + cosine) / 2 AS score",
     )
     graph = MatchGraph(groups, links.where(reaches("score", threshold)))
     return graph.pairs(jaccard=F.lit(1.0), cosine=F.lit(1.0))
+
+
+def _candidates(sets: DataFrame, entries: DataFrame, least: float) -> DataFrame:
+    """Pairs, with their Jaccard ``score``, among which are all whose two scores reach ``least``.
+
+    Either score can find them. Tokens do, except among rows whose set very many rows have: those
+    are told apart by their vectors.
+    """
+    by_tokens, crowd = jaccard_graph(sets, least), TILE_ROWS.of(sets)
+    found = by_tokens.widen(by_tokens.with_loops().where(f"least(members_a, members_b) <= {crowd}"))
+    if by_tokens.groups.largest <= crowd:
+        return found
+    crowded = by_tokens.groups.repeated.where(F.col("members") > crowd)
+    close = cosine_graph(entries.join(crowded, "id", "left_semi"), least).pairs().drop("score")
+    return found.union(score_sets(with_both_sides(close, sets)).select(*found.columns))

@@ -10,6 +10,7 @@ from pairloom.functions.remainders import finish_spread
 from pairloom.operators.connectivity import components, spanning_forest
 from pairloom.operators.duplicates import MatchGraph
 from pairloom.plans.limits import TASK_ROWS
+from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 
 
@@ -21,9 +22,15 @@ def match_components(graph: MatchGraph, ids: DataFrame) -> DataFrame:
 
 def strongest_links(graph: MatchGraph) -> DataFrame:
     """The fewest matches that link the same rows as all matches do, at every threshold."""
-    between = spanning_forest(graph.materialized().links)
-    equal = graph.groups.membership().where("id != leader")
-    return between.union(equal.select("leader", "id", F.lit(1.0)))
+    graph = graph.materialized()
+    # Every match of another member ranks behind the same match of its leader. So the leaders form
+    # the forest, and each other member hangs on it by its best match.
+    shared = graph.arcs().where("members > 1").withColumn("leader", F.col("id"))
+    best = first_rows(shared, ["id"], [F.desc("score"), "partner"], 1)
+    leaves = graph.groups.widen(best, "id", "members").where("id != leader")
+    return spanning_forest(graph.links).union(
+        leaves.select(F.least("id", "partner"), F.greatest("id", "partner"), "score")
+    )
 
 
 def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 4) -> DataFrame:

@@ -15,14 +15,17 @@ from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import fan_out, salted_lookup
 
+LINK = ("id_a", "id_b", "members_a", "members_b", "score")
+
 
 @dataclass(frozen=True)
 class Duplicates:
-    """The groups of equal rows in a table.
+    """The groups of interchangeable rows in a table.
 
-    ``leaders`` has one row per group: the smallest ``id``, the number of ``members`` and the
-    features. ``repeated`` has ``id``, ``leader`` and ``members`` of each row that has an equal.
-    There are ``count`` groups, and the biggest has ``largest`` members.
+    ``leaders`` has one row per group: the smallest ``id``, its features, the number of ``members``,
+    and the ``inner_score`` with which they match each other. ``repeated`` has ``id``, ``leader``
+    and ``members`` of each row that is not alone in its group. There are ``count`` groups, and the
+    biggest has ``largest`` members.
     """
 
     leaders: DataFrame
@@ -69,6 +72,7 @@ def collapse(rows: DataFrame, features: Sequence[str], carry: Sequence[str] = ()
     grouped = rows.groupBy(*features).agg(
         F.min("id").alias("id"),
         F.count("*").alias("members"),
+        F.lit(1.0).alias("inner_score"),
         *[F.min(name).alias(name) for name in carry],
     )
     leaders, size = measure(grouped, largest=F.max("members"))
@@ -89,7 +93,7 @@ class MatchGraph:
     """The matches inside one table, kept as ``links`` between groups of equal rows.
 
     A link has the leaders ``id_a < id_b``, the group sizes ``members_a`` and ``members_b``, and a
-    ``score``. The members of one group match each other with score 1, which is not stored.
+    ``score``. The members of one group match each other too, which is not stored.
     """
 
     groups: Duplicates
@@ -107,7 +111,7 @@ class MatchGraph:
                 "id_b": F.col("id"),
                 "members_a": F.col("members"),
                 "members_b": F.col("members"),
-                "score": F.lit(1.0),
+                "score": F.col("inner_score"),
                 **equal,
             }
         )

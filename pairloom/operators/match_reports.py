@@ -52,7 +52,7 @@ def top_neighbours(graph: MatchGraph, count: int) -> DataFrame:
 def neighbours_of_rows(groups: Duplicates, nearest: DataFrame, count: int) -> DataFrame:
     """Turn each leader's ``count`` nearest other leaders into each row's nearest rows."""
     ranking = [comparable("score").desc(), "partner"]
-    loops = groups.leaders.where("members > 1").select("id", "id", F.lit(1.0))
+    loops = groups.leaders.where("members > 1").select("id", "id", "inner_score")
     # One more than asked for, since a row finds itself among its group's partners.
     partners = groups.widen_to_first(
         nearest.select("id", "partner", "score").union(loops), "partner", count + 1
@@ -120,10 +120,12 @@ def previous_match(graph: MatchGraph, times: DataFrame) -> DataFrame:
     Each group of equal rows has a timeline. For a link, the rows of the smaller group visit the
     timeline of the larger: there the hosts see everyone, and the guests see only the hosts.
     """
+    groups = graph.groups
+    scored = groups.leaders.selectExpr("id", "id AS leader", "members", "inner_score")
     timed = materialize(
         times.where("time IS NOT NULL")
-        .join(graph.groups.membership(), "id")
-        .selectExpr("id", "leader", "members", "unix_micros(time) AS time")
+        .join(groups.widen(scored, "id", "members"), "id")
+        .withColumn("time", F.unix_micros("time"))
     )
     visits = graph.links.selectExpr(
         "if(members_a <= members_b, id_a, id_b) AS leader",
@@ -132,9 +134,9 @@ def previous_match(graph: MatchGraph, times: DataFrame) -> DataFrame:
         "score",
     )
     guests = fan_out(
-        visits, timed, "leader", count="members", largest=graph.groups.largest, salt_by="id"
+        visits, timed, "leader", count="members", largest=groups.largest, salt_by="id"
     ).selectExpr("timeline", "id", "time", "score", "false AS is_host")
-    hosts = timed.selectExpr("leader", "id", "time", "1D", "true")
+    hosts = timed.selectExpr("leader", "id", "time", "inner_score", "true")
     # A row first looks and is then listed, so that rows of the same instant do not see each other.
     events, size = measure(guests.union(hosts).selectExpr("*", "explode(array(0, 1)) AS listed"))
     entry = F.expr("if(listed = 1, struct(time, ~id AS inverse_id, score), NULL)")

@@ -74,7 +74,14 @@ class TokenOrder:
         )
         rest = {"rest": F.row_number(), **bitmap_aggregates("token_hash")}
         summed = ranked.withColumns({name: one.over(from_commonest) for name, one in rest.items()})
-        return summed.where(where).drop("holders")
+        return summed.where(where)
+
+    def shared_tokens(self, sets: DataFrame) -> DataFrame:
+        """``id``, ``size`` and ``template``, the sorted tokens of a set that others hold too."""
+        tokens = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+        shared = self.counts.attach(tokens.withColumn("token_hash", F.xxhash64("token")))
+        template = F.sort_array(F.collect_list("token")).alias("template")
+        return shared.groupBy("id", "size").agg(template)
 
 
 def candidates(
@@ -100,6 +107,14 @@ def candidates(
     return met.select("id_a", "id_b").distinct()
 
 
+def self_candidates(postings: DataFrame) -> DataFrame:
+    """The pairs ``id_a < id_b`` in one table of postings that could reach their Jaccard score."""
+    # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
+    smaller = postings.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
+    found = candidates(smaller, postings, "size_a < size_b OR (size_a = size_b AND id_a < id_b)")
+    return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+
+
 def _token_hashes(sets: DataFrame, *keep: Column | str) -> DataFrame:
     exploded = sets.select(*keep, "tokens").selectExpr("*", "explode(tokens) AS token")
     return exploded.selectExpr("* EXCEPT (tokens, token)", "xxhash64(token) AS token_hash")

@@ -3,22 +3,22 @@
 All functions take *sets* as ``pairloom.operators.features.sets_of`` makes them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once, side, with_both_sides
-from pairloom.functions.scores import SLACK, require_share, share_or, shared_count
-from pairloom.operators.duplicates import CrossMatches, Duplicates, MatchGraph, collapse
+from pairloom.functions.scores import require_share, share_or, shared_count
+from pairloom.operators.duplicates import LINK, CrossMatches, Duplicates, MatchGraph, collapse
 from pairloom.operators.pairs import all_pairs
-from pairloom.operators.prefixes import IN_PREFIX, TokenOrder, candidates
+from pairloom.operators.prefixes import IN_PREFIX, TokenOrder, candidates, self_candidates
 from pairloom.operators.records import index_records
+from pairloom.operators.variants import prepare_groups
+from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 
-LINK = ("id_a", "id_b", "members_a", "members_b", "score")
-
 # Thresholds that a search for the best pairs tries in turn. The last admits any shared token.
-FALLING_THRESHOLDS = (0.9, 0.7, 0.5, 0.3, 0.1, 1e-12)
+FALLING_THRESHOLDS = (0.9, 0.7, 0.5, 0.3, 0.15, 0.07, 0.03, 1e-12)
 
 
 def score_sets(pairs: DataFrame) -> DataFrame:
@@ -27,6 +27,15 @@ def score_sets(pairs: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "shared / (size(tokens_a) + size(tokens_b) - shared) AS score")
 
 
+def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> DataFrame:
+    """Score candidates from a small ``batch`` (``id_a``) and a large ``standing`` table (``id_b``).
+
+    The batch's side is written out first. If Spark finds it small, the table is only scanned.
+    """
+    asked = materialize(found.join(side(batch, "a"), "id_a"))
+    return score_sets(asked.join(side(standing, "b"), "id_b"))
+
+
 def jaccard_scores(sets: DataFrame, scheme: str = "affine") -> DataFrame:
     """``shared`` and ``score`` of every pair of sets, also of those that share nothing."""
     pairs = all_pairs(sets.select("id", "tokens"), "id", scheme)
@@ -37,8 +46,7 @@ def jaccard_graph(sets: DataFrame, threshold: float) -> MatchGraph:
     """The sets whose Jaccard score is at least ``threshold``, as a graph for further analysis."""
     require_share(threshold)
     groups = collapse(sets, ["tokens"])
-    links = _self_links(groups, TokenOrder.learn(groups.leaders), threshold)
-    return MatchGraph(groups, links.select(*LINK))
+    return _graph_at(groups, TokenOrder.learn(groups.leaders), threshold)
 
 
 def jaccard_join(sets: DataFrame, threshold: float, scheme: str | None = None) -> DataFrame:
@@ -56,50 +64,12 @@ def jaccard_join(sets: DataFrame, threshold: float, scheme: str | None = None) -
 def jaccard_between(left: DataFrame, right: DataFrame, threshold: float) -> CrossMatches:
     """The matches between two collections of sets, whose ids are unrelated."""
     require_share(threshold)
-    groups = [collapse(sets, ["tokens"]) for sets in (left, right)]
-    sides = [one.leaders for one in groups]
-    order = TokenOrder.learn(sides[0].select("tokens").union(sides[1].select("tokens")))
-    found = candidates(*[materialize(order.postings(sets, threshold)) for sets in sides])
-    scored = score_sets(with_both_sides(found, *sides))
-    return CrossMatches(*groups, scored.where(F.col("score") >= threshold).select(*LINK))
-
-
-def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> DataFrame:
-    """Score candidates from a small ``batch`` (``id_a``) and a large ``standing`` table (``id_b``).
-
-    The batch's side is written out first. If Spark finds it small, the table is only scanned.
-    """
-    asked = materialize(found.join(side(batch, "a"), "id_a"))
-    return score_sets(asked.join(side(standing, "b"), "id_b"))
-
-
-class SetIndex:
-    """A standing collection of sets, prepared once, that batches of sets are matched against."""
-
-    def __init__(self, sets: DataFrame, threshold: float) -> None:
-        require_share(threshold)
-        self._threshold = threshold
-        self._groups = collapse(sets, ["tokens"]).materialized()
-        self._order = TokenOrder.learn(self._groups.leaders)
-        self._postings = materialize(self._postings_of(self._groups.leaders))
-
-    def match(self, batch: DataFrame, *keep: str) -> DataFrame:
-        """The ``score`` of each set ``id_a`` of the batch with each similar standing set ``id_b``.
-
-        The batch's ``keep`` columns come along. A small batch scans the index and shuffles none of it.
-        """
-        postings, size = measure(self._postings_of(batch))
-        found = candidates(postings, self._postings, left_rows=size.rows)
-        kept = [F.col(f"{name}_a").alias(name) for name in keep]
-        links = (
-            score_against(found, batch, self._groups.leaders)
-            .where(F.col("score") >= self._threshold)
-            .select("id_a", "id_b", "members_b", "score", *kept)
-        )
-        return self._groups.widen(links, "id_b", "members_b").drop("members_b")
-
-    def _postings_of(self, sets: DataFrame) -> DataFrame:
-        return self._order.postings(sets, self._threshold, counted=False)
+    a, b = collapse(left, ["tokens"]), collapse(right, ["tokens"])
+    order = TokenOrder.learn(a.leaders.select("tokens").union(b.leaders.select("tokens")))
+    a, postings_a = prepare_groups(a, order, threshold)
+    b, postings_b = prepare_groups(b, order, threshold)
+    scored = score_sets(with_both_sides(candidates(postings_a, postings_b), a.leaders, b.leaders))
+    return CrossMatches(a, b, scored.where(F.col("score") >= threshold).select(*LINK))
 
 
 def jaccard_join_within(
@@ -108,28 +78,33 @@ def jaccard_join_within(
     """Matches among sets with the same non-null ``scope``, each scope at its own threshold.
 
     ``rules`` has at most one ``min_score`` per scope. Where it is missing or not in (0, 1], the
-    default applies. Tokens are tagged with their scope, so sets of two scopes share nothing and a
-    large scope is no hot key.
+    default applies. The scope is hashed into each token, so a large scope is no hot key.
     """
     require_share(default_threshold)
-    tagged = F.transform("tokens", lambda token: F.to_json(F.struct(scope, token.alias("token"))))
-    scoped = sets.where(F.col(scope).isNotNull()).withColumn("tokens", tagged)
-    ruled = scoped.join(rules.select(scope, "min_score"), scope, "left").withColumn(
-        "min_score", share_or("min_score", default_threshold)
+    scoped = sets.where(F.isnotnull(scope)).join(rules.select(scope, "min_score"), scope, "left")
+    ruled = scoped.withColumn("min_score", share_or("min_score", default_threshold))
+    groups = collapse(ruled, [scope, "tokens"], carry=["min_score"])
+    tagged = groups.leaders.withColumn(
+        "tokens", once(F.transform("tokens", lambda token: F.xxhash64(scope, token)))
+    )
+    postings = materialize(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
+    links = (
+        score_sets(with_both_sides(self_candidates(postings), groups.leaders))
+        .where(F.expr("score >= min_score_a") & (F.col(f"{scope}_a") == F.col(f"{scope}_b")))
+        .select(F.col(f"{scope}_a").alias(scope), *LINK)
     )
-    groups = collapse(ruled, ["tokens"], carry=[scope, "min_score"])
-    links = _self_links(groups, TokenOrder.learn(groups.leaders), F.col("min_score"))
-    return MatchGraph(groups, links.select(F.col(f"{scope}_a").alias(scope), *LINK)).pairs()
+    return MatchGraph(groups, links).pairs()
 
 
 def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
-    """The ordered pairs where at least ``threshold`` of ``inner_id``'s tokens are ``outer_id``'s."""
+    """The ordered pairs in which ``outer_id`` has at least that share of ``inner_id``'s tokens."""
     require_share(threshold)
     groups = collapse(sets, ["tokens"])
     order = TokenOrder.learn(groups.leaders)
     # The outer set may be of any size, so it has no prefix: all of its tokens are looked up.
     outer = materialize(order.postings(groups.leaders, threshold, where="true"))
-    found = candidates(outer.where(IN_PREFIX), outer, "id_a != id_b", overlap="min_score_a * size_a")
+    inner = outer.where(IN_PREFIX)
+    found = candidates(inner, outer, "id_a != id_b", overlap="min_score_a * size_a")
     share = shared_count("tokens_a", "tokens_b") / F.size("tokens_a")
     scored = with_both_sides(found, groups.leaders).withColumn("score", once(share))
     links = MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK)).with_loops()
@@ -145,15 +120,19 @@ def top_pairs(sets: DataFrame, count: int) -> DataFrame:
     groups = collapse(sets, ["tokens"])
     order = TokenOrder.learn(groups.leaders)
     ranking = [F.desc("score"), "id_a", "id_b"]
-    for threshold in FALLING_THRESHOLDS:
-        # A link's own pair is the first of the pairs behind it, so the best links hold the answer.
-        links = _self_links(groups, order, threshold).select(*LINK)
-        pairs_behind = F.expr("sum(double(members_a) * members_b)")
-        best, found = measure(links.orderBy(*ranking).limit(count), pairs=pairs_behind)
+    behind = F.expr("sum(members_a * if(id_a = id_b, (members_b - 1) / 2, members_b))")
+    for threshold in FALLING_THRESHOLDS[-1 if groups.count <= TILE_ROWS.of(sets) else 0 :]:
+        graph = _graph_at(groups, order, threshold)
+        # No pair ranks before its link, or before its loop. So the best of each hold the answer.
+        unequal = graph.with_loops().where("score < 1").selectExpr("*", "id_a = id_b AS is_loop")
+        best, found = measure(first_rows(unequal, ["is_loop"], ranking, count), pairs=behind)
         if found.pairs >= count:
             break
-    rows = groups.widen_to_first(groups.widen_to_first(best, "id_a", count), "id_b", count)
-    pairs = rows.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "score")
+    for end in ("id_a", "id_b"):
+        best = graph.groups.widen_to_first(best, end, count + 1)
+    pairs = best.where("NOT is_loop OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "score"
+    )
     ranked = first_rows(pairs.orderBy(*ranking).limit(count), [], ranking, count)
     return ranked.select("place", "id_a", "id_b", "score")
 
@@ -165,21 +144,40 @@ def token_dictionary(sets: DataFrame) -> DataFrame:
         "token",
         "pos AS token_id",
         "count AS item_count",
-        "try_multiply(count div 2, count - 1 + count % 2) AS pair_count",
+        "try_multiply(count, count - 1) div 2 AS pair_count",
     )
 
 
-def self_candidates(sets: DataFrame, order: TokenOrder, min_score: Column | float) -> DataFrame:
-    """The pairs ``id_a < id_b`` of ``sets`` whose Jaccard score could reach ``min_score``."""
-    larger = materialize(order.postings(sets, min_score))
-    # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
-    smaller = larger.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
-    found = candidates(smaller, larger, "size_a < size_b OR (size_a = size_b AND id_a < id_b)")
-    return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+class SetIndex:
+    """A standing collection of sets, prepared once, that batches of sets are matched against."""
+
+    def __init__(self, sets: DataFrame, threshold: float) -> None:
+        require_share(threshold)
+        self._threshold = threshold
+        self._groups = collapse(sets, ["tokens"]).materialized()
+        self._order = TokenOrder.learn(self._groups.leaders)
+        self._postings = materialize(self._postings_of(self._groups.leaders))
+
+    def match(self, batch: DataFrame, *keep: str) -> DataFrame:
+        """The ``score`` of each set ``id_a`` of the batch with each similar standing set ``id_b``.
+
+        The batch's ``keep`` columns come along. A small batch only scans the index.
+        """
+        postings, size = measure(self._postings_of(batch))
+        found = candidates(postings, self._postings, left_rows=size.rows)
+        kept = [F.col(f"{name}_a").alias(name) for name in keep]
+        links = (
+            score_against(found, batch, self._groups.leaders)
+            .where(F.col("score") >= self._threshold)
+            .select("id_a", "id_b", "members_b", "score", *kept)
+        )
+        return self._groups.widen(links, "id_b", "members_b").drop("members_b")
+
+    def _postings_of(self, sets: DataFrame) -> DataFrame:
+        return self._order.postings(sets, self._threshold, counted=False)
 
 
-def _self_links(groups: Duplicates, order: TokenOrder, min_score: Column | float) -> DataFrame:
-    """The matching leaders, ``id_a < id_b``, with all columns of both."""
-    leaders = groups.leaders.withColumn("min_score", F.lit(min_score))
-    found = self_candidates(leaders, order, min_score)
-    return score_sets(with_both_sides(found, leaders)).where("score >= min_score_a")
+def _graph_at(groups: Duplicates, order: TokenOrder, threshold: float) -> MatchGraph:
+    groups, postings = prepare_groups(groups, order, threshold)
+    scored = score_sets(with_both_sides(self_candidates(postings), groups.leaders))
+    return MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK))

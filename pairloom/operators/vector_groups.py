@@ -38,7 +38,8 @@ def learn_groups(vectors: DataFrame, groups: int, seed: int = 42) -> DataFrame:
     if size.rows < 2 or groups < 2:
         grouped = points.withColumn("grp", F.lit(1))
     else:
-        model = _fit(points, size.rows, KMeans(k=groups, seed=seed, maxIter=40, tol=1e-9))
+        estimator = KMeans(k=groups, seed=seed, maxIter=30, tol=1e-9, distanceMeasure="cosine")
+        model = _fit(points, size.rows, estimator)
         assigned = model.transform(points.withColumn("features", array_to_vector("vector")))
         grouped = materialize(assigned.selectExpr("id", "vector", "prediction + 1 AS grp"))
     # One row per group, as many as the caller asked for.
@@ -65,7 +66,9 @@ def approx_neighbours(
     training = _draw(points, cells * TRAINING_ROWS_PER_CELL / groups.count, seed)
     estimator = KMeans(k=cells, seed=seed, maxIter=8, initMode="random")
     model = _fit(unit_length(training), cells * TRAINING_ROWS_PER_CELL, estimator)
-    centres = points.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
+    means = np.array(model.clusterCenters())
+    lengths = np.linalg.norm(means, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+    centres = points.sparkSession.sparkContext.broadcast(means / lengths)
     filed = materialize(points.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
     trial = _draw(points, CALIBRATION_QUERIES / groups.count, seed + 1)
@@ -94,7 +97,7 @@ def _fit(points: DataFrame, rows: int, estimator: KMeans) -> KMeansModel:
     tasks = task_count(points, rows / TASK_ROWS.default)
     ordered = points.repartition(tasks, "id").sortWithinPartitions("id")
     features = ordered.select(array_to_vector("vector").alias("features"))
-    return estimator.setDistanceMeasure("cosine").fit(features)
+    return estimator.fit(features)
 
 
 def _nearest_cells(centres, count: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import with_both_sides
-from pairloom.functions.scores import as_set, jaccard
+from pairloom.functions.scores import jaccard
 from pairloom.functions.text import shingles, words
 from pairloom.operators.blended import with_cosine
 from pairloom.operators.records import canonical_pairs
@@ -80,54 +80,61 @@ def best_thresholds(verdicts: DataFrame, sets: DataFrame, scope: str) -> DataFra
     return best.where("f1 > 0").drop("place")
 
 
-class PairScorer:
-    """Describes pairs of items by several similarities, and learns a match probability from them.
+def match_probabilities(
+    pairs: DataFrame, verdicts: DataFrame, items: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """Learn from ``verdicts``, and give each of the ``pairs`` its ``probability`` of a match.
 
     ``items`` are sets with a ``title``, and ``entries`` their sparse vectors, where they have one.
+    The model is a logistic regression on the ``SIMILARITIES`` of a pair.
     """
-
-    def __init__(self, items: DataFrame, entries: DataFrame) -> None:
-        self._vectors = sparse_vectors(entries)
-        leaders = self._vectors.groups.membership().selectExpr("id", "leader AS vector")
-        profiles = spread(items, "id").select(
-            "id",
-            _hashed(F.col("tokens")).alias("token"),
-            _hashed(words("title")).alias("title"),
-            _hashed(shingles("title", 4)).alias("spelling"),
-        )
-        self._profiles = materialize(profiles.join(leaders, "id", "left"))
-
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``SIMILARITIES`` to pairs of known items; null where an item lacks the feature."""
-        overlaps = [
-            jaccard(f"{name}_a", f"{name}_b").alias(f"{name}_jaccard")
-            for name in ("token", "title", "spelling")
-        ]
-        described = with_both_sides(pairs, self._profiles).select(
-            *pairs.columns, "vector_a", "vector_b", *overlaps
-        )
-        return with_cosine(materialize(described), self._vectors).drop("vector_a", "vector_b")
-
-    def fit(self, verdicts: DataFrame) -> Column:
-        """Logistic regression on the verdicts, as an expression over the columns of ``describe``."""
-        terms = [f"double({name} IS NULL)" for name in SIMILARITIES]
-        terms += [f"greatest({name} - {bend}, 0D)" for name in SIMILARITIES for bend in BENDS]
-        # Titles may count for more where there is no cosine to go by.
-        terms += [f"if(cosine IS NULL, coalesce({name}, 0), 0D)" for name in SIMILARITIES[:-1]]
-        examples, seen = measure(
-            self.describe(verdicts).selectExpr(
-                f"array({', '.join(terms)}) AS features", "double(is_match) AS label"
-            ),
-            matches=F.sum("label"),
-        )
-        if seen.matches in (0, seen.rows):
-            return F.lit((seen.matches + 1) / (seen.rows + 2))
-        learner = LogisticRegression(regParam=3 / seen.rows, maxIter=30, tol=1e-4)
-        model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-        weighted = [f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients, terms)]
-        return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(weighted)})))")
-
-
-def _hashed(tokens: Column) -> Column:
-    """The set of the tokens' hashes, which intersect faster than strings; null if it is empty."""
-    return F.nullif(as_set(F.transform(tokens, lambda token: F.xxhash64(token))), F.array())
+    asked = pairs.selectExpr("id_a", "id_b", "boolean(NULL)")
+    described, seen = measure(
+        _similarities(verdicts.union(asked), items, entries),
+        judged=F.count("is_match"),
+        matches=F.count_if("is_match"),
+    )
+    if seen.matches in (0, seen.judged):
+        probability = F.lit((seen.matches + 1) / (seen.judged + 2))
+    else:
+        probability = _fit(described.where("is_match IS NOT NULL"), seen.judged)
+    unjudged = described.where("is_match IS NULL")
+    return unjudged.select("id_a", "id_b", probability.alias("probability"))
+
+
+def _similarities(pairs: DataFrame, items: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``SIMILARITIES`` to pairs of known items; null where an item lacks the feature."""
+    vectors = sparse_vectors(entries)
+    leaders = vectors.groups.membership().selectExpr("id", "leader AS vector")
+    views = {"token": F.col("tokens"), "spelling": shingles("title", 4), "title": words("title")}
+    profiles = spread(items, "id").select(
+        "id", *[_hash_set(tokens).alias(name) for name, tokens in views.items()]
+    )
+    overlaps = [
+        F.when(
+            F.least(F.array_size(f"{name}_a"), F.array_size(f"{name}_b")) > 0,
+            jaccard(f"{name}_a", f"{name}_b"),
+        ).alias(f"{name}_jaccard")
+        for name in views
+    ]
+    both = with_both_sides(pairs, materialize(profiles.join(leaders, "id", "left")))
+    described = materialize(both.select(*pairs.columns, "vector_a", "vector_b", *overlaps))
+    return with_cosine(described, vectors).drop("vector_a", "vector_b")
+
+
+def _fit(examples: DataFrame, count: int) -> Column:
+    """The fitted model, as an expression over the similarities."""
+    terms = [f"double({name} IS NULL)" for name in SIMILARITIES]
+    terms += [f"greatest({name} - {bend}, 0D)" for name in SIMILARITIES for bend in BENDS]
+    # Tokens and titles may count for more where there is no cosine to go by.
+    terms += [f"if(cosine IS NULL, coalesce({name}, 0), 0D)" for name in SIMILARITIES[:-1]]
+    features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+    learner = LogisticRegression(regParam=3 / count, maxIter=20, tol=1e-4)
+    model = learner.fit(examples.select(features, F.expr("double(is_match) AS label")))
+    weighted = [f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients, terms)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(weighted)})))")
+
+
+def _hash_set(tokens: Column) -> Column:
+    """The distinct hashes of the tokens, which intersect faster than strings."""
+    return F.array_distinct(F.transform(tokens, lambda token: F.hash(token)))

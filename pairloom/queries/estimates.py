@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import approximate, blocking, matrix_joins, vector_groups
-from pairloom.operators.verdicts import PairScorer, best_thresholds, precision_recall
+from pairloom.operators.verdicts import best_thresholds, match_probabilities, precision_recall
 from pairloom.queries.inputs import (
     catalog,
     catalog_graph,
@@ -87,12 +87,13 @@ LEARNED_THRESHOLD_SQL = f"""
 
 def learned_match_join(spark: SparkSession, folder: str) -> DataFrame:
     """A learned match probability for every pair of items with a Jaccard score of at least 0.5."""
-    scorer = PairScorer(catalog_sets(spark, folder, "title"), item_entries(spark, folder))
-    probability = scorer.fit(verdicts(spark, folder).where(f"NOT {HELD_OUT}"))
-    pairs = catalog_graph(spark, folder, 0.5).pairs().select("id_a", "id_b")
-    return scorer.describe(pairs).select(
-        "id_a", "id_b", F.expr(HELD_OUT).alias("held_out"), probability.alias("probability")
+    scored = match_probabilities(
+        catalog_graph(spark, folder, 0.5).pairs(),
+        verdicts(spark, folder).where(f"NOT {HELD_OUT}"),
+        catalog_sets(spark, folder, "title"),
+        item_entries(spark, folder),
     )
+    return scored.selectExpr("id_a", "id_b", f"{HELD_OUT} AS held_out", "probability")
 
 
 def learned_vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all tables."""
     maker = _Maker(seed)
     pick = maker.choice
-    sets = maker.token_lists(240)
+    sets = maker.token_lists(330)
     items = maker.ids(len(sets))
     titles = [maker.text(tokens) for tokens in sets]
     return {
@@ -137,6 +137,8 @@ class _Maker(random.Random):
         lists = [None, [], [None], [""], ["common"], ["common", None]] + [hot] * (count // 3)
         lists += [[f"c{n}" for n in range(start, start + 10)] for start in range(24)]
         lists += [[f"long{n}" for n in range(size)] for size in (55, 100, 400, 500)]
+        for template, own in ((hot, 1), (hot[1:], 1), (hot, 3), (words[20:39], 1), (["common"], 1)):
+            lists += [template + [f"{len(lists)}-{n}-{k}" for k in range(own)] for n in range(16)]
         families = [hot] + [["common", *self.sample(words, self.randint(1, 12))] for _ in range(14)]
         lists += [self.varied(self.choice(families)) for _ in range(count - len(lists))]
         return self.sample(lists, count)

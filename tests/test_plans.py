@@ -72,6 +72,13 @@ def test_a_huge_group_of_equal_sets_is_never_listed_as_pairs(spark):
     assert one_to_one(jaccard_between(sets, sets, 0.8)).where("id_a = id_b").count() == count
 
 
+def test_a_huge_group_of_variants_is_never_listed_as_pairs(spark):
+    count = 60_000
+    sets = spark.range(count).selectExpr("id", "array_append(sequence(-9L, -1L), id) AS tokens")
+    sweep = threshold_sweep(jaccard_graph(sets, 0.8), [80, 85])
+    assert_same_rows(sweep, [(80, math.comb(count, 2), count), (85, 0, 0)])
+
+
 @pytest.mark.parametrize(
     "name",
     ["index_records", "gather_grid", "all_pairs_naive", "all_pairs_grouped", "all_pairs_affine"]
