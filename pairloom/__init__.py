@@ -1 +1,42 @@
-"""All-pairs layouts and similarity joins for PySpark."""
+"""All-pairs layouts and similarity joins for PySpark.
+
+The most used operators are named here. The rest lie in ``pairloom.operators``, the batch jobs in
+``pairloom.jobs`` and the streaming jobs in ``pairloom.streaming``.
+"""
+
+from pairloom.operators.cosine import cosine_join
+from pairloom.operators.edit_join import edit_distance_join
+from pairloom.operators.features import sets_of, sum_entries, term_vectors, token_sets, vectors_of
+from pairloom.operators.layout_reports import communication_cost, phase_counts
+from pairloom.operators.pairs import all_pairs, pairs_within, sample_pairs, similarity_join
+from pairloom.operators.records import gather, index_records, replicate
+from pairloom.operators.set_joins import jaccard_between, jaccard_graph, jaccard_join
+from pairloom.plans.layouts import layout_for
+from pairloom.sources.sinks import read_matches, write_matches
+from pairloom.sources.synthetic import synthetic_records
+
+__all__ = [
+    "all_pairs",
+    "communication_cost",
+    "cosine_join",
+    "edit_distance_join",
+    "gather",
+    "index_records",
+    "jaccard_between",
+    "jaccard_graph",
+    "jaccard_join",
+    "layout_for",
+    "pairs_within",
+    "phase_counts",
+    "read_matches",
+    "replicate",
+    "sample_pairs",
+    "sets_of",
+    "similarity_join",
+    "sum_entries",
+    "synthetic_records",
+    "term_vectors",
+    "token_sets",
+    "vectors_of",
+    "write_matches",
+]

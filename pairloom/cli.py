@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("pair", _pair)
     sub.add_argument("scheme", choices=SCHEMES)
-    sub.add_argument("size", nargs="?", type=int, default=DEFAULT_RECORD_SIZE, help="payload length")
+    sub.add_argument("size", nargs="?", type=int, default=DEFAULT_RECORD_SIZE, help="characters")
     sub.add_argument("count", nargs="?", type=int, default=DEFAULT_RECORD_COUNT, help="records")
     sub.add_argument("--groups", type=int, default=DEFAULT_GROUPS)
     sub.add_argument("--prime", type=int, help="by default the largest whose square divides count")
@@ -64,8 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--records", help="Parquet table of record_id and payload to use instead")
     sub.add_argument("--buckets", help="new folder for the gathered buckets")
 
-    for name, run, threshold in (("match-sets", _match_sets, 0.8), ("match-vectors", _match_vectors, 0.9)):
-        sub = command(name, run, "input", "output")
+    sets = command("match-sets", _match_sets, "input", "output")
+    vectors = command("match-vectors", _match_vectors, "input", "output")
+    for sub, threshold in ((sets, 0.8), (vectors, 0.9)):
         sub.add_argument("--threshold", type=float, default=threshold)
         sub.add_argument("--variant", choices=matching.VARIANTS, default="optimized")
         sub.add_argument("--format", choices=LINE_FORMATS, default="text")

@@ -13,6 +13,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def uniform(key: str, seed: int) -> Column:
+    """A random number in [0, 1) that depends only on the key, so a repeated task draws the same."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**53)) / 2.0**53
+
+
 def side(frame: DataFrame, suffix: str, *shared: str) -> DataFrame:
     """One side of a pair: all columns but the ``shared`` ones end in ``_a`` or ``_b``."""
     return frame.toDF(*[name if name in shared else f"{name}_{suffix}" for name in frame.columns])

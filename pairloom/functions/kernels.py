@@ -8,7 +8,7 @@ The module imports nothing from the package, and is sent to executors with the t
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Positions = tuple[np.ndarray, np.ndarray]
+
 SCORE_STEPS = 10**9
 BAND_SCORES = 500_000
 DENSE_VALUES = 16_000_000
@@ -54,15 +56,12 @@ def unit_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     ids = flat(unit["id"])
     cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()
     for band, scores in _cosines(unit["vector"]):
-        rows, columns = _where(scores >= threshold - 1 / SCORE_STEPS)
-        score = scores[rows, columns].clip(-1, 1)
+        rows, columns = _reaching(scores, threshold)
         a, b = rows + band.start, columns + band.start
-        kept = (a < b) & ((cell[a] != cell[b]) | home[a])
-        kept &= np.rint(score * SCORE_STEPS) / SCORE_STEPS >= threshold
-        if kept.any():
-            yield pa.record_batch(
-                {"id_a": ids.take(a[kept]), "id_b": ids.take(b[kept]), "score": score[kept]}
-            )
+        own = (a < b) & ((cell[a] != cell[b]) | home[a])
+        if own.any():
+            found = [ids.take(a[own]), ids.take(b[own]), scores[rows, columns][own].clip(-1, 1)]
+            yield pa.record_batch(found, ["id_a", "id_b", "score"])
 
 
 def unit_histogram(unit: pa.Table, bins: int) -> pa.Table:
@@ -77,40 +76,54 @@ def unit_histogram(unit: pa.Table, bins: int) -> pa.Table:
     return pa.table({"bin": np.arange(bins, dtype=np.int32), "pairs": counts[:bins]})
 
 
-def nearest(queries: pa.Table, others: pa.Table, count: int) -> pa.Table:
-    """For each ``id_a``, the ``count`` different ``id_b`` of highest cosine; ties go to low ids."""
-    if not queries.num_rows or not others.num_rows:
-        none = {"id_a": queries["id_a"][:0], "id_b": others["id_b"][:0], "score": np.empty(0)}
-        return pa.table(none)
-    others = others.sort_by("id_b")
-    left, right = directions(queries["vector_a"]), directions(others["vector_b"])
-    # One more than asked for, in case the query itself is among them.
-    keep = min(count + 1, len(right))
-    best = [_best_columns(left[band] @ right.T, keep) for band in bands(len(left), len(right))]
-    columns, scores = map(np.concatenate, zip(*best))
-    found = pa.table(
-        {
-            "id_a": queries["id_a"].take(np.repeat(np.arange(len(left)), keep)),
-            "id_b": others["id_b"].take(columns),
-            "score": scores.clip(-1, 1),
-        }
-    )
-    return found.filter(pc.field("id_a") != pc.field("id_b"))
-
-
-def _best_columns(scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the ``keep`` columns with the highest scores, and those scores."""
+def matches_between(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """The pairs of an ``id_a`` and a different ``id_b`` whose cosine reaches ``threshold``."""
+    return _pick_pairs(left, right, lambda scores: _reaching(scores, threshold))
+
+
+def nearest(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
+    """For each ``id_a``, its ``count`` different ``id_b`` of highest cosine; ties go to low ids."""
+    # One more than asked for, in case the vector itself is among them.
+    keep = min(count + 1, right.num_rows)
+    return _pick_pairs(left, right, lambda scores: _highest(scores, keep))
+
+
+def _pick_pairs(
+    left: pa.Table, right: pa.Table, pick: Callable[[np.ndarray], Positions]
+) -> pa.Table:
+    """The pairs of different ids that ``pick`` selects from each band of cosines."""
+    if not left.num_rows or not right.num_rows:
+        return pa.table({"id_a": left["id_a"][:0], "id_b": right["id_b"][:0], "score": np.empty(0)})
+    right = right.sort_by("id_b")
+    a, b, picked = directions(left["vector_a"]), directions(right["vector_b"]), []
+    for band in bands(len(a), len(b)):
+        scores = a[band] @ b.T
+        rows, columns = pick(scores)
+        picked.append((rows + band.start, columns, scores[rows, columns].clip(-1, 1)))
+    rows, columns, scores = map(np.concatenate, zip(*picked))
+    pairs = {"id_a": left["id_a"].take(rows), "id_b": right["id_b"].take(columns), "score": scores}
+    return pa.table(pairs).filter(pc.not_equal(pairs["id_a"], pairs["id_b"]))
+
+
+def _reaching(scores: np.ndarray, threshold: float) -> Positions:
+    """The cells whose score, to nine decimals, is at least ``threshold``."""
+    rows, columns = _where(scores >= threshold - 1 / SCORE_STEPS)
+    reached = np.rint(scores[rows, columns] * SCORE_STEPS) / SCORE_STEPS >= threshold
+    return rows[reached], columns[reached]
+
+
+def _highest(scores: np.ndarray, keep: int) -> Positions:
+    """The ``keep`` cells of each row with the highest scores, to nine decimals; leftmost first."""
     # The maxima of a few runs of columns give a floor that leaves only a handful to be sorted.
     runs = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * keep)))
     floor = np.sort(np.maximum.reduceat(scores, runs, axis=1), axis=1)[:, [-keep]]
     rows, columns = _where(scores >= floor - 1 / SCORE_STEPS)
-    passed = scores[rows, columns]
-    ranked = np.lexsort((-np.rint(passed * SCORE_STEPS), rows))
-    chosen = ranked[(np.searchsorted(rows, np.arange(len(scores)))[:, None] + np.arange(keep))]
-    return columns[chosen.ravel()], passed[chosen.ravel()]
+    ranked = np.lexsort((-np.rint(scores[rows, columns] * SCORE_STEPS), rows))
+    chosen = ranked[np.searchsorted(rows, np.arange(len(scores)))[:, None] + np.arange(keep)]
+    return rows[chosen.ravel()], columns[chosen.ravel()]
 
 
-def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _where(mask: np.ndarray) -> Positions:
     """The rows and columns of a mask's few true cells; much faster than ``np.nonzero`` in 2-D."""
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 

@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def finish_forest(edges: pa.Table) -> pa.Table:
-    """Kruskal's method: per ``node`` that joins another tree, the ``link`` used and its ``root``."""
+    """Kruskal's method: each ``node`` that joins a tree, with its ``link`` and ``root``."""
     edges = edges.sort_by("link")
     parent, joins = {}, []
 
@@ -44,7 +44,7 @@ def finish_forest(edges: pa.Table) -> pa.Table:
 
 
 def finish_spread(frontier: pa.Table, arcs: pa.Table) -> pa.Table:
-    """Breadth-first search: the ``hops`` to each further ``id``, and the least nearest ``label``."""
+    """Breadth-first search: each further ``id`` with its ``hops`` and least nearest ``label``."""
     targets = defaultdict(list)
     for source, target in _rows(arcs, "source", "target"):
         targets[source].append(target)

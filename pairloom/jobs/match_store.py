@@ -73,7 +73,7 @@ class MatchStore:
         outdated = (
             side(self.items.read(), "a", "id")
             .join(side(winners, "b", "id"), "id")
-            .where("changed_at_a > changed_at_b OR changed_at_a = changed_at_b AND change_id_a >= change_id_b")
+            .where("(changed_at_a, change_id_a) >= (changed_at_b, change_id_b)")
         )
         newer, size = measure(winners.join(outdated.select("id"), "id", "left_anti"))
         if size.rows:

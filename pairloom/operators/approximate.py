@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
-from pairloom.functions.columns import once, side, with_both_sides
+from pairloom.functions.columns import once, uniform, with_both_sides
 from pairloom.functions.scores import SLACK, dense_cosine, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
 from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse
@@ -15,7 +15,7 @@ from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
 from pairloom.operators.set_joins import score_sets
 from pairloom.operators.variants import prepare_groups
 from pairloom.plans.scratch import materialize
-from pairloom.plans.skew import KeyCounts, tile_crowded
+from pairloom.plans.skew import KeyCounts, tile_self
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_RATE = 0.002
@@ -41,7 +41,8 @@ def approx_jaccard_graph(
     groups = collapse(sets, ["tokens"])
     width = _key_width(groups.count, UNRELATED_JACCARD, threshold, least=2)
     keys = min_hash_keys("tokens", tables_needed(threshold, width, miss_rate), width, seed)
-    keyed = _keyed(groups.leaders.select("id", F.size("tokens").alias("size"), keys.alias("sketch")))
+    size = F.size("tokens").alias("size")
+    keyed = _keyed(groups.leaders.select("id", size, keys.alias("sketch")))
     needed = f"{threshold / (1 + threshold)}D * (size_a + size_b) - {SLACK}"
     possible = f"{overlap_bound('size')} >= {needed}"
     crowds = KeyCounts.crowded(keyed, "key")
@@ -120,7 +121,7 @@ def _keyed(sketches: DataFrame) -> DataFrame:
 
 def _collisions(keyed: DataFrame, possible: str) -> DataFrame:
     """The pairs ``id_a < id_b`` that share a key and are ``possible``."""
-    tiles = tile_crowded(side(keyed, "a", "key"), side(keyed, "b", "key"), ["key"])
+    tiles = tile_self(keyed, ["key"])
     return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
 
 
@@ -128,7 +129,7 @@ def _sampled_counts(
     groups: Duplicates, postings: DataFrame, percents: Sequence[int], rate: float, seed: int
 ) -> DataFrame:
     """Per threshold, the estimated ``pairs`` and the ``variance`` of that estimate."""
-    drawn = postings.where(f"pmod(xxhash64(id, {seed}), {2**53}) / {2**53} < {rate}D * members")
+    drawn = postings.where(uniform("id", seed) < rate * F.col("members"))
     owned = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
     levels = F.explode(F.lit(list(percents))).alias("threshold_pct")
     chance = f"least({rate}D * members_a, 1)"

@@ -24,7 +24,8 @@ def with_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
     wanted = different.select("low", "high").distinct().toDF("id_a", "id_b")
     cosines = vectors.score(wanted).select("id_a", "id_b", "cosine").toDF("low", "high", "cosine")
     scored = different.join(cosines, ["low", "high"], "left").fillna(0.0, ["cosine"])
-    rest = keyed.where("low <=> high").selectExpr("*", "if(vector_a = vector_b, 1D, NULL) AS cosine")
+    plain = F.expr("if(vector_a = vector_b, 1D, NULL)")
+    rest = keyed.where("low <=> high").withColumn("cosine", plain)
     return scored.unionByName(rest).drop("low", "high")
 
 

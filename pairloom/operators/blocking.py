@@ -42,7 +42,7 @@ def standard_rules(tokens: str, title: str, category: str) -> dict[str, Column]:
         return F.array_min(hashes)
 
     def both(one: Column, other: Column) -> Column:
-        return F.when(one.isNotNull() & other.isNotNull(), F.struct(one.alias("a"), other.alias("b")))
+        return F.when(one.isNotNull() & other.isNotNull(), F.struct(one, other))
 
     return {
         "same token set": F.nullif(as_set(tokens), F.array()),
@@ -99,7 +99,7 @@ def learn_rules(
 
 
 def rule_candidates(items: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The pairs ``id_a < id_b`` that some rule brings together, with the first ``rule`` that does."""
+    """The pairs ``id_a < id_b`` that share a key, with the first ``rule`` that gives them one."""
     keyed = materialize(_keys(items, rules))
     visits = keyed.select("*", F.posexplode("keys").alias("rule", "key"))
     # A pair that shares several keys is kept at the first only, which saves a distinct.

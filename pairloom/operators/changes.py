@@ -1,7 +1,7 @@
 """A feed of item changes, and what a batch of them does to the matches.
 
-A change has ``change_id``, ``item_id``, ``change_kind`` (``upsert`` or ``delete``), the item's whole
-new ``tokens`` and ``changed_at``.
+A change has ``change_id``, ``item_id``, ``change_kind`` (``upsert`` or ``delete``), the item's
+whole new ``tokens`` and ``changed_at``.
 """
 
 from pyspark.sql import DataFrame
@@ -41,9 +41,8 @@ def match_diff(sets: DataFrame, changes: DataFrame, threshold: float) -> DataFra
     versions = materialize(
         sets.join(winners, "id", "full")
         .withColumn("differs", F.expr("changed IS NOT NULL AND NOT tokens <=> new_tokens"))
-        .selectExpr(
-            "id", "stack(2, if(differs, 1, 3), tokens, 2, if(differs, new_tokens, NULL)) AS (era, tokens)"
-        )
+        .withColumn("new_tokens", F.expr("if(differs, new_tokens, NULL)"))
+        .selectExpr("id", "stack(2, if(differs, 1, 3), tokens, 2, new_tokens) AS (era, tokens)")
         .where(F.array_size("tokens") > 0)
         .selectExpr("struct(id AS item, era) AS id", "tokens")
     )

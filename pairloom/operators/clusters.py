@@ -51,7 +51,7 @@ def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 4) ->
             .agg(F.expr("-sum(matches) AS against"), F.expr("min(id != partner) AS is_new"))
         )
         # A tie keeps the present label, which stops one label from creeping along a chain.
-        winners = tally.groupBy("id").agg(F.min(F.struct("against", "is_new", "label")).alias("top"))
+        winners = tally.groupBy("id").agg(F.expr("min(struct(against, is_new, label)) AS top"))
         labels, figures = measure(winners.select("id", "top.*"), changed=F.count_if("is_new"))
         if not figures.changed:
             break

@@ -21,7 +21,7 @@ JUMPS_PER_JOB = 3
 
 def spanning_forest(links: DataFrame) -> DataFrame:
     """The links that join two trees when taken by falling ``score``, then by ``id_a < id_b``."""
-    passes = _contract(links.selectExpr("struct(-score AS cost, id_a, id_b) AS link"))
+    passes = _merge_until_done(links.selectExpr("struct(-score AS cost, id_a, id_b) AS link"))
     chosen = reduce(DataFrame.union, [one.where("node != root") for one in passes])
     return chosen.selectExpr("link.id_a", "link.id_b", "-link.cost AS score")
 
@@ -31,7 +31,7 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A component is named by its smallest id, and its size is the sum of its ``members``.
     """
-    *earlier, roots = _contract(links.selectExpr("struct(id_a, id_b) AS link"))
+    *earlier, roots = _merge_until_done(links.selectExpr("struct(id_a, id_b) AS link"))
     for merges in reversed(earlier):
         roots = _follow(merges, "root", roots)
     rooted = materialize(_follow(nodes.selectExpr("id", "members", "id AS root"), "root", roots))
@@ -44,11 +44,11 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         largest=F.max("nodes"),
     )
     return salted_lookup(
-        rooted, totals, ["root"], count="nodes", largest=figures.largest, salt_by="id"
+        rooted, totals, ["root"], count="nodes", largest=figures.largest
     ).drop("root", "nodes")
 
 
-def _contract(links: DataFrame) -> list[DataFrame]:
+def _merge_until_done(links: DataFrame) -> list[DataFrame]:
     """Per pass, each ``node`` with the ``root`` it merged into and the ``link`` that it took."""
     edges = links.selectExpr("link.id_a AS u", "link.id_b AS v", "link")
     passes = []

@@ -83,7 +83,6 @@ def collapse(rows: DataFrame, features: Sequence[str], carry: Sequence[str] = ()
         features,
         count="members",
         largest=size.largest,
-        salt_by="id",
     )
     return Duplicates(leaders, repeated.select("id", "leader", "members"), size.rows, size.largest)
 
@@ -135,11 +134,11 @@ class MatchGraph:
     def widen(self, links: DataFrame) -> DataFrame:
         """Repeat rows about links or loops for each pair of rows, ``id_a < id_b``, behind them."""
         marked = links.withColumn("is_loop", F.expr("id_a = id_b"))
-        rows = self.groups.widen(self.groups.widen(marked, "id_a", "members_a"), "id_b", "members_b")
+        rows = CrossMatches(self.groups, self.groups, marked).pairs()
         return (
             rows.where("NOT is_loop OR id_a < id_b")
             .withColumns({"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")})
-            .drop("is_loop", "members_a", "members_b")
+            .drop("is_loop")
         )
 
     def pairs(self, **equal: Column) -> DataFrame:
@@ -161,5 +160,5 @@ class CrossMatches:
 
     def pairs(self) -> DataFrame:
         """Every matching pair of a left row ``id_a`` and a right row ``id_b``."""
-        rows = self.right.widen(self.left.widen(self.links, "id_a", "members_a"), "id_b", "members_b")
-        return rows.drop("members_a", "members_b")
+        rows = self.left.widen(self.links, "id_a", "members_a")
+        return self.right.widen(rows, "id_b", "members_b").drop("members_a", "members_b")

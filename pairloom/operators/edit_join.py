@@ -84,7 +84,7 @@ def _sought_pieces(texts: DataFrame, parts: int, limit: int) -> DataFrame:
     # A piece moves by the edits before it, and those after it must make up the rest of the gap.
     shifts = f"sequence(-(({limit} - gap) div 2), ({limit} + gap) div 2)"
     if parts == limit + 1:
-        # With all pieces in use, some intact one has at most as many edits as pieces on either side.
+        # With all pieces in use, some intact one has no more edits than pieces on either side.
         after = f"({limit} - part)"
         shifts = f"sequence(greatest(-part, gap - {after}), least(part, gap + {after}))"
     return _pieces(texts, parts, f"sequence(0, least({limit}, length - 1))", shifts)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once
-from pairloom.functions.scores import as_set
+from pairloom.functions.scores import as_set, dot
 from pairloom.functions.text import words
 from pairloom.plans.scratch import measure
 from pairloom.plans.skew import KeyCounts, spread
@@ -31,7 +31,7 @@ def token_sets(table: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def term_vectors(table: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Per text with words: ``vector``, a map from each word to its count, and the vector's ``norm``.
+    """Per text with words: ``vector``, a map from each word to its count, and its ``norm``.
 
     The words are counted as runs in their sorted array, which needs no shuffle.
     """
@@ -42,7 +42,7 @@ def term_vectors(table: DataFrame, id_column: str, text: str) -> DataFrame:
         texts.select("id", once(F.sort_array(words(text))).alias("words"))
         .where(F.array_size("words") > 0)
         .select("id", "words", once(F.expr(run_ends)).alias("ends"))
-        .selectExpr("id", "transform(ends, last -> words[last - 1]) AS terms", f"{counts} AS counts")
+        .selectExpr("id", "transform(ends, i -> words[i - 1]) AS terms", f"{counts} AS counts")
         .selectExpr(
             "id",
             "map_from_arrays(terms, counts) AS vector",
@@ -51,6 +51,14 @@ def term_vectors(table: DataFrame, id_column: str, text: str) -> DataFrame:
     )
 
 
+def maps_of(table: DataFrame, id_column: str, vector: str) -> DataFrame:
+    """The rows whose map from feature to weight can be scored, without null and zero weights."""
+    weights = F.map_filter(vector, lambda _, weight: weight != 0)
+    doubles = F.transform_values(weights, lambda _, weight: weight.cast("double"))
+    rows = table.select(F.col(id_column).alias("id"), once(doubles).alias("vector"))
+    return rows.where(F.array_max(F.transform(F.map_values("vector"), F.abs)) < INFINITY)
+
+
 def entries_of(vectors: DataFrame) -> DataFrame:
     """The entries of a table whose ``vector`` is a map from feature to weight."""
     return vectors.select("id", F.explode_outer("vector").alias("feature", "weight")).dropna()
@@ -64,7 +72,7 @@ def sum_entries(table: DataFrame, id_column: str, feature: str, weight: str) ->
 
 
 def tfidf_entries(table: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Entries that weigh a word by its count times ``ln(texts with words / texts with the word)``."""
+    """Entries that weigh a word by its count times ``ln(texts with words / texts with it)``."""
     terms = term_vectors(table, id_column, text).select(
         "id", F.posexplode_outer("vector").alias("place", "feature", "weight")
     )
@@ -82,6 +90,24 @@ def vectors_of(
     return usable.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"), *keep)
 
 
+def unit_length(vectors: DataFrame) -> DataFrame:
+    """The same rows with the dense ``vector`` scaled to length 1."""
+    normed = vectors.withColumn("norm", once(F.sqrt(dot("vector", "vector"))))
+    scaled = F.expr("transform(vector, x -> x / norm)")
+    return normed.withColumn("vector", once(scaled)).drop("norm")
+
+
+def sum_vectors(vectors: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``, the number of dense vectors (``items``) and their sum (``total``)."""
+    return (
+        vectors.select(by, F.posexplode("vector").alias("axis", "value"))
+        .groupBy(by, "axis")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("items"))
+        .groupBy(by, "items")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("total"))
+    )
+
+
 def vector_defect(vector: str, dimensions: int) -> Column:
     """Why a dense vector cannot be scored, or null if it can."""
     low, high = F.array_min(vector), F.array_max(vector)

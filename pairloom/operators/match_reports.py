@@ -38,7 +38,10 @@ def threshold_sweep(graph: MatchGraph, percents: Sequence[int]) -> DataFrame:
     return (
         per_group.union(none)
         .groupBy("threshold_pct")
-        .agg(F.expr("sum(members * matches) div 2 AS pairs"), F.sum("members").alias("matched_items"))
+        .agg(
+            F.expr("sum(members * matches) div 2 AS pairs"),
+            F.sum("members").alias("matched_items"),
+        )
     )
 
 
@@ -76,7 +79,7 @@ def mutual_best(graph: MatchGraph) -> DataFrame:
 
 
 def best_match(matches: CrossMatches, ids: DataFrame) -> DataFrame:
-    """For each left ``id`` of ``ids``, the best right row (``partner``) and its ``score``, if any."""
+    """For each left ``id`` of ``ids``, its best right ``partner`` and ``score``, if any."""
     best = first_rows(matches.links, ["id_a"], [F.desc("score"), "id_b"], 1)
     per_row = matches.left.widen(best, "id_a", "members_a").select("id_a", "id_b", "score")
     return ids.select("id").join(per_row.toDF("id", "partner", "score"), "id", "left")
@@ -115,14 +118,14 @@ def source_overlap(graph: MatchGraph, sources: DataFrame) -> DataFrame:
 def previous_match(graph: MatchGraph, times: DataFrame) -> DataFrame:
     """For each row, the latest of its matches with a strictly earlier time; ties go to low ids.
 
-    ``times`` has ``id`` and ``time``. The result has ``previous_id``, ``score`` and ``gap_seconds``.
+    ``times`` has ``id`` and ``time``. Returns ``previous_id``, ``score`` and ``gap_seconds``.
 
     Each group of equal rows has a timeline. For a link, the rows of the smaller group visit the
     timeline of the larger: there the hosts see everyone, and the guests see only the hosts.
     """
     groups = graph.groups
     scored = groups.leaders.selectExpr("id", "id AS leader", "members", "inner_score")
-    timed = materialize(
+    timed, size = measure(
         times.where("time IS NOT NULL")
         .join(groups.widen(scored, "id", "members"), "id")
         .withColumn("time", F.unix_micros("time"))
@@ -138,14 +141,14 @@ def previous_match(graph: MatchGraph, times: DataFrame) -> DataFrame:
     ).selectExpr("timeline", "id", "time", "score", "false AS is_host")
     hosts = timed.selectExpr("leader", "id", "time", "inner_score", "true")
     # A row first looks and is then listed, so that rows of the same instant do not see each other.
-    events, size = measure(guests.union(hosts).selectExpr("*", "explode(array(0, 1)) AS listed"))
+    events = guests.union(hosts).selectExpr("*", "explode(array(0, 1)) AS listed")
     entry = F.expr("if(listed = 1, struct(time, ~id AS inverse_id, score), NULL)")
     seen = running(
         events,
         "timeline",
         ["time", "listed", "id"],
         maxima={"anyone": entry, "host": F.when(F.col("is_host"), entry)},
-        largest=size.rows,
+        largest=2 * size.rows,
     )
     last = F.when(F.col("is_host"), F.col("anyone")).otherwise(
         F.col("host").withField("score", F.col("score"))

@@ -10,7 +10,7 @@ from pairloom.functions.columns import once, side
 from pairloom.operators.records import Records, index_records, replicate
 from pairloom.plans.layouts import DEFAULT_GROUPS, DEFAULT_PRIME, Layout, NaiveLayout, layout_for
 from pairloom.plans.limits import TILE_ROWS, cores
-from pairloom.plans.skew import PAIRS_PER_TASK, tile_crowded, tile_evenly
+from pairloom.plans.skew import PAIRS_PER_TASK, tile_evenly, tile_self
 
 Scorer = Callable[[Column, Column], Column]
 
@@ -57,8 +57,7 @@ def all_pairs(
 def pairs_within(table: DataFrame, id_column: str, key: str) -> DataFrame:
     """Every pair of rows with the same non-null ``key``. Large groups are cut into tiles."""
     rows = table.withColumnRenamed(id_column, "id").where(F.col(key).isNotNull())
-    tiles = tile_crowded(side(rows, "a", key), side(rows, "b", key), [key])
-    return tiles.join(F.expr("id_a < id_b"))
+    return tile_self(rows, [key]).join(F.expr("id_a < id_b"))
 
 
 def similarity_join(

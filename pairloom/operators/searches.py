@@ -18,11 +18,12 @@ class SavedSearches:
     """The tokens of a table of searches (``id``, ``tokens``), ready to be joined many times."""
 
     def __init__(self, searches: DataFrame) -> None:
-        self._tokens, size = measure(_token_rows(searches, "a"), text=F.sum(F.octet_length("token")))
+        text = F.sum(F.octet_length("token"))
+        self._tokens, size = measure(_token_rows(searches, "a"), text=text)
         self._is_small = size.rows + size.text / ROW_BYTES <= BROADCAST_ROWS.of(searches)
 
     def top_items(self, items: DataFrame, count: int) -> DataFrame:
-        """Per search ``id_a``, the ``count`` items ``id_b`` of highest Jaccard ``score`` above 0."""
+        """Per search ``id_a``, the ``count`` items ``id_b`` of best Jaccard ``score`` above 0."""
         scored = self._overlaps(spread(items, "id")).selectExpr(
             "id_a", "id_b", "shared / (size_a + size_b - shared) AS score"
         )

@@ -1,4 +1,4 @@
-"""Exact joins of sparse vectors, given as *entries*: one row per ``id``, ``feature`` and ``weight``.
+"""Exact joins of sparse vectors, given as *entries*: rows of ``id``, ``feature`` and ``weight``.
 
 A vector is never gathered into one row, so it may be as long as the table. Features are ordered
 from rare to common. If a feature is the first that two vectors share, their score is bounded by the
@@ -17,7 +17,7 @@ from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
 from pairloom.operators.features import INFINITY
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_crowded
+from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_self
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
@@ -61,7 +61,7 @@ class SparseVectors:
         )
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """``cosine``, ``weighted_jaccard`` and the ``shared`` features of distinct pairs of leaders.
+        """``cosine``, ``weighted_jaccard`` and the ``shared`` features of pairs of leaders.
 
         Pairs without a shared feature are left out.
         """
@@ -212,5 +212,5 @@ def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
 
 def _candidates(postings: DataFrame, possible: str) -> DataFrame:
     postings = materialize(postings)
-    tiles = tile_crowded(side(postings, "a", "feature"), side(postings, "b", "feature"), ["feature"])
+    tiles = tile_self(postings, ["feature"])
     return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()

@@ -1,7 +1,6 @@
-"""Learned groups of similar dense vectors, and the neighbour search that they make cheap."""
+"""Learned groups that keep similar dense vectors together."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,30 +9,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import side
+from pairloom.functions.columns import uniform
 from pairloom.functions.kernels import as_lists, bands, directions
-from pairloom.functions.scores import dense_cosine
-from pairloom.operators.duplicates import collapse
-from pairloom.operators.match_reports import neighbours_of_rows
-from pairloom.operators.matrix_joins import (
-    nearest_in_tiles,
-    nearest_neighbours,
-    sum_vectors,
-    unit_length,
-)
-from pairloom.plans.limits import MATRIX_ROWS, TASK_ROWS, task_count
+from pairloom.functions.scores import SLACK, dense_cosine
+from pairloom.operators.features import sum_vectors, unit_length
+from pairloom.plans.limits import TASK_ROWS, task_count
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import tile_crowded
 
-# The most cells of a neighbour search. It bounds the table of centres that every task receives.
+# The most cells or groups. It bounds the table of centres that every task receives.
 MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 40
-CALIBRATION_QUERIES = 400
 
 
 def learn_groups(vectors: DataFrame, groups: int, seed: int = 42) -> DataFrame:
     """Spherical k-means: each ``id`` gets a ``grp`` in ``1..groups``, and its ``closeness``, the
     cosine to the mean direction of that group. The same input gives the same groups."""
+    if not 0 < groups <= MAX_CELLS:
+        raise ValueError(f"ask for 1 to {MAX_CELLS} groups, not {groups}")
     points, size = measure(unit_length(vectors.select("id", "vector")))
     if size.rows < 2 or groups < 2:
         grouped = points.withColumn("grp", F.lit(1))
@@ -42,74 +34,64 @@ def learn_groups(vectors: DataFrame, groups: int, seed: int = 42) -> DataFrame:
         model = _fit(points, size.rows, estimator)
         assigned = model.transform(points.withColumn("features", array_to_vector("vector")))
         grouped = materialize(assigned.selectExpr("id", "vector", "prediction + 1 AS grp"))
-    # One row per group, as many as the caller asked for.
     centres = F.broadcast(sum_vectors(grouped, "grp"))
     closeness = F.coalesce(dense_cosine("vector", "total"), F.lit(0.0))
     return grouped.join(centres, "grp").select("id", "grp", closeness.alias("closeness"))
 
 
-def approx_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.92, seed: int = 42
-) -> DataFrame:
-    """About the share ``recall`` of each vector's ``count`` nearest neighbours, with exact scores.
+class Cells:
+    """About ``sqrt(count)`` centres, learned from a sample of at least four vectors.
 
-    Vectors are filed under the nearest of about ``sqrt(n)`` learned centres, and each searches only
-    the cells closest to it. How many that must be is measured: a few hundred vectors are searched
-    exactly, to see how far down their lists of cells the true neighbours lie.
+    A vector's own cell is that of its nearest centre. The methods give columns over ``vector``.
     """
-    groups = collapse(vectors, ["vector"])
-    points = groups.leaders.select("id", "vector")
-    cells = min(math.isqrt(groups.count), MAX_CELLS)
-    if cells < 2:
-        return neighbours_of_rows(groups, nearest_neighbours(points, points, count), count)
-
-    training = _draw(points, cells * TRAINING_ROWS_PER_CELL / groups.count, seed)
-    estimator = KMeans(k=cells, seed=seed, maxIter=8, initMode="random")
-    model = _fit(unit_length(training), cells * TRAINING_ROWS_PER_CELL, estimator)
-    means = np.array(model.clusterCenters())
-    lengths = np.linalg.norm(means, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-    centres = points.sparkSession.sparkContext.broadcast(means / lengths)
-    filed = materialize(points.withColumn("cell", _nearest_cells(centres, 1)[0]))
-
-    trial = _draw(points, CALIBRATION_QUERIES / groups.count, seed + 1)
-    depths = (
-        nearest_neighbours(trial, points, count)
-        .join(filed.selectExpr("id AS partner", "cell"), "partner")
-        .join(trial.select("id", _nearest_cells(centres, cells).alias("cells")), "id")
-    )
-    probes = depths.agg(F.percentile_approx(F.expr("array_position(cells, cell)"), recall)).first()[0]
-
-    routes = materialize(points.withColumn("cells", _nearest_cells(centres, probes)))
-    searching = routes.select("id", "vector", F.explode("cells").alias("cell"))
-    tiles = tile_crowded(
-        side(searching, "a", "cell"), side(filed, "b", "cell"), ["cell"], MATRIX_ROWS.of(points)
-    )
-    return neighbours_of_rows(groups, nearest_in_tiles(tiles, count), count)
-
-
-def _draw(points: DataFrame, share: float, seed: int) -> DataFrame:
-    """A training sample that does not depend on how the rows are stored."""
-    return points.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**53)) < share * 2.0**53)
+
+    def __init__(self, vectors: DataFrame, count: int, seed: int = 42) -> None:
+        cells = min(math.isqrt(count), MAX_CELLS)
+        rows = cells * TRAINING_ROWS_PER_CELL
+        training = unit_length(vectors.where(uniform("id", seed) < rows / count))
+        model = _fit(training, rows, KMeans(k=cells, seed=seed, maxIter=8, initMode="random"))
+        means = np.array(model.clusterCenters())
+        lengths = np.linalg.norm(means, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+        self._centres = vectors.sparkSession.sparkContext.broadcast(means / lengths)
+
+    def nearest(self, count: int = MAX_CELLS) -> Column:
+        """The ``count`` cells with the nearest centres, nearest first."""
+        shared = self._centres
+
+        @F.arrow_udf("array<int>")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            matrix, centres = directions(vectors), shared.value
+            ranked = [
+                np.argsort(-matrix[band] @ centres.T, axis=1)[:, :count].astype(np.int32)
+                for band in bands(len(matrix), len(centres))
+            ]
+            return as_lists(np.concatenate(ranked))
+
+        return nearest("vector")
+
+    def within(self, distance: float) -> Column:
+        """The own cell, and then each other whose border with it is at most ``distance`` away."""
+        shared = self._centres
+
+        @F.arrow_udf("array<int>")
+        def within(vectors: pa.Array) -> pa.Array:
+            matrix, centres, found = directions(vectors), shared.value, []
+            for band in bands(len(matrix), len(centres)):
+                cosines = matrix[band] @ centres.T
+                own = cosines.argmax(axis=1)
+                spacing = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0))
+                lead = cosines.max(axis=1, keepdims=True) - cosines
+                rows, cells = np.nonzero(lead <= distance * spacing + SLACK)
+                cells = cells[np.lexsort((cells != own[rows], rows))].astype(np.int32)
+                offsets = np.searchsorted(rows, np.arange(len(own) + 1)).astype(np.int32)
+                found.append(pa.ListArray.from_arrays(offsets, cells))
+            return pa.concat_arrays(found)
+
+        return within("vector")
 
 
 def _fit(points: DataFrame, rows: int, estimator: KMeans) -> KMeansModel:
     # The first centres are drawn by position, so the rows are put in a repeatable order.
     tasks = task_count(points, rows / TASK_ROWS.default)
     ordered = points.repartition(tasks, "id").sortWithinPartitions("id")
-    features = ordered.select(array_to_vector("vector").alias("features"))
-    return estimator.fit(features)
-
-
-def _nearest_cells(centres, count: int) -> Column:
-    """The numbers of the ``count`` centres nearest to ``vector``, nearest first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        matrix, table = directions(vectors), centres.value
-        ranked = [
-            np.argsort(-matrix[band] @ table.T, axis=1)[:, :count].astype(np.int32)
-            for band in bands(len(matrix), len(table))
-        ]
-        return as_lists(np.concatenate(ranked))
-
-    return nearest_cells("vector")
+    return estimator.fit(ordered.select(array_to_vector("vector").alias("features")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pairloom.plans.limits import TASK_ROWS, cores
+from pairloom.plans.scratch import materialize
 
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
@@ -58,7 +59,7 @@ def running(
     if largest <= TASK_ROWS.of(rows):
         return rows.withColumns(within(by))
 
-    sliced = _with_slices(rows, [by, *order])
+    sliced = _with_slices(materialize(rows), [by, *order])
     earlier = Window.partitionBy(by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a slice can have begun earlier, so this has at most MAX_SLICES rows.
     carried = (

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pairloom.functions.columns import side
 from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize, measure
 
@@ -59,7 +60,8 @@ class KeyCounts:
         """Estimate, from a sample, the counts of the values that would fill several strips."""
         tile_rows = TILE_ROWS.of(rows)
         step = max(1, tile_rows // SAMPLES_PER_STRIP)
-        counts = rows.sample(1 / step, seed=0).groupBy(key).agg((F.count("*") * step).alias("holders"))
+        sample = rows.sample(1 / step, seed=0)
+        counts = sample.groupBy(key).agg((F.count("*") * step).alias("holders"))
         return cls._store(counts.where(F.col("holders") > 2 * tile_rows), key)
 
     @classmethod
@@ -75,7 +77,7 @@ class KeyCounts:
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``holders`` to the rows."""
         return salted_lookup(
-            rows, self.table, [self.key], count="holders", largest=self.largest, salt_by="id", how=how
+            rows, self.table, [self.key], count="holders", largest=self.largest, how=how
         )
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +136,7 @@ def tile_crowded(
         )
     )
     rows, pairs = (totals.get[name] or 0 for name in ("rows", "pairs"))
-    tasks = max(rows / ROWS_PER_TASK, pairs / PAIRS_PER_TASK)
+    tasks = max(rows / ROWS_PER_TASK, pairs / max(PAIRS_PER_TASK, 4 * tile_rows**2))
     if cuts is None:
         return _partition(left, right, list(on), tasks)
     return _partition(
@@ -145,6 +147,11 @@ def tile_crowded(
     )
 
 
+def tile_self(rows: DataFrame, on: Sequence[str]) -> Tiles:
+    """``tile_crowded`` for rows with an ``id`` and themselves, as sides ``_a`` and ``_b``."""
+    return tile_crowded(side(rows, "a", *on), side(rows, "b", *on), on)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -152,7 +159,7 @@ def salted_lookup(
     *,
     count: str,
     largest: int,
-    salt_by: str,
+    salt_by: str = "id",
     how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of one row per key, salting the keys that too many rows hold.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.operators import approximate, blocking, matrix_joins, vector_groups
+from pairloom.operators import approximate, blocking, dense_joins, vector_groups, vector_reports
 from pairloom.operators.verdicts import best_thresholds, match_probabilities, precision_recall
 from pairloom.queries.inputs import (
     catalog,
@@ -14,7 +14,7 @@ from pairloom.queries.inputs import (
     verdicts,
 )
 
-# The pairs that are kept out of training, to judge a learned model on.
+# The pairs that are kept out of training, to test a learned model on.
 HELD_OUT = "id_a % 5 = 0"
 
 _SCORED_VERDICTS = """(
@@ -40,7 +40,7 @@ def approx_cosine_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the five nearest neighbours of every dense vector."""
-    nearest = vector_groups.approx_neighbours(dense_vectors(spark, folder), 5)
+    nearest = dense_joins.approx_neighbours(dense_vectors(spark, folder), 5)
     return nearest.selectExpr("id AS item_id", "partner AS neighbour_id", "place", "score")
 
 
@@ -51,7 +51,7 @@ def approx_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the cosine over all pairs of dense vectors."""
-    return matrix_joins.score_quantiles(dense_vectors(spark, folder), (1, 10, 25, 50, 75, 90, 99))
+    return vector_reports.score_quantiles(dense_vectors(spark, folder), (1, 10, 25, 50, 75, 90, 99))
 
 
 def review_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,8 @@ LEARNED_THRESHOLD_SQL = f"""
            2 * count(*) FILTER (score >= threshold AND is_match)
            / (count(*) FILTER (score >= threshold) + count(*) FILTER (is_match)) AS f1,
            count(*) AS reviews
-    FROM (SELECT DISTINCT category_id, score AS threshold FROM judged) JOIN judged USING (category_id)
+    FROM (SELECT DISTINCT category_id, score AS threshold FROM judged)
+    JOIN judged USING (category_id)
     GROUP BY category_id, threshold HAVING bool_or(is_match)
     QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY f1 DESC, threshold DESC) = 1"""
 

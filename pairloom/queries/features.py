@@ -55,9 +55,8 @@ TOKEN_DICTIONARY_SQL = f"""
 
 def feature_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the items whose set, dense vector or sparse vector cannot be scored."""
-    sets, dense, sparse = (
-        read_table(spark, folder, name) for name in ("catalog_sets", "dense_vectors", "item_features")
-    )
+    names = ("catalog_sets", "dense_vectors", "item_features")
+    sets, dense, sparse = (read_table(spark, folder, name) for name in names)
     defects = {
         "catalog_sets": features.unusable_sets(sets, "item_id", "tokens"),
         "dense_vectors": features.unusable_vectors(dense, "item_id", "embedding", DIMENSIONS),

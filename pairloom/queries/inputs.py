@@ -49,7 +49,8 @@ def watch_sets(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
 
 def item_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The items' sparse vectors, summed from their observations."""
-    return sum_entries(read_table(spark, folder, "item_features"), "item_id", "feature_id", "weight")
+    observations = read_table(spark, folder, "item_features")
+    return sum_entries(observations, "item_id", "feature_id", "weight")
 
 
 def dense_vectors(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -92,7 +93,7 @@ def jaccard_sql(members: str, threshold: float) -> str:
 
 
 def both_ways_sql(pairs: str) -> str:
-    """A subquery of ``id``, ``partner`` and ``score`` that lists each pair from both of its ends."""
+    """A subquery of ``id``, ``partner`` and ``score`` that lists each pair from both ends."""
     return f"""(
         SELECT unnest([id_a, id_b]) AS id, unnest([id_b, id_a]) AS partner, score FROM ({pairs}))"""
 
@@ -135,4 +136,5 @@ ITEM_ENTRIES = """(
 WINNING_CHANGES = """(
     SELECT * FROM item_changes
     WHERE change_kind IN ('upsert', 'delete') AND item_id IS NOT NULL AND changed_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY changed_at DESC, change_id DESC) = 1
+)"""

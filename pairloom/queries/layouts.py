@@ -363,6 +363,14 @@ AFFINE_PAIRING_JOB_SQL = f"""
     FROM chosen, ({_costs_sql("copies", "payload_records", 12)}) costs"""
 
 
+def phase_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the layout of 30 groups after copying and after gathering, counted one by one."""
+    return layout_reports.phase_counts(replicate_grouped(spark, folder))
+
+
+PHASE_COUNTS_SQL = f"SELECT map_rows, reducers FROM ({GROUPED_PAIRING_JOB_SQL})"
+
+
 def communication_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and bytes that each scheme would move for the records."""
     return layout_reports.communication_cost(payloads(spark, folder, "payload_records"), "payload")
@@ -370,7 +378,8 @@ def communication_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 COMMUNICATION_COST_SQL = """
     WITH size AS (
-        SELECT count(*) AS n, coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes FROM payload_records)
+        SELECT count(*) AS n, coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes
+        FROM payload_records)
     SELECT scheme, copies * n / nullif(n, 0) AS replication_rate, copies * n AS cost_rows,
            copies * (bytes + n * overhead) AS cost_bytes, cost_bytes / 1048576 AS cost_mib
     FROM size, (VALUES ('naive', n - 1, 8), ('grouped', 29, 12), ('grid', 6, 12), ('affine', 6, 12))
@@ -419,7 +428,7 @@ LAYOUT_TRADEOFF_SQL = " UNION ALL ".join(
 
 
 def pair_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each layout brings the pairs of pilot records together; 0 means that it loses them."""
+    """How often each layout brings the pairs of pilot records together; at 0 it loses them."""
     weighed = _weighed(spark, folder, "pilot_records")
     layouts = [layout_for(scheme, weighed.count, prime=DEFAULT_PRIME) for scheme in SCHEMES[1:]]
     return layout_reports.pair_coverage(weighed, layouts)

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairloom.operators import blended, clusters, match_reports, matrix_joins, sparse_joins
+from pairloom.operators import (
+    blended,
+    clusters,
+    dense_joins,
+    match_reports,
+    matrix_joins,
+    sparse_joins,
+    vector_reports,
+)
 from pairloom.operators.features import term_vectors, tfidf_entries
 from pairloom.queries.features import TERM_VECTORS_SQL
 from pairloom.queries.graphs import components_sql
@@ -129,7 +137,7 @@ MATCH_EVIDENCE_SQL = f"""
 
 def cosine_join_dense(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of items whose dense vectors have a cosine of at least 0.9."""
-    return matrix_joins.matrix_cosine_join(dense_vectors(spark, folder), 0.9)
+    return dense_joins.dense_cosine_join(dense_vectors(spark, folder), 0.9)
 
 
 COSINE_JOIN_DENSE_SQL = dense_cosine_sql(DENSE_VECTORS, 0.9)
@@ -144,14 +152,15 @@ def top_neighbours_dense(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_NEIGHBOURS_DENSE_SQL = f"""
     SELECT id AS item_id,
-           (row_number() OVER (PARTITION BY id ORDER BY round(score, 9) DESC, partner))::INT AS place,
+           (row_number() OVER (PARTITION BY id
+                               ORDER BY round(score, 9) DESC, partner))::INT AS place,
            partner AS neighbour_id, score
     FROM {both_ways_sql(dense_cosine_sql(DENSE_VECTORS))} QUALIFY place <= 5"""
 
 
 def neighbour_label_vote(spark: SparkSession, folder: str) -> DataFrame:
     """The class of each unlabelled item, as voted by its five nearest labelled items."""
-    votes = matrix_joins.vote_labels(dense_vectors(spark, folder, "label"), "label", 5)
+    votes = vector_reports.vote_labels(dense_vectors(spark, folder, "label"), "label", 5)
     return votes.withColumnRenamed("id", "item_id")
 
 
@@ -169,7 +178,7 @@ NEIGHBOUR_LABEL_VOTE_SQL = f"""
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The number of pairs of dense vectors in each of 40 ranges of cosine."""
-    return matrix_joins.score_histogram(dense_vectors(spark, folder), 40)
+    return vector_reports.score_histogram(dense_vectors(spark, folder), 40)
 
 
 SCORE_HISTOGRAM_SQL = f"""
@@ -181,7 +190,7 @@ SCORE_HISTOGRAM_SQL = f"""
 
 def label_pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The mean cosine of the dense vectors within each class and between every two classes."""
-    return matrix_joins.label_similarity(dense_vectors(spark, folder, "label"), "label")
+    return vector_reports.label_similarity(dense_vectors(spark, folder, "label"), "label")
 
 
 LABEL_PAIR_SIMILARITY_SQL = f"""
@@ -193,7 +202,7 @@ LABEL_PAIR_SIMILARITY_SQL = f"""
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of dense vectors around those with three or more neighbours from 0.9 up."""
-    graph = matrix_joins.dense_graph(dense_vectors(spark, folder), 0.9)
+    graph = dense_joins.dense_graph(dense_vectors(spark, folder), 0.9)
     return clusters.density_clusters(graph, 3).withColumnRenamed("id", "item_id")
 
 

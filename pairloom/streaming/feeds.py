@@ -12,7 +12,9 @@ class Feed:
     schema: str
     arrival: str
 
-    def read(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> DataFrame:
         """The files that appear in ``folder`` and below it, as a streaming DataFrame."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -41,4 +43,5 @@ def distinct_upserts(changes: DataFrame, disorder: str | None = None) -> DataFra
     upserts = changes.where("change_kind = 'upsert' AND item_id IS NOT NULL")
     if disorder is None:
         return upserts.dropDuplicates(["change_id"])
-    return upserts.withWatermark("received_at", disorder).dropDuplicates(["change_id", "received_at"])
+    recent = upserts.withWatermark("received_at", disorder)
+    return recent.dropDuplicates(["change_id", "received_at"])

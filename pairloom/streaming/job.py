@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairloom.plans.limits import task_count
 from pairloom.plans.scratch import materialize, scratch_scope
+from pairloom.plans.skew import ROWS_PER_TASK
 from pairloom.sources.folders import Folder
 from pairloom.sources.store import pin_settings, publish
 from pairloom.streaming.feeds import CHANGES, Feed
@@ -61,16 +63,17 @@ class StreamJob(ABC):
         arrival = F.coalesce(F.unix_seconds(self.feed.arrival), F.lit(0))
         shares = [step / deliveries for step in range(1, deliveries + 1)]
 
-        def borders() -> dict:
-            ends = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-            return {"borders": sorted(set(ends[:-1]))}
+        def divide() -> dict:
+            ends, rows = history.agg(F.percentile_approx(arrival, shares), F.count("*")).first()
+            return {"borders": sorted(set((ends or [])[:-1])), "rows": rows}
 
-        landing = self.folder / "landing"
-        cuts = pin_settings(self.folder / "backfill", {}, borders)["borders"]
-        for number, (after, until) in enumerate(itertools.pairwise([-(2**62), *cuts, 2**62])):
+        plan, landing = pin_settings(self.folder / "backfill", {}, divide), self.folder / "landing"
+        session = _stream_session(self.spark, task_count(history, plan["rows"] / ROWS_PER_TASK))
+        spans = itertools.pairwise([-(2**62), *plan["borders"], 2**62])
+        for number, (after, until) in enumerate(spans):
             rows = history.where((arrival > after) & (arrival <= until))
             publish(landing, f"delivery-{number}", lambda rows=rows: rows)
-            self.start(self.feed.read(self.spark, landing.path)).awaitTermination()
+            self.start(self.feed.read(session, landing.path)).awaitTermination()
         return self.result()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
@@ -79,3 +82,13 @@ class StreamJob(ABC):
             rows = materialize(batch, self.spark)
             if not rows.isEmpty():
                 self.store(rows, number)
+
+
+def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like ``spark`` whose streams divide their state as the backfill's size asks."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if setting.startswith("spark.sql.") and session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session

@@ -17,6 +17,7 @@ from pairloom.streaming.feeds import CHANGES, distinct_upserts
 from pairloom.streaming.job import StreamJob
 
 MICROSECOND = timedelta(microseconds=1)
+ALERT_SCHEMA = "change_id bigint, watch_id bigint, item_id bigint, score double"
 
 
 class WatchAlerts(StreamJob):
@@ -28,9 +29,7 @@ class WatchAlerts(StreamJob):
     def __init__(self, searches: DataFrame, folder: str, disorder: str | None = None) -> None:
         super().__init__(searches.sparkSession, folder)
         self._searches, self._disorder = SavedSearches(searches), disorder
-        self._alerts = Parts(
-            self.folder / "alerts", "change_id bigint, watch_id bigint, item_id bigint, score double"
-        )
+        self._alerts = Parts(self.folder / "alerts", ALERT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sets_of(distinct_upserts(stream, self._disorder), "change_id", "tokens", "item_id")
@@ -73,7 +72,7 @@ class WindowMatches(StreamJob):
     """Appends the pairs of similar upserts of different items that lie within ``window``.
 
     Rows must arrive in ``received_at`` order, give or take ``lateness``. An upsert is on time if it
-    is received from 0 to ``lateness`` after its ``changed_at``; all others go to the table ``late``.
+    is received from 0 to ``lateness`` after its ``changed_at``; others go to the table ``late``.
 
     Recent changes are kept in a table and not in a stream-stream join, because there a common token
     could not be cut into tiles. A batch reads only the parts that are still within its reach.
@@ -93,9 +92,8 @@ class WindowMatches(StreamJob):
             raise ValueError(f"the lateness must be at least a second, got {lateness}")
         self._threshold = threshold
         self._window, self._lateness = window // MICROSECOND, lateness // MICROSECOND
-        pin_settings(
-            self.folder, {"threshold": threshold, "window": self._window, "lateness": self._lateness}
-        )
+        settings = {"threshold": threshold, "window": self._window, "lateness": self._lateness}
+        pin_settings(self.folder, settings)
         self._oldest_part = 0
         self._order = Parts(self.folder / "token_order", COUNT_SCHEMA)
         self._sets = Parts(self.folder / "sets", "id bigint, tokens array<string>")
@@ -103,7 +101,9 @@ class WindowMatches(StreamJob):
             self.folder / "postings", f"id bigint, item_id bigint, time bigint, {POSTING_SCHEMA}"
         )
         self.late = Parts(self.folder / "late", CHANGES.schema)
-        self._matches = Parts(self.folder / "matches", "change_a bigint, change_b bigint, score double")
+        self._matches = Parts(
+            self.folder / "matches", "change_a bigint, change_b bigint, score double"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_upserts(stream, f"{self._lateness} microseconds")

@@ -47,7 +47,8 @@ SCHEMAS = {
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 ODD_TOKENS = ["", " ", "a ", "A", "é", "é", "￮", "\U0001f600", '","', "コラ"]
-ODD_TEXTS = [None, "", " ", "?!", "a", "ab", "abc", "abcd", "b", "\U00020000\U00020001 x\U00020002yz"]
+ODD_TEXTS = [None, "", " ", "?!", "a", "ab", "abc", "abcd", "b"]
+ODD_TEXTS += ["\U00020000\U00020001 x\U00020002yz"]
 ODD_SCORES = [None, 0.0, -1.0, 80.0, math.nan, 1.0, 0.55, 0.5, 0.25, 0.75]
 ODD_LINES = [
     None,
@@ -185,7 +186,8 @@ class _Maker(random.Random):
 
         centres = [near([0] * size, 1) for _ in range(12)]
         hot = centres[0]
-        vectors = [None, [], hot[1:], [0.0] * size, [-value for value in hot]] + [hot] * (count // 3)
+        vectors = [None, [], hot[1:], [0.0] * size, [-value for value in hot]]
+        vectors += [hot] * (count // 3)
         vectors += [[broken, *hot[1:]] for broken in (None, math.nan, math.inf, -math.inf)]
         vectors += [[value * 2.0**power for value in hot] for power in (-100, 1, 100)]
         while len(vectors) < count:
@@ -211,5 +213,6 @@ class _Maker(random.Random):
             changed = self.moment(120)
             received = (changed or START) + self.choice(delays)
             tokens = self.varied(self.choice(sets))
-            rows.append((change, self.choice(touched), self.choice(kinds), tokens, changed, received))
+            item, kind = self.choice(touched), self.choice(kinds)
+            rows.append((change, item, kind, tokens, changed, received))
         return rows + rows[::7]

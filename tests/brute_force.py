@@ -37,7 +37,8 @@ def cosines(folder: str) -> tuple[list[int], np.ndarray, np.ndarray]:
     ids = sorted(
         id_
         for id_, vector in vectors.items()
-        if len(vector or ()) == 48 and None not in vector and np.isfinite(vector).all() and any(vector)
+        if len(vector or ()) == 48 and None not in vector
+        if np.isfinite(vector).all() and any(vector)
     )
     matrix = np.array([vectors[id_] for id_ in ids]).reshape(-1, 48)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -25,7 +25,8 @@ def _assert_all_pilot_pairs(rows: list[tuple], folder: str) -> None:
 
 def _assert_nearly_all(rows: list[tuple], true_pairs: list[tuple]) -> None:
     found = {row[:2] for row in rows}
-    assert_same_rows(rows, [pair for pair in true_pairs if pair[:2] in found or pair[2] > 1 - 1e-12])
+    required = [pair for pair in true_pairs if pair[:2] in found or pair[2] > 1 - 1e-12]
+    assert_same_rows(rows, required)
     assert len(true_pairs) - len(rows) <= math.ceil(0.05 * len(true_pairs))
 
 
@@ -55,7 +56,7 @@ def all_pairs_grouped(rows: list[tuple], folder: str) -> None:
     _assert_all_pilot_pairs(rows, folder)
     ids = sorted(brute.column(folder, "pilot_records", "payload"))
     group = {id_: place // math.ceil(len(ids) / 30) + 1 for place, id_ in enumerate(ids)}
-    assert all(1 <= k1 < k2 <= 30 and {group[a], group[b]} <= {k1, k2} for a, b, _, _, k1, k2 in rows)
+    assert all(1 <= k1 < k2 <= 30 and {group[a], group[b]} <= {k1, k2} for a, b, *_, k1, k2 in rows)
 
 
 def all_pairs_affine(rows: list[tuple], folder: str) -> None:
@@ -88,7 +89,8 @@ def similarity_join_custom(rows: list[tuple], folder: str) -> None:
 
 def edit_distance_join(rows: list[tuple], folder: str) -> None:
     payloads = brute.column(folder, "payload_records", "payload")
-    assert_same_rows(rows, brute.edit_pairs({id_: text for id_, text in payloads.items() if text}, 3))
+    texts = {id_: text for id_, text in payloads.items() if text}
+    assert_same_rows(rows, brute.edit_pairs(texts, 3))
 
 
 def one_to_one_matches(rows: list[tuple], folder: str) -> None:
@@ -102,9 +104,9 @@ def match_spanning_forest(rows: list[tuple], folder: str) -> None:
 
 def match_communities(rows: list[tuple], folder: str) -> None:
     community = {id_: name for id_, name, _ in rows}
-    inside = [pair for pair in _catalog_pairs(folder, 0.5) if community[pair[0]] == community[pair[1]]]
-    trees = brute.forest(inside)[1]
-    connected = {id_: trees.get(id_, {id_}) for id_ in brute.column(folder, "catalog_sets", "tokens")}
+    pairs, ids = _catalog_pairs(folder, 0.5), brute.column(folder, "catalog_sets", "tokens")
+    _, trees = brute.forest(pair for pair in pairs if community[pair[0]] == community[pair[1]])
+    connected = {id_: trees.get(id_, {id_}) for id_ in ids}
     assert_same_rows(rows, [(id_, min(tree), len(tree)) for id_, tree in connected.items()])
 
 

@@ -50,7 +50,8 @@ def test_labels_spread_from_both_ends_and_the_least_wins_in_the_middle(session):
     chain = [(n, n + 1, 0.9) for n in range(12)]
     labels = dict.fromkeys(range(14)) | {0: 9, 12: 4}
     table = session.createDataFrame(labels.items(), "id long, label long")
-    assert_same_rows(spread_labels(graph_of(session, 14, chain), table), brute.spread(labels, chain))
+    filled = spread_labels(graph_of(session, 14, chain), table)
+    assert_same_rows(filled, brute.spread(labels, chain))
 
 
 def test_clumps_that_hang_on_a_thin_chain_are_separate_communities(spark):

@@ -22,7 +22,8 @@ SET_FILES = {
     "b.txt": "1\ta b c d e\n3\ta b c d e\n005\te d c b a a\n",
 }
 VECTOR_FILES = {
-    "a.txt": "1\t1:3 2:4\n2\t2:8 1:2.5 1:3.5\n3\t1:NaN\n4\t7:0.1 7:0.2 7:-0.3\n5\t7:1\n6\t1:-3 2:-4\n"
+    "a.txt": "1\t1:3 2:4\n2\t2:8 1:2.5 1:3.5\n3\t1:NaN\n4\t7:0.1 7:0.2 7:-0.3\n",
+    "b.txt": "5\t7:1\n6\t1:-3 2:-4\n",
 }
 
 

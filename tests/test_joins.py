@@ -14,12 +14,14 @@ from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
 from pairloom.operators.approximate import estimate_match_counts
 from pairloom.operators.blocking import rule_candidates
+from pairloom.operators.cosine import cosine_join
+from pairloom.operators.dense_joins import approx_neighbours
 from pairloom.operators.edit_join import edit_distance_join
-from pairloom.operators.features import entries_of, sets_of, vectors_of
+from pairloom.operators.features import entries_of, sets_of
 from pairloom.operators.matrix_joins import matrix_cosine_join
 from pairloom.operators.set_joins import jaccard_graph, jaccard_join, top_pairs
 from pairloom.operators.sparse_joins import cosine_graph, weighted_jaccard_graph
-from pairloom.operators.vector_groups import approx_neighbours, learn_groups
+from pairloom.operators.vector_groups import learn_groups
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 
@@ -31,10 +33,9 @@ def as_sets(spark, lists):
     return sets_of(table, "n", "tokens")
 
 
-def as_vectors(spark, vectors):
+def as_arrays(spark, vectors):
     rows = [(n, vector and [float(value) for value in vector]) for n, vector in enumerate(vectors)]
-    table = spark.createDataFrame(rows, "n long, v array<double>")
-    return vectors_of(table, "n", "v", len(vectors[0]))
+    return spark.createDataFrame(rows, "id long, vector array<double>")
 
 
 def as_maps(spark, vectors):
@@ -80,10 +81,23 @@ def test_dense_and_sparse_cosine_agree(spark, threshold):
     scored = [(a, b, float(units[a] @ units[b])) for a, b in itertools.combinations(range(5), 2)]
     expected = [pair for pair in scored if round(pair[2], 9) >= threshold]
     dirty = VECTORS + [[0, 0, 0], [math.nan, 0, 0], [math.inf, 1, 0]]
-    assert_same_rows(matrix_cosine_join(as_vectors(spark, dirty + [None]), threshold), expected)
-    assert_same_rows(matrix_cosine_join(as_maps(spark, VECTORS), threshold), expected)
-    if threshold > 0:
-        assert_same_rows(cosine_graph(entries_of(as_maps(spark, dirty)), threshold).pairs(), expected)
+    for table in (as_arrays(spark, dirty + [None, []]), as_maps(spark, dirty)):
+        assert_same_rows(cosine_join(table, "id", "vector", threshold), expected)
+
+
+def test_arrays_of_different_lengths_are_refused(spark):
+    with pytest.raises(ValueError, match="from 1 to 2"):
+        cosine_join(as_arrays(spark, [[1], [1, 2]]), "id", "vector", 0.5)
+
+
+@pytest.mark.parametrize("threshold", [0.99, 0.9, -0.5])
+def test_cells_lose_no_pair_that_lies_across_a_border(tight, threshold):
+    matrix = np.random.default_rng(1).standard_normal((400, 3))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    scores = units @ units.T
+    close = np.argwhere(np.triu(scores >= threshold, 1)).tolist()
+    matches = cosine_join(as_arrays(tight, matrix.tolist()), "id", "vector", threshold)
+    assert_same_rows(matches, [(a, b, float(scores[a, b])) for a, b in close])
 
 
 def test_cosine_ignores_even_extreme_scales(spark):
@@ -91,7 +105,7 @@ def test_cosine_ignores_even_extreme_scales(spark):
     expected = [(0, 1, 1.0), (0, 2, 1.0), (1, 2, 1.0)]
     assert_same_rows(cosine_graph(entries_of(as_maps(spark, scaled)), 1).pairs(), expected)
     assert_same_rows(matrix_cosine_join(as_maps(spark, scaled), 1), expected)
-    assert_same_rows(matrix_cosine_join(as_vectors(spark, scaled), 1), expected)
+    assert_same_rows(matrix_cosine_join(as_arrays(spark, scaled), 1), expected)
 
 
 def test_weighted_jaccard_heeds_magnitudes_and_skips_negative_weights(spark):
@@ -140,19 +154,21 @@ def test_neighbour_search_keeps_its_recall_on_data_without_clusters(spark):
     matrix = np.random.default_rng(0).standard_normal((900, 24))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:4]
-    found = rows_of(approx_neighbours(as_vectors(spark, matrix.tolist()), 3))
+    found = rows_of(approx_neighbours(as_arrays(spark, matrix.tolist()), 3))
     assert sum(partner in nearest[id_] for id_, _, partner, _ in found) > 0.85 * nearest.size
 
 
 def test_learned_groups_do_not_depend_on_the_stored_order(spark):
-    vectors = as_vectors(spark, np.random.default_rng(0).standard_normal((200, 4)).tolist())
+    vectors = as_arrays(spark, np.random.default_rng(0).standard_normal((200, 4)).tolist())
     shuffled = vectors.orderBy(F.hash("id")).repartition(3)
     assert_same_rows(learn_groups(shuffled, 5), rows_of(learn_groups(vectors, 5)))
 
 
-@pytest.mark.parametrize("vectors", [[[1, 0]], [[1, 0], [2, 0]], [[1, 0], [-1, 0], [0, 1], [0, -1]]])
+@pytest.mark.parametrize(
+    "vectors", [[[1, 0]], [[1, 0], [2, 0]], [[1, 0], [-1, 0], [0, 1], [0, -1]]]
+)
 def test_learning_copes_with_few_and_opposite_vectors(spark, vectors):
-    table = as_vectors(spark, vectors)
+    table = as_arrays(spark, vectors)
     assert [row[2] for row in rows_of(learn_groups(table, 30))] == pytest.approx([1] * len(vectors))
     assert approx_neighbours(table, 5).count() == len(vectors) * (len(vectors) - 1)
 
