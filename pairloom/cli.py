@@ -12,7 +12,7 @@ from pairloom.jobs.match_store import MatchStore
 from pairloom.jobs.pairing import run_pairing
 from pairloom.jobs.resumable import ResumableMatch
 from pairloom.operators.features import sets_of, vectors_of
-from pairloom.operators.records import gather, index_records
+from pairloom.operators.records import gather
 from pairloom.plans.layouts import DEFAULT_GROUPS, SCHEMES
 from pairloom.queries.catalogue import all_queries
 from pairloom.session import build_session
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("pairloom").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(f"pairloom {args.command}", args.master), args)
-    except (ValueError, FileExistsError) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError) as problem:
         print(f"pairloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -119,8 +119,7 @@ def _pair(spark: SparkSession, args: argparse.Namespace) -> None:
     run = run_pairing(table, args.scheme, args.groups, args.prime)
     print(run.describe())
     if args.buckets:
-        buckets = gather(index_records(table, "record_id"), run.layout, table.columns)
-        buckets.write.parquet(args.buckets)
+        gather(run.records, run.layout, ["id", "payload"]).write.parquet(args.buckets)
 
 
 def _match_sets(spark: SparkSession, args: argparse.Namespace) -> None:

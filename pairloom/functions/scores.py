@@ -20,6 +20,12 @@ def reaches(score: Column | str, threshold: float) -> Column:
     return (comparable(score) >= threshold) & ~F.isnan(score)
 
 
+def require_reachable(threshold: float) -> None:
+    """Refuse a threshold that no score reaches, such as a percentage, before any work is done."""
+    if not threshold <= 1:
+        raise ValueError(f"the threshold must be at most 1, got {threshold}")
+
+
 def require_share(threshold: float) -> None:
     """Refuse a threshold outside (0, 1], where joining on shared features would miss pairs."""
     if not 0 < threshold <= 1:

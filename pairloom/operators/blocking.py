@@ -105,12 +105,13 @@ def rule_candidates(items: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     # A pair that shares several keys is kept at the first only, which saves a distinct.
     first = "array_position(zip_with(keys_a, keys_b, (a, b) -> a = b), true) = rule_a + 1"
     pairs = pairs_within(visits, "id", "key").where(f"rule_a = rule_b AND {first}")
-    return pairs.select("id_a", "id_b", F.get(F.lit(list(rules)), "rule_a").alias("rule"))
+    names = F.lit(list(rules)).cast("array<string>")
+    return pairs.select("id_a", "id_b", F.get(names, "rule_a").alias("rule"))
 
 
 def _keys(items: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     hashed = [F.when(key.isNotNull(), F.xxhash64(F.lit(name), key)) for name, key in rules.items()]
-    return spread(items, "id").select("id", F.array(*hashed).alias("keys"))
+    return spread(items, "id").select("id", F.array(*hashed).cast("array<bigint>").alias("keys"))
 
 
 def _choose(

@@ -36,28 +36,20 @@ def strongest_links(graph: MatchGraph) -> DataFrame:
 def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 4) -> DataFrame:
     """Split components into closely knit communities: ``community_id`` and ``community_size``.
 
-    Each row starts with the smallest id around it and then takes the label that most of its matches
-    hold (Raghavan et al., label propagation). A clump agrees within a pass or two and outvotes a
-    thin chain. A community is a connected set of rows with one label, named by its smallest id.
+    A community is a connected set of rows that settle on one label, and is named by its smallest
+    id. A row that would be left alone joins its best match, which cannot bridge two communities.
     """
     graph = graph.materialized()
-    selves = graph.groups.leaders.select("id", "id", "members")
-    voters = graph.arcs().where("id != partner").select("id", "partner", "matches").union(selves)
-    labels = materialize(voters.groupBy("id").agg(F.min("partner").alias("label")))
-    for _ in range(max_passes):
-        tally = (
-            voters.join(labels.select("id", "label").toDF("partner", "label"), "partner")
-            .groupBy("id", "label")
-            .agg(F.expr("-sum(matches) AS against"), F.expr("min(id != partner) AS is_new"))
-        )
-        # A tie keeps the present label, which stops one label from creeping along a chain.
-        winners = tally.groupBy("id").agg(F.expr("min(struct(against, is_new, label)) AS top"))
-        labels, figures = measure(winners.select("id", "top.*"), changed=F.count_if("is_new"))
-        if not figures.changed:
-            break
-    agreeing = with_both_sides(graph.links, labels.select("id", "label")).where("label_a = label_b")
-    found = _components_of_rows(graph, materialize(agreeing.select("id_a", "id_b")), ids)
-    return found.toDF("id", "community_id", "community_size")
+    arcs = graph.arcs().where("id != partner")
+    labels = _propagate_labels(arcs, graph.groups.leaders, max_passes)
+    labelled = with_both_sides(arcs.withColumnsRenamed({"id": "id_a", "partner": "id_b"}), labels)
+    rated = materialize(
+        labelled.selectExpr("id_a", "id_b", "members", "score", "label_a != label_b AS is_cut")
+    )
+    best = first_rows(rated.where("members = 1"), ["id_a"], ["is_cut", F.desc("score"), "id_b"], 1)
+    kept = rated.where("NOT is_cut AND id_a < id_b").union(best.where("is_cut").drop("place"))
+    links = kept.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+    return _components_of_rows(graph, links, ids).toDF("id", "community_id", "community_size")
 
 
 def density_clusters(graph: MatchGraph, min_neighbours: int) -> DataFrame:
@@ -115,6 +107,27 @@ def spread_labels(graph: MatchGraph, labelled: DataFrame) -> DataFrame:
     )
 
 
+def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> DataFrame:
+    """Each group starts with the smallest id around it, and then takes the ``label`` with the most
+    score among its matches (Raghavan et al.). A clump soon agrees, and outvotes a thin chain."""
+    voters = arcs.selectExpr("id", "partner", "bigint(matches * score * 1000) AS votes").union(
+        leaders.selectExpr("id", "id", "members * 1000")
+    )
+    labels = materialize(voters.groupBy("id").agg(F.min("partner").alias("label")))
+    for _ in range(max_passes):
+        tally = (
+            voters.join(labels.selectExpr("id AS partner", "label"), "partner")
+            .groupBy("id", "label")
+            .agg(F.expr("-sum(votes) AS against"), F.expr("min(id != partner) AS is_new"))
+        )
+        # A tie keeps the present label, which stops one label from creeping along a chain.
+        winners = tally.groupBy("id").agg(F.expr("min(struct(against, is_new, label)) AS top"))
+        labels, figures = measure(winners.select("id", "top.*"), changed=F.count_if("is_new"))
+        if not figures.changed:
+            break
+    return labels.select("id", "label")
+
+
 def _search(frontier: DataFrame, arcs: DataFrame) -> DataFrame:
     """Breadth-first search, a hop per pass. Arcs into reached groups are dropped as it goes."""
     steps = []

@@ -19,7 +19,7 @@ def cosine_join(
     empty, all-zero and non-finite vectors match nothing. Without ``prune``, or at a threshold that
     rules nothing out, all pairs are scored. That is the faster way for raw word counts.
     """
-    prune = prune and 0 < threshold <= 1
+    prune = prune and threshold > 0
     if isinstance(table.schema[vector].dataType, MapType):
         maps = maps_of(table, id_column, vector)
         if prune:

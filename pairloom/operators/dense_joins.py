@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions import kernels
 from pairloom.functions.columns import side, uniform, with_both_sides
-from pairloom.functions.scores import SLACK
+from pairloom.functions.scores import SLACK, require_reachable
 from pairloom.operators.duplicates import LINK, MatchGraph, collapse
 from pairloom.operators.match_reports import neighbours_of_rows
 from pairloom.operators.matrix_joins import (
@@ -37,8 +37,7 @@ def dense_cosine_join(vectors: DataFrame, threshold: float) -> DataFrame:
 
 def dense_graph(vectors: DataFrame, threshold: float) -> MatchGraph:
     """The matches of ``dense_cosine_join``, as a graph for further analysis."""
-    if not threshold <= 1:
-        raise ValueError(f"no cosine reaches {threshold}")
+    require_reachable(threshold)
     groups = collapse(vectors, ["vector"])
     points = groups.leaders.select("id", "vector")
     if _is_small(points, groups.count):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once, side, with_both_sides
-from pairloom.functions.scores import require_share, share_or, shared_count
+from pairloom.functions.scores import require_reachable, require_share, share_or, shared_count
 from pairloom.operators.duplicates import LINK, CrossMatches, Duplicates, MatchGraph, collapse
 from pairloom.operators.pairs import all_pairs
 from pairloom.operators.prefixes import IN_PREFIX, TokenOrder, candidates, self_candidates
@@ -55,7 +55,8 @@ def jaccard_join(sets: DataFrame, threshold: float, scheme: str | None = None) -
     Pairs that cannot match are skipped, unless a ``scheme`` is named or the threshold is not
     positive. Then every pair is scored under that layout, with the same result.
     """
-    if scheme is None and 0 < threshold <= 1:
+    require_reachable(threshold)
+    if scheme is None and threshold > 0:
         return jaccard_graph(sets, threshold).pairs()
     scores = jaccard_scores(sets, scheme or "affine")
     return scores.where(F.col("score") >= threshold).drop("shared")

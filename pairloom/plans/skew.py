@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import side
+from pairloom.functions.columns import side, uniform
 from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize, measure
 
@@ -60,7 +60,7 @@ class KeyCounts:
         """Estimate, from a sample, the counts of the values that would fill several strips."""
         tile_rows = TILE_ROWS.of(rows)
         step = max(1, tile_rows // SAMPLES_PER_STRIP)
-        sample = rows.sample(1 / step, seed=0)
+        sample = rows.where(uniform("id", seed=0) < 1 / step)
         counts = sample.groupBy(key).agg((F.count("*") * step).alias("holders"))
         return cls._store(counts.where(F.col("holders") > 2 * tile_rows), key)
 

@@ -1,6 +1,6 @@
 """Queries that approximate a result, or learn from data. Tests hold them to their error bounds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import approximate, blocking, dense_joins, vector_groups, vector_reports
@@ -103,8 +103,19 @@ def learned_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumnRenamed("id", "item_id")
 
 
+def _items_and_rules(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Column]]:
+    columns = ("tokens", "title", "category_id")
+    return catalog(spark, folder, *columns), blocking.standard_rules(*columns)
+
+
 def learned_candidate_rules(spark: SparkSession, folder: str) -> DataFrame:
     """A few grouping rules that cover most true matches, with their cost and held-out recall."""
-    items = catalog(spark, folder, "tokens", "title", "category_id")
-    rules = blocking.standard_rules("tokens", "title", "category_id")
+    items, rules = _items_and_rules(spark, folder)
     return blocking.learn_rules(items, rules, verdicts(spark, folder), F.expr(HELD_OUT))
+
+
+def learned_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of items that the learned grouping rules bring together, each with its rule."""
+    items, rules = _items_and_rules(spark, folder)
+    steps = sorted(learned_candidate_rules(spark, folder).collect())
+    return blocking.rule_candidates(items, {step.rule: rules[step.rule] for step in steps})

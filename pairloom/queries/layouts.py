@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
 from pairloom.functions.text import byte_length
-from pairloom.jobs.pairing import run_pairing
+from pairloom.jobs.pairing import PairingRun, run_pairing
 from pairloom.operators import layout_reports, pairs, records
 from pairloom.plans.layouts import DEFAULT_PRIME, SCHEMES, TAGGED_OVERHEAD, layout_for
 from pairloom.plans.primes import NoFittingPrime
@@ -39,13 +39,14 @@ def _pilot_pairs(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
 
 
 def _weighed(spark: SparkSession, folder: str, table: str) -> records.Records:
-    return layout_reports.weigh_records(payloads(spark, folder, table), "record_id", "payload")
+    weighed = layout_reports.weigh_records(payloads(spark, folder, table), "record_id", "payload")
+    return layout_reports.sizes_only(weighed)
 
 
-def _run(spark: SparkSession, folder: str, table: str, scheme: str) -> DataFrame:
+def _run(spark: SparkSession, folder: str, table: str, scheme: str) -> PairingRun:
     run = run_pairing(payloads(spark, folder, table), scheme)
     log.info("%s", run.describe())
-    return run.report
+    return run
 
 
 def _numbered_sql(table: str) -> str:
@@ -291,7 +292,7 @@ def similarity_join_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_pairing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a run of the naive layout on the pilot records."""
-    return _run(spark, folder, "pilot_records", "naive").select(*COSTS)
+    return _run(spark, folder, "pilot_records", "naive").report.select(*COSTS)
 
 
 NAIVE_PAIRING_JOB_SQL = _costs_sql(_copies_sql("naive", "pilot_records"), "pilot_records", 8)
@@ -299,8 +300,8 @@ NAIVE_PAIRING_JOB_SQL = _costs_sql(_copies_sql("naive", "pilot_records"), "pilot
 
 def naive_tagged_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log a run of the naive layout, and deliver the two identified records of every key."""
-    _run(spark, folder, "pilot_records", "naive")
-    buckets = _pilot_pairs(spark, folder, "naive")
+    run = _run(spark, folder, "pilot_records", "naive")
+    buckets = pairs.pair_records(run.records, run.layout)
     return buckets.select("k1", "k2", "id_a", "payload_a", "id_b", "payload_b")
 
 
@@ -312,7 +313,7 @@ NAIVE_TAGGED_BUCKETS_JOB_SQL = f"""
 
 def grouped_pairing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a run of the layout of 30 groups."""
-    return _run(spark, folder, "payload_records", "grouped").select(*COSTS)
+    return _run(spark, folder, "payload_records", "grouped").report.select(*COSTS)
 
 
 GROUPED_PAIRING_JOB_SQL = _costs_sql(_copies_sql("grouped"), "payload_records", 12)
@@ -320,8 +321,9 @@ GROUPED_PAIRING_JOB_SQL = _costs_sql(_copies_sql("grouped"), "payload_records",
 
 def grouped_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log a run of the layout of 30 groups, and deliver the members of every bucket."""
-    _run(spark, folder, "payload_records", "grouped")
-    return _members(spark, folder, "grouped")
+    run = _run(spark, folder, "payload_records", "grouped")
+    members = records.bucket_members(run.records, run.layout)
+    return members.withColumnRenamed("id", "record_id").select(*MEMBER)
 
 
 GROUPED_BUCKETS_JOB_SQL = _members_sql("grouped")
@@ -335,7 +337,7 @@ def grid_pairing_job(spark: SparkSession, folder: str) -> DataFrame:
         " cost_mib double"
     )
     try:
-        report = _run(spark, folder, "payload_records", "grid")
+        report = _run(spark, folder, "payload_records", "grid").report
     except NoFittingPrime as problem:
         log.warning("%s", problem)
         return spark.createDataFrame([], schema)
@@ -351,7 +353,7 @@ GRID_PAIRING_JOB_SQL = f"""
 
 def affine_pairing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a run of the affine layout: the grid's copies, with no pair lost."""
-    report = _run(spark, folder, "payload_records", "affine")
+    report = _run(spark, folder, "payload_records", "affine").report
     return report.select("prime", "max_size", *COSTS).fillna(0, ["max_size"])
 
 

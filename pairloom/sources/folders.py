@@ -40,7 +40,9 @@ class Folder:
 
     def size(self) -> int:
         """The bytes of all files that the path, which may be a pattern, names."""
-        entries = self.file_system.globStatus(self.hadoop_path) or []
+        entries = self.file_system.globStatus(self.hadoop_path)
+        if not entries:
+            raise FileNotFoundError(f"there is nothing at {self.path}")
         return sum(self.file_system.getContentSummary(one.getPath()).getLength() for one in entries)
 
     def read_text(self) -> str:

@@ -22,6 +22,7 @@ TIGHT_LIMITS = {
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

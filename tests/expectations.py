@@ -196,3 +196,10 @@ def learned_candidate_rules(rows: list[tuple], folder: str) -> None:
     if items >= 1_000:
         _, _, _, comparisons, _, recall, held_out_recall = steps[-1]
         assert min(recall, held_out_recall) > 0.85 and comparisons < 0.02 * math.comb(items, 2)
+
+
+def learned_candidate_pairs(rows: list[tuple], folder: str) -> None:
+    found = {row[:2] for row in rows}
+    assert len(found) == len(rows) and all(a < b and rule for a, b, rule in rows)
+    if len(brute.column(folder, "catalog_sets", "tokens")) >= 1_000:
+        assert np.mean([pair[:2] in found for pair in _catalog_pairs(folder, 0.8)]) > 0.95

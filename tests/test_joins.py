@@ -49,7 +49,7 @@ def random_sets(count: int, vocabulary: int) -> dict[int, frozenset]:
     return {n: frozenset(draw.sample(tokens, draw.randint(1, 8))) for n in range(count)}
 
 
-@pytest.mark.parametrize("threshold", [0.0, 0.01, 1 / 3, 0.55, 1.0, 1.5])
+@pytest.mark.parametrize("threshold", [0.0, 0.01, 1 / 3, 0.55, 1.0])
 def test_pruning_loses_no_set_at_any_threshold(tight, threshold):
     sets = random_sets(80, 12)
     matches = jaccard_join(as_sets(tight, map(sorted, sets.values())), threshold)
@@ -67,6 +67,15 @@ def test_a_graph_needs_a_threshold_that_is_a_share(spark, threshold):
         jaccard_graph(as_sets(spark, [["a"]]), threshold)
 
 
+@pytest.mark.parametrize("threshold", [1.5, math.nan])
+def test_a_threshold_that_nothing_reaches_is_refused(spark, threshold):
+    with pytest.raises(ValueError):
+        jaccard_join(as_sets(spark, [["a"]]), threshold, "naive")
+    for table in (as_arrays(spark, VECTORS), as_maps(spark, VECTORS)):
+        with pytest.raises(ValueError):
+            cosine_join(table, "id", "vector", threshold)
+
+
 @pytest.mark.parametrize("count", [1, 40, 5_000])
 def test_top_pairs_lower_the_threshold_as_far_as_needed(spark, count):
     sets = random_sets(30, 60)

@@ -34,7 +34,7 @@ def results(request, spark, tight, folders) -> Iterator[dict[tuple[str, str], Fu
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

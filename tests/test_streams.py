@@ -1,6 +1,8 @@
 """Streams that crash in mid-batch, start again, and get rows out of order and twice."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,6 +38,8 @@ def deliver(tables: str, name: str, landing: Path, order: str | None = None) ->
     pq.write_table(rows[: len(rows) // 2], landing / "0.parquet")
     # Changes are known by their ids, so their second file may repeat the first.
     pq.write_table(rows[0 if name == "item_changes" else len(rows) // 2 :], landing / "1.parquet")
+    # Spark takes files in order of their times, which are equal if they are written this quickly.
+    os.utime(landing / "0.parquet", (time.time() - 60,) * 2)
 
 
 def run_with_a_crash(spark, new_job, landing: Path, crash_at: str):
