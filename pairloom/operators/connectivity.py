@@ -34,18 +34,14 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     *earlier, roots = _merge_until_done(links.selectExpr("struct(id_a, id_b) AS link"))
     for merges in reversed(earlier):
         roots = _follow(merges, "root", roots)
-    rooted = materialize(_follow(nodes.selectExpr("id", "members", "id AS root"), "root", roots))
-    totals, figures = measure(
-        rooted.groupBy("root").agg(
-            F.min("id").alias("component_id"),
-            F.sum("members").alias("component_size"),
-            F.count("*").alias("nodes"),
-        ),
-        largest=F.max("nodes"),
+    rooted, size = measure(_follow(nodes.selectExpr("id", "members", "id AS root"), "root", roots))
+    totals = rooted.groupBy("root").agg(
+        F.min("id").alias("component_id"),
+        F.sum("members").alias("component_size"),
+        F.count("*").alias("nodes"),
     )
-    return salted_lookup(
-        rooted, totals, ["root"], count="nodes", largest=figures.largest
-    ).drop("root", "nodes")
+    named = salted_lookup(rooted, totals, ["root"], count="nodes", largest=size.rows)
+    return named.drop("root", "nodes")
 
 
 def _merge_until_done(links: DataFrame) -> list[DataFrame]:

@@ -7,6 +7,8 @@ The joins take three shapes, each keyed by ``id``:
 - *vectors*: ``vector``, a dense array of finite numbers that are not all zero.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ def sets_of(table: DataFrame, id_column: str, tokens: Column | str, *keep: str)
     return rows.where(F.array_size("tokens") > 0)
 
 
-def token_sets(table: DataFrame, id_column: str, text: str) -> DataFrame:
-    """The set of distinct words of each text that has any."""
-    return sets_of(spread(table.select(id_column, text), id_column), id_column, words(text))
+def token_sets(
+    table: DataFrame, id_column: str, text: str, parse: Callable[[str], Column] = words
+) -> DataFrame:
+    """The set of distinct words of each text that has any, or of whatever ``parse`` finds in it."""
+    return sets_of(spread(table.select(id_column, text), id_column), id_column, parse(text))
 
 
 def term_vectors(table: DataFrame, id_column: str, text: str) -> DataFrame:

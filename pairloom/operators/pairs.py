@@ -10,6 +10,7 @@ from pairloom.functions.columns import once, side
 from pairloom.operators.records import Records, index_records, replicate
 from pairloom.plans.layouts import DEFAULT_GROUPS, DEFAULT_PRIME, Layout, NaiveLayout, layout_for
 from pairloom.plans.limits import TILE_ROWS, cores
+from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import PAIRS_PER_TASK, tile_evenly, tile_self
 
 Scorer = Callable[[Column, Column], Column]
@@ -86,7 +87,8 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     the partner. A Feistel network shuffles that rectangle, so its first ``count`` cells are a
     sample without repeats, and the other pairs are never listed.
     """
-    records = index_records(table.withColumnRenamed(id_column, "id"), "id")
+    rows = table.withColumnRenamed(id_column, "id")
+    records = index_records(rows.select("id"), "id")
     seats, distances = max(1, records.count - 1 + records.count % 2), max(1, records.count // 2)
     cells = table.sparkSession.range(min(count, math.comb(records.count, 2))).selectExpr(
         f"id % {seats} AS seat", f"id div {seats} AS gap"
@@ -100,11 +102,11 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     positions = cells.selectExpr(
         f"least(seat, {partner}) + 1 AS pos_a", f"greatest(seat, {partner}) + 1 AS pos_b"
     )
-    return (
-        positions.join(side(records.rows, "a"), "pos_a")
-        .join(side(records.rows, "b"), "pos_b")
-        .drop("pos_a", "pos_b")
-    )
+    # Only ids are numbered. The other columns are fetched for the drawn rows alone.
+    ends = positions.selectExpr("explode(array(pos_a, pos_b)) AS pos")
+    drawn = materialize(rows.join(materialize(records.rows.join(ends, "pos", "left_semi")), "id"))
+    pairs = positions.join(side(drawn, "a"), "pos_a").join(side(drawn, "b"), "pos_b")
+    return pairs.drop("pos_a", "pos_b")
 
 
 def _pairs_by_key(

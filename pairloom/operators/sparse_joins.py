@@ -7,6 +7,7 @@ weight that each has from there on, its *tail*. Only entries with a heavy enough
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pairloom.functions.columns import side, with_both_sides
 from pairloom.functions.scores import SLACK, reaches, require_share
 from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
 from pairloom.operators.features import INFINITY
+from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_self
+from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_crowded
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
@@ -27,37 +29,51 @@ SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2,
 class SparseVectors:
     """The usable vectors of a table of entries, with equal vectors collapsed.
 
-    The leaders of ``groups`` have a ``length`` (non-zero entries), a ``mass`` (sum of positive
-    weights) and a ``norm``; the longest has ``longest`` entries. ``entries`` are those of the
-    leaders, with these columns attached. ``value`` is the weight on the scale of ``norm``.
+    ``entries`` are all non-zero entries. The leaders of ``groups`` have a ``length`` (number of
+    entries), a ``mass`` (sum of positive weights), and the ``norm`` of their weights times
+    ``scale``. The longest vector has ``longest`` entries.
     """
 
     groups: Duplicates
     entries: DataFrame
     longest: int
 
+    @cached_property
+    def leading_entries(self) -> DataFrame:
+        """The entries of the leaders, with their vector's figures."""
+        figures = self.groups.leaders.select("id", "length", "scale", "norm", "mass")
+        return salted_lookup(
+            self.entries, figures, ["id"], count="length", largest=self.longest, salt_by="feature"
+        )
+
     def shared_entries(self, pairs: DataFrame) -> DataFrame:
-        """For each pair of leaders ``id_a <= id_b``, one row per ``feature`` that both have.
+        """For each pair of leaders, one row of ``id_a <= id_b`` per ``feature`` that both have.
 
-        The rows hold the ``smaller`` weight and the ``product`` of the two values.
+        The rows hold the ``smaller`` weight and the ``product`` of the two scaled weights.
         """
-        entries = self.entries.select("id", "feature", "weight", "value", "length")
-        lengths = self.groups.leaders.select("id", "length")
+        sized = with_both_sides(pairs.select("id_a", "id_b"), self.groups.leaders)
         # The shorter vector is listed and the longer one is only looked up.
-        oriented = with_both_sides(pairs.select("id_a", "id_b"), lengths).selectExpr(
+        oriented = sized.selectExpr(
             "if(length_a <= length_b, id_a, id_b) AS id",
             "if(length_a <= length_b, id_b, id_a) AS id_b",
+            "if(length_a <= length_b, scale_b, scale_a) AS scale_b",
             "least(length_a, length_b) AS length",
         )
         listed = fan_out(
-            oriented, entries, "id", count="length", largest=self.longest, salt_by="feature"
+            oriented,
+            self.leading_entries,
+            "id",
+            count="length",
+            largest=self.longest,
+            salt_by="feature",
+            strip_rows=max(1, TASK_ROWS.of(pairs) // 10),
         )
-        return listed.join(side(entries, "b", "feature"), ["id_b", "feature"]).selectExpr(
+        return listed.join(side(self.entries, "b", "feature"), ["id_b", "feature"]).selectExpr(
             "least(id, id_b) AS id_a",
             "greatest(id, id_b) AS id_b",
             "feature",
             "least(weight, weight_b) AS smaller",
-            "value * value_b AS product",
+            "(weight * scale) * (weight_b * scale_b) AS product",
         )
 
     def score(self, pairs: DataFrame) -> DataFrame:
@@ -86,16 +102,7 @@ def sparse_vectors(entries: DataFrame) -> SparseVectors:
     entries = materialize(entries.where("weight != 0"))
     profiles, figures = measure(_profiles(entries), longest=F.max("length"))
     groups = collapse(profiles, ["digest0", "digest1", "length"], carry=["scale", "norm", "mass"])
-    of_leaders = salted_lookup(
-        entries,
-        groups.leaders.select("id", "length", "scale", "norm", "mass"),
-        ["id"],
-        count="length",
-        largest=figures.longest,
-        salt_by="feature",
-    )
-    valued = of_leaders.withColumn("value", F.expr("weight * scale")).drop("scale")
-    return SparseVectors(groups, valued, figures.longest)
+    return SparseVectors(groups, entries, figures.longest)
 
 
 def cosine_graph(entries: DataFrame, threshold: float) -> MatchGraph:
@@ -107,14 +114,17 @@ def cosine_graph(entries: DataFrame, threshold: float) -> MatchGraph:
 def cosine_links(vectors: SparseVectors, threshold: float) -> DataFrame:
     """The links of ``cosine_graph``, with their number of ``shared`` features."""
     require_share(threshold)
-    tails = _with_tails(vectors, "pow(value / norm, 2)")
-    postings = tails.where(f"sqrt(tail) >= {threshold - SLACK}D").selectExpr(
-        "id",
-        "feature",
-        "value / norm AS head",
-        "sqrt(greatest(tail - pow(value / norm, 2), 0)) AS rest",
+    head, loose = "(weight * scale / norm)", threshold - SLACK
+    tails = _with_tails(vectors, f"{head} * {head}")
+    postings = tails.where(F.sqrt("tail") >= loose).selectExpr(
+        "id", "feature", f"{head} AS head", f"sqrt(greatest(tail - {head} * {head}, 0)) AS rest"
+    )
+    # The cosine is at most the geometric mean of the tails, so one of them must reach it alone.
+    found = _candidates(
+        postings,
+        heavy=f"head * head + rest * rest >= {loose}D",
+        possible=f"head_a * head_b + rest_a * rest_b >= {loose}D",
     )
-    found = _candidates(postings, f"head_a * head_b + rest_a * rest_b >= {threshold - SLACK}D")
     return (
         vectors.score(found)
         .where(reaches("cosine", threshold))
@@ -132,8 +142,12 @@ def weighted_jaccard_graph(entries: DataFrame, threshold: float) -> MatchGraph:
     loose = threshold * (1 - SLACK)
     tails = _with_tails(vectors, "weight")
     postings = tails.where(f"tail >= {loose}D * mass").select("id", "feature", "tail", "mass")
+    # The lighter vector must share a larger part of its mass.
+    share = loose / (1 + loose)
     found = _candidates(
-        postings, f"least(tail_a, tail_b) >= {loose / (1 + loose)}D * (mass_a + mass_b)"
+        postings,
+        heavy=f"tail >= {2 * share}D * mass",
+        possible=f"least(tail_a, tail_b) >= {share}D * (mass_a + mass_b)",
     )
     links = vectors.score(found).where(reaches("weighted_jaccard", threshold))
     return MatchGraph(
@@ -200,7 +214,7 @@ def _profiles(entries: DataFrame) -> DataFrame:
 def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
     """The entries of features that several vectors have, with ``tail``: the sum of ``share`` over
     the vector's features that are at least as common."""
-    shared = KeyCounts.of(vectors.entries, "feature").attach(vectors.entries)
+    shared = KeyCounts.of(vectors.leading_entries, "feature").attach(vectors.leading_entries)
     return running(
         shared.withColumn("rarity", -F.col("holders")),
         "id",
@@ -210,7 +224,13 @@ def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, possible: str) -> DataFrame:
-    postings = materialize(postings)
-    tiles = tile_self(postings, ["feature"])
-    return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
+def _candidates(postings: DataFrame, heavy: str, possible: str) -> DataFrame:
+    """The ``possible`` pairs of vectors with postings of one feature, at least one ``heavy``."""
+    rows = materialize(postings).withColumn("heavy", F.expr(heavy))
+    sides = side(rows.where("heavy"), "a", "feature"), side(rows, "b", "feature")
+    return (
+        tile_crowded(*sides, ["feature"])
+        .join(F.expr(f"(id_a < id_b OR NOT heavy_b) AND {possible}"))
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+        .distinct()
+    )

@@ -32,11 +32,12 @@ def score_histogram(vectors: DataFrame, bins: int) -> DataFrame:
 
 def score_quantiles(vectors: DataFrame, percents: Sequence[int], seed: int = 42) -> DataFrame:
     """Percentiles (``pct``) of the cosine over all pairs, estimated from a uniform sample."""
-    directions = materialize(unit_length(vectors.select("id", "vector")))
-    pairs = sample_pairs(directions, "id", QUANTILE_SAMPLE, seed)
+    normed = vectors.select("id", "vector", F.sqrt(dot("vector", "vector")).alias("norm"))
+    cosine = dot("vector_a", "vector_b") / F.expr("norm_a * norm_b")
     shares = [percent / 100 for percent in percents]
     return (
-        pairs.agg(F.percentile_approx(dot("vector_a", "vector_b"), shares).alias("score"))
+        sample_pairs(normed, "id", QUANTILE_SAMPLE, seed)
+        .agg(F.percentile_approx(cosine, shares).alias("score"))
         .withColumn("pct", F.lit(list(percents)))
         .select(F.inline(F.arrays_zip("pct", "score")))
     )

@@ -22,6 +22,7 @@ MAX_CUT_KEYS = 100_000
 SAMPLES_PER_STRIP = 50
 PAIRS_PER_TASK = 4_000_000
 ROWS_PER_TASK = 2_000_000
+BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,9 @@ class KeyCounts:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal a table of a few files over all cores before costly per-row work."""
-    if len(frame.inputFiles()) >= cores(frame):
+    """Before costly per-row work, deal a table that is too small to keep all cores busy."""
+    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimated_bytes >= cores(frame) * BYTES_PER_TASK:
         return frame
     return frame.repartition(cores(frame), key)
 
@@ -191,19 +193,20 @@ def fan_out(
     count: str,
     largest: int,
     salt_by: str,
+    strip_rows: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join each row to the many ``details`` of its key, at most a strip of them at a time.
 
     Both sides carry the key's number of details in ``count``; ``largest`` is its maximum.
     """
-    limit = TILE_ROWS.of(rows)
+    limit = strip_rows or TILE_ROWS.of(rows)
     if largest <= limit:
         return rows.join(details.drop(count), on, how)
     strips = F.ceil(F.col(count) / limit)
     repeated = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
     dealt = details.withColumn("strip", F.pmod(F.xxhash64(salt_by), strips)).drop(count)
-    tasks = task_count(rows, 4 * largest / TILE_ROWS.default)
+    tasks = task_count(rows, 4 * largest / max(limit, TILE_ROWS.default))
     return repeated.repartition(tasks, on, "strip").join(dealt, [on, "strip"], how).drop("strip")
 
 

@@ -7,6 +7,7 @@ from pairloom.operators.features import sets_of, sum_entries, vectors_of
 from pairloom.operators.records import Records, index_records
 from pairloom.operators.set_joins import jaccard_graph
 from pairloom.operators.verdicts import verdicts_of
+from pairloom.plans.skew import spread
 from pairloom.sources.tables import read_table
 
 DIMENSIONS = 48
@@ -29,7 +30,7 @@ def catalog(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def catalog_sets(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     """The token sets of the catalog."""
-    return sets_of(read_table(spark, folder, "catalog_sets"), "item_id", "tokens", *keep)
+    return sets_of(spread(catalog(spark, folder, "tokens", *keep), "id"), "id", "tokens", *keep)
 
 
 def catalog_graph(spark: SparkSession, folder: str, threshold: float) -> MatchGraph:

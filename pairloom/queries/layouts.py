@@ -208,7 +208,10 @@ REPLICATE_AFFINE_SQL = f"SELECT k1, k2, record_id, payload FROM {_copies_sql('af
 
 def sample_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The first five copies of the grouped layout, by key and then id."""
-    return records.sample_rows(replicate_grouped(spark, folder), 5, ["k1", "k2", "record_id"])
+    order = ["k1", "k2", "record_id"]
+    first = records.sample_rows(replicate_grouped(spark, folder).select(*order), 5, order)
+    fetched = first.join(payloads(spark, folder, "payload_records"), "record_id")
+    return fetched.select(*order, "payload")
 
 
 SAMPLE_COPIES_SQL = f"{REPLICATE_GROUPED_SQL} ORDER BY k1, k2, record_id LIMIT 5"

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pairloom.functions.text import shingles
 from pairloom.operators import assignment, edit_join, match_reports, set_joins
 from pairloom.operators.duplicates import CrossMatches
-from pairloom.operators.features import sets_of
+from pairloom.operators.features import sets_of, token_sets
 from pairloom.operators.searches import SavedSearches
-from pairloom.plans.skew import spread
+from pairloom.plans.scratch import materialize
 from pairloom.queries.inputs import (
     CATALOG_MEMBERS,
     both_ways_sql,
@@ -83,8 +83,8 @@ CONTAINMENT_JOIN_SQL = f"""
 
 def shingle_join(spark: SparkSession, folder: str) -> DataFrame:
     """The items whose titles share 80% of their five-character pieces, despite typing errors."""
-    titles = spread(catalog(spark, folder, "title"), "id")
-    return set_joins.jaccard_join(sets_of(titles, "id", shingles("title", 5)), 0.8)
+    pieces = token_sets(catalog(spark, folder, "title"), "id", "title", shingles)
+    return set_joins.jaccard_join(materialize(pieces), 0.8)
 
 
 SHINGLE_JOIN_SQL = jaccard_sql(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.plans.skew import BYTES_PER_TASK
+
 # Size of a trial collection: characters per payload, and number of records.
 DEFAULT_RECORD_SIZE = 100
 DEFAULT_RECORD_COUNT = 3000
 
-BYTES_PER_TASK = 128 << 20
-
 
 def synthetic_records(
     spark: SparkSession,
