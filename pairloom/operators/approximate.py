@@ -3,14 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
 from pairloom.functions.columns import once, uniform, with_both_sides
-from pairloom.functions.scores import SLACK, dense_cosine, reaches, require_share
+from pairloom.functions.scores import SLACK, dot, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
 from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse
+from pairloom.operators.features import unit_length
 from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
 from pairloom.operators.set_joins import score_sets
 from pairloom.operators.variants import prepare_groups
@@ -73,8 +74,8 @@ def approx_cosine_graph(
     most_bits = BITMAP_BITS * parted + MARGIN * math.sqrt(BITMAP_BITS * parted) + 1
     keyed = _keyed(groups.leaders.select("id", keys.alias("sketch")))
     found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}")
-    pairs = with_both_sides(found, groups.leaders)
-    scored = pairs.withColumn("score", once(dense_cosine("vector_a", "vector_b")))
+    pairs = with_both_sides(found, unit_length(groups.leaders))
+    scored = pairs.withColumn("score", once(F.least(dot("vector_a", "vector_b"), F.lit(1.0))))
     return MatchGraph(groups, scored.where(reaches("score", threshold)).select(*LINK))
 
 
@@ -95,7 +96,8 @@ def estimate_match_counts(
     require_share(lowest)
     groups = collapse(sets, ["tokens"])
     groups, postings = prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
-    rate = max(first_sample, first_sample * math.sqrt(groups.count) / 250) / max(groups.count, 1)
+    # A clump of sqrt(n) sets holds as many pairs as a sparse table, so the sample must hit those.
+    rate = max(first_sample, 40 * math.sqrt(groups.count)) / max(groups.count, 1)
     while True:
         estimates = materialize(_sampled_counts(groups, postings, percents, min(rate, 1.0), seed))
         if rate >= 1 or all(_is_settled(row, rate, tolerance) for row in estimates.collect()):
@@ -154,7 +156,7 @@ def _sampled_counts(
     )
 
 
-def _is_settled(estimate, rate: float, tolerance: float) -> bool:
+def _is_settled(estimate: Row, rate: float, tolerance: float) -> bool:
     """Whether neither sampling noise nor a clump that the sample missed can break the tolerance."""
     missed_clump = MARGIN**2 / 2 / -math.log1p(-rate)
     error = MARGIN * math.sqrt(estimate.variance) + missed_clump**2 / 2

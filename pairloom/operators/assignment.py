@@ -1,51 +1,54 @@
-"""One-to-one matching of two tables, best scores first."""
+"""One-to-one matching of two tables, best scores first.
+
+A left row *bids* on each group of right rows that it matches, and a group hands out its *stock* of
+rows in id order. So even two huge groups are paired off without listing their pairs.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairloom.functions.columns import type_of
 from pairloom.functions.remainders import finish_assignment
 from pairloom.operators.duplicates import CrossMatches
 from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
-from pairloom.plans.scratch import measure
+from pairloom.plans.scratch import materialize, measure
 
 
 def one_to_one(matches: CrossMatches) -> DataFrame:
     """Accept matches by falling ``score``, then ``id_a``, then ``id_b``, using no row twice.
 
-    A left row *bids* on each group of equal right rows that it matches, and a group hands out its
-    *stock* of rows in id order. A pass serves all bids whose outcome no earlier bid can change, so
-    even two huge groups are paired off at once, and their pairs are never listed.
+    A pass serves, in parallel, all bids whose outcome no earlier bid can change. Where ties leave
+    few of those, or few bids are left, the next pass serves one task's worth strictly in order.
     """
     links = matches.links.selectExpr("id_a", "members_a", "id_b AS grp", "score")
-    bids = matches.left.widen(links, "id_a", "members_a").drop("members_a")
+    bids, size = measure(matches.left.widen(links, "id_a", "members_a").drop("members_a"))
     stock = matches.right.membership().selectExpr("leader AS grp", "id AS id_b")
-    served: list[DataFrame] = []
-    while True:
-        bids, open_bids = measure(bids)
-        stock, on_hand = measure(stock.join(bids.select("grp").distinct(), "grp", "left_semi"))
-        if served and not open_bids.rows:
-            break
-        if served and open_bids.rows + on_hand.rows <= TASK_ROWS.of(bids):
-            rest = bids.groupBy().cogroup(stock.groupBy())
-            served.append(rest.applyInArrow(finish_assignment, served[0].schema))
+    limit, in_order, served = TASK_ROWS.of(bids), False, []
+    while not served or size.rows:
+        stock = materialize(stock.join(bids.select("grp").distinct(), "grp", "left_semi"))
+        shelves = _in_turn(stock, ["id_b"], matches.right.largest)
+        if in_order:
+            accepted = _serve_first(bids, shelves, limit)
+        else:
+            queues = _in_turn(_certain_bids(bids, stock), ["cost", "id_a"], size.rows)
+            accepted = queues.join(shelves, ["grp", "turn"]).select("id_a", "id_b", "score")
+        served.append(materialize(accepted))
+        if in_order and size.rows <= limit:
             break
-        turn = {"turn": F.lit(1)}
-        queue = running(
-            _certain_bids(bids, stock), "grp", ["cost", "id_a"], sums=turn, largest=open_bids.rows
-        )
-        shelf = running(stock, "grp", ["id_b"], sums=turn, largest=matches.right.largest)
-        accepted, _ = measure(queue.join(shelf, ["grp", "turn"]).select("id_a", "id_b", "score"))
-        served.append(accepted)
-        stock = stock.join(accepted, "id_b", "left_anti")
-        bids = bids.join(accepted, "id_a", "left_anti").join(
-            stock.select("grp").distinct(), "grp", "left_semi"
-        )
+        stock = stock.join(served[-1], "id_b", "left_anti")
+        unserved, before = bids.join(served[-1], "id_a", "left_anti"), size.rows
+        bids, size = measure(unserved.join(stock.select("grp").distinct(), "grp", "left_semi"))
+        in_order = size.rows <= limit or before - size.rows < limit
     return reduce(DataFrame.union, served)
 
 
+def _in_turn(rows: DataFrame, order: list[str], largest: int) -> DataFrame:
+    return running(rows, "grp", order, sums={"turn": F.lit(1)}, largest=largest)
+
+
 def _certain_bids(bids: DataFrame, stock: DataFrame) -> DataFrame:
     """The bids at the front of each group's queue that are sure to be served from that group.
 
@@ -61,11 +64,23 @@ def _certain_bids(bids: DataFrame, stock: DataFrame) -> DataFrame:
         .where("place = 1")
         .select("id_a", "grp", "firm")
     )
-    graded, _ = measure(bids.join(favourites, ["id_a", "grp"], "left"))
+    graded = materialize(bids.join(favourites, ["id_a", "grp"], "left"))
     fronts = graded.groupBy("grp").agg(
         F.expr("min(struct(cost, id_a)) AS front"),
         F.expr("min(struct(cost, id_a)) FILTER (WHERE firm IS NOT TRUE) AS doubt"),
     )
-    return graded.where("firm IS NOT NULL").join(fronts, "grp").where(
-        "doubt IS NULL OR struct(cost, id_a) < doubt OR struct(cost, id_a) = front"
+    return (
+        graded.where("firm IS NOT NULL")
+        .join(fronts, "grp")
+        .where("doubt IS NULL OR struct(cost, id_a) < doubt OR struct(cost, id_a) = front")
     )
+
+
+def _serve_first(bids: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Serve the first ``count`` bids and those that tie with them, from the stock in reach."""
+    leading = bids.orderBy(F.desc("score"), "id_a").limit(count)
+    first = bids.join(leading, ["score", "id_a"], "left_semi")
+    demand = first.groupBy("grp").count()
+    reachable = materialize(shelves.join(demand, "grp").where("turn <= count"))
+    schema = f"id_a {type_of(bids, 'id_a')}, id_b {type_of(shelves, 'id_b')}, score double"
+    return first.groupBy().cogroup(reachable.groupBy()).applyInArrow(finish_assignment, schema)

@@ -110,6 +110,7 @@ def spread_labels(graph: MatchGraph, labelled: DataFrame) -> DataFrame:
 def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> DataFrame:
     """Each group starts with the smallest id around it, and then takes the ``label`` with the most
     score among its matches (Raghavan et al.). A clump soon agrees, and outvotes a thin chain."""
+    # Votes are whole thousandths, so that ties do not depend on the order of a sum.
     voters = arcs.selectExpr("id", "partner", "bigint(matches * score * 1000) AS votes").union(
         leaders.selectExpr("id", "id", "members * 1000")
     )

@@ -17,12 +17,12 @@ from pairloom.operators.matrix_joins import (
     score_tiles,
 )
 from pairloom.operators.vector_groups import Cells
-from pairloom.plans.limits import MATRIX_ROWS, TILE_ROWS
+from pairloom.plans.limits import MATRIX_ROWS
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import Tiles, tile_crowded
 
 # Up to this many tasks' worth of vectors, comparing them all is quicker than learning cells.
-EXHAUSTIVE_UP_TO = 4
+EXHAUSTIVE_UP_TO = 8
 # Comparing all pairs takes half of the square of the table. Cells must do clearly better.
 MOST_OF_SQUARE = 0.3
 CALIBRATION_QUERIES = 400
@@ -60,7 +60,7 @@ def approx_neighbours(
     if groups.count < 4:
         return neighbours_of_rows(groups, nearest_neighbours(points, points, count), count)
 
-    cells = Cells(points, groups.count, seed)
+    cells = Cells(points, groups.count, math.isqrt(groups.count), seed)
     trial = points.where(uniform("id", seed + 1) < CALIBRATION_QUERIES / groups.count)
     depths = (
         nearest_neighbours(trial, points, count)
@@ -83,14 +83,17 @@ def _match_across_borders(points: DataFrame, count: int, threshold: float) -> Da
     """If two close vectors lie in different cells, one of them is within half their distance of
     the border between those cells. So it is enough that each visits the cells that near to it."""
     farthest = math.sqrt(2 - 2 * (threshold - SLACK))
-    routes = materialize(points.withColumn("cells", Cells(points, count).within(farthest / 2)))
+    # A tile returns its matches at once, so it is smaller than other matrices. A cell fills a
+    # tile, because sending a vector there costs as much as a thousand comparisons.
+    tile_rows = max(1, MATRIX_ROWS.of(points) // 4)
+    cells = Cells(points, count, count // tile_rows)
+    routes = materialize(points.withColumn("cells", cells.within(farthest / 2)))
     per_cell = routes.select(F.posexplode("cells").alias("rank", "cell")).groupBy("cell")
     work = per_cell.agg(F.expr("double(count(*)) * count_if(rank = 0) AS pairs"))
     if work.agg(F.sum("pairs")).first()[0] > MOST_OF_SQUARE * count**2:
         return matrix_cosine_join(points, threshold)
-    # A tile returns its matches at once, so it is kept small enough for all its pairs to match.
     found = score_tiles(
-        _visits(routes, 2 * TILE_ROWS.of(points)),
+        _visits(routes, tile_rows),
         lambda visitors, residents: kernels.matches_between(visitors, residents, threshold),
     )
     ends = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]

@@ -97,6 +97,7 @@ class MatchGraph:
 
     groups: Duplicates
     links: DataFrame
+    is_materialized: bool = False
 
     def with_loops(self, **equal: Column) -> DataFrame:
         """The links, and one from each group of several rows to itself.
@@ -117,19 +118,14 @@ class MatchGraph:
         return self.links.union(loops.select(*self.links.columns))
 
     def arcs(self) -> DataFrame:
-        """The links in both directions, with loops: each row of group ``id`` has ``matches``
-        matches in group ``partner``. The groups have ``members`` and ``partner_members`` rows."""
-        return (
-            self.with_loops()
-            .selectExpr(
-                "stack(2, true, id_a, members_a, id_b, members_b, id_a != id_b, id_b, members_b,"
-                " id_a, members_a) AS (wanted, id, members, partner, partner_members)",
-                "score",
-            )
-            .where("wanted")
-            .withColumn("matches", F.expr("partner_members - if(id = partner, 1, 0)"))
-            .drop("wanted")
-        )
+        """The links in both directions, and the loops.
+
+        Each of the ``members`` of group ``id`` has ``matches`` matches in group ``partner``.
+        """
+        loops = self.groups.leaders.where("members > 1")
+        both_ways = "stack(2, id_a, members_a, id_b, members_b, id_b, members_b, id_a, members_a)"
+        between = self.links.selectExpr(f"{both_ways} AS (id, members, partner, matches)", "score")
+        return between.union(loops.selectExpr("id", "members", "id", "members - 1", "inner_score"))
 
     def widen(self, links: DataFrame) -> DataFrame:
         """Repeat rows about links or loops for each pair of rows, ``id_a < id_b``, behind them."""
@@ -147,7 +143,9 @@ class MatchGraph:
 
     def materialized(self) -> "MatchGraph":
         """The same graph computed once, for work that runs several jobs."""
-        return MatchGraph(self.groups.materialized(), materialize(self.links))
+        if self.is_materialized:
+            return self
+        return MatchGraph(self.groups.materialized(), materialize(self.links), is_materialized=True)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,5 @@
 """Learned groups that keep similar dense vectors together."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -40,13 +38,13 @@ def learn_groups(vectors: DataFrame, groups: int, seed: int = 42) -> DataFrame:
 
 
 class Cells:
-    """About ``sqrt(count)`` centres, learned from a sample of at least four vectors.
+    """Centres for ``count`` vectors, learned from a sample: ``wanted`` of them, within bounds.
 
     A vector's own cell is that of its nearest centre. The methods give columns over ``vector``.
     """
 
-    def __init__(self, vectors: DataFrame, count: int, seed: int = 42) -> None:
-        cells = min(math.isqrt(count), MAX_CELLS)
+    def __init__(self, vectors: DataFrame, count: int, wanted: int, seed: int = 42) -> None:
+        cells = min(max(2, wanted), MAX_CELLS)
         rows = cells * TRAINING_ROWS_PER_CELL
         training = unit_length(vectors.where(uniform("id", seed) < rows / count))
         model = _fit(training, rows, KMeans(k=cells, seed=seed, maxIter=8, initMode="random"))

@@ -19,7 +19,9 @@ from pairloom.plans.scratch import materialize, measure
 # Only the heaviest keys are cut, which bounds the broadcast that describes the cuts. Any other key
 # is joined whole, and holds less than one part in this many of the work.
 MAX_CUT_KEYS = 100_000
+# Sampled rows by which a full strip is recognized.
 SAMPLES_PER_STRIP = 50
+# The work that one task is planned for.
 PAIRS_PER_TASK = 4_000_000
 ROWS_PER_TASK = 2_000_000
 BYTES_PER_TASK = 64 << 20
@@ -236,12 +238,12 @@ def _with_cuts(rows: DataFrame, cuts: DataFrame, on: Sequence[str]) -> DataFrame
     return joined.fillna(1, ["strips_a", "strips_b"])
 
 
-def _deal(rows: DataFrame, side: str, salt_by: str) -> DataFrame:
+def _deal(rows: DataFrame, own: str, salt_by: str) -> DataFrame:
     """Put each row in one strip of its own side and repeat it for every strip of the other."""
-    other = "b" if side == "a" else "a"
+    other = "b" if own == "a" else "a"
     return rows.selectExpr(
         "*",
-        f"pmod(xxhash64(`{salt_by}`), strips_{side}) AS strip_{side}",
+        f"pmod(xxhash64(`{salt_by}`), strips_{own}) AS strip_{own}",
         f"explode(sequence(0L, strips_{other} - 1L)) AS strip_{other}",
     ).drop("strips_a", "strips_b")
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -43,5 +44,7 @@ def distinct_upserts(changes: DataFrame, disorder: str | None = None) -> DataFra
     upserts = changes.where("change_kind = 'upsert' AND item_id IS NOT NULL")
     if disorder is None:
         return upserts.dropDuplicates(["change_id"])
-    recent = upserts.withWatermark("received_at", disorder)
-    return recent.dropDuplicates(["change_id", "received_at"])
+    # A watermark starts at 1970, and would drop anything dated earlier.
+    seen = upserts.withColumn("seen_at", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
+    recent = seen.withWatermark("seen_at", disorder)
+    return recent.dropDuplicates(["change_id", "seen_at"]).drop("seen_at")

@@ -73,3 +73,10 @@ def test_tied_offers_take_interleaved_items_in_order(session):
     )
     expected = brute.greedy_assignment(brute.jaccard_pairs(offers, 0.6, items))
     assert_same_rows(one_to_one(jaccard_between(left, right, 0.6)), expected)
+
+
+def test_huge_tied_groups_are_paired_off_in_few_passes(spark):
+    count = 120_000
+    offers = spark.range(count).selectExpr("id", "sequence(1L, 4L) AS tokens")
+    items = spark.range(count).selectExpr("id", "array(1L, 2, 3, 4, 5 + id % 2) AS tokens")
+    assert one_to_one(jaccard_between(offers, items, 0.8)).where("id_a = id_b").count() == count

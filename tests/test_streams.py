@@ -15,7 +15,7 @@ from pairloom.queries.inputs import catalog_sets, watch_sets
 from pairloom.streaming.matching import CatalogMatches, LiveMatchTable, WatchAlerts, WindowMatches
 from pairloom.streaming.totals import DailyReducerLoad, LiveSparseVectors
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stopping_before
 
 LATE_UPSERTS = """
@@ -90,6 +90,18 @@ def test_window_matches_set_late_rows_aside_across_a_restart(spark, tables, tmp_
     assert_matches_sql(job.late.read().select("change_id").toArrow(), LATE_UPSERTS, tables)
 
 
+def test_the_window_is_inclusive_and_may_lie_before_1970(spark, tmp_path):
+    changes = spark.range(3).selectExpr(
+        "id AS change_id",
+        "id AS item_id",
+        "'upsert' AS change_kind",
+        "array('a') AS tokens",
+        "timestamp_micros(array(-5400000001, -1800000000, 1800000000)[int(id)]) AS changed_at",
+        "changed_at AS received_at",
+    )
+    assert rows_of(WindowMatches(spark, str(tmp_path), 0.8).backfill(changes)) == [(1, 2, 1.0)]
+
+
 def test_a_stream_runs_from_the_command_line(spark, tables, tmp_path):
     output, landing = str(tmp_path / "out"), tmp_path / "in"
     deliver(tables, "item_features", landing)
