@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,12 +32,15 @@ class Folder:
         """Whether anything is stored at the path."""
         return self.file_system.exists(self.hadoop_path)
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it is missing."""
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers, in order, of the entries that are named ``prefix`` plus a number."""
         if not self.exists():
             return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        return [entry.getPath().getName() for entry in entries]
+        # Fetched as one text: a call per entry would slow a stream that has stored many parts.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}([0-9]+)[,}}]", listing)))
 
     def size(self) -> int:
         """The bytes of all files that the path, which may be a pattern, names."""

@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import require_share
 from pairloom.jobs.match_store import MatchStore
 from pairloom.operators.features import sets_of
 from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
 from pairloom.operators.searches import SavedSearches
-from pairloom.operators.set_joins import SetIndex, score_sets
+from pairloom.operators.set_joins import SetIndex, score_against
 from pairloom.sources.store import Parts, pin_settings
 from pairloom.streaming.feeds import CHANGES, distinct_upserts
 from pairloom.streaming.job import StreamJob
@@ -156,7 +155,7 @@ class WindowMatches(StreamJob):
             left_rows=3 * tokens,
         )
         return (
-            score_sets(with_both_sides(found, self._recent(self._sets)))
+            score_against(found, self._sets.read([number]), self._recent(self._sets))
             .where(F.col("score") >= self._threshold)
             .select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "score")
             .toDF(*self._matches.columns)

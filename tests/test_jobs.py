@@ -11,6 +11,7 @@ from pairloom.jobs import matching
 from pairloom.jobs.match_store import MatchStore
 from pairloom.jobs.resumable import ResumableMatch
 from pairloom.operators.matrix_joins import matrix_cosine_join
+from pairloom.queries.catalogue import all_queries
 from pairloom.sources.sinks import FORMATS
 from pairloom.streaming.feeds import CHANGES
 from tests.compare import assert_same_rows, rows_of
@@ -163,3 +164,15 @@ def test_a_pairing_run_reports_costs_samples_and_time(spark, tmp_path, capsys):
 def test_a_run_without_a_usable_prime_fails_with_a_message(spark, capsys, arguments, message):
     assert main(["pair", *arguments], spark) == 1
     assert message in capsys.readouterr().err
+
+
+def test_a_ready_made_query_can_be_stored(spark, data_dir, tmp_path):
+    tables, output = str(data_dir / "sf0.001"), str(tmp_path / "out")
+    assert main(["query", "communication_cost", tables, "--output", output], spark) == 0
+    assert spark.read.parquet(output).count() == 4
+
+
+def test_the_list_of_queries_describes_every_query():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing

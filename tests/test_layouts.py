@@ -5,6 +5,8 @@ import math
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
@@ -112,6 +114,13 @@ def test_every_pair_comes_exactly_once(tight, scheme, size, count):
     assert_same_rows(pairs.select("id_a", "id_b"), itertools.combinations(range(1, count + 1), 2))
 
 
+@settings(max_examples=12, deadline=None, derandomize=True)
+@given(st.integers(0, 90), st.sampled_from(["grouped", "affine"]), st.sampled_from([2, 3, 5, 13]))
+def test_every_pair_comes_exactly_once_at_any_size(spark, count, scheme, size):
+    pairs = pair_records(numbered(spark, count), layout(scheme, count, size))
+    assert_same_rows(pairs.select("id_a", "id_b"), itertools.combinations(range(1, count + 1), 2))
+
+
 def test_ids_may_be_text(spark):
     names = ["", "A", "a", "b", "é"]
     pairs = all_pairs(spark.createDataFrame(names, "string"), "value")
@@ -119,13 +128,13 @@ def test_ids_may_be_text(spark):
 
 
 @pytest.mark.parametrize(
-    "settings",
+    "choice",
     [{"scheme": "grid"}, {"scheme": "best"}, {"prime": 4}, {"prime": 1}, {"prime": 0}]
     + [{"scheme": "grouped", "groups": 0}],
 )
-def test_layouts_that_would_lose_pairs_are_refused(spark, settings):
+def test_layouts_that_would_lose_pairs_are_refused(spark, choice):
     with pytest.raises(ValueError):
-        all_pairs(spark.range(16), "id", **settings)
+        all_pairs(spark.range(16), "id", **choice)
 
 
 def test_group_numbers(spark):
