@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Positions = tuple[np.ndarray, np.ndarray]
 
 SCORE_STEPS = 10**9
+# The most scores, and the most values of common features, that are held at a time.
 BAND_SCORES = 500_000
 DENSE_VALUES = 16_000_000
 # A feature of sparse vectors is cheaper in a matrix product if one row in this many has it.
@@ -156,19 +157,32 @@ def _sparse_cosines(vectors: pa.MapArray) -> Iterator[tuple[slice, np.ndarray]]:
     matrix = np.zeros((count, len(common)))
     matrix[row[in_matrix], column[feature[in_matrix]]] = value[in_matrix]
 
-    row, feature, value = row[~in_matrix], feature[~in_matrix], value[~in_matrix]
-    by_feature = np.argsort(feature, kind="stable")
-    place = np.empty_like(by_feature)
-    place[by_feature] = np.arange(len(feature))
-    later = np.cumsum(np.bincount(feature))[feature] - place - 1
+    rare = _RareEntries(row[~in_matrix], feature[~in_matrix], value[~in_matrix])
     for band in bands(count, count):
         scores = matrix[band] @ matrix[band.start :].T
-        entries = np.arange(*np.searchsorted(row, [band.start, band.stop]))
-        batch = np.cumsum(later[entries]) // BAND_SCORES
-        for own in np.split(entries, np.flatnonzero(np.diff(batch)) + 1):
-            first = np.repeat(own, later[own])
-            step = np.arange(len(first)) - np.repeat(np.cumsum(later[own]) - later[own], later[own])
-            second = by_feature[place[first] + 1 + step]
-            cells = (row[first] - band.start) * scores.shape[1] + row[second] - band.start
-            np.add.at(scores.reshape(-1), cells, value[first] * value[second])
+        for a, b, products in rare.products(band):
+            cells = (a - band.start) * scores.shape[1] + b - band.start
+            np.add.at(scores.reshape(-1), cells, products)
         yield band, scores
+
+
+class _RareEntries:
+    """Entries in row order, indexed so that each finds the later entries of its feature."""
+
+    def __init__(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray) -> None:
+        self._row, self._value = row, value
+        self._by_feature = np.argsort(feature, kind="stable")
+        self._place = np.empty_like(self._by_feature)
+        self._place[self._by_feature] = np.arange(len(feature))
+        self._later = np.cumsum(np.bincount(feature))[feature] - self._place - 1
+
+    def products(self, band: slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In bounded batches: a row of the band, a later row, and their product on one feature."""
+        entries = np.arange(*np.searchsorted(self._row, [band.start, band.stop]))
+        batch = np.cumsum(self._later[entries]) // BAND_SCORES
+        for own in np.split(entries, np.flatnonzero(np.diff(batch)) + 1):
+            partners = self._later[own]
+            first = np.repeat(own, partners)
+            step = np.arange(len(first)) - np.repeat(np.cumsum(partners) - partners, partners)
+            second = self._by_feature[self._place[first] + 1 + step]
+            yield self._row[first], self._row[second], self._value[first] * self._value[second]

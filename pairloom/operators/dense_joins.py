@@ -17,7 +17,7 @@ from pairloom.operators.matrix_joins import (
     score_tiles,
 )
 from pairloom.operators.vector_groups import Cells
-from pairloom.plans.limits import MATRIX_ROWS
+from pairloom.plans.limits import MATRIX_ROWS, MATRIX_VALUES
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import Tiles, tile_crowded
 
@@ -47,6 +47,16 @@ def dense_graph(vectors: DataFrame, threshold: float) -> MatchGraph:
     return MatchGraph(groups, with_both_sides(matches, groups.leaders).select(*LINK))
 
 
+def exact_neighbours(vectors: DataFrame, count: int) -> DataFrame:
+    """Each ``id`` with its ``count`` nearest other vectors (``partner``), ranked in ``place``.
+
+    With no threshold there is no distance to prune by, so all distinct vectors are compared.
+    """
+    groups = collapse(vectors, ["vector"])
+    nearest = nearest_neighbours(groups.leaders, groups.leaders, count)
+    return neighbours_of_rows(groups, nearest, count)
+
+
 def approx_neighbours(
     vectors: DataFrame, count: int, recall: float = 0.92, seed: int = 42
 ) -> DataFrame:
@@ -58,7 +68,7 @@ def approx_neighbours(
     groups = collapse(vectors, ["vector"])
     points = groups.leaders.select("id", "vector")
     if groups.count < 4:
-        return neighbours_of_rows(groups, nearest_neighbours(points, points, count), count)
+        return exact_neighbours(vectors, count)
 
     cells = Cells(points, groups.count, math.isqrt(groups.count), seed)
     trial = points.where(uniform("id", seed + 1) < CALIBRATION_QUERIES / groups.count)
@@ -71,7 +81,7 @@ def approx_neighbours(
     depth = F.expr("array_position(cells, cell)")
     probes = depths.agg(F.percentile_approx(depth, recall)).first()[0]
     routes = materialize(points.withColumn("cells", cells.nearest(probes)))
-    nearest = nearest_in_tiles(_visits(routes, MATRIX_ROWS.of(points)), count)
+    nearest = nearest_in_tiles(_visits(routes, _matrix_rows(points)), count)
     return neighbours_of_rows(groups, nearest, count)
 
 
@@ -79,13 +89,19 @@ def _is_small(vectors: DataFrame, count: int) -> bool:
     return count <= EXHAUSTIVE_UP_TO * MATRIX_ROWS.of(vectors)
 
 
+def _matrix_rows(points: DataFrame) -> int:
+    """How many of these vectors one task may hold."""
+    dimensions = points.select(F.size("vector")).first()[0]
+    return max(1, min(MATRIX_ROWS.of(points), MATRIX_VALUES.of(points) // dimensions))
+
+
 def _match_across_borders(points: DataFrame, count: int, threshold: float) -> DataFrame:
     """If two close vectors lie in different cells, one of them is within half their distance of
     the border between those cells. So it is enough that each visits the cells that near to it."""
     farthest = math.sqrt(2 - 2 * (threshold - SLACK))
     # A tile returns its matches at once, so it is smaller than other matrices. A cell fills a
     # tile, because sending a vector there costs as much as a thousand comparisons.
-    tile_rows = max(1, MATRIX_ROWS.of(points) // 4)
+    tile_rows = max(1, _matrix_rows(points) // 4)
     cells = Cells(points, count, count // tile_rows)
     routes = materialize(points.withColumn("cells", cells.within(farthest / 2)))
     per_cell = routes.select(F.posexplode("cells").alias("rank", "cell")).groupBy("cell")

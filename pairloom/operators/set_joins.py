@@ -16,6 +16,7 @@ from pairloom.operators.variants import prepare_groups
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
+from pairloom.plans.skew import lookup
 
 # Thresholds that a search for the best pairs tries in turn. The last admits any shared token.
 FALLING_THRESHOLDS = (0.9, 0.7, 0.5, 0.3, 0.15, 0.07, 0.03, 1e-12)
@@ -82,7 +83,7 @@ def jaccard_join_within(
     default applies. The scope is hashed into each token, so a large scope is no hot key.
     """
     require_share(default_threshold)
-    scoped = sets.where(F.isnotnull(scope)).join(rules.select(scope, "min_score"), scope, "left")
+    scoped = lookup(sets.where(F.isnotnull(scope)), rules.select(scope, "min_score"), scope)
     ruled = scoped.withColumn("min_score", share_or("min_score", default_threshold))
     groups = collapse(ruled, [scope, "tokens"], carry=["min_score"])
     tagged = groups.leaders.withColumn(

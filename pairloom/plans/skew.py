@@ -7,7 +7,7 @@ its own. Every pair of rows lies in exactly one tile, so nothing is lost or repe
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -112,14 +112,17 @@ def tile_evenly(
 
 
 def tile_crowded(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int | None = None
 ) -> Tiles:
     """Cut only the keys whose pairs overfill a tile.
 
     The sides have ``id_a`` and ``id_b``. They are read twice, so they should be cheap to compute.
     The first pass only gauges the keys, from a sample; all rows take part in the tiles.
+
+    Opposite a side with few rows a strip may be long, because a join only streams through it.
+    Callers that hold a tile in memory fix the length with ``strip_rows``.
     """
-    tile_rows = tile_rows or TILE_ROWS.of(left)
+    tile_rows = strip_rows or TILE_ROWS.of(left)
     step = max(1.0, tile_rows / SAMPLES_PER_STRIP)
     key = F.xxhash64(*on).alias("key_hash")
     totals = Observation()
@@ -131,12 +134,12 @@ def tile_crowded(
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .observe(totals, F.expr("sum(a + b) AS rows"), F.expr("sum(a * b) AS pairs"))
     )
-    # Opposite a side with few rows, a strip may be longer.
+    margin = strip_rows or step
     cuts = _heaviest_cuts(
         sizes.selectExpr(
             "key_hash",
-            f"ceil(a * least(b + {step}, {tile_rows}) / {tile_rows**2}) AS strips_a",
-            f"ceil(b * least(a + {step}, {tile_rows}) / {tile_rows**2}) AS strips_b",
+            f"ceil(a * least(b + {margin}, {tile_rows}) / {tile_rows**2}) AS strips_a",
+            f"ceil(b * least(a + {margin}, {tile_rows}) / {tile_rows**2}) AS strips_b",
         )
     )
     rows, pairs = (totals.get[name] or 0 for name in ("rows", "pairs"))
@@ -187,6 +190,15 @@ def salted_lookup(
     return salted.join(repeated, [*on, "strip_a", "strip_b"], how).drop("strip_a", "strip_b")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a narrow ``table`` of one row per key: broadcast if it is small, else salted."""
+    if table.count() <= BROADCAST_ROWS.of(table):
+        return rows.join(F.broadcast(table), key, "left")
+    counts = KeyCounts.of(rows, key, least=1)
+    described = replace(counts, table=counts.table.join(table, key, "left"))
+    return described.attach(rows, how="left").drop("holders")
+
+
 def fan_out(
     rows: DataFrame,
     details: DataFrame,

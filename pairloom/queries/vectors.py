@@ -145,9 +145,8 @@ COSINE_JOIN_DENSE_SQL = dense_cosine_sql(DENSE_VECTORS, 0.9)
 
 def top_neighbours_dense(spark: SparkSession, folder: str) -> DataFrame:
     """The exact five nearest neighbours of every dense vector."""
-    vectors = dense_vectors(spark, folder)
-    nearest = matrix_joins.nearest_neighbours(vectors, vectors, 5)
-    return nearest.selectExpr("id AS item_id", "place", "partner AS neighbour_id", "score")
+    nearest = dense_joins.exact_neighbours(dense_vectors(spark, folder), 5)
+    return nearest.toDF("item_id", "place", "neighbour_id", "score")
 
 
 TOP_NEIGHBOURS_DENSE_SQL = f"""
