@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import side, uniform
-from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores, task_count
+from pairloom.plans.limits import BROADCAST_ROWS, TASK_ROWS, TILE_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize, measure
 
 # Only the heaviest keys are cut, which bounds the broadcast that describes the cuts. Any other key
