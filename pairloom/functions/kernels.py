@@ -24,7 +24,10 @@ SCORE_STEPS = 10**9
 BAND_SCORES = 500_000
 DENSE_VALUES = 16_000_000
 # A feature of sparse vectors is cheaper in a matrix product if one row in this many has it.
-COMMON_ONE_IN = 40
+COMMON_ONE_IN = 25
+# Sparse vectors are folded this narrow to bound their cosines, within this error of rounding.
+FOLDED_COLUMNS = 256
+FOLDING_ERROR = 1e-4
 
 
 def flat(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -54,15 +57,9 @@ def bands(rows: int, width: int) -> Iterator[slice]:
 def unit_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     """The unit's own pairs, ``id_a < id_b``, whose cosine reaches ``threshold``."""
     unit = unit.sort_by("id")
-    ids = flat(unit["id"])
-    cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()
-    for band, scores in _cosines(unit["vector"]):
-        rows, columns = _reaching(scores, threshold)
-        a, b = rows + band.start, columns + band.start
-        own = (a < b) & ((cell[a] != cell[b]) | home[a])
-        if own.any():
-            found = [ids.take(a[own]), ids.take(b[own]), scores[rows, columns][own].clip(-1, 1)]
-            yield pa.record_batch(found, ["id_a", "id_b", "score"])
+    is_sparse = pa.types.is_map(unit["vector"].type)
+    for part in map(unit.take, _close_rows(unit["vector"], threshold)) if is_sparse else [unit]:
+        yield from _own_matches(part, threshold)
 
 
 def unit_histogram(unit: pa.Table, bins: int) -> pa.Table:
@@ -89,6 +86,46 @@ def nearest(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
     return _pick_pairs(left, right, lambda scores: _highest(scores, keep))
 
 
+def _own_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    ids = flat(unit["id"])
+    cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()
+    for band, scores in _cosines(unit["vector"]):
+        rows, columns = _reaching(scores, threshold)
+        a, b = rows + band.start, columns + band.start
+        own = (a < b) & ((cell[a] != cell[b]) | home[a])
+        if own.any():
+            found = [ids.take(a[own]), ids.take(b[own]), scores[rows, columns][own].clip(-1, 1)]
+            yield pa.record_batch(found, ["id_a", "id_b", "score"])
+
+
+def _close_rows(vectors: pa.ChunkedArray, threshold: float) -> list[np.ndarray]:
+    """Separate sets of rows, such that every match among the sparse vectors lies inside one.
+
+    Folding several features into one column, as their joint length, can only raise a cosine. So a
+    narrow product shows which rows could match, and chains of those form the sets.
+    """
+    count = len(vectors)
+    row, feature, value = _unit_entries(flat(vectors))
+    rank = np.argsort(np.argsort(-np.bincount(feature, value**2)))
+    column = np.minimum(rank, FOLDED_COLUMNS // 2 + rank % (FOLDED_COLUMNS // 2))[feature]
+    squares = np.bincount(row * FOLDED_COLUMNS + column, value**2, count * FOLDED_COLUMNS)
+    folded = np.sqrt(squares).astype(np.float32).reshape(count, FOLDED_COLUMNS)
+
+    label = np.arange(count)
+    for band in bands(count, count):
+        close = folded[band] @ folded[band.start :].T >= threshold - FOLDING_ERROR
+        for own, partners in enumerate(close, band.start):
+            met = label[band.start :][partners]
+            if (strangers := met[met != label[own]]).size:
+                label[np.isin(label, strangers)] = label[own]
+
+    # Small sets are scored together, since a product has a fixed cost.
+    sizes = np.bincount(label)
+    sizes[sizes == 1] = 0
+    batch = np.where(sizes > 0, np.cumsum(sizes) // FOLDED_COLUMNS, -1)[label]
+    return [np.flatnonzero(batch == number) for number in np.unique(batch[batch >= 0])]
+
+
 def _pick_pairs(
     left: pa.Table, right: pa.Table, pick: Callable[[np.ndarray], Positions]
 ) -> pa.Table:
@@ -139,15 +176,20 @@ def _cosines(vectors: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:
         yield band, matrix[band] @ matrix[band.start :].T
 
 
-def _sparse_cosines(vectors: pa.MapArray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Common features go through a matrix product; rare ones add their few products one by one."""
-    count, offsets = len(vectors), vectors.offsets.to_numpy()
-    row = np.repeat(np.arange(count), np.diff(offsets))
+def _unit_entries(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the feature's number and the value of each entry, with rows scaled to length 1."""
+    offsets = vectors.offsets.to_numpy()
+    row = np.repeat(np.arange(len(vectors)), np.diff(offsets))
     feature = vectors.keys.dictionary_encode().indices.to_numpy()
     value = vectors.items.to_numpy().astype(np.float64)
     value /= np.maximum.reduceat(np.abs(value), offsets[:-1])[row]
-    value /= np.sqrt(np.bincount(row, value**2))[row]
+    return row, feature, value / np.sqrt(np.bincount(row, value**2))[row]
 
+
+def _sparse_cosines(vectors: pa.MapArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Common features go through a matrix product; rare ones add their few products one by one."""
+    count = len(vectors)
+    row, feature, value = _unit_entries(vectors)
     holders = np.bincount(feature)
     common = np.argsort(-holders)[: DENSE_VALUES // count]
     common = common[holders[common] * COMMON_ONE_IN > count]
