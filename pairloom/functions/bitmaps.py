@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BITMAP = ("bits0", "bits1", "bits2", "bits3")
-BITMAP_BITS = 64 * len(BITMAP)
+WORD_BITS = 64
+BITMAP_BITS = WORD_BITS * len(BITMAP)
 BITMAP_SCHEMA = ", ".join(f"{word} bigint" for word in BITMAP)
 
 
@@ -21,6 +22,13 @@ def bitmap_aggregates(hashed: str) -> dict[str, Column]:
     }
 
 
+def word_of_bits(places: Column) -> Column:
+    """One ``long`` with a bit set for each of the ``places``, which are taken modulo 64."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(places, lambda place: F.call_function("shiftleft", one, place.cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda word, bit: word.bitwiseOR(bit))
+
+
 def differing_bits() -> str:
     """SQL for the number of bits in which sides ``a`` and ``b`` differ."""
     return _count_bits("{0}_a ^ {0}_b")

@@ -10,11 +10,11 @@ from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_boun
 from pairloom.functions.columns import once, uniform, with_both_sides
 from pairloom.functions.scores import SLACK, dot, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
-from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse
+from pairloom.operators.duplicates import LINK, MatchGraph, collapse
 from pairloom.operators.features import unit_length
 from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
 from pairloom.operators.set_joins import score_sets
-from pairloom.operators.variants import prepare_groups
+from pairloom.operators.variants import PreparedGroups, prepare_groups
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import KeyCounts, tile_self
 
@@ -95,11 +95,11 @@ def estimate_match_counts(
     lowest = min(percents) / 100
     require_share(lowest)
     groups = collapse(sets, ["tokens"])
-    groups, postings = prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
+    prepared = prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
     # A clump of sqrt(n) sets holds as many pairs as a sparse table, so the sample must hit those.
-    rate = max(first_sample, 40 * math.sqrt(groups.count)) / max(groups.count, 1)
+    rate = max(first_sample, 40 * math.sqrt(prepared.groups.count)) / max(prepared.groups.count, 1)
     while True:
-        estimates = materialize(_sampled_counts(groups, postings, percents, min(rate, 1.0), seed))
+        estimates = materialize(_sampled_counts(prepared, percents, min(rate, 1.0), seed))
         if rate >= 1 or all(_is_settled(row, rate, tolerance) for row in estimates.collect()):
             return estimates.selectExpr("threshold_pct", "bigint(rint(pairs)) AS estimated_pairs")
         rate *= 8
@@ -128,15 +128,17 @@ def _collisions(keyed: DataFrame, possible: str) -> DataFrame:
 
 
 def _sampled_counts(
-    groups: Duplicates, postings: DataFrame, percents: Sequence[int], rate: float, seed: int
+    prepared: PreparedGroups, percents: Sequence[int], rate: float, seed: int
 ) -> DataFrame:
     """Per threshold, the estimated ``pairs`` and the ``variance`` of that estimate."""
+    groups, postings = prepared.groups, prepared.postings
     drawn = postings.where(uniform("id", seed) < rate * F.col("members"))
     owned = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
+    found = candidates(drawn, postings, owned, left_rows=prepared.even_rows)
     levels = F.explode(F.lit(list(percents))).alias("threshold_pct")
     chance = f"least({rate}D * members_a, 1)"
     sampled = (
-        score_sets(with_both_sides(candidates(drawn, postings, owned), groups.leaders))
+        score_sets(with_both_sides(found, groups.leaders))
         .select("id_a", "members_a", "members_b", "score", levels)
         .where("score >= threshold_pct / 100")
         .groupBy("threshold_pct", "id_a", "members_a")

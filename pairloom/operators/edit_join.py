@@ -14,7 +14,7 @@ from pairloom.functions.edits import edits_within
 from pairloom.operators.duplicates import MatchGraph, collapse
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, tile_crowded
+from pairloom.plans.skew import KeyCounts, join_crowded
 
 # Spark's own edit distance takes quadratic time even with a limit; longer texts go to Python.
 LONG_TEXT = 1_000
@@ -34,7 +34,8 @@ def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int)
     texts = materialize(
         groups.leaders.selectExpr("*", "length(text) AS length", f"{PARITY} AS parity")
     )
-    found, figures = measure(_candidates(texts, limit).distinct(), longest=F.max("shorter"))
+    met = _candidates(texts, groups.count, limit)
+    found, figures = measure(met.distinct(), longest=F.max("shorter"))
     distance = F.levenshtein("text_a", "text_b", limit)
     if figures.longest > LONG_TEXT:
         distance = F.coalesce(_distance_if_long(limit), distance)
@@ -46,11 +47,11 @@ def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int)
     return MatchGraph(groups, links).pairs(distance=F.lit(0))
 
 
-def _candidates(texts: DataFrame, limit: int) -> DataFrame:
+def _candidates(texts: DataFrame, count: int, limit: int) -> DataFrame:
     own, sought = _own_pieces(texts, limit + 1), _sought_pieces(texts, limit + 1, limit)
     crowds = KeyCounts.crowded(own, "piece")
     if not crowds.largest:
-        return _meet(own, sought, limit)
+        return _meet(own, sought, limit, own_rows=count * (limit + 1))
 
     # A piece that very many texts hold, such as a common beginning, tells nothing. Those texts are
     # cut finer, and meet on their rarest pieces instead.
@@ -65,13 +66,14 @@ def _candidates(texts: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _meet(own: DataFrame, sought: DataFrame, limit: int) -> DataFrame:
+def _meet(own: DataFrame, sought: DataFrame, limit: int, own_rows: int | None = None) -> DataFrame:
     possible = (
         "(length_a < length_b OR (length_a = length_b AND id_a < id_b))"
         f" AND bit_count(parity_a ^ parity_b) <= {2 * limit}"
     )
-    tiles = tile_crowded(side(own, "a", "piece"), side(sought, "b", "piece"), ["piece"])
-    return tiles.join(F.expr(possible)).selectExpr("id_a", "id_b", "length_a AS shorter")
+    sides = side(own, "a", "piece"), side(sought, "b", "piece")
+    met = join_crowded(*sides, ["piece"], possible, own_rows)
+    return met.selectExpr("id_a", "id_b", "length_a AS shorter")
 
 
 def _own_pieces(texts: DataFrame, parts: int) -> DataFrame:

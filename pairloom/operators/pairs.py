@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once, side
-from pairloom.operators.records import Records, index_records, replicate
-from pairloom.plans.layouts import DEFAULT_GROUPS, DEFAULT_PRIME, Layout, NaiveLayout, layout_for
-from pairloom.plans.limits import TILE_ROWS, cores
+from pairloom.operators.records import Records, bucket_members, index_records
+from pairloom.plans.layouts import DEFAULT_GROUPS, Layout, NaiveLayout, layout_for
+from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores
+from pairloom.plans.primes import prime_at_least
 from pairloom.plans.scratch import materialize
-from pairloom.plans.skew import PAIRS_PER_TASK, tile_evenly, tile_self
+from pairloom.plans.skew import tile_self, tile_triangle
 
 Scorer = Callable[[Column, Column], Column]
 
+# Every listed pair is scored or written, so a task takes fewer of them than it could rule out.
+LISTED_PAIRS_PER_TASK = 400_000
 SHUFFLE_STEPS = 4
 
 
@@ -25,18 +28,13 @@ def pair_records(records: Records, layout: Layout) -> DataFrame:
     """
     if isinstance(layout, NaiveLayout):
         # Key (i, j) holds just records i and j. Tiles form it without shuffling a copy per pair.
-        return _pairs_by_key(records.rows, [], records.count, 1, "pos_a < pos_b").selectExpr(
-            "pos_a AS k1", "pos_b AS k2", "*"
-        )
+        return _pairs_of_one_bucket(records).selectExpr("pos_a AS k1", "pos_b AS k2", "*")
     if layout.replication == 0:
-        return _pairs_by_key(records.rows, [], records.count, 1, "pos_a < pos_b").selectExpr(
-            "1L AS k1", "1L AS k2", "*"
-        )
-    copies = replicate(records, layout).withColumn("home", F.expr(layout.is_home)).drop("turn")
-    owned = "pos_a < pos_b AND (cell_a != cell_b OR home_a)"
+        return _pairs_of_one_bucket(records).selectExpr("1L AS k1", "1L AS k2", "*")
+    members = bucket_members(records, layout).withColumn("home", F.expr(layout.is_home))
     bucket_rows = records.count * layout.replication / layout.keys
-    pairs = _pairs_by_key(copies, ["k1", "k2"], bucket_rows, layout.keys, owned)
-    return pairs.drop("cell_a", "cell_b", "home_a", "home_b")
+    pairs = _pairs_in_buckets(members.drop("turn"), ["k1", "k2"], bucket_rows, layout.keys)
+    return pairs.where("cell_a != cell_b OR home_a").drop("cell_a", "cell_b", "home_a", "home_b")
 
 
 def all_pairs(
@@ -44,13 +42,17 @@ def all_pairs(
     id_column: str,
     scheme: str = "affine",
     groups: int = DEFAULT_GROUPS,
-    prime: int = DEFAULT_PRIME,
+    prime: int | None = None,
 ) -> DataFrame:
     """Every pair of rows once: ``id_a < id_b``, the other columns of both, and the owning key.
 
     The ``naive``, ``grouped`` and ``affine`` schemes give the same pairs. ``grid`` is refused.
+    The default ``prime`` is the smallest whose buckets fit a task and are enough for all cores.
     """
     records = index_records(table.withColumnRenamed(id_column, "id"), "id")
+    if prime is None:
+        parts = max(records.count / TASK_ROWS.of(table), math.sqrt(cores(table)))
+        prime = prime_at_least(math.ceil(parts))
     layout = layout_for(scheme, records.count, groups, prime)
     return pair_records(records, layout).drop("pos_a", "pos_b")
 
@@ -109,11 +111,18 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     return pairs.drop("pos_a", "pos_b")
 
 
-def _pairs_by_key(
-    rows: DataFrame, on: list[str], bucket_rows: float, keys: int, condition: str
+def _pairs_of_one_bucket(records: Records) -> DataFrame:
+    members = records.rows.selectExpr("*", "pos AS slot", f"{records.count}L AS bucket_size")
+    return _pairs_in_buckets(members, [], records.count, buckets=1)
+
+
+def _pairs_in_buckets(
+    members: DataFrame, on: list[str], bucket_rows: float, buckets: int
 ) -> DataFrame:
     """Join evenly filled buckets with themselves, in tiles that are small and fill the cluster."""
-    strips = math.ceil(max(bucket_rows / TILE_ROWS.of(rows), math.sqrt(2 * cores(rows) / keys)))
-    tasks = keys * bucket_rows**2 / PAIRS_PER_TASK
-    tiles = tile_evenly(side(rows, "a", *on), side(rows, "b", *on), on, (strips, strips), tasks)
-    return tiles.join(F.expr(condition))
+    strips = math.ceil(
+        max(bucket_rows / TILE_ROWS.of(members), math.sqrt(4 * cores(members) / buckets))
+    )
+    strip_rows = math.ceil(bucket_rows / strips) + 1
+    tasks = buckets * bucket_rows**2 / 2 / LISTED_PAIRS_PER_TASK
+    return tile_triangle(members, on, strip_rows, tasks).join(F.expr("pos_a < pos_b"))

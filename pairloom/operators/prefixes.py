@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.bitmaps import BITMAP_SCHEMA, bitmap_aggregates, overlap_bound
 from pairloom.functions.columns import side
 from pairloom.functions.scores import SLACK
-from pairloom.plans.limits import BROADCAST_ROWS
-from pairloom.plans.skew import KeyCounts, tile_crowded
+from pairloom.plans.skew import KeyCounts, join_crowded
 
 COUNT_SCHEMA = "token_hash bigint, holders bigint"
 POSTING_SCHEMA = f"token_hash bigint, size int, min_score double, rest int, {BITMAP_SCHEMA}"
@@ -98,20 +97,19 @@ def candidates(
     ``condition`` and ``overlap`` are SQL over both sides' columns. If ``left_rows`` says that the
     left side is small, it is broadcast and the right side is only scanned.
     """
-    possible = F.expr(f"({condition}) AND {overlap_bound('rest')} >= {overlap} - {SLACK}")
-    left, right = side(left, "a", *on), side(right, "b", *on)
-    if left_rows is not None and left_rows <= BROADCAST_ROWS.of(left):
-        met = right.join(F.broadcast(left), list(on)).where(possible)
-    else:
-        met = tile_crowded(left, right, on).join(possible)
+    possible = f"({condition}) AND {overlap_bound('rest')} >= {overlap} - {SLACK}"
+    met = join_crowded(side(left, "a", *on), side(right, "b", *on), on, possible, left_rows)
     return met.select("id_a", "id_b").distinct()
 
 
-def self_candidates(postings: DataFrame) -> DataFrame:
-    """The pairs ``id_a < id_b`` in one table of postings that could reach their Jaccard score."""
+def self_candidates(
+    postings: DataFrame, rows: int | None = None, overlap: str = JACCARD_OVERLAP
+) -> DataFrame:
+    """The pairs ``id_a < id_b`` in a table of ``rows`` postings that could reach their score."""
     # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
     smaller = postings.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
-    found = candidates(smaller, postings, "size_a < size_b OR (size_a = size_b AND id_a < id_b)")
+    ordered = "size_a < size_b OR (size_a = size_b AND id_a < id_b)"
+    found = candidates(smaller, postings, ordered, overlap=overlap, left_rows=rows)
     return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
 
 

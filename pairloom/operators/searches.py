@@ -8,7 +8,7 @@ from pairloom.functions.scores import share_or
 from pairloom.plans.limits import BROADCAST_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import measure
-from pairloom.plans.skew import spread, tile_crowded
+from pairloom.plans.skew import tile_crowded
 
 # The bytes of token text that count as one fixed-width row against the broadcast limit.
 ROW_BYTES = 64
@@ -24,7 +24,7 @@ class SavedSearches:
 
     def top_items(self, items: DataFrame, count: int) -> DataFrame:
         """Per search ``id_a``, the ``count`` items ``id_b`` of best Jaccard ``score`` above 0."""
-        scored = self._overlaps(spread(items, "id")).selectExpr(
+        scored = self._overlaps(items).selectExpr(
             "id_a", "id_b", "shared / (size_a + size_b - shared) AS score"
         )
         return first_rows(scored, ["id_a"], [F.desc("score"), "id_b"], count)
@@ -41,7 +41,10 @@ class SavedSearches:
         """The number of ``shared`` tokens of each search and item that share any."""
         tokens = _token_rows(items, "b")
         if self._is_small:
-            met = tokens.join(F.broadcast(self._tokens), "token")
+            # Tokens are gathered by item before they multiply by searches, so pairs never shuffle.
+            searches = F.broadcast(self._tokens)
+            sought = tokens.join(searches, "token", "left_semi").repartition("id_b")
+            met = sought.join(searches, "token")
         else:
             met = tile_crowded(self._tokens, tokens, ["token"]).join(F.lit(True))
         return met.groupBy(*met.drop("token").columns).agg(F.count("*").alias("shared"))

@@ -6,7 +6,8 @@ All functions take *sets* as ``pairloom.operators.features.sets_of`` makes them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import once, side, with_both_sides
+from pairloom.functions.bitmaps import WORD_BITS, word_of_bits
+from pairloom.functions.columns import once, side, type_of, with_both_sides
 from pairloom.functions.scores import require_reachable, require_share, share_or, shared_count
 from pairloom.operators.duplicates import LINK, CrossMatches, Duplicates, MatchGraph, collapse
 from pairloom.operators.pairs import all_pairs
@@ -38,9 +39,18 @@ def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> Da
 
 
 def jaccard_scores(sets: DataFrame, scheme: str = "affine") -> DataFrame:
-    """``shared`` and ``score`` of every pair of sets, also of those that share nothing."""
-    pairs = all_pairs(sets.select("id", "tokens"), "id", scheme)
-    return score_sets(pairs).select("id_a", "id_b", "shared", "score")
+    """``shared`` and ``score`` of every pair of sets, also of those that share nothing.
+
+    Most pairs share only common tokens. Those are counted from bits, and the other tokens are
+    intersected only where their hashed bits say that it could matter.
+    """
+    is_apart = F.expr("(rest_bits_a & rest_bits_b) = 0")
+    in_rest = F.when(is_apart, 0).otherwise(shared_count("rest_a", "rest_b"))
+    return (
+        all_pairs(_with_common_bits(sets), "id", scheme)
+        .withColumn("shared", once(F.expr("bit_count(common_bits_a & common_bits_b)") + in_rest))
+        .selectExpr("id_a", "id_b", "shared", "shared / (size_a + size_b - shared) AS score")
+    )
 
 
 def jaccard_graph(sets: DataFrame, threshold: float) -> MatchGraph:
@@ -66,12 +76,12 @@ def jaccard_join(sets: DataFrame, threshold: float, scheme: str | None = None) -
 def jaccard_between(left: DataFrame, right: DataFrame, threshold: float) -> CrossMatches:
     """The matches between two collections of sets, whose ids are unrelated."""
     require_share(threshold)
-    a, b = collapse(left, ["tokens"]), collapse(right, ["tokens"])
-    order = TokenOrder.learn(a.leaders.select("tokens").union(b.leaders.select("tokens")))
-    a, postings_a = prepare_groups(a, order, threshold)
-    b, postings_b = prepare_groups(b, order, threshold)
-    scored = score_sets(with_both_sides(candidates(postings_a, postings_b), a.leaders, b.leaders))
-    return CrossMatches(a, b, scored.where(F.col("score") >= threshold).select(*LINK))
+    sides = collapse(left, ["tokens"]), collapse(right, ["tokens"])
+    order = TokenOrder.learn(DataFrame.union(*[one.leaders.select("tokens") for one in sides]))
+    a, b = (prepare_groups(groups, order, threshold) for groups in sides)
+    found = candidates(a.postings, b.postings, left_rows=a.even_rows)
+    scored = score_sets(with_both_sides(found, a.groups.leaders, b.groups.leaders))
+    return CrossMatches(a.groups, b.groups, scored.where(F.col("score") >= threshold).select(*LINK))
 
 
 def jaccard_join_within(
@@ -89,9 +99,9 @@ def jaccard_join_within(
     tagged = groups.leaders.withColumn(
         "tokens", once(F.transform("tokens", lambda token: F.xxhash64(scope, token)))
     )
-    postings = materialize(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
+    postings, size = measure(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
     links = (
-        score_sets(with_both_sides(self_candidates(postings), groups.leaders))
+        score_sets(with_both_sides(self_candidates(postings, size.rows), groups.leaders))
         .where(F.expr("score >= min_score_a") & (F.col(f"{scope}_a") == F.col(f"{scope}_b")))
         .select(F.col(f"{scope}_a").alias(scope), *LINK)
     )
@@ -104,9 +114,11 @@ def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
     groups = collapse(sets, ["tokens"])
     order = TokenOrder.learn(groups.leaders)
     # The outer set may be of any size, so it has no prefix: all of its tokens are looked up.
-    outer = materialize(order.postings(groups.leaders, threshold, where="true"))
-    inner = outer.where(IN_PREFIX)
-    found = candidates(inner, outer, "id_a != id_b", overlap="min_score_a * size_a")
+    outer, size = measure(
+        order.postings(groups.leaders, threshold, where="true"), inner=F.count_if(F.expr(IN_PREFIX))
+    )
+    inner, overlap = outer.where(IN_PREFIX), "min_score_a * size_a"
+    found = candidates(inner, outer, "id_a != id_b", overlap=overlap, left_rows=size.inner)
     share = shared_count("tokens_a", "tokens_b") / F.size("tokens_a")
     scored = with_both_sides(found, groups.leaders).withColumn("score", once(share))
     links = MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK)).with_loops()
@@ -179,7 +191,25 @@ class SetIndex:
         return self._order.postings(sets, self._threshold, counted=False)
 
 
+def _with_common_bits(sets: DataFrame) -> DataFrame:
+    """Each set as one bit for each of the commonest tokens, and the ``rest`` with hashed bits."""
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    commonest = [row.token for row in counts.orderBy(F.desc("count"), "token").take(WORD_BITS)]
+    common = F.lit(commonest).cast(type_of(sets, "tokens"))
+    held = F.array_intersect("tokens", common)
+    places = F.transform(held, lambda token: F.array_position(common, token))
+    hashes = F.transform("rest", lambda token: F.hash(token))
+    return sets.withColumn("rest", F.array_except("tokens", common)).select(
+        "id",
+        "rest",
+        F.size("tokens").alias("size"),
+        word_of_bits(places).alias("common_bits"),
+        word_of_bits(hashes).alias("rest_bits"),
+    )
+
+
 def _graph_at(groups: Duplicates, order: TokenOrder, threshold: float) -> MatchGraph:
-    groups, postings = prepare_groups(groups, order, threshold)
-    scored = score_sets(with_both_sides(self_candidates(postings), groups.leaders))
-    return MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK))
+    prepared = prepare_groups(groups, order, threshold)
+    found = self_candidates(prepared.postings, prepared.even_rows)
+    scored = score_sets(with_both_sides(found, prepared.groups.leaders))
+    return MatchGraph(prepared.groups, scored.where(F.col("score") >= threshold).select(*LINK))

@@ -1,9 +1,12 @@
 """Exact joins of sparse vectors, given as *entries*: rows of ``id``, ``feature`` and ``weight``.
 
-A vector is never gathered into one row, so it may be as long as the table. Features are ordered
-from rare to common. If a feature is the first that two vectors share, their score is bounded by the
-weight that each has from there on, its *tail*. Only entries with a heavy enough tail are joined
-(Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search").
+Features are ordered from rare to common. If a feature is the first that two vectors share, their
+score is bounded by the weight that each has from there on, its *tail*. Only entries with a heavy
+enough tail are joined (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search").
+
+Vectors are measured first. Those of ordinary length are *packed* into one row each, so that a pair
+is scored without shuffling its entries. A *long* vector, which may fill the table, is packed in
+pages and scored entry by entry.
 """
 
 from dataclasses import dataclass
@@ -12,26 +15,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import side, with_both_sides
+from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.scores import SLACK, reaches, require_share
 from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
 from pairloom.operators.features import INFINITY
-from pairloom.plans.limits import TASK_ROWS
+from pairloom.plans.limits import PACKED_ENTRIES
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, fan_out, salted_lookup, tile_crowded
+from pairloom.plans.skew import KeyCounts, fan_out, join_crowded, salted_lookup
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
 
+FIGURES = ("length", "scale", "norm", "peak", "mass")
+PAIR_FIGURES = ("id_a", "id_b", "members_a", "members_b", "norm_a", "norm_b", "mass_a", "mass_b")
+SHARED_ENTRY = (
+    *PAIR_FIGURES,
+    "feature",
+    "least(weight, weight_other) AS smaller",
+    "(weight * scale) * (weight_other * scale_other) AS product",
+)
+
 
 @dataclass(frozen=True)
 class SparseVectors:
     """The usable vectors of a table of entries, with equal vectors collapsed.
 
     ``entries`` are all non-zero entries. The leaders of ``groups`` have a ``length`` (number of
-    entries), a ``mass`` (sum of positive weights), and the ``norm`` of their weights times
-    ``scale``. The longest vector has ``longest`` entries.
+    entries), a ``peak`` (largest magnitude), a ``mass`` (sum of positive weights), and the ``norm``
+    of their weights times ``scale``. The longest vector has ``longest`` entries.
     """
 
     groups: Duplicates
@@ -41,40 +53,26 @@ class SparseVectors:
     @cached_property
     def leading_entries(self) -> DataFrame:
         """The entries of the leaders, with their vector's figures."""
-        figures = self.groups.leaders.select("id", "length", "scale", "norm", "mass")
-        return salted_lookup(
-            self.entries, figures, ["id"], count="length", largest=self.longest, salt_by="feature"
-        )
+        return self._packed.select("id", *FIGURES, F.explode("weights").alias("feature", "weight"))
 
     def shared_entries(self, pairs: DataFrame) -> DataFrame:
-        """For each pair of leaders, one row of ``id_a <= id_b`` per ``feature`` that both have.
+        """For each pair of leaders, one row per ``feature`` that both have.
 
-        The rows hold the ``smaller`` weight and the ``product`` of the two scaled weights.
+        The rows hold ``PAIR_FIGURES``, the ``smaller`` weight and the scaled weights' ``product``.
         """
-        sized = with_both_sides(pairs.select("id_a", "id_b"), self.groups.leaders)
-        # The shorter vector is listed and the longer one is only looked up.
-        oriented = sized.selectExpr(
+        # The shorter vector is listed and the other one is only looked up.
+        oriented = with_both_sides(pairs.select("id_a", "id_b"), self.groups.leaders).selectExpr(
+            *PAIR_FIGURES,
             "if(length_a <= length_b, id_a, id_b) AS id",
-            "if(length_a <= length_b, id_b, id_a) AS id_b",
-            "if(length_a <= length_b, scale_b, scale_a) AS scale_b",
+            "if(length_a <= length_b, id_b, id_a) AS id_other",
             "least(length_a, length_b) AS length",
+            f"greatest(length_a, length_b) > {self._packed_length} AS is_long",
         )
-        listed = fan_out(
-            oriented,
-            self.leading_entries,
-            "id",
-            count="length",
-            largest=self.longest,
-            salt_by="feature",
-            strip_rows=max(1, TASK_ROWS.of(pairs) // 10),
-        )
-        return listed.join(side(self.entries, "b", "feature"), ["id_b", "feature"]).selectExpr(
-            "least(id, id_b) AS id_a",
-            "greatest(id, id_b) AS id_b",
-            "feature",
-            "least(weight, weight_b) AS smaller",
-            "(weight * scale) * (weight_b * scale_b) AS product",
-        )
+        if not self._has_long:
+            return self._meet_packed(oriented)
+        oriented, seen = measure(oriented, long=F.count_if("is_long"))
+        met = self._meet_packed(oriented.where("NOT is_long"))
+        return met.union(self._meet_long(oriented.where("is_long"))) if seen.long else met
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """``cosine``, ``weighted_jaccard`` and the ``shared`` features of pairs of leaders.
@@ -83,25 +81,73 @@ class SparseVectors:
         """
         sums = (
             self.shared_entries(pairs)
-            .groupBy("id_a", "id_b")
+            .groupBy(*PAIR_FIGURES)
             .agg(
                 F.expr("count(*) AS shared"),
                 F.expr("sum(product) AS dot"),
                 F.expr("sum(greatest(smaller, 0)) AS common"),
             )
         )
-        return with_both_sides(sums, self.groups.leaders).selectExpr(
+        return sums.selectExpr(
             "*",
             "least(dot / (norm_a * norm_b), 1) AS cosine",
             "try_divide(common, mass_a + (mass_b - common)) AS weighted_jaccard",
         )
 
+    @cached_property
+    def _packed_length(self) -> int:
+        return PACKED_ENTRIES.of(self.entries)
+
+    @property
+    def _has_long(self) -> bool:
+        return self.longest > self._packed_length
+
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """The leaders with their ``weights`` as a map. A long vector is dealt over many rows."""
+        figures = self.groups.leaders.select("id", *FIGURES)
+        entries = salted_lookup(
+            self.entries, figures, ["id"], count="length", largest=self.longest, salt_by="feature"
+        )
+        page = F.expr(f"pmod(xxhash64(feature), ceil(length / {self._packed_length}))")
+        keys = ["id", "page"] if self._has_long else ["id"]
+        weights = F.map_from_entries(F.collect_list(F.struct("feature", "weight")))
+        # Lists do not shrink by partial aggregation, so the entries are shuffled as they are.
+        pages = entries.withColumn("page", page).repartition(*keys).groupBy(*keys, *FIGURES)
+        return materialize(pages.agg(weights.alias("weights")))
+
+    def _meet_packed(self, oriented: DataFrame) -> DataFrame:
+        whole = self._packed.where(F.col("length") <= self._packed_length)
+        packed = whole.select("id", "scale", "weights")
+        return (
+            oriented.join(packed, "id")
+            .join(side(packed, "other"), "id_other")
+            .selectExpr("*", "explode(weights) AS (feature, weight)")
+            .withColumn("weight_other", once(F.expr("weights_other[feature]")))
+            .where("weight_other IS NOT NULL")
+            .selectExpr(*SHARED_ENTRY)
+        )
+
+    def _meet_long(self, oriented: DataFrame) -> DataFrame:
+        listed = fan_out(
+            oriented,
+            self.leading_entries,
+            "id",
+            count="length",
+            largest=self.longest,
+            salt_by="feature",
+            strip_rows=self._packed_length,
+        )
+        long_entries = self.leading_entries.where(F.col("length") > self._packed_length)
+        others = side(long_entries, "other", "feature")
+        return listed.join(others, ["id_other", "feature"]).selectExpr(*SHARED_ENTRY)
+
 
 def sparse_vectors(entries: DataFrame) -> SparseVectors:
     """Prepare entries for scoring. Vectors with a non-finite or no non-zero weight are left out."""
     entries = materialize(entries.where("weight != 0"))
     profiles, figures = measure(_profiles(entries), longest=F.max("length"))
-    groups = collapse(profiles, ["digest0", "digest1", "length"], carry=["scale", "norm", "mass"])
+    groups = collapse(profiles, ["digest0", "digest1"], carry=FIGURES)
     return SparseVectors(groups, entries, figures.longest)
 
 
@@ -117,13 +163,20 @@ def cosine_links(vectors: SparseVectors, threshold: float) -> DataFrame:
     head, loose = "(weight * scale / norm)", threshold - SLACK
     tails = _with_tails(vectors, f"{head} * {head}")
     postings = tails.where(F.sqrt("tail") >= loose).selectExpr(
-        "id", "feature", f"{head} AS head", f"sqrt(greatest(tail - {head} * {head}, 0)) AS rest"
+        "id",
+        "feature",
+        "length",
+        f"{head} AS head",
+        f"sqrt(greatest(tail - {head} * {head}, 0)) AS rest",
+        # A partner with fewer entries cannot cover enough of the vector, even at its peak.
+        f"pow({max(loose, 0)}D * norm / (peak * scale), 2) AS needed",
     )
     # The cosine is at most the geometric mean of the tails, so one of them must reach it alone.
     found = _candidates(
         postings,
         heavy=f"head * head + rest * rest >= {loose}D",
-        possible=f"head_a * head_b + rest_a * rest_b >= {loose}D",
+        possible=f"head_a * head_b + rest_a * rest_b >= {loose}D"
+        " AND length_a >= needed_b AND length_b >= needed_a",
     )
     return (
         vectors.score(found)
@@ -178,7 +231,7 @@ def match_evidence(entries: DataFrame, threshold: float, count: int) -> DataFram
     graph = MatchGraph(vectors.groups, cosine_links(vectors, threshold).drop("shared"))
     shared = vectors.shared_entries(graph.with_loops())
     leading = first_rows(shared, ["id_a", "id_b"], [F.desc("product"), "feature"], count)
-    evidence = with_both_sides(leading, vectors.groups.leaders).selectExpr(
+    evidence = leading.selectExpr(
         "id_a",
         "id_b",
         "members_a",
@@ -207,7 +260,7 @@ def _profiles(entries: DataFrame) -> DataFrame:
     return (
         sums.where(F.col("peak") < INFINITY)
         .withColumn("scale", F.expr(SCALE))
-        .selectExpr("id", "digest0", "digest1", "length", "mass", "scale", norm)
+        .selectExpr("id", "digest0", "digest1", "length", "peak", "mass", "scale", norm)
     )
 
 
@@ -226,11 +279,11 @@ def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
 
 def _candidates(postings: DataFrame, heavy: str, possible: str) -> DataFrame:
     """The ``possible`` pairs of vectors with postings of one feature, at least one ``heavy``."""
-    rows = materialize(postings).withColumn("heavy", F.expr(heavy))
+    rows, size = measure(postings.withColumn("heavy", F.expr(heavy)), heavy=F.count_if("heavy"))
     sides = side(rows.where("heavy"), "a", "feature"), side(rows, "b", "feature")
+    condition = f"(id_a < id_b OR NOT heavy_b) AND {possible}"
     return (
-        tile_crowded(*sides, ["feature"])
-        .join(F.expr(f"(id_a < id_b OR NOT heavy_b) AND {possible}"))
+        join_crowded(*sides, ["feature"], condition, size.heavy)
         .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
         .distinct()
     )

@@ -5,6 +5,8 @@ the same tokens apart from those that only one set holds. So they can form a gro
 do. The only difference is that they match each other with an ``inner_score`` below 1.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,20 @@ from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import KeyCounts
 
 
-def prepare_groups(
-    groups: Duplicates, order: TokenOrder, threshold: float
-) -> tuple[Duplicates, DataFrame]:
-    """The groups to join at ``threshold``, and their leaders' stored postings with ``members``.
+@dataclass(frozen=True)
+class PreparedGroups:
+    """The ``groups`` to join, and their leaders' stored ``postings``, which carry ``members``.
+
+    ``even_rows`` is the number of postings, or None if they crowd onto a token and need tiles.
+    """
+
+    groups: Duplicates
+    postings: DataFrame
+    even_rows: int | None
+
+
+def prepare_groups(groups: Duplicates, order: TokenOrder, threshold: float) -> PreparedGroups:
+    """Index the groups for a join at ``threshold``.
 
     Variants are looked for only where many sets crowd onto one prefix token.
     """
@@ -27,14 +39,14 @@ def prepare_groups(
         order.postings(groups.leaders, threshold, "members"), common=F.count_if(is_common)
     )
     if seen.common <= TILE_ROWS.of(postings):
-        return groups, postings
+        return PreparedGroups(groups, postings, seen.rows)
     suspects = postings.where(is_common).select("id", "token_hash")
     crowds = KeyCounts.crowded(suspects, "token_hash")
     if not crowds.largest:
-        return groups, postings
+        return PreparedGroups(groups, postings, seen.rows)
     merged = _merge_variants(groups, order, crowds.attach(suspects), threshold)
     leaders = merged.leaders.select("id", "members")
-    return merged, materialize(postings.drop("members").join(leaders, "id"))
+    return PreparedGroups(merged, materialize(postings.drop("members").join(leaders, "id")), None)
 
 
 def _merge_variants(

@@ -67,10 +67,12 @@ def vote_labels(vectors: DataFrame, label: str, voters: int) -> DataFrame:
 
     Returns ``id``, ``predicted_label`` (the smallest on a tie) and its ``votes``.
     """
-    unknown, known = vectors.where(F.isnull(label)), vectors.where(F.isnotnull(label))
+    unknown = vectors.where(F.isnull(label))
+    # Equal vectors tie, and ties go to small ids. So the other copies can never be voters.
+    known = first_rows(vectors.where(F.isnotnull(label)), ["vector"], ["id"], voters)
     tally = (
         nearest_neighbours(unknown, known, voters)
-        .join(known.select("id", label).toDF("partner", "predicted_label"), "partner")
+        .join(vectors.select("id", label).toDF("partner", "predicted_label"), "partner")
         .groupBy("id", "predicted_label")
         .agg(F.count("*").cast("int").alias("votes"))
     )

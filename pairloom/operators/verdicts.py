@@ -34,17 +34,21 @@ def verdicts_of(table: DataFrame, a: str, b: str, verdict: str) -> DataFrame:
 
 def precision_recall(verdicts: DataFrame, sets: DataFrame, percents: Sequence[int]) -> DataFrame:
     """How well each Jaccard threshold predicts the verdicts. A rate without a divisor is null."""
-    scored = score_sets(with_both_sides(verdicts, sets))
+    scored = score_sets(with_both_sides(_per_pair(verdicts), sets))
+
+    def total_from(percent: int, count: str) -> Column:
+        return F.expr(f"coalesce(sum({count}) FILTER (WHERE score >= {percent} / 100), 0)")
+
     levels = [
         F.struct(
             F.lit(percent).alias("threshold_pct"),
-            F.expr(f"count_if(score >= {percent} / 100) AS predicted"),
-            F.expr(f"count_if(score >= {percent} / 100 AND is_match) AS correct"),
+            total_from(percent, "judged").alias("predicted"),
+            total_from(percent, "matches").alias("correct"),
         )
         for percent in percents
     ]
     return (
-        scored.agg(F.array(*levels).alias("levels"), F.count_if("is_match").alias("true_matches"))
+        scored.agg(F.array(*levels).alias("levels"), F.sum("matches").alias("true_matches"))
         .select("true_matches", F.inline("levels"))
         .selectExpr(
             "threshold_pct",
@@ -61,11 +65,11 @@ def best_thresholds(verdicts: DataFrame, sets: DataFrame, scope: str) -> DataFra
 
     Verdicts are first summed per distinct score, so the window over a huge scope stays small.
     """
-    same_scope = with_both_sides(verdicts, sets).where(F.col(f"{scope}_a") == F.col(f"{scope}_b"))
+    pairs = with_both_sides(_per_pair(verdicts), sets)
     per_score = (
-        score_sets(same_scope)
+        score_sets(pairs.where(F.col(f"{scope}_a") == F.col(f"{scope}_b")))
         .groupBy(F.col(f"{scope}_a").alias(scope), F.col("score").alias("threshold"))
-        .agg(F.count("*").alias("judged"), F.count_if("is_match").alias("matches"))
+        .agg(F.sum("judged").alias("judged"), F.sum("matches").alias("matches"))
     )
     whole = Window.partitionBy(scope)
     above = whole.orderBy(F.desc("threshold"))
@@ -102,6 +106,12 @@ def match_probabilities(
     return unjudged.select("id_a", "id_b", probability.alias("probability"))
 
 
+def _per_pair(verdicts: DataFrame) -> DataFrame:
+    """How often each pair was ``judged`` and found to be among the ``matches``."""
+    counts = F.count("*").alias("judged"), F.count_if("is_match").alias("matches")
+    return verdicts.groupBy("id_a", "id_b").agg(*counts)
+
+
 def _similarities(pairs: DataFrame, items: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the ``SIMILARITIES`` to pairs of known items; null where an item lacks the feature."""
     vectors = sparse_vectors(entries)

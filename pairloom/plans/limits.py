@@ -30,6 +30,8 @@ TASK_ROWS = Limit("spark.pairloom.taskRows", 200_000)
 # Vectors, and their stored values, that one task may hold for a matrix product.
 MATRIX_ROWS = Limit("spark.pairloom.matrixRows", 16_000)
 MATRIX_VALUES = Limit("spark.pairloom.matrixValues", 4_000_000)
+# Entries of one sparse vector that may be packed into a single row.
+PACKED_ENTRIES = Limit("spark.pairloom.packedEntries", 10_000)
 # Fixed-width rows that may be broadcast.
 BROADCAST_ROWS = Limit("spark.pairloom.broadcastRows", 500_000)
 

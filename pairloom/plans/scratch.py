@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 
 from pairloom.sources.folders import Folder
 
+# Scratch tables hold mostly unordered hashes and are read whole, so these extras never pay off.
+WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,7 +71,7 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     """Compute ``frame`` once into a scratch table and return that table, read by ``session``."""
     spark = session or frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -111,6 +111,19 @@ def tile_evenly(
     )
 
 
+def tile_triangle(members: DataFrame, on: Sequence[str], strip_rows: int, tasks: float) -> Tiles:
+    """Tiles in which each member of a key (``_a``) meets the later ones (``_b``).
+
+    ``members`` have a ``slot`` from 1 to their key's ``bucket_size``. Strips are runs of slots, so
+    they are equally full, and the tiles below the diagonal are never made.
+    """
+    own, last = (f"({name} - 1) div {strip_rows}" for name in ("slot", "bucket_size"))
+    rest, keys = "* EXCEPT (slot, bucket_size)", [*on, "strip_a", "strip_b"]
+    left = members.selectExpr(rest, f"{own} strip_a", f"explode(sequence({own}, {last})) strip_b")
+    right = members.selectExpr(rest, f"explode(sequence(0L, {own})) strip_a", f"{own} strip_b")
+    return _partition(side(left, "a", *keys), side(right, "b", *keys), keys, tasks)
+
+
 def tile_crowded(
     left: DataFrame, right: DataFrame, on: Sequence[str], strip_rows: int | None = None
 ) -> Tiles:
@@ -159,6 +172,19 @@ def tile_self(rows: DataFrame, on: Sequence[str]) -> Tiles:
     return tile_crowded(side(rows, "a", *on), side(rows, "b", *on), on)
 
 
+def join_crowded(
+    left: DataFrame, right: DataFrame, on: Sequence[str], condition: str, left_rows: int | None
+) -> DataFrame:
+    """Join two sides of fixed-width rows many to many, and keep what satisfies ``condition``.
+
+    ``left_rows`` bounds the left side, if that is known. A small side is broadcast, so the right
+    rows stay where they are and share the work whatever their keys. Otherwise both are tiled.
+    """
+    if left_rows is not None and left_rows <= BROADCAST_ROWS.of(left):
+        return right.join(F.broadcast(left), list(on)).where(condition)
+    return tile_crowded(left, right, on).join(F.expr(condition))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

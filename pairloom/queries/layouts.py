@@ -35,7 +35,8 @@ def _members(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
 
 
 def _pilot_pairs(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
-    return pairs.all_pairs(payloads(spark, folder, "pilot_records"), "record_id", scheme)
+    table = payloads(spark, folder, "pilot_records")
+    return pairs.all_pairs(table, "record_id", scheme, prime=DEFAULT_PRIME)
 
 
 def _weighed(spark: SparkSession, folder: str, table: str) -> records.Records:
@@ -232,6 +233,14 @@ GATHER_NAIVE_SQL = f"""
     FROM {_PILOT_PAIRS}"""
 
 
+def gather_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """The bucket of every pair of groups as JSON lists of its records, in pages of 1,000."""
+    indexed = numbered(spark, folder, "payload_records")
+    pages = records.gather(indexed, layout_for("grouped", indexed.count), ["record_id", "payload"])
+    members = F.to_json("members", {"ignoreNullFields": "false"}).alias("members")
+    return pages.select("k1", "k2", "page", "bucket_size", members)
+
+
 def gather_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The members of every grid bucket, with their slots; repeated members are kept."""
     return _members(spark, folder, "grid")

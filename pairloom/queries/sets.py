@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.functions.text import shingles
-from pairloom.operators import assignment, edit_join, match_reports, set_joins
+from pairloom.operators import assignment, edit_join, funnel, match_reports, set_joins
 from pairloom.operators.duplicates import CrossMatches
 from pairloom.operators.features import sets_of, token_sets
 from pairloom.operators.searches import SavedSearches
@@ -54,6 +54,11 @@ def jaccard_join_pruned(spark: SparkSession, folder: str) -> DataFrame:
 JACCARD_JOIN_PRUNED_SQL = jaccard_sql(CATALOG_MEMBERS, 0.8)
 
 
+def pruning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of catalog items that are left after each filter of the join at 0.8."""
+    return funnel.pruning_funnel(catalog_sets(spark, folder), 0.8)
+
+
 def jaccard_join_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Matches within each category, at the category's own threshold or else at 0.8."""
     sets = catalog_sets(spark, folder, "category_id")

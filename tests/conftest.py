@@ -14,6 +14,7 @@ TIGHT_LIMITS = {
     limits.TILE_ROWS: 7,
     limits.TASK_ROWS: 9,
     limits.MATRIX_ROWS: 40,
+    limits.PACKED_ENTRIES: 5,
     limits.BROADCAST_ROWS: 1,
 }
 

@@ -1,6 +1,7 @@
 """What must hold for the queries that have no SQL. Each check is named after its query."""
 
 import itertools
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -52,6 +53,30 @@ def balanced_groups(rows: list[tuple], folder: str) -> None:
     assert all(sum(held) <= sum(sizes.values()) / 30 + max(held) for held in groups.values())
 
 
+def gather_grouped(rows: list[tuple], folder: str) -> None:
+    payloads = sorted(brute.column(folder, "payload_records", "payload").items())
+    records = [{"record_id": id_, "payload": payload} for id_, payload in payloads]
+    size = math.ceil(len(records) / 30)
+    expected = {}
+    for k1, k2 in itertools.combinations(range(1, 31), 2):
+        bucket = records[(k1 - 1) * size : k1 * size] + records[(k2 - 1) * size : k2 * size]
+        for start in range(0, len(bucket), 1000):
+            expected[k1, k2, start // 1000, len(bucket)] = bucket[start : start + 1000]
+    assert len(rows) == len(expected)
+    assert {row[:4]: json.loads(row[4]) for row in rows} == expected
+
+
+def pruning_funnel(rows: list[tuple], folder: str) -> None:
+    steps, _, pairs, shares, comparisons = map(list, zip(*sorted(rows)))
+    assert steps == [1, 2, 3, 4]
+    assert pairs[0] == math.comb(len(brute.sets(folder, "catalog_sets")), 2)
+    assert pairs[-1] == len(_catalog_pairs(folder, 0.8))
+    assert pairs == sorted(pairs, reverse=True)
+    assert comparisons == sorted(comparisons, reverse=True)
+    assert all(cost <= left for cost, left in zip(comparisons, pairs))
+    assert shares == [left / pairs[0] if pairs[0] else None for left in pairs]
+
+
 def all_pairs_grouped(rows: list[tuple], folder: str) -> None:
     _assert_all_pilot_pairs(rows, folder)
     ids = sorted(brute.column(folder, "pilot_records", "payload"))
