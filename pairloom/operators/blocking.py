@@ -42,7 +42,7 @@ def standard_rules(tokens: str, title: str, category: str) -> dict[str, Column]:
         return F.array_min(hashes)
 
     def both(one: Column, other: Column) -> Column:
-        return F.when(one.isNotNull() & other.isNotNull(), F.struct(one, other))
+        return F.concat(one.cast("string"), F.lit(" "), other.cast("string"))
 
     return {
         "same token set": F.nullif(as_set(tokens), F.array()),
@@ -110,8 +110,11 @@ def rule_candidates(items: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def _keys(items: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    hashed = [F.when(key.isNotNull(), F.xxhash64(F.lit(name), key)) for name, key in rules.items()]
-    return spread(items, "id").select("id", F.array(*hashed).cast("array<bigint>").alias("keys"))
+    # The keys get columns of their own, so that each is computed only once.
+    keys = {f"key{number}": key for number, key in enumerate(rules.values())}
+    hashed = [F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in keys]
+    keyed = spread(items, "id").withColumns(keys)
+    return keyed.select("id", F.array(*hashed).cast("array<bigint>").alias("keys"))
 
 
 def _choose(

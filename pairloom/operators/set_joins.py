@@ -17,7 +17,7 @@ from pairloom.operators.variants import prepare_groups
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import lookup
+from pairloom.plans.skew import lookup, store_for_join
 
 # Thresholds that a search for the best pairs tries in turn. The last admits any shared token.
 FALLING_THRESHOLDS = (0.9, 0.7, 0.5, 0.3, 0.15, 0.07, 0.03, 1e-12)
@@ -99,9 +99,9 @@ def jaccard_join_within(
     tagged = groups.leaders.withColumn(
         "tokens", once(F.transform("tokens", lambda token: F.xxhash64(scope, token)))
     )
-    postings, size = measure(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
+    postings, rows = store_for_join(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
     links = (
-        score_sets(with_both_sides(self_candidates(postings, size.rows), groups.leaders))
+        score_sets(with_both_sides(self_candidates(postings, rows), groups.leaders))
         .where(F.expr("score >= min_score_a") & (F.col(f"{scope}_a") == F.col(f"{scope}_b")))
         .select(F.col(f"{scope}_a").alias(scope), *LINK)
     )
@@ -114,11 +114,9 @@ def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
     groups = collapse(sets, ["tokens"])
     order = TokenOrder.learn(groups.leaders)
     # The outer set may be of any size, so it has no prefix: all of its tokens are looked up.
-    outer, size = measure(
-        order.postings(groups.leaders, threshold, where="true"), inner=F.count_if(F.expr(IN_PREFIX))
-    )
+    outer, rows = store_for_join(order.postings(groups.leaders, threshold, where="true"), IN_PREFIX)
     inner, overlap = outer.where(IN_PREFIX), "min_score_a * size_a"
-    found = candidates(inner, outer, "id_a != id_b", overlap=overlap, left_rows=size.inner)
+    found = candidates(inner, outer, "id_a != id_b", overlap=overlap, left_rows=rows)
     share = shared_count("tokens_a", "tokens_b") / F.size("tokens_a")
     scored = with_both_sides(found, groups.leaders).withColumn("score", once(share))
     links = MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK)).with_loops()

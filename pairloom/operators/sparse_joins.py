@@ -19,10 +19,10 @@ from pairloom.functions.columns import once, side, with_both_sides
 from pairloom.functions.scores import SLACK, reaches, require_share
 from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
 from pairloom.operators.features import INFINITY
-from pairloom.plans.limits import PACKED_ENTRIES
+from pairloom.plans.limits import PACKED_ENTRIES, TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, fan_out, join_crowded, salted_lookup
+from pairloom.plans.skew import KeyCounts, fan_out, join_crowded, salted_lookup, store_for_join
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
@@ -165,6 +165,7 @@ def cosine_links(vectors: SparseVectors, threshold: float) -> DataFrame:
     postings = tails.where(F.sqrt("tail") >= loose).selectExpr(
         "id",
         "feature",
+        "holders",
         "length",
         f"{head} AS head",
         f"sqrt(greatest(tail - {head} * {head}, 0)) AS rest",
@@ -193,8 +194,8 @@ def weighted_jaccard_graph(entries: DataFrame, threshold: float) -> MatchGraph:
     require_share(threshold)
     vectors = sparse_vectors(entries.where(F.expr("weight > 0") | (F.col("weight") == -INFINITY)))
     loose = threshold * (1 - SLACK)
-    tails = _with_tails(vectors, "weight")
-    postings = tails.where(f"tail >= {loose}D * mass").select("id", "feature", "tail", "mass")
+    tails = _with_tails(vectors, "weight").select("id", "feature", "holders", "tail", "mass")
+    postings = tails.where(f"tail >= {loose}D * mass")
     # The lighter vector must share a larger part of its mass.
     share = loose / (1 + loose)
     found = _candidates(
@@ -268,22 +269,27 @@ def _with_tails(vectors: SparseVectors, share: str) -> DataFrame:
     """The entries of features that several vectors have, with ``tail``: the sum of ``share`` over
     the vector's features that are at least as common."""
     shared = KeyCounts.of(vectors.leading_entries, "feature").attach(vectors.leading_entries)
-    return running(
-        shared.withColumn("rarity", -F.col("holders")),
-        "id",
-        ["rarity", "feature"],
-        sums={"tail": F.expr(share)},
-        largest=vectors.longest,
-    )
+    ranked, limit = shared.withColumn("rarity", -F.col("holders")), TASK_ROWS.of(shared)
+
+    def summed(shortest: int, longest: int) -> DataFrame:
+        rows = ranked.where(F.col("length").between(shortest, longest))
+        sums = {"tail": F.expr(share)}
+        return running(rows, "id", ["rarity", "feature"], sums=sums, largest=longest)
+
+    # Only the vectors that overfill a task pay for being sliced.
+    fitting = summed(1, limit)
+    if vectors.longest <= limit:
+        return fitting
+    return fitting.unionByName(summed(limit + 1, vectors.longest))
 
 
 def _candidates(postings: DataFrame, heavy: str, possible: str) -> DataFrame:
     """The ``possible`` pairs of vectors with postings of one feature, at least one ``heavy``."""
-    rows, size = measure(postings.withColumn("heavy", F.expr(heavy)), heavy=F.count_if("heavy"))
+    rows, heavy_rows = store_for_join(postings.withColumn("heavy", F.expr(heavy)), "heavy")
     sides = side(rows.where("heavy"), "a", "feature"), side(rows, "b", "feature")
     condition = f"(id_a < id_b OR NOT heavy_b) AND {possible}"
     return (
-        join_crowded(*sides, ["feature"], condition, size.heavy)
+        join_crowded(*sides, ["feature"], condition, heavy_rows)
         .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
         .distinct()
     )

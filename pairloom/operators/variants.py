@@ -14,7 +14,7 @@ from pairloom.operators.duplicates import Duplicates, collapse
 from pairloom.operators.prefixes import TokenOrder
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts
+from pairloom.plans.skew import KeyCounts, store_for_join
 
 
 @dataclass(frozen=True)
@@ -34,16 +34,13 @@ def prepare_groups(groups: Duplicates, order: TokenOrder, threshold: float) -> P
 
     Variants are looked for only where many sets crowd onto one prefix token.
     """
-    is_common = F.col("holders") > TILE_ROWS.of(groups.leaders)
-    postings, seen = measure(
-        order.postings(groups.leaders, threshold, "members"), common=F.count_if(is_common)
-    )
-    if seen.common <= TILE_ROWS.of(postings):
-        return PreparedGroups(groups, postings, seen.rows)
-    suspects = postings.where(is_common).select("id", "token_hash")
+    postings, even_rows = store_for_join(order.postings(groups.leaders, threshold, "members"))
+    if even_rows is not None:
+        return PreparedGroups(groups, postings, even_rows)
+    suspects = postings.where(F.col("holders") > TILE_ROWS.of(postings)).select("id", "token_hash")
     crowds = KeyCounts.crowded(suspects, "token_hash")
     if not crowds.largest:
-        return PreparedGroups(groups, postings, seen.rows)
+        return PreparedGroups(groups, postings, postings.count())
     merged = _merge_variants(groups, order, crowds.attach(suspects), threshold)
     leaders = merged.leaders.select("id", "members")
     return PreparedGroups(merged, materialize(postings.drop("members").join(leaders, "id")), None)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pairloom.plans.limits import TASK_ROWS, cores
+from pairloom.plans.limits import TASK_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize
 
 MAX_SLICES = 50_000
@@ -33,7 +33,9 @@ def cumulative(
     offsets = list(itertools.accumulate(per_slice, initial=0))
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[slice]")
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumn(name, offset + F.sum(weight).over(so_far)).drop("slice"), offsets[-1]
+    # One slice per task. Narrow rows would be merged into few, and are often multiplied next.
+    dealt = sliced.repartitionById(task_count(rows, len(per_slice)), "slice")
+    return dealt.withColumn(name, offset + F.sum(weight).over(so_far)).drop("slice"), offsets[-1]
 
 
 def running(
@@ -105,15 +107,13 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     slices = min(max(cores(rows), math.ceil(count / TASK_ROWS.of(rows))), MAX_SLICES)
     keys = rows.select(F.struct(*order).alias("key"))
     sample = keys.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(count, 1)), seed=0)
-    evenly = f"(key, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0"
-    text = sample.selectExpr(f"to_json(filter(sort_array(collect_list(key)), {evenly}))").first()[0]
-    bounds = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)))
-    # A binary search for the number of boundaries at or below the row's key.
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(slices.bit_length() + 1))])
-    passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.struct(*order) >= F.get(bounds, at + step - 1), at + step)
-        .otherwise(at),
-    )
-    return rows.withColumn("slice", passed)
+    evenly = f"(key, i) -> i % {SAMPLES_PER_SLICE} = 0"
+    chosen = f"filter(sort_array(collect_list(key)), {evenly})"
+    bounds = sample.selectExpr(f"transform({chosen}, key -> to_json(key))").first()[0]
+    # A binary search with one projection per level, since Spark generates no code for lambdas.
+    sliced, level_type = rows.withColumn("slice", F.lit(0)), ArrayType(keys.schema["key"].dataType)
+    for bit in reversed(range(len(bounds).bit_length())):
+        level = ",".join(bounds[2**bit - 1 :: 2 ** (bit + 1)])
+        is_above = F.struct(*order) >= F.get(F.from_json(F.lit(f"[{level}]"), level_type), "slice")
+        sliced = sliced.withColumn("slice", 2 * F.col("slice") + F.when(is_above, 1).otherwise(0))
+    return sliced

@@ -9,7 +9,7 @@ its own. Every pair of rows lies in exactly one tile, so nothing is lost or repe
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import side, uniform
@@ -138,27 +138,26 @@ def tile_crowded(
     tile_rows = strip_rows or TILE_ROWS.of(left)
     step = max(1.0, tile_rows / SAMPLES_PER_STRIP)
     key = F.xxhash64(*on).alias("key_hash")
-    totals = Observation()
-    sizes = (
+    margin = strip_rows or step
+    strips, seen = measure(
         left.select(key, F.lit(step).alias("a"), F.lit(0.0).alias("b"))
         .union(right.select(key, F.lit(0.0), F.lit(step)))
         .sample(1 / step, seed=0)
         .groupBy("key_hash")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        .observe(totals, F.expr("sum(a + b) AS rows"), F.expr("sum(a * b) AS pairs"))
-    )
-    margin = strip_rows or step
-    cuts = _heaviest_cuts(
-        sizes.selectExpr(
-            "key_hash",
+        .selectExpr(
+            "*",
             f"ceil(a * least(b + {margin}, {tile_rows}) / {tile_rows**2}) AS strips_a",
             f"ceil(b * least(a + {margin}, {tile_rows}) / {tile_rows**2}) AS strips_b",
-        )
+        ),
+        sides=F.expr("sum(a + b)"),
+        pairs=F.expr("sum(a * b)"),
+        most=F.expr("max(greatest(strips_a, strips_b))"),
     )
-    rows, pairs = (totals.get[name] or 0 for name in ("rows", "pairs"))
-    tasks = max(rows / ROWS_PER_TASK, pairs / max(PAIRS_PER_TASK, 4 * tile_rows**2))
-    if cuts is None:
+    tasks = max(seen.sides / ROWS_PER_TASK, seen.pairs / max(PAIRS_PER_TASK, 4 * tile_rows**2))
+    if seen.most <= 1:
         return _partition(left, right, list(on), tasks)
+    cuts = _heaviest_cuts(strips)
     return _partition(
         _deal(_with_cuts(left, cuts, on), "a", "id_a"),
         _deal(_with_cuts(right, cuts, on), "b", "id_b"),
@@ -172,6 +171,21 @@ def tile_self(rows: DataFrame, on: Sequence[str]) -> Tiles:
     return tile_crowded(side(rows, "a", *on), side(rows, "b", *on), on)
 
 
+def store_for_join(rows: DataFrame, is_left: str = "true") -> tuple[DataFrame, int | None]:
+    """Store rows that carry the ``holders`` of their key, and count those of the left side.
+
+    The count is for ``join_crowded``. It is None if many lie on common keys, where few rows can
+    make so many pairs that only tiles spread them over the cluster.
+    """
+    tile_rows = TILE_ROWS.of(rows)
+    table, seen = measure(
+        rows,
+        left=F.expr(f"count_if({is_left})"),
+        common=F.expr(f"count_if(({is_left}) AND holders > {tile_rows})"),
+    )
+    return table, seen.left if seen.common <= tile_rows else None
+
+
 def join_crowded(
     left: DataFrame, right: DataFrame, on: Sequence[str], condition: str, left_rows: int | None
 ) -> DataFrame:
@@ -200,17 +214,15 @@ def salted_lookup(
     The table's column ``count`` tells how many rows hold each key; ``largest`` is its maximum.
     """
     limit = TASK_ROWS.of(rows)
-    cuts = None
-    if largest > limit:
-        cuts = _heaviest_cuts(
-            table.select(
-                F.xxhash64(*on).alias("key_hash"),
-                F.ceil(F.col(count) / limit).alias("strips_a"),
-                F.lit(1).alias("strips_b"),
-            )
-        )
-    if cuts is None:
+    if largest <= limit:
         return rows.join(table, list(on), how)
+    cuts = _heaviest_cuts(
+        table.select(
+            F.xxhash64(*on).alias("key_hash"),
+            F.ceil(F.col(count) / limit).alias("strips_a"),
+            F.lit(1).alias("strips_b"),
+        )
+    )
     salted = _deal(_with_cuts(rows, cuts, on), "a", salt_by)
     repeated = _deal(_with_cuts(table, cuts, on), "b", count)
     return salted.join(repeated, [*on, "strip_a", "strip_b"], how).drop("strip_a", "strip_b")
@@ -246,12 +258,12 @@ def fan_out(
     strips = F.ceil(F.col(count) / limit)
     repeated = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
     dealt = details.withColumn("strip", F.pmod(F.xxhash64(salt_by), strips)).drop(count)
-    tasks = task_count(rows, 4 * largest / max(limit, TILE_ROWS.default))
+    tasks = task_count(rows, largest / max(limit, TILE_ROWS.default))
     return repeated.repartition(tasks, on, "strip").join(dealt, [on, "strip"], how).drop("strip")
 
 
-def _heaviest_cuts(strips: DataFrame) -> DataFrame | None:
-    """The keys that need more than one tile, as a small local table; None if there are none."""
+def _heaviest_cuts(strips: DataFrame) -> DataFrame:
+    """The keys that need more than one tile, as a small local table."""
     cuts = (
         strips.selectExpr(
             "key_hash", "greatest(strips_a, 1) AS strips_a", "greatest(strips_b, 1) AS strips_b"
@@ -261,8 +273,6 @@ def _heaviest_cuts(strips: DataFrame) -> DataFrame | None:
         .limit(MAX_CUT_KEYS)
         .toArrow()
     )
-    if cuts.num_rows == 0:
-        return None
     # Keys with one hash share their cuts; two rows for a hash would repeat the joined rows.
     merged = cuts.group_by("key_hash").aggregate([("strips_a", "max"), ("strips_b", "max")])
     return strips.sparkSession.createDataFrame(merged).selectExpr(

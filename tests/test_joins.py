@@ -5,11 +5,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pairloom.functions import kernels
 from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
 from pairloom.operators.approximate import estimate_match_counts
@@ -19,7 +21,7 @@ from pairloom.operators.dense_joins import approx_neighbours
 from pairloom.operators.edit_join import edit_distance_join
 from pairloom.operators.features import entries_of, sets_of
 from pairloom.operators.matrix_joins import matrix_cosine_join
-from pairloom.operators.set_joins import jaccard_graph, jaccard_join, top_pairs
+from pairloom.operators.set_joins import jaccard_graph, jaccard_join, jaccard_scores, top_pairs
 from pairloom.operators.sparse_joins import cosine_graph, weighted_jaccard_graph
 from pairloom.operators.vector_groups import learn_groups
 from tests import brute_force as brute
@@ -49,6 +51,31 @@ def random_sets(count: int, vocabulary: int) -> dict[int, frozenset]:
     return {n: frozenset(draw.sample(tokens, draw.randint(1, 8))) for n in range(count)}
 
 
+def topic_vectors(count: int, topics: int, width: int) -> np.ndarray:
+    """Sparse rows of many lengths. Each topic has its own features, a few of them heavy."""
+    draw = np.random.default_rng(count)
+    held = draw.random((count, width)) < draw.random((count, 1)) ** 2
+    held[:, 0] = True
+    weights = held * draw.normal(1, 0.6, (count, width)) / np.arange(1, width + 1) ** 0.7
+    matrix = np.zeros((count, topics, width))
+    matrix[np.arange(count), np.arange(count) % topics] = weights
+    return matrix.reshape(count, -1)
+
+
+def cosine_pairs(matrix: np.ndarray, threshold: float) -> list[tuple]:
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    scores = units @ units.T
+    close = np.argwhere(np.triu(scores.round(9) >= threshold, 1)).tolist()
+    return [(a, b, float(scores[a, b])) for a, b in close]
+
+
+@pytest.mark.parametrize("vocabulary", [12, 64, 150])
+def test_every_pair_is_scored_whether_its_tokens_are_common_or_rare(spark, vocabulary):
+    sets = random_sets(120, vocabulary)
+    expected = [(a, b, len(sets[a] & sets[b]), s) for a, b, s in brute.jaccard_pairs(sets, 0)]
+    assert_same_rows(jaccard_scores(as_sets(spark, map(sorted, sets.values()))), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.0, 0.01, 1 / 3, 0.55, 1.0])
 def test_pruning_loses_no_set_at_any_threshold(tight, threshold):
     sets = random_sets(80, 12)
@@ -94,6 +121,24 @@ def test_dense_and_sparse_cosine_agree(spark, threshold):
         assert_same_rows(cosine_join(table, "id", "vector", threshold), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.9])
+def test_packed_and_long_vectors_find_each_other(tight, threshold):
+    matrix = topic_vectors(60, topics=2, width=20)
+    graph = cosine_graph(entries_of(as_maps(tight, matrix.tolist())), threshold)
+    assert_same_rows(graph.pairs(), cosine_pairs(matrix, threshold))
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.8, 0.95, 1.0])
+def test_folding_sparse_vectors_loses_no_match(threshold):
+    matrix = topic_vectors(900, topics=6, width=100)
+    entries = [[(int(at), row[at]) for at in np.flatnonzero(row)] for row in matrix]
+    ids = np.arange(len(matrix))
+    vectors = pa.array(entries, pa.map_(pa.int32(), pa.float64()))
+    unit = pa.table({"id": ids, "cell": ids, "home": ids < 0, "vector": vectors})
+    found = [row for batch in kernels.unit_matches(unit, threshold) for row in rows_of(batch)]
+    assert_same_rows(found, cosine_pairs(matrix, threshold))
+
+
 def test_arrays_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 2"):
         cosine_join(as_arrays(spark, [[1], [1, 2]]), "id", "vector", 0.5)

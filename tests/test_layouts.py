@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
 from pairloom.operators.layout_reports import layout_figures, pair_coverage, weigh_records
-from pairloom.operators.pairs import all_pairs, pair_records, sample_pairs, similarity_join
+from pairloom.operators.pairs import (
+    all_pairs,
+    pair_records,
+    pairs_within,
+    sample_pairs,
+    similarity_join,
+)
 from pairloom.operators.records import Records, assign_groups, bucket_members, gather
 from pairloom.plans.layouts import layout_for
 from pairloom.plans.primes import NoFittingPrime, fitting_prime, prime_at_least
@@ -121,6 +127,11 @@ def test_every_pair_comes_exactly_once_at_any_size(spark, count, scheme, size):
     assert_same_rows(pairs.select("id_a", "id_b"), itertools.combinations(range(1, count + 1), 2))
 
 
+def test_a_table_of_known_size_pairs_within_its_groups(spark):
+    pairs = pairs_within(spark.range(6).selectExpr("id", "id div 2 AS batch"), "id", "batch")
+    assert_same_rows(pairs, [(0, 0, 1), (1, 2, 3), (2, 4, 5)])
+
+
 def test_ids_may_be_text(spark):
     names = ["", "A", "a", "b", "é"]
     pairs = all_pairs(spark.createDataFrame(names, "string"), "value")

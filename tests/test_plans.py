@@ -15,7 +15,7 @@ from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
-from pairloom.plans.skew import KeyCounts, tile_crowded
+from pairloom.plans.skew import KeyCounts, join_crowded, tile_crowded, tile_triangle
 from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
 from tests.compare import assert_same_rows, rows_of
@@ -36,6 +36,23 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_tiles(spark):
         assert sizes.where("key >= 0").count() == 40_000
 
 
+def test_a_bucket_is_tiled_only_above_the_diagonal(spark):
+    members = spark.range(1, 41).selectExpr("id", "id AS slot", "40L AS bucket_size")
+    tiles = tile_triangle(members, [], strip_rows=10, tasks=1)
+    expected = [(*tile, 10) for tile in itertools.combinations_with_replacement(range(4), 2)]
+    for rows in (tiles.left, tiles.right):
+        assert_same_rows(rows.groupBy(*tiles.keys).count(), expected)
+    assert_same_rows(tiles.join(F.expr("id_a < id_b")), itertools.combinations(range(1, 41), 2))
+
+
+def test_a_side_is_broadcast_only_if_it_is_counted_as_small(spark, tight):
+    for session, rows, is_tiled in ((spark, 60, False), (tight, 60, True), (spark, None, True)):
+        left, right = (session.range(60).selectExpr(f"id AS id_{one}", HOT_KEY) for one in "ab")
+        joined = join_crowded(left, right, ["key"], "id_a < id_b", rows)
+        assert ("SortMergeJoin" in plan_of(joined)) == is_tiled
+        assert_same_rows(joined.select("id_a", "id_b"), itertools.combinations(range(0, 60, 3), 2))
+
+
 def test_a_salted_lookup_keeps_every_row_once(tight):
     rows = tight.range(90).selectExpr("id", HOT_KEY)
     joined = KeyCounts.of(rows, "key").attach(rows, how="left")
@@ -60,6 +77,13 @@ def test_numbering_follows_the_key_whatever_the_stored_order(tight):
     assert [pos for _, pos in rows] == list(range(1, 501))
 
 
+def test_numbering_shares_even_narrow_rows_among_tasks(spark):
+    numbered = index_records(spark.range(30_000), "id").rows
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("pos") > 0))
+    assert max(rows for _, rows in rows_of(per_task)) < 20_000
+    assert "lambdafunction" not in plan_of(numbered)
+
+
 def test_a_huge_group_of_equal_sets_is_never_listed_as_pairs(spark):
     count = 150_000
     sets = spark.range(count).selectExpr("id", "sequence(1, if(id < 2, 9, 10)) AS tokens")
