@@ -211,7 +211,7 @@ def salted_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of one row per key, salting the keys that too many rows hold.
 
-    The table's column ``count`` tells how many rows hold each key; ``largest`` is its maximum.
+    The table's column ``count`` tells how many rows hold each key; ``largest`` bounds it.
     """
     limit = TASK_ROWS.of(rows)
     if largest <= limit:

@@ -1,6 +1,7 @@
 """Streams that match arriving items: with saved searches, with a catalog, and with each other."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pairloom.operators.features import sets_of
 from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
 from pairloom.operators.searches import SavedSearches
 from pairloom.operators.set_joins import SetIndex, score_against
+from pairloom.plans.scratch import materialize
+from pairloom.plans.skew import KeyCounts, join_crowded
 from pairloom.sources.store import Parts, pin_settings
 from pairloom.streaming.feeds import CHANGES, distinct_upserts
 from pairloom.streaming.job import StreamJob
@@ -129,9 +132,12 @@ class WindowMatches(StreamJob):
     def result(self) -> DataFrame:
         return self._matches.read()
 
+    @cached_property
+    def _stored_order(self) -> TokenOrder:
+        return TokenOrder.read(self._order.read())
+
     def _postings_of(self, sets: DataFrame) -> DataFrame:
-        order = TokenOrder.read(self._order.read())
-        return order.postings(sets, self._threshold, "item_id", "time", counted=False)
+        return self._stored_order.postings(sets, self._threshold, "item_id", "time", counted=False)
 
     def _recent(self, table: Parts) -> DataFrame:
         numbers = [number for number in table.numbers() if number >= self._oldest_part]
@@ -144,16 +150,11 @@ class WindowMatches(StreamJob):
     def _match(self, number: int, tokens: int) -> DataFrame:
         # Time is part of the join key: a change pairs only in its own or a neighbouring span.
         span = F.expr(f"time div {max(self._window, 1)}")
-        recent = self._recent(self._postings)
-        new = recent.where(F.col("part") == number)
-        found = candidates(
-            new.withColumn("span", F.explode(F.sequence(span - 1, span + 1))),
-            recent.withColumn("span", span),
-            f"item_id_a != item_id_b AND abs(time_a - time_b) <= {self._window}"
-            " AND (part_b < part_a OR id_a < id_b)",
-            on=["token_hash", "span"],
-            left_rows=3 * tokens,
-        )
+        recent = self._recent(self._postings).withColumn("span", span)
+        around = F.explode(F.sequence(span - 1, span + 1))
+        new = recent.where(F.col("part") == number).withColumn("span", around)
+        close = f"abs(time_a - time_b) <= {self._window} AND (part_b < part_a OR id_a < id_b)"
+        found = _candidates_of_other_items(new, recent, close, new_rows=3 * tokens)
         return (
             score_against(found, self._sets.read([number]), self._recent(self._sets))
             .where(F.col("score") >= self._threshold)
@@ -177,3 +178,24 @@ class LiveMatchTable(StreamJob):
 
     def result(self) -> DataFrame:
         return self._store.matches.read()
+
+
+def _candidates_of_other_items(
+    new: DataFrame, recent: DataFrame, condition: str, new_rows: int
+) -> DataFrame:
+    """The candidates among postings of different items that share a token and a span."""
+    keys, condition = ["token_hash", "span"], f"item_id_a != item_id_b AND {condition}"
+    crowds = KeyCounts.crowded(recent, "item_id")
+    if not crowds.largest:
+        return candidates(new, recent, condition, on=keys, left_rows=new_rows)
+
+    # A very busy item becomes part of the join key, so that its changes never meet each other.
+    counted = materialize(crowds.attach(recent, how="left"))
+    quiet = counted.where("holders IS NULL")
+    busy = counted.where("holders IS NOT NULL").withColumn("partner", F.col("item_id"))
+    partners = busy.select(*keys, "partner", F.col("partner").alias("id_b")).distinct()
+    seekers = new.withColumn("id_a", F.col("id"))
+    aimed = join_crowded(seekers, partners, keys, "item_id != partner", new_rows)
+    return candidates(new, quiet, condition, on=keys, left_rows=new_rows).union(
+        candidates(materialize(aimed.drop("id_a", "id_b")), busy, condition, on=[*keys, "partner"])
+    )

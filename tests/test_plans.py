@@ -15,7 +15,7 @@ from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
-from pairloom.plans.skew import KeyCounts, join_crowded, tile_crowded, tile_triangle
+from pairloom.plans.skew import KeyCounts, join_crowded, salted_lookup, tile_crowded, tile_triangle
 from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
 from tests.compare import assert_same_rows, rows_of
@@ -60,6 +60,12 @@ def test_a_salted_lookup_keeps_every_row_once(tight):
     assert_same_rows(joined.drop("key"), [(n, None if n % 3 else 30) for n in range(90)])
 
 
+def test_a_salted_lookup_accepts_a_loose_bound(tight):
+    rows, table = tight.range(20), tight.range(20).selectExpr("id", "1 AS holders")
+    joined = salted_lookup(rows, table, ["id"], count="holders", largest=1_000)
+    assert_same_rows(joined, [(n, 1) for n in range(20)])
+
+
 def test_running_totals_carry_across_slices(tight):
     rows = tight.range(200).selectExpr("id", HOT_KEY, "id * 37 % 101 AS value")
     value = F.col("value")

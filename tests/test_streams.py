@@ -15,7 +15,7 @@ from pairloom.queries.inputs import catalog_sets, watch_sets
 from pairloom.streaming.matching import CatalogMatches, LiveMatchTable, WatchAlerts, WindowMatches
 from pairloom.streaming.totals import DailyReducerLoad, LiveSparseVectors
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import stopping_before
 
 LATE_UPSERTS = """
@@ -102,6 +102,20 @@ def test_the_window_is_inclusive_and_may_lie_before_1970(spark, tmp_path):
     assert rows_of(WindowMatches(spark, str(tmp_path), 0.8).backfill(changes)) == [(1, 2, 1.0)]
 
 
+def test_the_changes_of_one_very_busy_item_are_not_paired_with_each_other(spark, tmp_path):
+    count = 60_000
+    changes = spark.range(count).selectExpr(
+        "id AS change_id",
+        "least(id, 2) AS item_id",
+        "'upsert' AS change_kind",
+        "array('a', 'b') AS tokens",
+        "timestamp_millis(1000000 + id) AS changed_at",
+        "changed_at AS received_at",
+    )
+    matches = WindowMatches(spark, str(tmp_path), 0.8).backfill(changes, deliveries=2)
+    assert_same_rows(matches, [(a, b, 1.0) for a in (0, 1) for b in range(a + 1, count)])
+
+
 def test_a_stream_runs_from_the_command_line(spark, tables, tmp_path):
     output, landing = str(tmp_path / "out"), tmp_path / "in"
     deliver(tables, "item_features", landing)
