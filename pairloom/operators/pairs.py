@@ -98,7 +98,7 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     for step in range(SHUFFLE_STEPS):
         for moved, by, size in (("gap", "seat", distances), ("seat", "gap", seats)):
             shift = f"pmod(xxhash64({seed}L, {step}, '{moved}', {by}), {size})"
-            cells = cells.withColumn(moved, F.expr(f"({moved} + {shift}) % {size}"))
+            cells = cells.withColumn(moved, once(F.expr(f"({moved} + {shift}) % {size}")))
     # With an even count, the last record has no seat and is everyone's farthest partner.
     partner = f"if(gap < {seats // 2}, (seat + gap + 1) % {seats}, {seats})"
     positions = cells.selectExpr(

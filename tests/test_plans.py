@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pairloom.operators.assignment import one_to_one
 from pairloom.operators.clusters import match_components
 from pairloom.operators.match_reports import threshold_sweep, top_neighbours
+from pairloom.operators.pairs import sample_pairs
 from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph
 from pairloom.plans.ordering import running
@@ -90,6 +91,12 @@ def test_numbering_shares_even_narrow_rows_among_tasks(spark):
     assert "lambdafunction" not in plan_of(numbered)
 
 
+def test_drawing_pairs_stays_within_generated_code(spark):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.codegen.fallback", "false")
+    assert len(rows_of(sample_pairs(strict.range(1_000), "id", 500))) == 500
+
+
 def test_a_huge_group_of_equal_sets_is_never_listed_as_pairs(spark):
     count = 150_000
     sets = spark.range(count).selectExpr("id", "sequence(1, if(id < 2, 9, 10)) AS tokens")
