@@ -2,26 +2,26 @@
 
 In each pass every node takes its best link, and the trees so formed shrink to single nodes. A pass
 at least halves the nodes, whatever the length of the chains. The best link is an aggregate, so a
-node with very many links is reduced before the shuffle.
+node with very many links is reduced before the shuffle. Joins on a crowded node are salted.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.remainders import finish_forest
 from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import salted_lookup
+from pairloom.plans.skew import balanced_lookup, salted_lookup
 
-# Parent pointers followed per Spark job while looking for the roots of the trees.
+# Parent pointers followed per Spark job, while the trees are too small to need salting.
 JUMPS_PER_JOB = 3
 
 
 def spanning_forest(links: DataFrame) -> DataFrame:
     """The links that join two trees when taken by falling ``score``, then by ``id_a < id_b``."""
-    passes = _merge_until_done(links.selectExpr("struct(-score AS cost, id_a, id_b) AS link"))
+    passes, _ = _merge_until_done(links.selectExpr("struct(-score AS cost, id_a, id_b) AS link"))
     chosen = reduce(DataFrame.union, [one.where("node != root") for one in passes])
     return chosen.selectExpr("link.id_a", "link.id_b", "-link.cost AS score")
 
@@ -31,59 +31,73 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A component is named by its smallest id, and its size is the sum of its ``members``.
     """
-    *earlier, roots = _merge_until_done(links.selectExpr("struct(id_a, id_b) AS link"))
+    totals = {"component_id": F.min("id"), "component_size": F.sum("members")}
+    return component_totals(links, nodes.select("id", "members"), **totals)
+
+
+def component_totals(links: DataFrame, nodes: DataFrame, **totals: Column) -> DataFrame:
+    """Add to ``nodes``, which have a unique ``id``, aggregates over the component of each."""
+    passes, linked = _merge_until_done(links.selectExpr("struct(id_a, id_b) AS link"))
+    *earlier, roots = passes
     for merges in reversed(earlier):
-        roots = _follow(merges, "root", roots)
-    rooted, size = measure(_follow(nodes.selectExpr("id", "members", "id AS root"), "root", roots))
-    totals = rooted.groupBy("root").agg(
-        F.min("id").alias("component_id"),
-        F.sum("members").alias("component_size"),
-        F.count("*").alias("nodes"),
+        roots = _follow(merges, "root", roots, salt_by="node", bound=linked)
+    joined = nodes.join(roots.selectExpr("node AS id", "root"), "id", "left")
+    rooted = materialize(joined.withColumn("root", F.coalesce("root", "id")))
+    named = [total.alias(name) for name, total in totals.items()]
+    summed = rooted.groupBy("root").agg(*named, F.count("*").alias("nodes"))
+    return salted_lookup(rooted, summed, ["root"], count="nodes", largest=linked).drop(
+        "root", "nodes"
     )
-    named = salted_lookup(rooted, totals, ["root"], count="nodes", largest=size.rows)
-    return named.drop("root", "nodes")
 
 
-def _merge_until_done(links: DataFrame) -> list[DataFrame]:
-    """Per pass, each ``node`` with the ``root`` it merged into and the ``link`` that it took."""
+def _merge_until_done(links: DataFrame) -> tuple[list[DataFrame], int]:
+    """Per pass, each ``node`` with the ``root`` it merged into and the ``link`` that it took.
+
+    Also returns the number of nodes that have a link.
+    """
     edges = links.selectExpr("link.id_a AS u", "link.id_b AS v", "link")
-    passes = []
+    passes, linked = [], 0
     while True:
-        passes.append(_merge_along_best_links(edges))
-        moved = _follow(_follow(edges, "u", passes[-1]), "v", passes[-1]).where("u != v")
+        best, seen = measure(
+            edges.selectExpr("stack(2, u, v, v, u) AS (node, root)", "link")
+            .groupBy("node")
+            .agg(F.min(F.struct("link", "root")).alias("best"), F.count("*").alias("degree"))
+            .select("node", "best.root", "best.link", "degree"),
+            degree=F.max("degree"),
+        )
+        passes.append(_trees_of(best.drop("degree"), seen.rows))
+        linked = max(linked, seen.rows)
+        for end in ("u", "v"):
+            edges = _follow(edges, end, passes[-1], salt_by="link", bound=seen.degree)
         ends = [F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")]
-        edges, left = measure(moved.groupBy(*ends).agg(F.min("link").alias("link")))
+        edges, left = measure(edges.where("u != v").groupBy(*ends).agg(F.min("link").alias("link")))
         if left.rows == 0:
-            return passes
+            return passes, linked
         if left.rows <= TASK_ROWS.of(edges):
-            finished = edges.groupBy().applyInArrow(finish_forest, passes[-1].schema)
-            return [*passes, finished]
+            return [*passes, edges.groupBy().applyInArrow(finish_forest, passes[-1].schema)], linked
 
 
-def _merge_along_best_links(edges: DataFrame) -> DataFrame:
-    best = materialize(
-        edges.selectExpr("stack(2, u, v, v, u) AS (node, root)", "link")
-        .groupBy("node")
-        .agg(F.min(F.struct("link", "root")).alias("best"))
-        .select("node", "best.root", "best.link")
-    )
+def _trees_of(best: DataFrame, nodes: int) -> DataFrame:
+    """Follow the choices of the ``nodes`` rows of ``best`` to the roots of their trees."""
     # Each tree has two nodes that chose each other; the smaller of them becomes the root.
     choices = best.selectExpr("node AS root", "root AS chosen")
-    trees = best.join(choices, "root").selectExpr(
+    trees = balanced_lookup(best, choices, "root", salt_by="node", bound=nodes).selectExpr(
         "node", "if(chosen = node, least(node, root), root) AS root", "link"
     )
+    jumps = JUMPS_PER_JOB if nodes <= TASK_ROWS.of(best) else 1
     while True:
         jumped = trees
-        for _ in range(JUMPS_PER_JOB):
-            jumped = _follow(jumped.withColumn("before", F.col("root")), "root", trees)
+        for _ in range(jumps):
+            marked = jumped.withColumn("before", F.col("root"))
+            jumped = _follow(marked, "root", trees, salt_by="node", bound=nodes)
         trees, figures = measure(jumped, moved=F.expr("count_if(root != before)"))
         trees = trees.drop("before")
         if not figures.moved:
             return trees
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots, where ``merges`` names one."""
+def _follow(rows: DataFrame, column: str, merges: DataFrame, salt_by: str, bound: int) -> DataFrame:
+    """Replace the nodes in ``column``, each in at most ``bound`` rows, by their known roots."""
     targets = merges.select("node", "root").toDF(column, "target")
-    joined = rows.join(targets, column, "left")
+    joined = balanced_lookup(rows, targets, column, salt_by=salt_by, bound=bound, how="left")
     return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)

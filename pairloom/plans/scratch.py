@@ -25,6 +25,8 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -67,6 +69,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table, read by ``session``."""
     spark = session or frame.sparkSession

@@ -8,6 +8,7 @@ its own. Every pair of rows lies in exactly one tile, so nothing is lost or repe
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.columns import side, uniform
 from pairloom.plans.limits import BROADCAST_ROWS, TASK_ROWS, TILE_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize, measure
+from pairloom.sources.folders import Folder
 
 # Only the heaviest keys are cut, which bounds the broadcast that describes the cuts. Any other key
 # is joined whole, and holds less than one part in this many of the work.
@@ -91,11 +93,12 @@ class KeyCounts:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Before costly per-row work, deal a table that is too small to keep all cores busy."""
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes >= cores(frame) * BYTES_PER_TASK:
+    """Before costly per-row work, deal a table whose files are too few to keep all cores busy."""
+    files = frame.inputFiles()
+    if not 0 < len(files) < cores(frame):
         return frame
-    return frame.repartition(cores(frame), key)
+    size = sum(Folder(frame.sparkSession, unquote(file)).size() for file in files)
+    return frame if size >= cores(frame) * BYTES_PER_TASK else frame.repartition(cores(frame), key)
 
 
 def tile_evenly(
@@ -223,9 +226,37 @@ def salted_lookup(
             F.lit(1).alias("strips_b"),
         )
     )
-    salted = _deal(_with_cuts(rows, cuts, on), "a", salt_by)
-    repeated = _deal(_with_cuts(table, cuts, on), "b", count)
-    return salted.join(repeated, [*on, "strip_a", "strip_b"], how).drop("strip_a", "strip_b")
+    return _join_salted(rows, table, on, cuts, salt_by, how)
+
+
+def balanced_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    salt_by: str,
+    bound: int | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_lookup`` for keys whose counts are unknown; a sample of the rows gauges them.
+
+    ``bound`` is a number that the rows of one key do not exceed. Unless it is small, the rows are
+    read twice, so they should be cheap to compute.
+    """
+    limit = TASK_ROWS.of(rows)
+    if bound is not None and bound <= limit:
+        return rows.join(table, key, how)
+    step = max(1.0, limit / SAMPLES_PER_STRIP)
+    strips, seen = measure(
+        rows.select(F.xxhash64(key).alias("key_hash"))
+        .sample(1 / step, seed=0)
+        .groupBy("key_hash")
+        .agg(F.ceil(F.count("*") * step / limit).alias("strips_a"), F.lit(1).alias("strips_b"))
+        .where("strips_a > 1")
+    )
+    if not seen.rows:
+        return rows.join(table, key, how)
+    return _join_salted(rows, table, [key], _heaviest_cuts(strips), salt_by, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -262,6 +293,14 @@ def fan_out(
     return repeated.repartition(tasks, on, "strip").join(dealt, [on, "strip"], how).drop("strip")
 
 
+def _join_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], cuts: DataFrame, salt_by: str, how: str
+) -> DataFrame:
+    salted = _deal(_with_cuts(rows, cuts, on), "a", salt_by)
+    repeated = _deal(_with_cuts(table, cuts, on), "b", on[0])
+    return salted.join(repeated, [*on, "strip_a", "strip_b"], how).drop("strip_a", "strip_b")
+
+
 def _heaviest_cuts(strips: DataFrame) -> DataFrame:
     """The keys that need more than one tile, as a small local table."""
     cuts = (
