@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
+def lower(text: Column | str) -> Column:
+    """The text in lower case by Unicode's own rules, whatever the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(text: Column | str) -> Column:
     """The runs of letters and numbers in the lower-cased text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(lower(text), F.lit(WORD_PATTERN), 0)
 
 
 def shingles(text: Column | str, width: int = 5) -> Column:
