@@ -69,10 +69,12 @@ def running_totals(values: Column) -> Column:
         )
 
     def in_blocks(numbers: Column) -> Column:
+        def block(first: Column) -> Column:
+            size = F.least(F.size(numbers) - first, F.lit(TOTALS_PER_BLOCK))
+            return F.transform(indexes(size), lambda i: numbers[first + i])
+
         count = F.ceil(F.size(numbers) / TOTALS_PER_BLOCK).cast("int")
-        return F.transform(
-            indexes(count), lambda i: F.slice(numbers, i * TOTALS_PER_BLOCK + 1, TOTALS_PER_BLOCK)
-        )
+        return F.transform(indexes(count), lambda number: block(number * TOTALS_PER_BLOCK))
 
     def carried(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
