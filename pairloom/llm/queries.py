@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.bpe import BytePairCodec
 from pairloom.llm.decontamination import PositionalIndex, contamination
+from pairloom.llm.pseudonyms import pseudonymize
 from pairloom.llm.quality_classifier import QualityModel
+from pairloom.llm.quality_rules import FEW_WORDS, REPEATED_PHRASES, apply_cascade, plan_cascade
 from pairloom.llm.repeated_spans import remove_repeated_spans
+from pairloom.llm.secret_scan import SIGNATURES, SecretScanner
 from pairloom.llm.simhash import simhash_groups
 from pairloom.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
 VOCABULARY_FILE = "word_bpe_49k.json"
+REPORTED_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The session setting that holds the key of the pseudonyms, and a public key for trying them out.
+PSEUDONYM_SETTING, TRIAL_KEY = "spark.pairloom.pseudonymSecret", "for trials only"
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -45,6 +51,20 @@ def token_digests() -> list[Column]:
     ]
 
 
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data, and where they stand.
+
+    Set ``spark.pairloom.pseudonymSecret`` for real data: anyone can undo those of the trial key.
+    """
+    key = spark.conf.get(PSEUDONYM_SETTING, TRIAL_KEY)
+    return pseudonymize(read_table(spark, folder, "documents"), key).select(
+        "doc_id",
+        "text",
+        F.size("spans").cast("long").alias("n_replaced"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, the verdict, and whether it was held out."""
     docs = read_table(spark, folder, "documents")
@@ -63,6 +83,16 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, whether it is too short or repetitive, and the verdict."""
+    docs = read_table(spark, folder, "documents")
+    cascade = plan_cascade(docs, reported=REPORTED_SIGNALS)
+    counts = {name: F.col(name) for name in REPORTED_SIGNALS}
+    base_failed = FEW_WORDS.rejects(counts) | REPEATED_PHRASES.rejects(counts)
+    judged = apply_cascade(docs, cascade, reported=REPORTED_SIGNALS)
+    return judged.select("doc_id", *REPORTED_SIGNALS, base_failed.alias("base_failed"), "kept")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     encoded = word_codec(spark).encode(read_table(spark, folder, "documents"), round_trip=True)
@@ -122,5 +152,25 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets of known shapes, counted and digested, and a list of all its finds."""
+    kinds = [signature.kind for signature in SIGNATURES]
+
+    def only(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    return SecretScanner().scan(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        _digest(_listed(only(*kinds))).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    return F.array_join(each, ",")
+
+
 def _digest(value: Column) -> Column:
     return F.sha2(value, 256)

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\r\n ",
     "one",
     "two words",
-    "É É é é İSTANBUL ΟΔΟΣ straße é 👩‍👩‍👧 日本語のテキスト no break\x00\x1c\x85end",
+    "É É é é İSTANBUL ΟΔΟΣ straße e\u0301 👩\u200d👩\u200d👧 日本語のテキスト\u00a0no break\x00\x1c\x85end",
     "it's We'LL 12345 3.14 <|endoftext|> <|ENDOFTEXT|>x<|startoftext|>",
     "a" * 3_000,
     "la " * 2_000,

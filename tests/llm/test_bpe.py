@@ -45,7 +45,7 @@ def test_odd_rows_give_the_ids_and_text_of_the_library(spark, name):
 def test_every_character_is_treated_as_by_the_library(spark):
     points = [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200)]
     rows = [
-        (first, "".join(f"a{chr(point)}̣b " for point in points[first : first + 500]))
+        (first, "".join(f"a{chr(point)}\u0323b " for point in points[first : first + 500]))
         for first in range(0, len(points), 500)
     ]
     found = dict(rows_of(queries.word_codec(spark).encode(documents(spark, rows))))
