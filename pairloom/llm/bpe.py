@@ -110,7 +110,9 @@ class BytePairCodec:
                     columns["decoded"] = _concatenate(columns["token_ids"], tables.value)
                 yield pa.record_batch(columns)
 
-        schema = f"id {type_of(texts, 'id')}, token_ids array<int>" + ", decoded string" * round_trip
+        schema = f"id {type_of(texts, 'id')}, token_ids array<int>"
+        if round_trip:
+            schema += ", decoded string"
         return texts.mapInArrow(encode_batches, schema).withColumnRenamed("id", id_column)
 
     def decode(self, token_ids: Column | str) -> Column:
@@ -224,10 +226,12 @@ def _read_tables(spec: dict) -> dict:
     for rank, (left, right) in enumerate(pairs):
         ranks[ids[left]][ids[right]] = rank
     keeps_matches = {"pattern": {"Regex": SPACELESS_PATTERN}, "behavior": "Removed", "invert": True}
+    without_tokens = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+    normalizers = _steps(spec["normalizer"], "normalizers")
     return {
-        "steps": json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}),
+        "steps": json.dumps(spec | without_tokens),
         "spaceless": keeps_matches.items() <= splitters[0].items()
-        and all(step in SPACELESS_NORMALIZERS for step in _steps(spec["normalizer"], "normalizers")),
+        and all(step in SPACELESS_NORMALIZERS for step in normalizers),
         "special": special,
         "inner": {letter: ids[letter] for letter in alphabet},
         "final": {letter: ids[letter + suffix] for letter in alphabet},

@@ -57,7 +57,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """The numbers from 0 up to, but without, ``count``."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def running_totals(values: Column) -> Column:
@@ -65,7 +65,9 @@ def running_totals(values: Column) -> Column:
 
     def totals(numbers: Column, start: Column) -> Column:
         return F.aggregate(
-            numbers, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+            numbers,
+            F.array(start),
+            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
         )
 
     def in_blocks(numbers: Column) -> Column:

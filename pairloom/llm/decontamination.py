@@ -77,7 +77,7 @@ class PositionalIndex:
         window: int = 10,
         slop: int = 0,
     ) -> DataFrame:
-        """Every occurrence of ``window`` consecutive words of an item; a shorter item is one window.
+        """Every occurrence of ``window`` consecutive words of an item, or of a whole shorter one.
 
         The words must follow in order, with at most ``slop`` other words among them in all. A row
         has the text's ``shard``, ``slot`` and ``id``, the ``item``, the words from ``start`` up to
@@ -99,8 +99,8 @@ class PositionalIndex:
         return self._shared_terms(tests).groupBy("shard", "block").applyInArrow(search, schema)
 
     def _shared_terms(self, tests: DataFrame) -> DataFrame:
-        """Per term, ``shard`` and ``block`` of items, the index rows of ``corpus`` and ``tests``."""
-        size = tests.agg(F.sum(F.octet_length(F.concat_ws(" ", F.col("id").cast("string"), "text"))))
+        """Per term, ``shard`` and ``block`` of items, the lists of ``corpus`` and ``tests``."""
+        size = tests.selectExpr("sum(octet_length(concat_ws(' ', string(id), text)))")
         size = size.first()[0] or 0
         blocks = self._store(tests.repartition(size // SHARD_BYTES.of(tests) + 1)).table
         lists = "struct(postings, ids, lengths)"

@@ -218,7 +218,7 @@ def pseudonymize(
     formats: Sequence[Format] = FORMATS,
     reverse: bool = False,
 ) -> DataFrame:
-    """Each row's id, its ``text`` with pseudonyms, and their ``spans`` (``kind``, ``start``, ``end``).
+    """Each row's id, its rewritten ``text``, and ``spans`` of ``kind``, ``start`` and ``end``.
 
     ``reverse`` restores the original text. Values that fail validation, or are part of a longer
     word or number, stay. Of overlapping candidates the leftmost is taken, and of formats that
@@ -248,6 +248,7 @@ def pseudonymize(
 
     text = F.col("text")
     found = F.when(text.rlike("[0-9@]"), F.transform(located(text, pattern), replaced))
+    accepted = F.filter("found", lambda match: match["kind"].isNotNull())
     rewritten = _weave(F.split(text, pattern), F.col("found.value"))
     return (
         spread(docs.select(named(id_column), named(text_column)).toDF("id", "text"), "id")
@@ -255,6 +256,6 @@ def pseudonymize(
         .select(
             F.col("id").alias(id_column),
             F.when(F.size("found") > 0, rewritten).otherwise(text).alias("text"),
-            F.transform(F.filter("found", lambda one: one["kind"].isNotNull()), span).alias("spans"),
+            F.transform(accepted, span).alias("spans"),
         )
     )

@@ -82,10 +82,12 @@ class QualityModel:
 
         texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
         marks = labels.select(named(id_column), named(label_column).cast("int")).toDF("id", "label")
-        sample = _sample(texts, marks, training).repartition(1).sortWithinPartitions("draw", "label")
+        sample = _sample(texts, marks, training).repartition(1)
+        sample = sample.sortWithinPartitions("draw", "label")
         fitted = sample.mapInArrow(descend, "embeddings binary, output binary, examples long")
         *weights, examples = fitted.first() or (*_descend([], [], training), 0)
-        matrices = (np.frombuffer(one, np.float32).reshape(-1, training.dimensions) for one in weights)
+        shape = -1, training.dimensions
+        matrices = (np.frombuffer(one, np.float32).reshape(shape) for one in weights)
         return cls(*matrices, training.gram_lengths, examples)
 
     @classmethod
@@ -133,7 +135,7 @@ class QualityModel:
         return rows.where(score >= threshold).select("row.*")
 
     def _probability(self, spark: SparkSession, text: Column) -> Column:
-        # Averaging and the output layer are both linear, so the layer is applied to each bucket once.
+        # The mean and the output layer are both linear, so the layer is applied once per bucket.
         logits = spark.sparkContext.broadcast(self.embeddings @ self.output.T)
         buckets, gram_lengths = len(self.embeddings), self.gram_lengths
 

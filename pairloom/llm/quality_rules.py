@@ -118,7 +118,10 @@ def apply_cascade(
     for step in cascade:
         reason = reason.when(step.rule.rejects(inputs), step.rule.name)
     return rows.select("id", *reported, once(reason).alias("rejected_by")).select(
-        F.col("id").alias(id_column), *reported, F.isnull("rejected_by").alias("kept"), "rejected_by"
+        F.col("id").alias(id_column),
+        *reported,
+        F.isnull("rejected_by").alias("kept"),
+        "rejected_by",
     )
 
 

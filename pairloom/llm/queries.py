@@ -43,7 +43,7 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
 
 
 def token_digests() -> list[Column]:
-    """Of a round trip: the number of tokens, and digests of the decimal ids and the decoded text."""
+    """Of a round trip: the number of tokens, and digests of the decimal ids and the decoding."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
@@ -153,7 +153,7 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets of known shapes, counted and digested, and a list of all its finds."""
+    """Each document's secrets of known shapes, counted and digested, and a list of all finds."""
     kinds = [signature.kind for signature in SIGNATURES]
 
     def only(*wanted: str) -> Column:

@@ -32,7 +32,7 @@ class Threads:
     """Conversations whose quotations are linked. Each numbers its ``message`` rows from 1.
 
     ``messages`` has ``conv_id``, ``message``, ``turn``, ``role``, the ``text`` without quotes,
-    ``reply_to`` (null for the first), the ``position`` and ``depth`` in the reply tree, ``n_quotes``
+    ``reply_to`` (null for the first), ``position`` and ``depth`` in the reply tree, ``n_quotes``
     and ``n_linked``. ``links`` has ``conv_id``, ``message`` and, for each quoted passage, its first
     ``line``, its ``level`` and the message that is its ``source``, or null.
     """
@@ -47,7 +47,8 @@ class Threads:
         several. A null role is written as ``unknown``.
         """
         written = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text")
-        ordered = F.sort_array(F.collect_list(F.struct("position", "message", written.alias("text"))))
+        entry = F.struct("position", "message", written.alias("text"))
+        ordered = F.sort_array(F.collect_list(entry))
         return self.messages.groupBy(
             "conv_id", F.expr(f"(position - 1) div {part_messages} AS part")
         ).agg(
@@ -99,7 +100,8 @@ def link_quotations(
         largest=KeyCounts.of(rows, "thread").largest,
     )
     parsed = materialize(numbered.drop("is_last", "digest", "raw_digest"))
-    links = materialize(_sources(parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")))
+    hashes = parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")
+    links = materialize(_sources(hashes))
     quoting = links.groupBy("thread", "message").agg(
         F.count("*").alias("n_quotes"),
         F.count("source").alias("n_linked"),
@@ -188,7 +190,8 @@ def _hashed_passages(lines: Column) -> Column:
 
 def _sources(hashes: DataFrame) -> DataFrame:
     """Each quoted passage with the message in which its longest known part last stood unquoted."""
-    hashes = hashes.selectExpr("*", "struct(thread, hash, length) AS wording", "level = 0 AS is_own")
+    wording = F.struct("thread", "hash", "length")
+    hashes = hashes.withColumns({"wording": wording, "is_own": F.col("level") == 0})
     known = running(
         hashes,
         "wording",

@@ -31,10 +31,10 @@ BUCKET_SUFFIXES = Limit("spark.pairloom.bucketSuffixes", 6_000_000)
 FAN_OUT = Limit("spark.pairloom.suffixFanOut", 1_024)
 # A long text is cut into overlapping segments, so memory does not depend on its length.
 SEGMENT_BYTES = 1 << 16
-# Bytes of pieces that are combined and packed together, and bytes of text that are cut together.
+# Bytes of pieces that are combined and packed together, and of texts that are cut out together.
 PIECE_BYTES = 32 << 20
 TEXT_BYTES = 8 << 20
-# Suffixes in the sample that stand for one full bucket, when crowded anchors are looked for.
+# The share of the segments in which crowded anchors are looked for.
 SAMPLED_SHARE = 0.02
 
 PARCELS = "bucket long, numbers binary, texts binary"
@@ -139,7 +139,9 @@ def _covered_stretches(segments: DataFrame, window: int, size: int) -> DataFrame
         yield suffixes.repeats(held.pop(), window)
 
     tasks = task_count(segments, buckets)
-    parcels = segments.mapInArrow(lambda rows: _deal(routing.pieces(rows), lanes, widths[0]), PARCELS)
+    parcels = segments.mapInArrow(
+        lambda batches: _deal(routing.pieces(batches), lanes, widths[0]), PARCELS
+    )
     for wide, narrow in zip(widths, widths[1:]):
         parcels = _deal_again(parcels, wide, narrow, shares=wide // widths[-1], tasks=tasks)
     dealt = parcels.repartition(tasks, "bucket").groupBy("bucket")
@@ -148,7 +150,8 @@ def _covered_stretches(segments: DataFrame, window: int, size: int) -> DataFrame
 
 def _crowded_anchors(segments: DataFrame, routing: _Routing) -> np.ndarray:
     """The heaviest anchors that, by a sample, would each fill a quarter of a bucket."""
-    loads = segments.sample(SAMPLED_SHARE, seed=0).mapInArrow(routing.loads, "lane long, size_sum long")
+    sample = segments.sample(SAMPLED_SHARE, seed=0)
+    loads = sample.mapInArrow(routing.loads, "lane long, size_sum long")
     crowded = (
         loads.groupBy("lane")
         .agg(F.sum("size_sum").alias("size"))
@@ -194,7 +197,8 @@ def _cut_out(batches: Batches) -> Batches:
         rows = owners(batch["found"].value_lengths().fill_null(0).to_numpy())
         # Texts are set one byte apart here, so that the spans of two never touch.
         bases = offsets[:-1] + np.arange(len(batch))
-        starts, ends = (np.sort(bases[rows] + at.to_numpy()) for at in batch["found"].flatten().flatten())
+        found = batch["found"].flatten()
+        starts, ends = (np.sort(bases[rows] + edge.to_numpy()) for edge in found.flatten())
         opens = starts > np.concatenate([[-1], ends])[:-1]
         rows = rows[opens]
         starts, ends = starts[opens] - bases[rows], ends[np.roll(opens, -1)] - bases[rows]

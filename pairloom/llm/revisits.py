@@ -31,7 +31,7 @@ UPDATABLE_HEADERS = (
 )
 # Query parameters that only track the visitor.
 TRACKING_PARAMETER = r"^(?:utm_[a-z]+|fbclid|gclid)(?:=|$)"
-URL_PARTS = r"(?s)^\s*(?:([^:/?#]+://)(?:[^/?#]*@)?([^/?#\s]*))?([^?#]*?)(?:\?([^#]*?))?(?:#.*|\s*)$"
+URL_PARTS = r"^(?:([^:/?#]+://)(?:[^/?#]*@)?([^/?#]*))?([^?#]*)(?:\?([^#]*))?"
 DESCRIPTION = ("record_id", "warc_type", "profile", "target_uri", "warc_date", "http_head")
 
 
@@ -76,7 +76,7 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are lower-cased, and an empty path becomes ``/``. The user, a default port, the
     fragment and tracking parameters go, and the other parameters are sorted.
     """
-    scheme, host, path, query = (F.regexp_extract(url, URL_PARTS, part) for part in range(1, 5))
+    scheme, host, path, query = (F.regexp_extract(F.trim(url), URL_PARTS, n) for n in range(1, 5))
     origin = F.regexp_replace(
         ascii_lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2"
     )
@@ -117,7 +117,7 @@ def resolve_revisits(
     """
     status = F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1)
     not_modified = F.col("profile").endswith("/server-not-modified") | (status == "304")
-    is_full = (F.col("warc_type") == "response") & (status == "200") & F.expr("truncated IS NOT TRUE")
+    is_full = F.expr("warc_type = 'response' AND truncated IS NOT TRUE") & (status == "200")
     is_revisit = (F.col("warc_type") == "revisit") & not_modified
     keyed = records.select(*DESCRIPTION, "truncated", "payload").withColumn(
         "key", F.unhex(F.md5(F.to_json(F.struct(*DESCRIPTION, F.unix_micros("warc_date")))))
@@ -175,7 +175,8 @@ def _with_latest_earlier(captures: DataFrame) -> tuple[DataFrame, int]:
     largest = KeyCounts.of(captures, "history").largest
     latest = {"latest": F.expr("if(is_full, struct(instant, record_id, key), NULL)")}
     order = ["instant", "is_full", "key"]
-    revisits = running(captures, "history", order, maxima=latest, largest=largest).where("NOT is_full")
+    ordered = running(captures, "history", order, maxima=latest, largest=largest)
+    revisits = ordered.where("NOT is_full")
     return revisits.withColumn("original", F.coalesce("latest.key", "key")), largest
 
 
@@ -184,13 +185,14 @@ def _outcome(old: Column, new: Column) -> Column:
         return F.get(F.filter(headers, lambda field: field["name"] == name), 0)["value"]
 
     # A weak tag also matches the strong one of the same text, but not the other way round.
-    same_tag = value(new, "etag").isin(value(old, "etag"), F.concat(F.lit("W/"), value(old, "etag")))
+    old_tag = value(old, "etag")
+    same_tag = value(new, "etag").isin(old_tag, F.concat(F.lit("W/"), old_tag))
     agree = F.coalesce(same_tag, value(new, "last-modified") == value(old, "last-modified"))
-    return F.when(F.isnull("original_date"), "no_original").otherwise(
-        bind(
-            agree,
-            lambda same: F.when(same, "resolved").when(~same, "validator_mismatch").otherwise("unverified"),
-        )
+    return (
+        F.when(F.isnull("original_date"), "no_original")
+        .when(agree, "resolved")
+        .when(~agree, "validator_mismatch")
+        .otherwise("unverified")
     )
 
 

@@ -86,7 +86,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
         change = F.when(move > 0, 1).otherwise(-1)
 
         def update(count: Column) -> Column:
-            held, total = state["held"] + change, state["total"] + terms[count + change] - terms[count]
+            held = state["held"] + change
+            total = state["total"] + terms[count + change] - terms[count]
             counts = F.overlay(state["counts"], F.char(count + change), F.abs(move))
             least = F.least(state["least"], F.when(held == window, total))
             return _entropy_state(counts, held, total, least)

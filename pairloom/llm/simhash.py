@@ -37,7 +37,7 @@ VOTES_PER_STEP = 1 << 15
 
 
 def fingerprints_of(texts: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """For each ``id`` and ``text``, its 64-bit SimHash as a signed ``fingerprint``; 0 without words.
+    """For each ``id`` and ``text``, the 64-bit SimHash ``fingerprint``, signed; 0 without words.
 
     A to Z are lower-cased. Each run of ``shingle_words`` words, joined by spaces, votes with its
     XXH64 hash (seed 42), as often as it occurs; a shorter text is one shingle. A bit is set if more
@@ -47,7 +47,8 @@ def fingerprints_of(texts: DataFrame, shingle_words: int = 3) -> DataFrame:
         raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
 
     def shingle_hash(first: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *[F.get("words", first + k) for k in range(shingle_words)]))
+        shingle = [F.get("words", first + offset) for offset in range(shingle_words)]
+        return F.xxhash64(F.concat_ws(" ", *shingle))
 
     count = F.least(F.size("words"), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     return (

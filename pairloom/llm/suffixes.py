@@ -125,7 +125,7 @@ def repeats(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     starts = np.concatenate([start[rows] + found[runs] - offsets[rows], start[settled]])
     lengths = np.concatenate([np.diff(runs, append=len(found)) + window - 1, covered[settled]])
     whose = pieces.select(["doc", "tag"]).take(np.concatenate([rows, settled]))
-    return pa.record_batch([*whose.columns, starts, starts + lengths], ["doc", "tag", "start", "end"])
+    return whose.append_column("start", starts).append_column("end", starts + lengths)
 
 
 def equal_groups(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:

@@ -29,6 +29,7 @@ def counts(text: str | None) -> dict[str, int]:
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
+    repeated = [first for first, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -37,7 +38,7 @@ def counts(text: str | None) -> dict[str, int]:
         "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}),
+        "n_repeat_words": len({first + offset for first in repeated for offset in range(3)}),
     }
 
 

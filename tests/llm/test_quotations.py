@@ -65,7 +65,8 @@ def test_nulls_ties_repeats_and_a_very_long_message(spark):
 
 
 def test_a_huge_thread_that_repeats_one_passage_comes_in_parts(tight):
-    rows = [(1, n, "a", f"> same old line\nreply {n}" if n % 10 else "Same old line") for n in range(30)]
+    texts = [f"> same old line\nreply {n}" if n % 10 else "Same old line" for n in range(30)]
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
     linked = threads(tight, rows)
     sources = [(n + 1, n // 10 * 10 + 1) for n in range(30) if n % 10]
     assert_same_rows(linked.links.select("message", "source"), sources)

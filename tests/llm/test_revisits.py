@@ -22,7 +22,7 @@ def record(name, second, *headers, url=URL, body=None, status=200, extra=()) ->
 
 def resolved(spark, records, **options):
     parsed = parse_records(spark.createDataFrame([(one,) for one in records], "record binary"))
-    clashing = {name: F.lit(0) for name in ("key", "url", "original", "outcome", "is_full", "slice")}
+    clashing = {name: F.lit(0) for name in ("key", "url", "original", "outcome", "is_full")}
     return resolve_revisits(parsed.withColumns(clashing), **options)
 
 
@@ -106,5 +106,6 @@ def test_a_url_with_most_captures_is_sliced_and_salted(tight):
     for second, name, url, _ in (one for one in captures if not one[3]):
         earlier = [one for one in captures if one[2:] == (url, True) and one[0] < second]
         source = max(earlier)[1] if earlier else None
-        expected.append((name, "resolved" if source else "no_original", source, source and source.encode()))
+        outcome = "resolved" if source else "no_original"
+        expected.append((name, outcome, source, source and source.encode()))
     assert_same_rows(outcomes(tight, records), expected)

@@ -51,7 +51,8 @@ def test_anchors_find_each_close_pair_once(spark, distance):
     rng, values = random.Random(distance), set()
     for centre in (0, 2**64 - 1, rng.getrandbits(64), rng.getrandbits(64)):
         bits = [0, 1, 63, *rng.sample(range(2, 63), 5)]
-        values |= {centre ^ sum(1 << b for b in rng.sample(bits, rng.randint(0, 4))) for _ in range(60)}
+        flips = (rng.sample(bits, rng.randint(0, 4)) for _ in range(60))
+        values |= {centre ^ sum(1 << bit for bit in some) for some in flips}
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
     pairs = (p for p in itertools.combinations(values, 2) if (p[0] ^ p[1]).bit_count() <= distance)
     expected = [tuple(sorted(map(signed, pair))) for pair in pairs]
