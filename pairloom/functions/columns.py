@@ -1,5 +1,7 @@
 """Small helpers for shaping columns."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,29 @@ def with_both_sides(
 def type_of(frame: DataFrame, name: str) -> str:
     """The type of a column, as written in a schema string."""
     return frame.schema[name].dataType.simpleString()
+
+
+def require_free(frame: DataFrame, *names: str) -> None:
+    """Refuse a table that has a column under one of the ``names`` that a result is about to add."""
+    taken = [name for name in frame.columns if name.lower() in names]
+    if taken:
+        raise ValueError(f"the result has its own {', '.join(taken)}; rename that column first")
+
+
+def free_name(frame: DataFrame, stem: str) -> str:
+    """A name for a helper column that replaces none of the table's."""
+    taken = {name.lower() for name in frame.columns}
+    return next(name for n in itertools.count() if (name := stem + "_" * n) not in taken)
+
+
+def wide(count: Column | str) -> Column:
+    """A whole number as a decimal that is exact far beyond 64 bits."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38, 0)")
+
+
+def checked_long(count: Column, what: str) -> Column:
+    """A ``wide`` count as a 64-bit number. If it does not fit, the query fails and says so."""
+    problem = F.concat_ws(" ", F.lit(f"{what} overflows 64 bits:"), count)
+    return F.when(count >= wide(F.lit(str(2**63))), F.raise_error(problem)).otherwise(
+        count.cast("long")
+    )

@@ -32,6 +32,8 @@ MATRIX_ROWS = Limit("spark.pairloom.matrixRows", 16_000)
 MATRIX_VALUES = Limit("spark.pairloom.matrixValues", 4_000_000)
 # Entries of one sparse vector that may be packed into a single row.
 PACKED_ENTRIES = Limit("spark.pairloom.packedEntries", 10_000)
+# Rows in one bucket of a stored table that is looked up by key.
+STORED_ROWS = Limit("spark.pairloom.storedRows", 1_000_000)
 # Fixed-width rows that may be broadcast.
 BROADCAST_ROWS = Limit("spark.pairloom.broadcastRows", 500_000)
 
@@ -44,3 +46,9 @@ def cores(frame: DataFrame) -> int:
 def task_count(frame: DataFrame, wanted: float) -> int:
     """``wanted`` tasks, but enough to fill the cluster and few enough to schedule."""
     return min(max(cores(frame), math.ceil(wanted)), MAX_TASKS)
+
+
+def require_convergence(job: str, iterations: int, max_iterations: int) -> None:
+    """Fail if an iterative ``job`` was stopped by its safety limit, not by coming to rest."""
+    if iterations >= max_iterations:
+        raise RuntimeError(f"{job} did not converge in {max_iterations} iterations; allow more")

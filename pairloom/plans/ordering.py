@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pairloom.functions.columns import free_name, require_free
 from pairloom.plans.limits import TASK_ROWS, cores, task_count
 from pairloom.plans.scratch import materialize
 
@@ -27,15 +28,17 @@ def cumulative(
 
     The ``order`` columns must identify a row. A weight of 1 numbers the rows from 1.
     """
-    sliced = _with_slices(rows, order)
-    totals = dict(sliced.groupBy("slice").agg(F.sum(weight)).collect())
+    require_free(rows, name)
+    part = free_name(rows, "slice")
+    sliced = _with_slices(rows, order, part)
+    totals = dict(sliced.groupBy(part).agg(F.sum(weight)).collect())
     per_slice = [totals.get(index, 0) for index in range(max(totals, default=0) + 1)]
     offsets = list(itertools.accumulate(per_slice, initial=0))
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[slice]")
-    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[{part}]")
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # One slice per task. Narrow rows would be merged into few, and are often multiplied next.
-    dealt = sliced.repartitionById(task_count(rows, len(per_slice)), "slice")
-    return dealt.withColumn(name, offset + F.sum(weight).over(so_far)).drop("slice"), offsets[-1]
+    dealt = sliced.repartitionById(task_count(rows, len(per_slice)), part)
+    return dealt.withColumn(name, offset + F.sum(weight).over(so_far)).drop(part), offsets[-1]
 
 
 def running(
@@ -61,27 +64,22 @@ def running(
     if largest <= TASK_ROWS.of(rows):
         return rows.withColumns(within(by))
 
-    sliced = _with_slices(materialize(rows), [by, *order])
-    earlier = Window.partitionBy(by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    part, before = free_name(rows, "slice"), free_name(rows, "carried")
+    sliced = _with_slices(materialize(rows), [by, *order], part)
+    earlier = Window.partitionBy(by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = [aggregate(name).over(earlier).alias(name) for name, aggregate, _, _ in wanted]
     # Only the first group of a slice can have begun earlier, so this has at most MAX_SLICES rows.
     carried = (
-        sliced.groupBy(by, "slice")
+        sliced.groupBy(by, part)
         .agg(*[aggregate(value).alias(name) for name, aggregate, value, _ in wanted])
-        .select(
-            by,
-            "slice",
-            F.count("*").over(earlier).alias("earlier_slices"),
-            F.struct(
-                *[aggregate(name).over(earlier).alias(name) for name, aggregate, _, _ in wanted]
-            ).alias("carried"),
-        )
-        .where("earlier_slices > 0")
+        .select(by, part, F.when(F.count("*").over(earlier) > 0, F.struct(*totals)).alias(before))
+        .where(F.isnotnull(before))
     )
     return (
-        sliced.withColumns(within(by, "slice"))
-        .join(F.broadcast(carried), [by, "slice"], "left")
-        .withColumns({name: merge(name, f"carried.{name}") for name, _, _, merge in wanted})
-        .drop("slice", "earlier_slices", "carried")
+        sliced.withColumns(within(by, part))
+        .join(F.broadcast(carried), [by, part], "left")
+        .withColumns({name: merge(name, f"{before}.{name}") for name, _, _, merge in wanted})
+        .drop(part, before)
     )
 
 
@@ -101,8 +99,8 @@ def _add(own: str, carried: str) -> Column:
     return F.col(own) + F.coalesce(carried, F.lit(0))
 
 
-def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice``, a number that never falls along ``order``."""
+def _with_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the slice as ``name``, a number that never falls along ``order``."""
     count = rows.count()
     slices = min(max(cores(rows), math.ceil(count / TASK_ROWS.of(rows))), MAX_SLICES)
     keys = rows.select(F.struct(*order).alias("key"))
@@ -111,9 +109,9 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     chosen = f"filter(sort_array(collect_list(key)), {evenly})"
     bounds = sample.selectExpr(f"transform({chosen}, key -> to_json(key))").first()[0]
     # A binary search with one projection per level, since Spark generates no code for lambdas.
-    sliced, level_type = rows.withColumn("slice", F.lit(0)), ArrayType(keys.schema["key"].dataType)
+    sliced, level_type = rows.withColumn(name, F.lit(0)), ArrayType(keys.schema["key"].dataType)
     for bit in reversed(range(len(bounds).bit_length())):
         level = ",".join(bounds[2**bit - 1 :: 2 ** (bit + 1)])
-        is_above = F.struct(*order) >= F.get(F.from_json(F.lit(f"[{level}]"), level_type), "slice")
-        sliced = sliced.withColumn("slice", 2 * F.col("slice") + F.when(is_above, 1).otherwise(0))
+        is_above = F.struct(*order) >= F.get(F.from_json(F.lit(f"[{level}]"), level_type), name)
+        sliced = sliced.withColumn(name, 2 * F.col(name) + F.when(is_above, 1).otherwise(0))
     return sliced

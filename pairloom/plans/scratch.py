@@ -7,7 +7,7 @@ measured size to check before it broadcasts anything.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from types import SimpleNamespace
@@ -38,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache
@@ -70,15 +69,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the block, and put back afterwards those that differed."""
+    present = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: old for name, old in present.items() if old != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, old in before.items():
+            if old is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, old)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    return settings_in_force(spark, {SHUFFLE_CLEANUP: "true"})
 
 
 def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:

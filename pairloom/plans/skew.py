@@ -47,7 +47,7 @@ class Tiles:
 class KeyCounts:
     """A stored ``table`` of how many rows (``holders``) hold each value of ``key``.
 
-    ``largest`` is the highest count. The rows that it is joined to need an ``id`` to be salted by.
+    ``largest`` is the highest count.
     """
 
     table: DataFrame
@@ -79,11 +79,10 @@ class KeyCounts:
         table, figures = measure(counts, largest=F.max("holders"))
         return cls(table, key, figures.largest)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "inner", salt_by: str = "id") -> DataFrame:
         """Join ``holders`` to the rows."""
-        return salted_lookup(
-            rows, self.table, [self.key], count="holders", largest=self.largest, how=how
-        )
+        counts = {"count": "holders", "largest": self.largest}
+        return salted_lookup(rows, self.table, [self.key], **counts, salt_by=salt_by, how=how)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose value is not counted here, and the distinct ``id`` of the others."""
@@ -236,19 +235,21 @@ def balanced_lookup(
     *,
     salt_by: str,
     bound: int | None = None,
+    gauge: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """``salted_lookup`` for keys whose counts are unknown; a sample of the rows gauges them.
 
     ``bound`` is a number that the rows of one key do not exceed. Unless it is small, the rows are
-    read twice, so they should be cheap to compute.
+    read twice, so they should be cheap to compute; or ``gauge`` is a table with the same keys.
     """
     limit = TASK_ROWS.of(rows)
     if bound is not None and bound <= limit:
         return rows.join(table, key, how)
     step = max(1.0, limit / SAMPLES_PER_STRIP)
     strips, seen = measure(
-        rows.select(F.xxhash64(key).alias("key_hash"))
+        (rows if gauge is None else gauge)
+        .select(F.xxhash64(key).alias("key_hash"))
         .sample(1 / step, seed=0)
         .groupBy("key_hash")
         .agg(F.ceil(F.count("*") * step / limit).alias("strips_a"), F.lit(1).alias("strips_b"))
