@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import once, side
+from pairloom.functions.columns import once, require_free, side
 from pairloom.operators.records import Records, bucket_members, index_records
 from pairloom.plans.layouts import DEFAULT_GROUPS, Layout, NaiveLayout, layout_for
 from pairloom.plans.limits import TASK_ROWS, TILE_ROWS, cores
@@ -26,15 +26,18 @@ def pair_records(records: Records, layout: Layout) -> DataFrame:
 
     All columns of both records are kept, with the suffixes ``_a`` and ``_b``.
     """
+    rows, restore = _set_aside(records.rows, "pos")
+    records = Records(rows, records.count)
     if isinstance(layout, NaiveLayout):
         # Key (i, j) holds just records i and j. Tiles form it without shuffling a copy per pair.
-        return _pairs_of_one_bucket(records).selectExpr("pos_a AS k1", "pos_b AS k2", "*")
+        return restore(_pairs_of_one_bucket(records).selectExpr("pos_a AS k1", "pos_b AS k2", "*"))
     if layout.replication == 0:
-        return _pairs_of_one_bucket(records).selectExpr("1L AS k1", "1L AS k2", "*")
+        return restore(_pairs_of_one_bucket(records).selectExpr("1L AS k1", "1L AS k2", "*"))
     members = bucket_members(records, layout).withColumn("home", F.expr(layout.is_home))
     bucket_rows = records.count * layout.replication / layout.keys
     pairs = _pairs_in_buckets(members.drop("turn"), ["k1", "k2"], bucket_rows, layout.keys)
-    return pairs.where("cell_a != cell_b OR home_a").drop("cell_a", "cell_b", "home_a", "home_b")
+    owned = pairs.where("cell_a != cell_b OR home_a")
+    return restore(owned.drop("cell_a", "cell_b", "home_a", "home_b"))
 
 
 def all_pairs(
@@ -49,18 +52,20 @@ def all_pairs(
     The ``naive``, ``grouped`` and ``affine`` schemes give the same pairs. ``grid`` is refused.
     The default ``prime`` is the smallest whose buckets fit a task and are enough for all cores.
     """
-    records = index_records(table.withColumnRenamed(id_column, "id"), "id")
+    rows, restore = _set_aside(_with_id(table, id_column), "id")
+    records = index_records(rows, "id")
     if prime is None:
         parts = max(records.count / TASK_ROWS.of(table), math.sqrt(cores(table)))
         prime = prime_at_least(math.ceil(parts))
     layout = layout_for(scheme, records.count, groups, prime)
-    return pair_records(records, layout).drop("pos_a", "pos_b")
+    return restore(pair_records(records, layout).drop("pos_a", "pos_b"))
 
 
 def pairs_within(table: DataFrame, id_column: str, key: str) -> DataFrame:
     """Every pair of rows with the same non-null ``key``. Large groups are cut into tiles."""
-    rows = table.withColumnRenamed(id_column, "id").where(F.col(key).isNotNull())
-    return tile_self(rows, [key]).join(F.expr("id_a < id_b"))
+    rows, restore = _set_aside(_with_id(table, id_column).where(F.isnotnull(key)), "id", key)
+    pairs = tile_self(rows.withColumnRenamed(key, "shared"), ["shared"]).join(F.expr("id_a < id_b"))
+    return restore(pairs).withColumnRenamed("shared", key)
 
 
 def similarity_join(
@@ -89,7 +94,7 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     the partner. A Feistel network shuffles that rectangle, so its first ``count`` cells are a
     sample without repeats, and the other pairs are never listed.
     """
-    rows = table.withColumnRenamed(id_column, "id")
+    rows, restore = _set_aside(_with_id(table, id_column), "id")
     records = index_records(rows.select("id"), "id")
     seats, distances = max(1, records.count - 1 + records.count % 2), max(1, records.count // 2)
     cells = table.sparkSession.range(min(count, math.comb(records.count, 2))).selectExpr(
@@ -108,7 +113,19 @@ def sample_pairs(table: DataFrame, id_column: str, count: int, seed: int = 42) -
     ends = positions.selectExpr("explode(array(pos_a, pos_b)) AS pos")
     drawn = materialize(rows.join(materialize(records.rows.join(ends, "pos", "left_semi")), "id"))
     pairs = positions.join(side(drawn, "a"), "pos_a").join(side(drawn, "b"), "pos_b")
-    return pairs.drop("pos_a", "pos_b")
+    return restore(pairs.drop("pos_a", "pos_b"))
+
+
+def _with_id(table: DataFrame, id_column: str) -> DataFrame:
+    require_free(table.drop(id_column), "id")
+    return table.withColumnRenamed(id_column, "id")
+
+
+def _set_aside(table: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Give all but the ``used`` columns names that no step has, and a way back for both sides."""
+    names = [name if name in used else f"carried{n}" for n, name in enumerate(table.columns)]
+    own = {f"{new}_{end}": f"{old}_{end}" for new, old in zip(names, table.columns) for end in "ab"}
+    return table.toDF(*names), lambda pairs: pairs.toDF(*[own.get(n, n) for n in pairs.columns])
 
 
 def _pairs_of_one_bucket(records: Records) -> DataFrame:

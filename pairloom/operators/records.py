@@ -1,4 +1,7 @@
-"""Numbering records, copying them to the keys of a layout, and gathering the copies."""
+"""Numbering records, copying them to the keys of a layout, and gathering the copies.
+
+The caller's columns are kept. A table that already has a column that a function adds is refused.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.columns import free_name, require_free
 from pairloom.plans.layouts import DEFAULT_GROUPS, GroupedLayout, Layout, layout_for
 from pairloom.plans.limits import TILE_ROWS, task_count
 from pairloom.plans.ordering import cumulative
@@ -27,12 +31,14 @@ def index_records(table: DataFrame, *key: str) -> Records:
 
 def canonical_pairs(table: DataFrame, a: str, b: str) -> DataFrame:
     """Add ``k1 < k2``, the two ids in order. Rows with a null or twice the same id are dropped."""
+    require_free(table, "k1", "k2")
     different = table.where(F.col(a) != F.col(b))
     return different.withColumns({"k1": F.least(a, b), "k2": F.greatest(a, b)})
 
 
 def assign_groups(records: Records, groups: int = DEFAULT_GROUPS) -> DataFrame:
     """Add ``grp``, which cuts the records into ``groups`` runs of equal length."""
+    require_free(records.rows, "grp")
     return records.rows.withColumn("grp", F.expr(GroupedLayout(records.count, groups).cell))
 
 
@@ -41,6 +47,7 @@ def assign_grid(records: Records, prime: int | None = None) -> DataFrame:
 
     Raises ``NoFittingPrime`` if no prime is given and none fits the record count.
     """
+    require_free(records.rows, "prime", "grid_row", "grid_col")
     prime = layout_for("grid", records.count, prime=prime).prime
     return records.rows.selectExpr(
         "*", f"{prime}L AS prime", f"pos div {prime} AS grid_row", f"pos % {prime} AS grid_col"
@@ -54,14 +61,17 @@ def balance_groups(
 
     A group exceeds its even share by less than the weight of its last row. Weights are positive.
     """
-    rows, total = cumulative(table, [key], F.col(weight), "weight_so_far")
+    require_free(table, "grp")
+    so_far = free_name(table, "weight_so_far")
+    rows, total = cumulative(table, [key], F.col(weight), so_far)
     share = GroupedLayout(total, groups).group_size
-    group = F.expr(f"(weight_so_far - `{weight}`) div {share} + 1")
-    return rows.withColumn("grp", group).drop("weight_so_far")
+    group = F.expr(f"({so_far} - `{weight}`) div {share} + 1")
+    return rows.withColumn("grp", group).drop(so_far)
 
 
 def replicate(records: Records, layout: Layout) -> DataFrame:
     """One row per copy: the record's columns, its ``cell`` and ``turn``, and the key ``k1, k2``."""
+    require_free(records.rows, "k1", "k2", "cell", "turn")
     return replicate_cells(records.rows.withColumn("cell", F.expr(layout.cell)), layout)
 
 
@@ -76,12 +86,13 @@ def replicate_cells(rows: DataFrame, layout: Layout, turns: range | None = None)
     else:
         # Many copies are made in two steps, so that no row or task has to hold all of a record's.
         tasks = task_count(rows, layout.records * len(turns) / ROWS_PER_TASK)
-        last_turn = f"least(first_turn + {step}, {turns.stop}) - 1"
+        first = free_name(rows, "first_turn")
+        last_turn = f"least({first} + {step}, {turns.stop}) - 1"
         copies = (
-            rows.selectExpr("*", f"explode(sequence({bounds}, {step}L)) AS first_turn")
-            .repartition(tasks, "cell", "first_turn")
-            .selectExpr("*", f"explode(sequence(first_turn, {last_turn})) AS turn")
-            .drop("first_turn")
+            rows.selectExpr("*", f"explode(sequence({bounds}, {step}L)) AS {first}")
+            .repartition(tasks, "cell", first)
+            .selectExpr("*", f"explode(sequence({first}, {last_turn})) AS turn")
+            .drop(first)
         )
     k1, k2 = layout.key
     return copies.selectExpr(f"{k1} AS k1", f"{k2} AS k2", "*")
@@ -89,6 +100,7 @@ def replicate_cells(rows: DataFrame, layout: Layout, turns: range | None = None)
 
 def bucket_members(records: Records, layout: Layout) -> DataFrame:
     """One row per copy, with its ``slot`` in its key's bucket and the ``bucket_size``."""
+    require_free(records.rows, "slot", "bucket_size")
     return replicate(records, layout).selectExpr(
         "*", f"{layout.slot} AS slot", f"{layout.bucket_size} AS bucket_size"
     )
@@ -105,9 +117,10 @@ def gather(
     if page_rows < 1:
         raise ValueError(f"a page needs at least one row, got {page_rows}")
     page = F.expr(f"(slot - 1) div {page_rows}").alias("page")
-    entry = F.struct("slot", F.struct(*columns).alias("member"))
+    packed = records.rows.select("pos", F.struct(*columns).alias("member"))
+    entry = F.struct("slot", "member")
     return (
-        bucket_members(records, layout)
+        bucket_members(Records(packed, records.count), layout)
         .groupBy("k1", "k2", "bucket_size", page)
         .agg(F.sort_array(F.collect_list(entry))["member"].alias("members"))
     )

@@ -7,10 +7,16 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
-from pairloom.operators.layout_reports import layout_figures, pair_coverage, weigh_records
+from pairloom.operators.layout_reports import (
+    communication_cost,
+    layout_figures,
+    pair_coverage,
+    weigh_records,
+)
 from pairloom.operators.pairs import (
     all_pairs,
     pair_records,
@@ -18,7 +24,13 @@ from pairloom.operators.pairs import (
     sample_pairs,
     similarity_join,
 )
-from pairloom.operators.records import Records, assign_groups, bucket_members, gather
+from pairloom.operators.records import (
+    Records,
+    assign_groups,
+    bucket_members,
+    gather,
+    index_records,
+)
 from pairloom.plans.layouts import layout_for
 from pairloom.plans.primes import NoFittingPrime, fitting_prime, prime_at_least
 from pairloom.sources.synthetic import synthetic_records
@@ -200,3 +212,39 @@ def test_random_rows_depend_on_the_seed_alone(spark):
     assert pairs(1, 1) == pairs(1, 7) != pairs(2, 1)
     assert records(1, 3) == records(1, 40) != records(2, 3)
     assert {len(payload) for _, payload in records(1, 3)} == {5_000}
+
+
+def test_a_count_beyond_64_bits_is_reported_or_given_as_a_decimal(spark):
+    table, groups = spark.range(3).selectExpr("'abcd' AS payload"), 2**62
+    with pytest.raises(SparkRuntimeException, match="overflows 64 bits"):
+        communication_cost(table, "payload", groups).collect()
+    costs = communication_cost(table, "payload", groups, decimals=True).where("scheme = 'grouped'")
+    assert costs.first().cost_bytes == 3 * (4 + 12) * (groups - 1)
+
+
+@pytest.mark.parametrize(
+    "pairing",
+    [
+        lambda table: all_pairs(table, "n", "naive"),
+        lambda table: all_pairs(table, "n", "grouped", groups=3),
+        lambda table: all_pairs(table, "n", "affine"),
+        lambda table: sample_pairs(table, "n", 100),
+        lambda table: pairs_within(table.withColumn("batch", F.lit(1)), "n", "batch"),
+    ],
+    ids=["naive", "grouped", "affine", "sample", "within"],
+)
+def test_pairs_keep_columns_that_are_named_like_helper_columns(tight, pairing):
+    names = ["cell", "slice", "pos", "turn", "slot", "home", "k1", "strip", "strips"]
+    table = tight.range(9).selectExpr("id AS n", *[f"'{name}' || id AS {name}" for name in names])
+    found = pairing(table).select(*[f"{name}_{end}" for end in "ab" for name in names])
+    pairs = itertools.combinations(range(9), 2)
+    assert_same_rows(found, [tuple(f"{name}{n}" for n in ends for name in names) for ends in pairs])
+
+
+def test_numbering_keeps_other_columns_and_refuses_to_replace_one(spark):
+    table = spark.range(2).selectExpr("id", "'mine' AS slice")
+    assert_same_rows(index_records(table, "id").rows, [(0, "mine", 1), (1, "mine", 2)])
+    with pytest.raises(ValueError, match="pos"):
+        index_records(table.withColumnRenamed("slice", "pos"), "id")
+    with pytest.raises(ValueError, match="id"):
+        all_pairs(table, "slice")
