@@ -5,14 +5,13 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.jobs import matching
 from pairloom.jobs.match_store import MatchStore
-from pairloom.jobs.pairing import run_pairing
+from pairloom.jobs.pairing import run_pairing, time_layouts
 from pairloom.jobs.resumable import ResumableMatch
 from pairloom.operators.features import sets_of, vectors_of
-from pairloom.operators.records import gather
 from pairloom.plans.layouts import DEFAULT_GROUPS, SCHEMES
 from pairloom.queries.catalogue import all_queries
 from pairloom.session import build_session
@@ -54,15 +53,18 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    sub = command("pair", _pair)
-    sub.add_argument("scheme", choices=SCHEMES)
-    sub.add_argument("size", nargs="?", type=int, default=DEFAULT_RECORD_SIZE, help="characters")
-    sub.add_argument("count", nargs="?", type=int, default=DEFAULT_RECORD_COUNT, help="records")
-    sub.add_argument("--groups", type=int, default=DEFAULT_GROUPS)
-    sub.add_argument("--prime", type=int, help="by default the largest whose square divides count")
-    sub.add_argument("--seed", type=int, default=42)
-    sub.add_argument("--records", help="Parquet table of record_id and payload to use instead")
-    sub.add_argument("--buckets", help="new folder for the gathered buckets")
+    pair, compare = command("pair", _pair), command("compare", _compare)
+    pair.add_argument("scheme", choices=SCHEMES)
+    pair.add_argument("--buckets", help="new folder for the gathered buckets")
+    compare.add_argument("--schemes", nargs="+", choices=SCHEMES, default=SCHEMES)
+    for sub in (pair, compare):
+        sub.add_argument("size", nargs="?", type=int, default=DEFAULT_RECORD_SIZE, help="letters")
+        sub.add_argument("count", nargs="?", type=int, default=DEFAULT_RECORD_COUNT, help="records")
+        sub.add_argument("group_count", nargs="?", type=int, default=DEFAULT_GROUPS, help="groups")
+        sub.add_argument("--groups", type=int, help="the group count, by name")
+        sub.add_argument("--prime", type=int, help="else the largest whose square divides count")
+        sub.add_argument("--seed", type=int, default=42)
+        sub.add_argument("--records", help="Parquet table of record_id and payload to use instead")
 
     sets = command("match-sets", _match_sets, "input", "output")
     vectors = command("match-vectors", _match_vectors, "input", "output")
@@ -100,7 +102,6 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--against", help="Parquet table of saved searches, or the catalog")
     sub.add_argument("--threshold", type=float, default=0.8)
     sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--disorder", help="forget change ids after this long, such as '7 days'")
     sub.add_argument("--every", help="such as '1 minute'; by default stop when the input runs dry")
 
     sub = command("query", _query)
@@ -112,14 +113,26 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _pair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy records to the keys of a layout, gather them, and report the cost."""
-    if args.records:
-        table = spark.read.parquet(args.records).select("record_id", "payload")
-    else:
-        table = synthetic_records(spark, args.count, args.size, args.seed)
-    run = run_pairing(table, args.scheme, args.groups, args.prime)
+    run = run_pairing(_records(spark, args), args.scheme, _groups(args), args.prime)
     print(run.describe())
     if args.buckets:
-        gather(run.records, run.layout, ["id", "payload"]).write.parquet(args.buckets)
+        print(f"gather_ms: {run.write_buckets(args.buckets) * 1000:.0f}")
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Time layouts as they move every payload of the same records, and report what arrived."""
+    for delivery in time_layouts(_records(spark, args), args.schemes, _groups(args), args.prime):
+        print(delivery.describe())
+
+
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.records:
+        return spark.read.parquet(args.records).select("record_id", "payload")
+    return synthetic_records(spark, args.count, args.size, args.seed)
+
+
+def _groups(args: argparse.Namespace) -> int:
+    return args.group_count if args.groups is None else args.groups
 
 
 def _match_sets(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -179,16 +192,16 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     match args.job:
         case "watch":
             searches = sets_of(spark.read.parquet(args.against), "watch_id", "tokens", "min_score")
-            return WatchAlerts(searches, args.output, args.disorder)
+            return WatchAlerts(searches, args.output)
         case "catalog":
             catalog = sets_of(spark.read.parquet(args.against), "item_id", "tokens")
-            return CatalogMatches(catalog, args.output, args.threshold, args.disorder)
+            return CatalogMatches(catalog, args.output, args.threshold)
         case "window":
             return WindowMatches(spark, args.output, args.threshold)
         case "match-table":
             return LiveMatchTable(spark, args.output, args.threshold)
         case "reducer-load":
-            return DailyReducerLoad(spark, args.output, disorder=args.disorder)
+            return DailyReducerLoad(spark, args.output)
         case _:
             return LiveSparseVectors(spark, args.output)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
 from pairloom.functions.text import byte_length
-from pairloom.jobs.pairing import PairingRun, run_pairing
+from pairloom.jobs.pairing import PairingRun, run_pairing, time_layouts
 from pairloom.operators import layout_reports, pairs, records
 from pairloom.plans.layouts import DEFAULT_PRIME, SCHEMES, TAGGED_OVERHEAD, layout_for
 from pairloom.plans.primes import NoFittingPrime
@@ -377,6 +377,42 @@ AFFINE_PAIRING_JOB_SQL = f"""
     FROM chosen, ({_costs_sql("copies", "payload_records", 12)}) costs"""
 
 
+TIMED_SCHEMES = {"pilot_records": SCHEMES, "payload_records": SCHEMES[1:]}
+
+
+def layout_timing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Move every payload under each scheme, log the times, and report what arrived."""
+    rows = []
+    for table, schemes in TIMED_SCHEMES.items():
+        for delivery in time_layouts(payloads(spark, folder, table), schemes):
+            log.info("%s, %s", table, delivery.describe())
+            rows.append((table, delivery.scheme, *delivery.arrived))
+    schema = (
+        "table_name string, scheme string, map_rows bigint, reducers bigint,"
+        " received_bytes bigint, distinct_payloads bigint"
+    )
+    return spark.createDataFrame(rows, schema).where("map_rows > 0")
+
+
+def _timed_copies_sql(scheme: str, table: str) -> str:
+    prime = _FITTING_PRIME.replace("payload_records", table)
+    sizes = {"grid": prime, "affine": f"coalesce({prime}, 5)"}
+    return _copies_sql(scheme, table, sizes.get(scheme))
+
+
+LAYOUT_TIMING_JOB_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{scheme}' AS scheme, sum(copies)::BIGINT AS map_rows,
+           count(*) AS reducers, sum(bytes)::BIGINT AS received_bytes,
+           sum(different)::BIGINT AS distinct_payloads
+    FROM (SELECT count(*) AS copies, sum(bytes) AS bytes, count(DISTINCT payload) AS different
+          FROM {_timed_copies_sql(scheme, table)} WHERE k1 IS NOT NULL GROUP BY k1, k2)
+    HAVING count(*) > 0"""
+    for table, schemes in TIMED_SCHEMES.items()
+    for scheme in schemes
+)
+
+
 def phase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the layout of 30 groups after copying and after gathering, counted one by one."""
     return layout_reports.phase_counts(replicate_grouped(spark, folder))
