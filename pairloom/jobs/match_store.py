@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from pairloom.functions.columns import side
 from pairloom.functions.scores import as_set, require_share
 from pairloom.operators.changes import winning_changes
-from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
+from pairloom.operators.prefixes import (
+    COUNT_SCHEMA,
+    POSTING_SCHEMA,
+    TokenOrder,
+    candidates,
+    token_hashes,
+)
 from pairloom.operators.set_joins import jaccard_join, score_against
 from pairloom.plans.scratch import materialize, measure, scratch_scope
 from pairloom.sources.folders import Folder
@@ -22,9 +28,9 @@ ITEM_SCHEMA = (
 class MatchStore:
     """The tables ``items`` and ``matches`` in one folder, which advance in the same versions.
 
-    Items are stored with their postings, so a batch prepares only its own sets and looks them up in
-    a scan of the rest. Deleted items stay as rows that are not ``live``, so that a late, older
-    upsert cannot revive them. The token order is learned again with each snapshot of the items.
+    Items are stored in buckets by id and their postings in buckets by token, so a batch reads only
+    the buckets that it touches. Deleted items stay as rows that are not ``live``, so that a late,
+    older upsert cannot revive them. The token order is learned again with each snapshot.
 
     Items are written first. If a run stops in between, the next one derives the missing matches.
     """
@@ -36,7 +42,8 @@ class MatchStore:
         self._spark, self._threshold = spark, threshold
         root = Folder(spark, folder)
         pin_settings(root, {"threshold": threshold})
-        self._orders = Parts(root / "token_order", COUNT_SCHEMA)
+        self._orders = Parts(root / "token_order", COUNT_SCHEMA, "token_hash")
+        self._index = _Postings(root / "postings", f"id bigint, {POSTING_SCHEMA}", ["token_hash"])
         self.items = KeyedTable(root / "items", ITEM_SCHEMA, ["id"], None, versions_per_snapshot)
         self.matches = KeyedTable(
             root / "matches", MATCH_SCHEMA, ["id_a", "id_b"], "score", versions_per_snapshot
@@ -71,7 +78,7 @@ class MatchStore:
 
     def _merge_items(self, version: int, winners: DataFrame) -> None:
         outdated = (
-            side(self.items.read(), "a", "id")
+            side(self.items.read(winners), "a", "id")
             .join(side(winners, "b", "id"), "id")
             .where("(changed_at_a, change_id_a) >= (changed_at_b, change_id_b)")
         )
@@ -85,37 +92,55 @@ class MatchStore:
         self.items.snapshots.add(version, lambda: self._with_postings(items, version))
 
     def _with_postings(self, items: DataFrame, snapshot: int) -> DataFrame:
-        order = TokenOrder.read(self._orders.read([snapshot]))
+        order = TokenOrder.read(self._orders.read([snapshot], keys=token_hashes(items)))
         postings = order.postings(items, self._threshold, counted=False)
         packed = F.collect_list(F.struct(*postings.drop("id", "holders").columns)).alias("postings")
         return items.join(postings.groupBy("id").agg(packed), "id", "left")
 
     def _catch_up(self) -> int:
-        """Bring the matches to the version of the items, and return it."""
+        """Bring the index and the matches to the version of the items, and return it."""
         version = self.items.version()
         if self.matches.version() == version:
             return version
         if version == 0:
             sets = self.items.read().where(F.array_size("tokens") > 0).select("id", "tokens")
             self.matches.snapshots.add(0, lambda: jaccard_join(sets, self._threshold))
-        else:
-            self.matches.merge(version, lambda: self._match_changes(version))
+            return version
+        snapshot = self.items.snapshots.numbers()[-1]
+        snapshots = self.items.snapshots
+        self._index.snapshots.add(snapshot, lambda: _postings(snapshots.read([snapshot])))
+        self._index.changes.add(version, lambda: _postings(self.items.changes.read([version])))
+        self.matches.merge(version, lambda: self._match_changes(version))
         return version
 
     def _match_changes(self, version: int) -> DataFrame:
-        """The matches of the changed items, and with a null score those that they have lost."""
-        changed, items = self.items.changes.read([version]), self.items.read()
-        probes, stored = (rows.selectExpr("id", "inline(postings)") for rows in (changed, items))
-        found = candidates(probes, stored, "id_a != id_b", left_rows=probes.count())
-        fresh = (
-            score_against(found, changed.select("id", "tokens"), items.select("id", "tokens"))
-            .where(F.col("score") >= self._threshold)
-            .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "score")
+        """The matches of the changed items, and with a null score those that they may have lost.
+
+        The lost ones are among the candidates of the items' former sets, so no match is read.
+        """
+        changed = self.items.changes.read([version])
+        former = self.items.read(changed, before=version).join(changed, "id", "left_semi")
+        probes, size = measure(_postings(changed.unionByName(former)))
+        found = materialize(
+            candidates(probes, self._index.read(probes), "id_a != id_b", left_rows=size.rows)
         )
-        stale = (
-            self.matches.read()
-            .selectExpr("id_a", "id_b", "explode(array(id_a, id_b)) AS id")
-            .join(changed, "id", "left_semi")
-            .selectExpr("id_a", "id_b", "double(NULL)")
+        partners = self.items.read(found.selectExpr("id_b AS id"))
+        usable = ("id", "nullif(tokens, array()) AS tokens")
+        sets = changed.selectExpr(*usable), partners.selectExpr(*usable)
+        ends = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
+        return (
+            score_against(found, *sets)
+            .groupBy(*ends)
+            .agg(F.max(F.when(F.col("score") >= self._threshold, F.col("score"))).alias("score"))
         )
-        return fresh.union(stale).groupBy("id_a", "id_b").agg(F.max("score").alias("score"))
+
+
+class _Postings(KeyedTable):
+    """Postings by token. Outdated ones stay until the next snapshot; they only add candidates."""
+
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return base.unionByName(changes.drop("part"))
+
+
+def _postings(items: DataFrame) -> DataFrame:
+    return items.selectExpr("id", "inline(postings)")

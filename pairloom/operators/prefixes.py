@@ -37,7 +37,7 @@ class TokenOrder:
     @classmethod
     def learn(cls, sets: DataFrame) -> "TokenOrder":
         """The order of the tokens of ``sets``."""
-        return cls(KeyCounts.of(_token_hashes(sets), "token_hash"))
+        return cls(KeyCounts.of(token_hashes(sets), "token_hash"))
 
     @classmethod
     def read(cls, table: DataFrame) -> "TokenOrder":
@@ -57,7 +57,7 @@ class TokenOrder:
         ``counted`` says that the order was learned from all the sets that will be joined. Then a
         token without a count is in one set only and is skipped; otherwise it is taken as rarest.
         """
-        tokens = _token_hashes(
+        tokens = token_hashes(
             sets,
             "id",
             *keep,
@@ -103,16 +103,20 @@ def candidates(
 
 
 def self_candidates(
-    postings: DataFrame, rows: int | None = None, overlap: str = JACCARD_OVERLAP
+    postings: DataFrame,
+    rows: int | None = None,
+    overlap: str = JACCARD_OVERLAP,
+    condition: str = "true",
 ) -> DataFrame:
     """The pairs ``id_a < id_b`` in a table of ``rows`` postings that could reach their score."""
     # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
     smaller = postings.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
-    ordered = "size_a < size_b OR (size_a = size_b AND id_a < id_b)"
+    ordered = f"(size_a < size_b OR (size_a = size_b AND id_a < id_b)) AND ({condition})"
     found = candidates(smaller, postings, ordered, overlap=overlap, left_rows=rows)
     return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
 
 
-def _token_hashes(sets: DataFrame, *keep: Column | str) -> DataFrame:
+def token_hashes(sets: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row for each token of the sets: the ``keep`` columns and its ``token_hash``."""
     exploded = sets.select(*keep, "tokens").selectExpr("*", "explode(tokens) AS token")
     return exploded.selectExpr("* EXCEPT (tokens, token)", "xxhash64(token) AS token_hash")

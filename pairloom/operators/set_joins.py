@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import WORD_BITS, word_of_bits
-from pairloom.functions.columns import once, side, type_of, with_both_sides
+from pairloom.functions.columns import checked_long, once, side, type_of, wide
 from pairloom.functions.scores import require_reachable, require_share, share_or, shared_count
-from pairloom.operators.duplicates import LINK, CrossMatches, Duplicates, MatchGraph, collapse
+from pairloom.operators.duplicates import (
+    LINK,
+    CrossMatches,
+    Duplicates,
+    MatchGraph,
+    collapse,
+    with_leaders,
+)
 from pairloom.operators.pairs import all_pairs
 from pairloom.operators.prefixes import IN_PREFIX, TokenOrder, candidates, self_candidates
 from pairloom.operators.records import index_records
@@ -29,6 +36,11 @@ def score_sets(pairs: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "shared / (size(tokens_a) + size(tokens_b) - shared) AS score")
 
 
+def matching_links(found: DataFrame, groups: Duplicates, threshold: float) -> DataFrame:
+    """The links between those candidate leaders whose Jaccard score reaches ``threshold``."""
+    return score_sets(with_leaders(found, groups)).where(F.col("score") >= threshold).select(*LINK)
+
+
 def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> DataFrame:
     """Score candidates from a small ``batch`` (``id_a``) and a large ``standing`` table (``id_b``).
 
@@ -80,7 +92,7 @@ def jaccard_between(left: DataFrame, right: DataFrame, threshold: float) -> Cros
     order = TokenOrder.learn(DataFrame.union(*[one.leaders.select("tokens") for one in sides]))
     a, b = (prepare_groups(groups, order, threshold) for groups in sides)
     found = candidates(a.postings, b.postings, left_rows=a.even_rows)
-    scored = score_sets(with_both_sides(found, a.groups.leaders, b.groups.leaders))
+    scored = score_sets(with_leaders(found, a.groups, b.groups))
     return CrossMatches(a.groups, b.groups, scored.where(F.col("score") >= threshold).select(*LINK))
 
 
@@ -101,7 +113,7 @@ def jaccard_join_within(
     )
     postings, rows = store_for_join(TokenOrder.learn(tagged).postings(tagged, F.col("min_score")))
     links = (
-        score_sets(with_both_sides(self_candidates(postings, rows), groups.leaders))
+        score_sets(with_leaders(self_candidates(postings, rows), groups))
         .where(F.expr("score >= min_score_a") & (F.col(f"{scope}_a") == F.col(f"{scope}_b")))
         .select(F.col(f"{scope}_a").alias(scope), *LINK)
     )
@@ -118,7 +130,7 @@ def containment_join(sets: DataFrame, threshold: float) -> DataFrame:
     inner, overlap = outer.where(IN_PREFIX), "min_score_a * size_a"
     found = candidates(inner, outer, "id_a != id_b", overlap=overlap, left_rows=rows)
     share = shared_count("tokens_a", "tokens_b") / F.size("tokens_a")
-    scored = with_both_sides(found, groups.leaders).withColumn("score", once(share))
+    scored = with_leaders(found, groups).withColumn("score", once(share))
     links = MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK)).with_loops()
     pairs = CrossMatches(groups, groups, links).pairs().where("id_a != id_b")
     return pairs.toDF("inner_id", "outer_id", "score")
@@ -152,43 +164,15 @@ def top_pairs(sets: DataFrame, count: int) -> DataFrame:
 def token_dictionary(sets: DataFrame) -> DataFrame:
     """Every token, numbered from rarest to commonest, with the sets and pairs that hold it."""
     counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    return index_records(materialize(counts), "count", "token").rows.selectExpr(
+    pairs = F.floor(wide("count") * (F.col("count") - 1) / 2)
+    return index_records(materialize(counts), "count", "token").rows.select(
         "token",
-        "pos AS token_id",
-        "count AS item_count",
-        "try_multiply(count, count - 1) div 2 AS pair_count",
+        F.col("pos").alias("token_id"),
+        F.col("count").alias("item_count"),
+        checked_long(pairs, "pair_count").alias("pair_count"),
     )
 
 
-class SetIndex:
-    """A standing collection of sets, prepared once, that batches of sets are matched against."""
-
-    def __init__(self, sets: DataFrame, threshold: float) -> None:
-        require_share(threshold)
-        self._threshold = threshold
-        self._groups = collapse(sets, ["tokens"]).materialized()
-        self._order = TokenOrder.learn(self._groups.leaders)
-        self._postings = materialize(self._postings_of(self._groups.leaders))
-
-    def match(self, batch: DataFrame, *keep: str) -> DataFrame:
-        """The ``score`` of each set ``id_a`` of the batch with each similar standing set ``id_b``.
-
-        The batch's ``keep`` columns come along. A small batch only scans the index.
-        """
-        postings, size = measure(self._postings_of(batch))
-        found = candidates(postings, self._postings, left_rows=size.rows)
-        kept = [F.col(f"{name}_a").alias(name) for name in keep]
-        links = (
-            score_against(found, batch, self._groups.leaders)
-            .where(F.col("score") >= self._threshold)
-            .select("id_a", "id_b", "members_b", "score", *kept)
-        )
-        return self._groups.widen(links, "id_b", "members_b").drop("members_b")
-
-    def _postings_of(self, sets: DataFrame) -> DataFrame:
-        return self._order.postings(sets, self._threshold, counted=False)
-
-
 def _with_common_bits(sets: DataFrame) -> DataFrame:
     """Each set as one bit for each of the commonest tokens, and the ``rest`` with hashed bits."""
     counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
@@ -209,5 +193,4 @@ def _with_common_bits(sets: DataFrame) -> DataFrame:
 def _graph_at(groups: Duplicates, order: TokenOrder, threshold: float) -> MatchGraph:
     prepared = prepare_groups(groups, order, threshold)
     found = self_candidates(prepared.postings, prepared.even_rows)
-    scored = score_sets(with_both_sides(found, prepared.groups.leaders))
-    return MatchGraph(prepared.groups, scored.where(F.col("score") >= threshold).select(*LINK))
+    return MatchGraph(prepared.groups, matching_links(found, prepared.groups, threshold))

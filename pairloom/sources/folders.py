@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
-import re
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,22 +32,13 @@ class Folder:
         """Whether anything is stored at the path."""
         return self.file_system.exists(self.hadoop_path)
 
-    def numbers(self, prefix: str) -> list[int]:
-        """The numbers, in order, of the entries that are named ``prefix`` plus a number."""
-        if not self.exists():
-            return []
-        # Fetched as one text: a call per entry would slow a stream that has stored many parts.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}([0-9]+)[,}}]", listing)))
+    def matches(self) -> Sequence:
+        """Hadoop's status of each file or folder that the path, taken as a pattern, names."""
+        return self.file_system.globStatus(self.hadoop_path) or ()
 
     def size(self) -> int:
-        """The bytes of all files that the path, which may be a pattern, names."""
-        entries = self.file_system.globStatus(self.hadoop_path)
-        if not entries:
-            raise FileNotFoundError(f"there is nothing at {self.path}")
-        return sum(self.file_system.getContentSummary(one.getPath()).getLength() for one in entries)
+        """The bytes of the file at the path."""
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
 
     def read_text(self) -> str:
         """The content of a small text file."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.features import sets_of, sum_entries
 from pairloom.plans.scratch import materialize
+from pairloom.sources.folders import Folder
 
 LINE_FORMATS = ("text", "parquet")
 LINE_SCHEMA = "file_name string, line_text string"
@@ -30,6 +31,8 @@ class Parsed:
 
 def read_lines(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
     """``file_name`` and ``line_text``, from a folder of text files or of Parquet files of lines."""
+    if not Folder(spark, path).matches():
+        raise FileNotFoundError(f"there is nothing at {path}")
     if file_format == "text":
         lines = spark.read.schema("line_text string").text(path)
         return lines.select("_metadata.file_name", "line_text")
@@ -63,7 +66,7 @@ def _validate(lines: DataFrame, pieces_are_valid: Column) -> tuple[DataFrame, Da
     """The accepted ``id`` and ``line_text``, one row per id, and the rejected lines."""
     well_formed = F.col("line_text").rlike(LINE) & pieces_are_valid
     number = F.substring_index("line_text", "\t", 1).try_cast("long")
-    numbered = lines.withColumn("id", F.when(well_formed, number))
+    numbered = materialize(lines.withColumn("id", F.when(well_formed, number)))
     # An id's lines are all the same exactly if the least equals the greatest.
     per_id = materialize(
         numbered.where("id IS NOT NULL")

@@ -15,6 +15,7 @@ TIGHT_LIMITS = {
     limits.TASK_ROWS: 9,
     limits.MATRIX_ROWS: 40,
     limits.PACKED_ENTRIES: 5,
+    limits.STORED_ROWS: 150,
     limits.BROADCAST_ROWS: 1,
 }
 
@@ -48,4 +49,6 @@ def tight(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

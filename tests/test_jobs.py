@@ -11,8 +11,11 @@ from pairloom.jobs import matching
 from pairloom.jobs.match_store import MatchStore
 from pairloom.jobs.resumable import ResumableMatch
 from pairloom.operators.matrix_joins import matrix_cosine_join
+from pairloom.plans.limits import STORED_ROWS
 from pairloom.queries.catalogue import all_queries
+from pairloom.sources.folders import Folder
 from pairloom.sources.sinks import FORMATS
+from pairloom.sources.store import Parts
 from pairloom.streaming.feeds import CHANGES
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import Stopped, stopping_before
@@ -91,6 +94,47 @@ def test_a_stopped_file_job_finishes_when_rerun_and_then_stays_as_it_is(spark, t
         matching.match_set_files(spark, source, str(output))
 
 
+def test_a_rerun_notices_an_edit_of_equal_length(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.txt": "1\ta\n2\ta\n3\tb\n"})
+    matching.match_set_files(spark, source, str(tmp_path / "out"))
+    (tmp_path / "in" / "a.txt").write_text("1\ta\n2\tb\n3\tb\n")
+    with pytest.raises(ValueError, match="input_digest"):
+        matching.match_set_files(spark, source, str(tmp_path / "out"))
+
+
+def test_a_half_copied_part_is_ignored_and_written_again(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "part=0"))
+    table = Parts(Folder(spark, str(tmp_path)), "id bigint")
+    assert table.numbers() == [] and table.read().count() == 0
+    table.add(0, lambda: spark.range(5))
+    assert table.numbers() == [0] and table.read().count() == 5
+
+
+def test_a_one_item_batch_reads_only_its_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STORED_ROWS.setting, "40")
+    store = MatchStore(session, str(tmp_path), 0.8)
+    twins = session.range(400).selectExpr("id", "array(chr(48 + id div 2)) AS tokens")
+    store.load(twins, "id", "tokens")
+    store.apply(changes(session, (1, 399, 2, "")))
+
+    needed = {"items": "id < 4", "postings": "id < 4", "matches": "false"}
+    hidden = {}
+    for table, condition in needed.items():
+        part = tmp_path / table / "snapshots" / "part=0"
+        rows = session.read.parquet(str(part)).where(condition).select("bucket")
+        used = {f"bucket={bucket}" for (bucket,) in rows_of(rows)}
+        hidden |= {f: f.read_bytes() for f in stored_files(part) if f.parent.name not in used}
+    assert len(hidden) > 25
+    for file, content in hidden.items():
+        file.write_bytes(bytes(len(content)))
+    store.apply(changes(session, (2, 0, 3, "1")))
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    expected = [(0, 2, 1.0), (0, 3, 1.0), (2, 3, 1.0)]
+    assert_same_rows(store.matches.read().where("id_a < 4"), expected)
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_the_format_changes_neither_rows_nor_types(vectors, tmp_path, file_format):
     stored = matching.match_dense(vectors, "id", "vector", 2, f"{tmp_path}/out", 0.99, file_format)
@@ -147,16 +191,25 @@ def test_a_match_store_survives_stops_repeats_and_late_changes(spark, tmp_path):
     assert_same_rows(store().matches.read(), [(1, 2, 1.0), (1, 3, 0.8), (2, 3, 0.8)])
 
 
-def test_a_pairing_run_reports_costs_samples_and_time(spark, tmp_path, capsys):
+@pytest.mark.parametrize("groups", [["6"], ["--groups", "6"]])
+def test_a_pairing_run_reports_costs_samples_and_time(spark, tmp_path, capsys, groups):
     buckets = str(tmp_path / "buckets")
-    assert main(["pair", "grouped", "10", "60", "--groups", "6", "--buckets", buckets], spark) == 0
+    assert main(["pair", "grouped", "10", "60", *groups, "--buckets", buckets], spark) == 0
     report = capsys.readouterr().out
-    for line in ("map_rows: 300", "reducers: 15", "cost_bytes: 6600", "elapsed_ms"):
+    for line in ("map_rows: 300", "reducers: 15", "cost_bytes: 6600", "elapsed_ms", "gather_ms"):
         assert line in report
     assert report.count(" <- ") == report.count(" holds 20: ") == 5
     assert [len(row.members) for row in spark.read.parquet(buckets).collect()] == [20] * 15
 
 
+def test_layouts_are_timed_on_the_same_records(spark, capsys, caplog):
+    assert main(["compare", "10", "30", "6"], spark) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in lines] == ["naive", "grouped", "affine"]
+    arrived = "map_rows 150, reducers 15, received_bytes 1500, distinct_payloads 150, elapsed_ms"
+    assert arrived in lines[1] and "no prime fits 30" in caplog.text
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [(["grid", "10", "30"], "no prime fits 30"), (["affine", "--prime", "6"], "6 is not one")],
