@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -34,17 +33,11 @@ OBSERVATIONS = Feed(
 )
 
 
-def distinct_upserts(changes: DataFrame, disorder: str | None = None) -> DataFrame:
-    """Each upsert of a known item once, however often it is delivered.
+def distinct_upserts(changes: DataFrame) -> DataFrame:
+    """Each upsert of a known item once, however often and however late it is delivered.
 
-    By default every ``change_id`` is remembered for good. If first deliveries are at most
-    ``disorder`` (such as ``"1 hour"``) out of ``received_at`` order, anything older must be a
-    repeat, and the state is cut off there.
+    Every ``change_id`` is remembered, on disk. A watermark would bound that state, but it would
+    also drop a delayed first delivery without a trace.
     """
     upserts = changes.where("change_kind = 'upsert' AND item_id IS NOT NULL")
-    if disorder is None:
-        return upserts.dropDuplicates(["change_id"])
-    # A watermark starts at 1970, and would drop anything dated earlier.
-    seen = upserts.withColumn("seen_at", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
-    recent = seen.withWatermark("seen_at", disorder)
-    return recent.dropDuplicates(["change_id", "seen_at"]).drop("seen_at")
+    return upserts.dropDuplicates(["change_id"])

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairloom.plans.limits import task_count
-from pairloom.plans.scratch import materialize, scratch_scope
+from pairloom.plans.scratch import materialize, scratch_scope, settings_in_force
 from pairloom.plans.skew import ROWS_PER_TASK
 from pairloom.sources.folders import Folder
 from pairloom.sources.store import pin_settings, publish
 from pairloom.streaming.feeds import CHANGES, Feed
 
+# Streams remember every change id, which belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables lie in one folder.
@@ -45,14 +53,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often (such as ``"1 minute"``), or until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream keeps the settings that its session has when it starts.
+        with settings_in_force(stream.sparkSession, STATE_ON_DISK):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", (self.folder / "checkpoint").path)
+                .foreachBatch(self._handle)
+                .trigger(**trigger)
+                .start()
+            )
 
     def backfill(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
         """Play a stored table through the job in order of arrival, and return the result.

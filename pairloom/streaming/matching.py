@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.scores import require_share
 from pairloom.jobs.match_store import MatchStore
+from pairloom.jobs.set_index import SetIndex
 from pairloom.operators.features import sets_of
 from pairloom.operators.prefixes import COUNT_SCHEMA, POSTING_SCHEMA, TokenOrder, candidates
 from pairloom.operators.searches import SavedSearches
-from pairloom.operators.set_joins import SetIndex, score_against
+from pairloom.operators.set_joins import score_against
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import KeyCounts, join_crowded
 from pairloom.sources.store import Parts, pin_settings
@@ -28,13 +29,13 @@ class WatchAlerts(StreamJob):
     ``searches`` are sets with a ``min_score``, the share of their tokens that an item must hold.
     """
 
-    def __init__(self, searches: DataFrame, folder: str, disorder: str | None = None) -> None:
+    def __init__(self, searches: DataFrame, folder: str) -> None:
         super().__init__(searches.sparkSession, folder)
-        self._searches, self._disorder = SavedSearches(searches), disorder
+        self._searches = SavedSearches(searches)
         self._alerts = Parts(self.folder / "alerts", ALERT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sets_of(distinct_upserts(stream, self._disorder), "change_id", "tokens", "item_id")
+        return sets_of(distinct_upserts(stream), "change_id", "tokens", "item_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
         alerts = self._searches.satisfied_by(batch).select("id_b", "id_a", "item_id_b", "score")
@@ -45,19 +46,20 @@ class WatchAlerts(StreamJob):
 
 
 class CatalogMatches(StreamJob):
-    """Appends the other items of a standing ``catalog`` of sets that each upsert resembles."""
+    """Appends the other items of a standing ``catalog`` of sets that each upsert resembles.
 
-    def __init__(
-        self, catalog: DataFrame, folder: str, threshold: float, disorder: str | None = None
-    ) -> None:
+    The index of the catalog is stored with the matches. Another catalog or threshold is refused.
+    """
+
+    def __init__(self, catalog: DataFrame, folder: str, threshold: float) -> None:
         super().__init__(catalog.sparkSession, folder)
-        self._index, self._disorder = SetIndex(catalog, threshold), disorder
+        self._index = SetIndex(catalog, self.folder / "index", threshold)
         self._matches = Parts(
             self.folder / "matches", "change_id bigint, matched_id bigint, score double"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sets_of(distinct_upserts(stream, self._disorder), "change_id", "tokens", "item_id")
+        return sets_of(distinct_upserts(stream), "change_id", "tokens", "item_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
         def matches() -> DataFrame:
@@ -73,11 +75,11 @@ class CatalogMatches(StreamJob):
 class WindowMatches(StreamJob):
     """Appends the pairs of similar upserts of different items that lie within ``window``.
 
-    Rows must arrive in ``received_at`` order, give or take ``lateness``. An upsert is on time if it
-    is received from 0 to ``lateness`` after its ``changed_at``; others go to the table ``late``.
+    An upsert is on time if its ``received_at`` is from 0 to ``lateness`` after its ``changed_at``;
+    others go to the table ``late``. The order in which files are delivered makes no difference.
 
     Recent changes are kept in a table and not in a stream-stream join, because there a common token
-    could not be cut into tiles. A batch reads only the parts that are still within its reach.
+    could not be cut into tiles. A batch reads only the parts whose times are within its reach.
     """
 
     def __init__(
@@ -96,7 +98,7 @@ class WindowMatches(StreamJob):
         self._window, self._lateness = window // MICROSECOND, lateness // MICROSECOND
         settings = {"threshold": threshold, "window": self._window, "lateness": self._lateness}
         pin_settings(self.folder, settings)
-        self._oldest_part = 0
+        self._times: dict[int, list[int]] = {}
         self._order = Parts(self.folder / "token_order", COUNT_SCHEMA)
         self._sets = Parts(self.folder / "sets", "id bigint, tokens array<string>")
         self._postings = Parts(
@@ -108,7 +110,7 @@ class WindowMatches(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_upserts(stream, f"{self._lateness} microseconds")
+        return distinct_upserts(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
         received = F.unix_micros("received_at")
@@ -117,7 +119,7 @@ class WindowMatches(StreamJob):
         self.late.add(number, lambda: timed.where(~on_time))
 
         sets = sets_of(timed.where(on_time), "change_id", "tokens", "item_id", "time")
-        tokens, latest = sets.agg(F.sum(F.size("tokens")), F.max("time")).first()
+        tokens = sets.agg(F.sum(F.size("tokens"))).first()[0]
         if not tokens:
             return
         # Any fixed order is exact. That of the first batch knows the commonest tokens.
@@ -125,9 +127,6 @@ class WindowMatches(StreamJob):
         self._sets.add(number, lambda: sets)
         self._postings.add(number, lambda: self._postings_of(sets))
         self._matches.add(number, lambda: self._match(number, tokens))
-        # No later batch is received more than `lateness` before this one, or is more than
-        # `lateness` behind its receipt.
-        self._forget_before(latest - 2 * self._lateness - self._window)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -139,24 +138,29 @@ class WindowMatches(StreamJob):
     def _postings_of(self, sets: DataFrame) -> DataFrame:
         return self._stored_order.postings(sets, self._threshold, "item_id", "time", counted=False)
 
-    def _recent(self, table: Parts) -> DataFrame:
-        numbers = [number for number in table.numbers() if number >= self._oldest_part]
-        return table.read(numbers, numbered=True)
-
-    def _forget_before(self, horizon: int) -> None:
-        in_reach = self._recent(self._postings).where(F.col("time") >= horizon)
-        self._oldest_part = in_reach.agg(F.min("part")).first()[0]
+    def _parts_in_reach(self, number: int) -> list[int]:
+        """The parts with a change that could lie within the window of one in part ``number``."""
+        unknown = [part for part in self._postings.numbers() if part not in self._times]
+        spans = self._postings.read(unknown, numbered=True).groupBy("part")
+        for part, *times in spans.agg(F.min("time"), F.max("time")).collect():
+            self._times[part] = times
+        first, last = self._times[number]
+        return [
+            part
+            for part, (earliest, latest) in self._times.items()
+            if earliest <= last + self._window and latest >= first - self._window
+        ]
 
     def _match(self, number: int, tokens: int) -> DataFrame:
         # Time is part of the join key: a change pairs only in its own or a neighbouring span.
-        span = F.expr(f"time div {max(self._window, 1)}")
-        recent = self._recent(self._postings).withColumn("span", span)
+        span, parts = F.expr(f"time div {max(self._window, 1)}"), self._parts_in_reach(number)
+        recent = self._postings.read(parts, numbered=True).withColumn("span", span)
         around = F.explode(F.sequence(span - 1, span + 1))
         new = recent.where(F.col("part") == number).withColumn("span", around)
         close = f"abs(time_a - time_b) <= {self._window} AND (part_b < part_a OR id_a < id_b)"
         found = _candidates_of_other_items(new, recent, close, new_rows=3 * tokens)
         return (
-            score_against(found, self._sets.read([number]), self._recent(self._sets))
+            score_against(found, self._sets.read([number]), self._sets.read(parts))
             .where(F.col("score") >= self._threshold)
             .select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "score")
             .toDF(*self._matches.columns)

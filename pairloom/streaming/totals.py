@@ -19,15 +19,9 @@ class DailyReducerLoad(StreamJob):
 
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        prime: int = DEFAULT_PRIME,
-        disorder: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, prime: int = DEFAULT_PRIME) -> None:
         super().__init__(spark, folder)
-        self._layout, self._disorder = AffineLayout(0, prime), disorder
+        self._layout = AffineLayout(0, prime)
         pin_settings(self.folder, {"prime": prime})
         self._totals = KeyedTable(
             self.folder / "totals",
@@ -38,7 +32,7 @@ class DailyReducerLoad(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Counted in microseconds, so that the session's time zone has no say.
         midnight = f"unix_micros(changed_at) - pmod(unix_micros(changed_at), {DAY_MICROSECONDS})"
-        changes = distinct_upserts(stream.where("changed_at IS NOT NULL"), self._disorder).select(
+        changes = distinct_upserts(stream.where("changed_at IS NOT NULL")).select(
             F.expr(f"date_from_unix_date(int(({midnight}) div {DAY_MICROSECONDS})) AS change_date"),
             F.expr(f"pmod(item_id, {self._layout.prime**2}) AS cell"),
             (byte_length(F.array_join("tokens", "")) + self._layout.overhead).alias("bytes"),

@@ -17,6 +17,7 @@ from pairloom.streaming.totals import DailyReducerLoad, LiveSparseVectors
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import stopping_before
+from tests.test_jobs import changes, stored_files
 
 LATE_UPSERTS = """
     SELECT DISTINCT change_id FROM item_changes
@@ -90,6 +91,25 @@ def test_window_matches_set_late_rows_aside_across_a_restart(spark, tables, tmp_
     assert_matches_sql(job.late.read().select("change_id").toArrow(), LATE_UPSERTS, tables)
 
 
+def test_a_file_delivered_days_out_of_order_is_still_matched(spark, tmp_path):
+    job, landing = WindowMatches(spark, str(tmp_path / "out"), 0.8), str(tmp_path / "in")
+    for change, day in enumerate([1, 9, 10, 1]):
+        changes(spark, (change, change, day, "abc")).write.parquet(f"{landing}/{change}")
+        job.start(job.feed.read(spark, landing)).awaitTermination()
+    assert rows_of(job.result()) == [(0, 3, 1.0)]
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_the_catalog_index_survives_a_restart_but_not_another_threshold(spark, tables, tmp_path):
+    CatalogMatches(catalog_sets(spark, tables), str(tmp_path), 0.8)
+    files = stored_files(tmp_path)
+    CatalogMatches(catalog_sets(spark, tables), str(tmp_path), 0.8)
+    assert stored_files(tmp_path) == files != set()
+    with pytest.raises(ValueError, match="threshold"):
+        CatalogMatches(catalog_sets(spark, tables), str(tmp_path), 0.5)
+
+
 def test_the_window_is_inclusive_and_may_lie_before_1970(spark, tmp_path):
     changes = spark.range(3).selectExpr(
         "id AS change_id",
