@@ -1,8 +1,8 @@
 """Finishing steps for graph jobs whose passes have left only a small remainder.
 
 Each distributed pass settles most of what is left but costs several Spark jobs, and the last few
-long chains can take dozens of passes. Once the remainder has been counted and fits one task, these
-functions finish it at once, with the result that more passes would give.
+long chains can take dozens of passes. Once an independent part has been counted and fits one task,
+these functions finish it at once, with the result that more passes would give.
 
 The module imports nothing from the package, and is sent to executors with the tasks that use it.
 """
@@ -57,7 +57,7 @@ def finish_spread(frontier: pa.Table, arcs: pa.Table) -> pa.Table:
                     reached[target] = {"id": target, "hops": hops + 1, "label": label}
                     following.append((label, hops + 1, target))
         current = following
-    return pa.Table.from_pylist(list(reached.values()), frontier.schema)
+    return pa.Table.from_pylist(list(reached.values()), frontier.drop_columns("share").schema)
 
 
 def finish_assignment(bids: pa.Table, stock: pa.Table) -> pa.Table:

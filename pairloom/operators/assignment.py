@@ -4,6 +4,7 @@ A left row *bids* on each group of right rows that it matches, and a group hands
 rows in id order. So even two huge groups are paired off without listing their pairs.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -11,55 +12,70 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.columns import type_of
 from pairloom.functions.remainders import finish_assignment
+from pairloom.operators.connectivity import label_components, split_components
 from pairloom.operators.duplicates import CrossMatches
 from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
+from pairloom.plans.skew import balanced_lookup
 
 
 def one_to_one(matches: CrossMatches) -> DataFrame:
     """Accept matches by falling ``score``, then ``id_a``, then ``id_b``, using no row twice.
 
-    A pass serves, in parallel, all bids whose outcome no earlier bid can change. Where ties leave
-    few of those, or few bids are left, the next pass serves one task's worth strictly in order.
+    The first pass serves, in parallel, all bids whose outcome no earlier bid can change. The rest
+    fall into independent components, and those that fit a task are finished side by side. Larger
+    ones alternate such a pass with one in which each serves a task's worth strictly in order, which
+    gets past long chains of ties.
     """
-    links = matches.links.selectExpr("id_a", "members_a", "id_b AS grp", "score")
+    links = matches.links.selectExpr("id_a", "members_a", "id_b AS grp", "score", "-score AS cost")
     bids, size = measure(matches.left.widen(links, "id_a", "members_a").drop("members_a"))
     stock = matches.right.membership().selectExpr("leader AS grp", "id AS id_b")
-    limit, in_order, served = TASK_ROWS.of(bids), False, []
-    while not served or size.rows:
-        stock = materialize(stock.join(bids.select("grp").distinct(), "grp", "left_semi"))
-        shelves = _in_turn(stock, ["id_b"], matches.right.largest)
-        if in_order:
-            accepted = _serve_first(bids, shelves, limit)
+    largest, served = matches.right.largest, []
+    for passes in itertools.count():
+        stock = materialize(_per_group(stock, bids.select("grp").distinct(), "id_b", largest))
+        shelves = _in_turn(stock, ["id_b"], largest)
+        if passes:
+            small, bids = split_components(bids, salt_by="id_a")
+            served.append(materialize(_serve_in_order(small, shelves, largest)))
+            if bids is None:
+                break
+        if passes % 2:
+            accepted = _serve_in_order(_leading_bids(bids, size.rows), shelves, largest)
         else:
-            queues = _in_turn(_certain_bids(bids, stock), ["cost", "id_a"], size.rows)
+            queues = _in_turn(_certain_bids(bids, stock, size.rows), ["cost", "id_a"], size.rows)
             accepted = queues.join(shelves, ["grp", "turn"]).select("id_a", "id_b", "score")
         served.append(materialize(accepted))
-        if in_order and size.rows <= limit:
-            break
         stock = stock.join(served[-1], "id_b", "left_anti")
-        unserved, before = bids.join(served[-1], "id_a", "left_anti"), size.rows
-        bids, size = measure(unserved.join(stock.select("grp").distinct(), "grp", "left_semi"))
-        in_order = size.rows <= limit or before - size.rows < limit
+        unserved = bids.join(served[-1], "id_a", "left_anti")
+        stocked = stock.select("grp").distinct()
+        bids, size = measure(_per_group(unserved, stocked, "id_a", size.rows))
+        if not size.rows:
+            break
+        if not passes:
+            # Nodes with one hash only merge their components, which changes no result.
+            bids = label_components(bids, F.xxhash64("id_a"), F.xxhash64("grp", F.lit("right")))
     return reduce(DataFrame.union, served)
 
 
+def _per_group(rows: DataFrame, table: DataFrame, salt_by: str, bound: int) -> DataFrame:
+    return balanced_lookup(rows, table, "grp", salt_by=salt_by, bound=bound)
+
+
 def _in_turn(rows: DataFrame, order: list[str], largest: int) -> DataFrame:
     return running(rows, "grp", order, sums={"turn": F.lit(1)}, largest=largest)
 
 
-def _certain_bids(bids: DataFrame, stock: DataFrame) -> DataFrame:
+def _certain_bids(bids: DataFrame, stock: DataFrame, count: int) -> DataFrame:
     """The bids at the front of each group's queue that are sure to be served from that group.
 
     A bid is *firm* if it is its bidder's only best one. A run of firm bids at the front is certain.
     So is a tied bid at the very front, if its group offers the smallest row among the tied groups.
     """
     heads = stock.groupBy("grp").agg(F.min("id_b").alias("head"))
-    bids = bids.withColumn("cost", -F.col("score"))
     runner_up = F.lead("cost").over(Window.partitionBy("id_a").orderBy("cost", "head"))
     favourites = (
-        first_rows(bids.join(heads, "grp"), ["id_a"], ["cost", "head"], 2)
+        first_rows(_per_group(bids, heads, "id_a", count), ["id_a"], ["cost", "head"], 2)
         .withColumn("firm", ~runner_up.eqNullSafe(F.col("cost")))
         .where("place = 1")
         .select("id_a", "grp", "firm")
@@ -69,18 +85,23 @@ def _certain_bids(bids: DataFrame, stock: DataFrame) -> DataFrame:
         F.expr("min(struct(cost, id_a)) AS front"),
         F.expr("min(struct(cost, id_a)) FILTER (WHERE firm IS NOT TRUE) AS doubt"),
     )
-    return (
-        graded.where("firm IS NOT NULL")
-        .join(fronts, "grp")
-        .where("doubt IS NULL OR struct(cost, id_a) < doubt OR struct(cost, id_a) = front")
+    return _per_group(graded.where("firm IS NOT NULL"), fronts, "id_a", count).where(
+        "doubt IS NULL OR struct(cost, id_a) < doubt OR struct(cost, id_a) = front"
     )
 
 
-def _serve_first(bids: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """Serve the first ``count`` bids and those that tie with them, from the stock in reach."""
-    leading = bids.orderBy(F.desc("score"), "id_a").limit(count)
-    first = bids.join(leading, ["score", "id_a"], "left_semi")
-    demand = first.groupBy("grp").count()
-    reachable = materialize(shelves.join(demand, "grp").where("turn <= count"))
+def _leading_bids(bids: DataFrame, count: int) -> DataFrame:
+    """As one ``share`` per component, a task's worth of its first bids and those that tie."""
+    order, limit = ["cost", "id_a", "grp"], TASK_ROWS.of(bids)
+    ranked = running(bids, "component", order, sums={"place": F.lit(1)}, largest=count)
+    first = bids.join(ranked.where(F.col("place") <= limit), ["cost", "id_a"], "left_semi")
+    return materialize(first.withColumnRenamed("component", "share"))
+
+
+def _serve_in_order(bids: DataFrame, shelves: DataFrame, largest: int) -> DataFrame:
+    """Serve each ``share`` of the bids in a task, from as much stock as they could take."""
+    demand = bids.groupBy("share", "grp").count()
+    reachable = materialize(_per_group(shelves, demand, "id_b", largest).where("turn <= count"))
     schema = f"id_a {type_of(bids, 'id_a')}, id_b {type_of(shelves, 'id_b')}, score double"
-    return first.groupBy().cogroup(reachable.groupBy()).applyInArrow(finish_assignment, schema)
+    both = bids.groupBy("share").cogroup(reachable.groupBy("share"))
+    return both.applyInArrow(finish_assignment, schema)

@@ -1,5 +1,6 @@
 """Groups of rows that follow from their matches. Any join's ``MatchGraph`` can be used."""
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,17 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.columns import with_both_sides
 from pairloom.functions.remainders import finish_spread
-from pairloom.operators.connectivity import components, spanning_forest
+from pairloom.operators.connectivity import (
+    components,
+    label_components,
+    spanning_forest,
+    split_components,
+)
 from pairloom.operators.duplicates import MatchGraph
-from pairloom.plans.limits import TASK_ROWS
+from pairloom.plans.limits import require_convergence
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
+from pairloom.plans.skew import balanced_lookup
 
 
 def match_components(graph: MatchGraph, ids: DataFrame) -> DataFrame:
@@ -33,11 +40,12 @@ def strongest_links(graph: MatchGraph) -> DataFrame:
     )
 
 
-def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 4) -> DataFrame:
+def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 1_000) -> DataFrame:
     """Split components into closely knit communities: ``community_id`` and ``community_size``.
 
     A community is a connected set of rows that settle on one label, and is named by its smallest
     id. A row that would be left alone joins its best match, which cannot bridge two communities.
+    Raises ``RuntimeError`` if the labels are still moving after ``max_passes``.
     """
     graph = graph.materialized()
     arcs = graph.arcs().where("id != partner")
@@ -92,60 +100,91 @@ def spread_labels(graph: MatchGraph, labelled: DataFrame) -> DataFrame:
     a row's own label, and null where none is reached. Among equally near labels the least wins.
     """
     graph = graph.materialized()
-    membership = graph.groups.membership()
-    seeds = (
-        labelled.join(membership, "id")
+    seeds = materialize(
+        labelled.join(graph.groups.membership(), "id")
         .where("label IS NOT NULL")
         .groupBy(F.col("leader").alias("id"), F.lit(0).alias("hops"))
         .agg(F.min("label").alias("label"))
     )
     # A seed's loop reaches its unlabelled equals, and closes the group to later steps.
-    arcs = graph.arcs().select("id", "partner").union(seeds.select("id", "id"))
-    reached = _search(seeds, arcs.toDF("source", "target")).toDF("leader", "hops", "nearest")
-    return labelled.join(membership.join(reached, "leader"), "id", "left").selectExpr(
+    between = graph.arcs().where("id != partner").select("id", "partner")
+    arcs = between.union(seeds.select("id", "id"))
+    ends = F.col("source"), F.col("target")
+    seeded = label_components(arcs.toDF("source", "target"), *ends, needs="source = target")
+    reached = _search(seeds, seeded).join(graph.groups.leaders.select("id", "members"), "id")
+    per_row = graph.groups.widen(reached.withColumnRenamed("label", "nearest"), "id", "members")
+    return labelled.join(per_row, "id", "left").selectExpr(
         "id", "coalesce(label, nearest) AS label", "nvl2(label, 0, hops) AS hops"
     )
 
 
 def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> DataFrame:
     """Each group starts with the smallest id around it, and then takes the ``label`` with the most
-    score among its matches (Raghavan et al.). A clump soon agrees, and outvotes a thin chain."""
+    score among its matches (Raghavan et al.). A clump soon agrees, and outvotes a thin chain.
+
+    If a group wants the label that one of its matches is about to give up, only one of the two
+    moves. Every pass then raises the score between equal labels, so the labels come to rest.
+    """
     # Votes are whole thousandths, so that ties do not depend on the order of a sum.
-    voters = arcs.selectExpr("id", "partner", "bigint(matches * score * 1000) AS votes").union(
-        leaders.selectExpr("id", "id", "members * 1000")
+    voters, size = measure(
+        arcs.selectExpr("id", "partner", "matches * bigint(score * 1000) AS votes").union(
+            leaders.selectExpr("id", "id", "members * 1000")
+        )
     )
+
+    def fetch(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+        return balanced_lookup(rows, table, key, salt_by=salt_by, bound=size.rows)
+
     labels = materialize(voters.groupBy("id").agg(F.min("partner").alias("label")))
-    for _ in range(max_passes):
-        tally = (
-            voters.join(labels.selectExpr("id AS partner", "label"), "partner")
+    for passes in itertools.count():
+        # A tie keeps the present label, which stops one label from creeping along a chain.
+        wishes, restless = measure(
+            fetch(voters, labels.toDF("partner", "label"), "partner", "id")
             .groupBy("id", "label")
             .agg(F.expr("-sum(votes) AS against"), F.expr("min(id != partner) AS is_new"))
+            .groupBy("id")
+            .agg(
+                F.expr("min_by(label, is_new) AS held"),
+                F.expr("min(struct(against, is_new, label)).label AS wanted"),
+            )
+            .where("wanted != held")
+        )
+        if not restless.rows:
+            return labels
+        require_convergence("label propagation", passes, max_passes)
+        leaving = wishes.selectExpr("id AS partner", "held AS given_up")
+        draws = [f"struct(xxhash64({end}, {passes}), {end} AS id)" for end in ("id", "partner")]
+        waiting = (
+            fetch(fetch(voters, wishes, "id", "partner"), leaving, "partner", "id")
+            .where("wanted = given_up")
+            .selectExpr(f"greatest({', '.join(draws)}).id AS id")
+        )
+        moves = wishes.join(waiting.distinct(), "id", "left_anti")
+        labels = materialize(
+            labels.join(moves, "id", "left").selectExpr("id", "coalesce(wanted, label) AS label")
         )
-        # A tie keeps the present label, which stops one label from creeping along a chain.
-        winners = tally.groupBy("id").agg(F.expr("min(struct(against, is_new, label)) AS top"))
-        labels, figures = measure(winners.select("id", "top.*"), changed=F.count_if("is_new"))
-        if not figures.changed:
-            break
-    return labels.select("id", "label")
 
 
 def _search(frontier: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Breadth-first search, a hop per pass. Arcs into reached groups are dropped as it goes."""
-    steps = []
+    """Breadth-first search. Components that fit a task are finished side by side; the others take
+    a hop per pass, and drop the arcs into reached groups, until they fit too."""
+    steps, schema = [], frontier.schema
     while True:
-        frontier, found = measure(
-            arcs.join(frontier.withColumnRenamed("id", "source"), "source")
+        small, arcs = split_components(arcs, salt_by="target")
+        active = frontier.join(small.selectExpr("source AS id", "share").distinct(), "id")
+        both = materialize(active).groupBy("share").cogroup(small.groupBy("share"))
+        steps.append(both.applyInArrow(finish_spread, schema))
+        if arcs is None:
+            return reduce(DataFrame.union, steps)
+        sources = frontier.withColumnRenamed("id", "source")
+        frontier = materialize(
+            balanced_lookup(arcs, sources, "source", salt_by="target")
             .groupBy(F.col("target").alias("id"), (F.col("hops") + 1).alias("hops"))
             .agg(F.min("label").alias("label"))
         )
         steps.append(frontier)
-        arcs, left = measure(arcs.join(frontier.selectExpr("id AS target"), "target", "left_anti"))
-        if not found.rows or not left.rows:
-            return reduce(DataFrame.union, steps)
-        if left.rows <= TASK_ROWS.of(arcs):
-            active = frontier.join(arcs.selectExpr("source AS id"), "id", "left_semi")
-            rest = active.groupBy().cogroup(arcs.groupBy())
-            return reduce(DataFrame.union, steps, rest.applyInArrow(finish_spread, active.schema))
+        reached = frontier.selectExpr("id AS target")
+        arcs = balanced_lookup(arcs, reached, "target", salt_by="source", how="left_anti")
 
 
 def _components_of_rows(graph: MatchGraph, links: DataFrame, ids: DataFrame) -> DataFrame:

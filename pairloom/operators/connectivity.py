@@ -5,15 +5,16 @@ at least halves the nodes, whatever the length of the chains. The best link is a
 node with very many links is reduced before the shuffle. Joins on a crowded node are salted.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.remainders import finish_forest
-from pairloom.plans.limits import TASK_ROWS
+from pairloom.plans.limits import TASK_ROWS, cores
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import balanced_lookup, salted_lookup
+from pairloom.plans.skew import KeyCounts, balanced_lookup, salted_lookup
 
 # Parent pointers followed per Spark job, while the trees are too small to need salting.
 JUMPS_PER_JOB = 3
@@ -50,6 +51,45 @@ def component_totals(links: DataFrame, nodes: DataFrame, **totals: Column) -> Da
     )
 
 
+def label_components(rows: DataFrame, one: Column, other: Column, needs: str = "true") -> DataFrame:
+    """Add the ``component`` of rows that each link the nodes ``one`` and ``other``.
+
+    Components in which no row satisfies ``needs`` are left out.
+    """
+    keyed = rows.withColumns({"node": one, "other": other})
+    nodes, seen = measure(
+        keyed.groupBy(F.col("node").alias("id")).agg(
+            F.count("*").alias("links"), F.expr(f"bool_or({needs}) AS has")
+        ),
+        largest=F.max("links"),
+    )
+    links = keyed.where("node != other").selectExpr("node AS id_a", "other AS id_b")
+    named = component_totals(links, nodes, component=F.min("id"), stays=F.bool_or("has"))
+    named = named.where("stays").selectExpr("id AS node", "links", "component")
+    joined = salted_lookup(
+        keyed, named, ["node"], count="links", largest=seen.largest, salt_by="other"
+    )
+    return joined.select(*rows.columns, "component")
+
+
+def split_components(rows: DataFrame, salt_by: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``component`` fits a task, and those of the others if there are any.
+
+    Components are independent, so the small ones get a ``share`` that one task can finish alone.
+    """
+    rows, size = measure(rows)
+    limit = TASK_ROWS.of(rows)
+    shares = max(cores(rows), math.ceil(2 * size.rows / limit))
+    share = F.pmod(F.xxhash64("component"), F.lit(shares))
+    oversized = KeyCounts.of(rows, "component", least=limit + 1) if size.rows > limit else None
+    if not oversized or not oversized.largest:
+        return rows.withColumn("share", share), None
+    counted = materialize(oversized.attach(rows, how="left", salt_by=salt_by))
+    fits = F.isnull("holders")
+    small, large = counted.where(fits).drop("holders"), counted.where(~fits).drop("holders")
+    return small.withColumn("share", share), large
+
+
 def _merge_until_done(links: DataFrame) -> tuple[list[DataFrame], int]:
     """Per pass, each ``node`` with the ``root`` it merged into and the ``link`` that it took.
 

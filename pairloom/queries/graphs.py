@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.operators import clusters, match_reports
+from pairloom.operators.clumps import jaccard_connections
 from pairloom.queries.inputs import (
     CATALOG_MEMBERS,
     both_ways_sql,
     catalog,
     catalog_graph,
+    catalog_sets,
     jaccard_sql,
     overlaps_sql,
 )
@@ -84,7 +86,7 @@ PREVIOUS_MATCH_ASOF_SQL = f"""
 
 def match_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every item's group of items that are linked directly or through others."""
-    graph = catalog_graph(spark, folder, MATCH_THRESHOLD)
+    graph = jaccard_connections(catalog_sets(spark, folder), MATCH_THRESHOLD)
     found = clusters.match_components(graph, catalog(spark, folder))
     return found.withColumnRenamed("id", "item_id")
 

@@ -133,6 +133,15 @@ def match_communities(rows: list[tuple], folder: str) -> None:
     _, trees = brute.forest(pair for pair in pairs if community[pair[0]] == community[pair[1]])
     connected = {id_: trees.get(id_, {id_}) for id_ in ids}
     assert_same_rows(rows, [(id_, min(tree), len(tree)) for id_, tree in connected.items()])
+    pull = defaultdict(Counter)
+    for a, b, score in pairs:
+        pull[a][community[b]] += score
+        pull[b][community[a]] += score
+    for id_, scores in pull.items():
+        own = scores[community[id_]]
+        assert own > 0 and max(scores.values()) <= 1.01 * (own + 1), f"{id_} would rather move"
+    if folder.endswith("sf0.01"):
+        assert any(community[a] != community[b] for a, b, _ in pairs), "no chain was cut"
 
 
 def spread_categories(rows: list[tuple], folder: str) -> None:

@@ -2,18 +2,23 @@
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 
+from pairloom.operators import assignment, clusters
 from pairloom.operators.assignment import one_to_one
+from pairloom.operators.clumps import jaccard_connections
 from pairloom.operators.clusters import (
     match_communities,
     match_components,
     spread_labels,
     strongest_links,
 )
+from pairloom.operators.connectivity import split_components
 from pairloom.operators.duplicates import MatchGraph, collapse
 from pairloom.operators.set_joins import jaccard_between
+from pairloom.plans.limits import TASK_ROWS
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 
@@ -80,3 +85,56 @@ def test_huge_tied_groups_are_paired_off_in_few_passes(spark):
     offers = spark.range(count).selectExpr("id", "sequence(1L, 4L) AS tokens")
     items = spark.range(count).selectExpr("id", "array(1L, 2, 3, 4, 5 + id % 2) AS tokens")
     assert one_to_one(jaccard_between(offers, items, 0.8)).where("id_a = id_b").count() == count
+
+
+def test_communities_run_until_no_label_moves(spark):
+    # Each link of the chain is pulled over only once the one before it has joined the first pair.
+    chain = [(n, n + 1, 30.0 - 2 * n) for n in range(9)]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        match_communities(graph_of(spark, 10, chain), spark.range(10), max_passes=4)
+    found = match_communities(graph_of(spark, 10, chain), spark.range(10))
+    assert_same_rows(found, [(n, 0, 10) for n in range(10)])
+
+
+def test_many_tied_chains_are_finished_side_by_side_in_one_pass(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.setting, "100")
+    chained = [chain * 100 + step for chain in range(12) for step in range(30)]
+    ids = session.createDataFrame([(n,) for n in chained], "id long")
+    left, right = (
+        ids.selectExpr("id", f"sequence(2 * id + {shift}, 2 * id + {shift} + 9) AS tokens")
+        for shift in (0, 1)
+    )
+    with mock.patch.object(assignment, "split_components", wraps=split_components) as passes:
+        paired = one_to_one(jaccard_between(left, right, 0.8))
+    assert passes.call_count == 1
+    assert_same_rows(paired.drop("score"), [(n, n) for n in chained])
+
+    graph = graph_of(session, 1_200, [(n - 1, n, 0.9) for n in chained if n % 100])
+    with mock.patch.object(clusters, "split_components", wraps=split_components) as passes:
+        filled = spread_labels(graph, ids.selectExpr("id", "if(id % 100 = 0, id, NULL) AS label"))
+    assert passes.call_count == 1
+    assert_same_rows(filled, [(n, n - n % 100, n % 100) for n in chained])
+
+
+def test_a_giant_clump_of_near_copies_is_connected_by_few_links(spark):
+    count = 20_000
+    sets = spark.range(count + 1).selectExpr(
+        "id",
+        f"if(id < {count}, concat(sequence(-20L, -1L), array(id % 200, 200 + id div 200)),"
+        " concat(sequence(-17L, -1L), array(7L, 207L))) AS tokens",
+    )
+    graph = jaccard_connections(sets, 0.8).materialized()
+    assert graph.links.count() < 10 * count
+    found = match_components(graph, sets.select("id")).drop("id").distinct()
+    assert rows_of(found) == [(0, count + 1)]
+
+
+def test_pivots_lose_no_connection_in_loose_clumps(spark):
+    draw = random.Random(3)
+    sets = {n: frozenset(draw.sample(range(n % 2 * 4, n % 2 * 4 + 15), 9)) for n in range(700)}
+    table = spark.createDataFrame([(n, sorted(one)) for n, one in sets.items()], ["id", "tokens"])
+    _, trees = brute.forest(brute.jaccard_pairs(sets, 0.8))
+    expected = [(n, min(trees.get(n, {n})), len(trees.get(n, {n}))) for n in sets]
+    found = match_components(jaccard_connections(table, 0.8), table.select("id"))
+    assert_same_rows(found, expected)
