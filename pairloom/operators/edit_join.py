@@ -36,14 +36,19 @@ def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int)
     )
     met = _candidates(texts, groups.count, limit)
     found, figures = measure(met.distinct(), longest=F.max("shorter"))
-    distance = F.levenshtein("text_a", "text_b", limit)
+
+    def measured(pairs: DataFrame, among: DataFrame, distance: Column) -> DataFrame:
+        return (
+            with_both_sides(pairs, among)
+            .select("id_a", "id_b", "members_a", "members_b", once(distance).alias("distance"))
+            .where("distance >= 0")
+        )
+
+    is_long = F.col("shorter") > LONG_TEXT
+    links = measured(found.where(~is_long), texts, F.levenshtein("text_a", "text_b", limit))
     if figures.longest > LONG_TEXT:
-        distance = F.coalesce(_distance_if_long(limit), distance)
-    links = (
-        with_both_sides(found, texts)
-        .select("id_a", "id_b", "members_a", "members_b", once(distance).alias("distance"))
-        .where("distance >= 0")
-    )
+        long_texts = texts.where(F.col("length") > LONG_TEXT)
+        links = links.union(measured(found.where(is_long), long_texts, _long_distance(limit)))
     return MatchGraph(groups, links).pairs(distance=F.lit(0))
 
 
@@ -108,13 +113,12 @@ def _pieces(texts: DataFrame, parts: int, gaps: str, shifts: str) -> DataFrame:
     )
 
 
-def _distance_if_long(limit: int) -> Column:
-    """The bounded distance of ``text_a`` and ``text_b`` if they are long, and otherwise null."""
+def _long_distance(limit: int) -> Column:
+    """The distance of ``text_a`` and ``text_b`` in linear time, or -1 if it is above ``limit``."""
 
     @F.arrow_udf("int")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
         texts = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([a and edits_within(a, b, limit) for a, b in texts], pa.int32())
+        return pa.array([edits_within(a, b, limit) for a, b in texts], pa.int32())
 
-    is_long = F.col("length_a") > LONG_TEXT
-    return distance(F.when(is_long, F.col("text_a")), F.when(is_long, F.col("text_b")))
+    return distance("text_a", "text_b")

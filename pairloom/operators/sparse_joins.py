@@ -15,18 +15,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import once, side, with_both_sides
+from pairloom.functions.columns import once, side
 from pairloom.functions.scores import SLACK, reaches, require_share
-from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
+from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse, with_leaders
 from pairloom.operators.features import INFINITY
 from pairloom.plans.limits import PACKED_ENTRIES, TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, fan_out, join_crowded, salted_lookup, store_for_join
+from pairloom.plans.skew import (
+    KeyCounts,
+    balanced_lookup,
+    fan_out,
+    join_crowded,
+    salted_lookup,
+    store_for_join,
+)
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
 SCALE = "CASE WHEN peak > 1e100 THEN pow(2, -600) WHEN peak < 1e-100 THEN pow(2, 600) ELSE 1 END"
 
+# A lookup in a map scans it. Beyond this many lookups, hashing both maps once is cheaper.
+SCANNED_ENTRIES = 100
+
 FIGURES = ("length", "scale", "norm", "peak", "mass")
 PAIR_FIGURES = ("id_a", "id_b", "members_a", "members_b", "norm_a", "norm_b", "mass_a", "mass_b")
 SHARED_ENTRY = (
@@ -61,14 +71,14 @@ class SparseVectors:
         The rows hold ``PAIR_FIGURES``, the ``smaller`` weight and the scaled weights' ``product``.
         """
         # The shorter vector is listed and the other one is only looked up.
-        oriented = with_both_sides(pairs.select("id_a", "id_b"), self.groups.leaders).selectExpr(
+        oriented = with_leaders(pairs.select("id_a", "id_b"), self.groups).selectExpr(
             *PAIR_FIGURES,
             "if(length_a <= length_b, id_a, id_b) AS id",
             "if(length_a <= length_b, id_b, id_a) AS id_other",
             "least(length_a, length_b) AS length",
             f"greatest(length_a, length_b) > {self._packed_length} AS is_long",
         )
-        if not self._has_long:
+        if not self._has_long and self.groups.count <= TASK_ROWS.of(pairs):
             return self._meet_packed(oriented)
         oriented, seen = measure(oriented, long=F.count_if("is_long"))
         met = self._meet_packed(oriented.where("NOT is_long"))
@@ -119,14 +129,25 @@ class SparseVectors:
     def _meet_packed(self, oriented: DataFrame) -> DataFrame:
         whole = self._packed.where(F.col("length") <= self._packed_length)
         packed = whole.select("id", "scale", "weights")
-        return (
-            oriented.join(packed, "id")
-            .join(side(packed, "other"), "id_other")
-            .selectExpr("*", "explode(weights) AS (feature, weight)")
-            .withColumn("weight_other", once(F.expr("weights_other[feature]")))
-            .where("weight_other IS NOT NULL")
-            .selectExpr(*SHARED_ENTRY)
-        )
+        hubs = {"bound": self.groups.count, "gauge": oriented}
+        both = balanced_lookup(oriented, packed, "id", salt_by="id_other", **hubs)
+        both = balanced_lookup(both, side(packed, "other"), "id_other", salt_by="id", **hubs)
+        if self.longest <= SCANNED_ENTRIES:
+            listed = both.selectExpr("*", "explode(weights) AS (feature, weight)")
+            other = "weights_other[feature]"
+        else:
+            zipped = "map_zip_with(weights, weights_other, (_, own, other) -> struct(own, other))"
+            features = "nvl(map_keys(zipped), map_keys(weights))"
+            own = "nvl2(zipped, map_values(zipped)[n].own, map_values(weights)[n])"
+            is_many = F.col("length") > SCANNED_ENTRIES
+            listed = (
+                both.withColumn("zipped", once(F.when(is_many, F.expr(zipped))))
+                .selectExpr("*", f"posexplode({features}) AS (n, feature)")
+                .selectExpr("*", f"{own} AS weight")
+            )
+            other = "nvl2(zipped, map_values(zipped)[n].other, weights_other[feature])"
+        met = listed.withColumn("weight_other", once(F.expr(other)))
+        return met.dropna(subset=["weight", "weight_other"]).selectExpr(*SHARED_ENTRY)
 
     def _meet_long(self, oriented: DataFrame) -> DataFrame:
         listed = fan_out(
