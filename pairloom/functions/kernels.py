@@ -75,7 +75,7 @@ def unit_histogram(unit: pa.Table, bins: int) -> pa.Table:
 
 
 def matches_between(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    """The pairs of an ``id_a`` and a different ``id_b`` whose cosine reaches ``threshold``."""
+    """The pairs of an ``id_a`` and an ``id_b`` whose cosine reaches ``threshold``."""
     return _pick_pairs(left, right, lambda scores: _reaching(scores, threshold))
 
 
@@ -83,7 +83,8 @@ def nearest(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
     """For each ``id_a``, its ``count`` different ``id_b`` of highest cosine; ties go to low ids."""
     # One more than asked for, in case the vector itself is among them.
     keep = min(count + 1, right.num_rows)
-    return _pick_pairs(left, right, lambda scores: _highest(scores, keep))
+    pairs = _pick_pairs(left, right, lambda scores: _highest(scores, keep))
+    return pairs.filter(pc.not_equal(pairs["id_a"], pairs["id_b"]))
 
 
 def _own_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,7 @@ def _close_rows(vectors: pa.ChunkedArray, threshold: float) -> list[np.ndarray]:
 def _pick_pairs(
     left: pa.Table, right: pa.Table, pick: Callable[[np.ndarray], Positions]
 ) -> pa.Table:
-    """The pairs of different ids that ``pick`` selects from each band of cosines."""
+    """The pairs that ``pick`` selects from each band of cosines."""
     if not left.num_rows or not right.num_rows:
         return pa.table({"id_a": left["id_a"][:0], "id_b": right["id_b"][:0], "score": np.empty(0)})
     right = right.sort_by("id_b")
@@ -140,7 +141,7 @@ def _pick_pairs(
         picked.append((rows + band.start, columns, scores[rows, columns].clip(-1, 1)))
     rows, columns, scores = map(np.concatenate, zip(*picked))
     pairs = {"id_a": left["id_a"].take(rows), "id_b": right["id_b"].take(columns), "score": scores}
-    return pa.table(pairs).filter(pc.not_equal(pairs["id_a"], pairs["id_b"]))
+    return pa.table(pairs)
 
 
 def _reaching(scores: np.ndarray, threshold: float) -> Positions:

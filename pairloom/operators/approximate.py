@@ -2,18 +2,19 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
-from pairloom.functions.columns import once, uniform, with_both_sides
+from pairloom.functions.columns import once, uniform
 from pairloom.functions.scores import SLACK, dot, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
-from pairloom.operators.duplicates import LINK, MatchGraph, collapse
+from pairloom.operators.duplicates import LINK, MatchGraph, collapse, with_leaders
 from pairloom.operators.features import unit_length
 from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
-from pairloom.operators.set_joins import score_sets
+from pairloom.operators.set_joins import matching_links, score_sets
 from pairloom.operators.variants import PreparedGroups, prepare_groups
 from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import KeyCounts, tile_self
@@ -55,8 +56,7 @@ def approx_jaccard_graph(
         found = _collisions(keyed, possible).union(exact).distinct()
     else:
         found = _collisions(keyed, possible)
-    scored = score_sets(with_both_sides(found, groups.leaders))
-    return MatchGraph(groups, scored.where(F.col("score") >= threshold).select(*LINK))
+    return MatchGraph(groups, matching_links(found, groups, threshold))
 
 
 def approx_cosine_graph(
@@ -74,7 +74,7 @@ def approx_cosine_graph(
     most_bits = BITMAP_BITS * parted + MARGIN * math.sqrt(BITMAP_BITS * parted) + 1
     keyed = _keyed(groups.leaders.select("id", keys.alias("sketch")))
     found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}")
-    pairs = with_both_sides(found, unit_length(groups.leaders))
+    pairs = with_leaders(found, replace(groups, leaders=unit_length(groups.leaders)))
     scored = pairs.withColumn("score", once(F.least(dot("vector_a", "vector_b"), F.lit(1.0))))
     return MatchGraph(groups, scored.where(reaches("score", threshold)).select(*LINK))
 
@@ -138,7 +138,7 @@ def _sampled_counts(
     levels = F.explode(F.lit(list(percents))).alias("threshold_pct")
     chance = f"least({rate}D * members_a, 1)"
     sampled = (
-        score_sets(with_both_sides(found, groups.leaders))
+        score_sets(with_leaders(found, groups))
         .select("id_a", "members_a", "members_b", "score", levels)
         .where("score >= threshold_pct / 100")
         .groupBy("threshold_pct", "id_a", "members_a")

@@ -1,16 +1,18 @@
 """Joins of dense vectors that look only into the learned cells near each vector."""
 
+import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions import kernels
-from pairloom.functions.columns import side, uniform, with_both_sides
-from pairloom.functions.scores import SLACK, require_reachable
-from pairloom.operators.duplicates import LINK, MatchGraph, collapse
+from pairloom.functions.columns import side, uniform
+from pairloom.functions.scores import SLACK, comparable, require_reachable
+from pairloom.operators.duplicates import LINK, CrossMatches, MatchGraph, collapse, with_leaders
 from pairloom.operators.match_reports import neighbours_of_rows
 from pairloom.operators.matrix_joins import (
+    all_tiles,
     matrix_cosine_join,
     nearest_in_tiles,
     nearest_neighbours,
@@ -18,13 +20,18 @@ from pairloom.operators.matrix_joins import (
 )
 from pairloom.operators.vector_groups import Cells
 from pairloom.plans.limits import MATRIX_ROWS, MATRIX_VALUES
-from pairloom.plans.scratch import materialize
+from pairloom.plans.ordering import first_rows
+from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import Tiles, tile_crowded
 
+log = logging.getLogger(__name__)
+
 # Up to this many tasks' worth of vectors, comparing them all is quicker than learning cells.
 EXHAUSTIVE_UP_TO = 8
-# Comparing all pairs takes half of the square of the table. Cells must do clearly better.
-MOST_OF_SQUARE = 0.3
+# Cells must leave clearly fewer comparisons than there are pairs.
+MOST_OF_ALL_PAIRS = 0.6
+# A tile returns its matches at once, so its sides are this much shorter than other matrices.
+MATCH_TILE_SHRINK = 4
 CALIBRATION_QUERIES = 400
 
 
@@ -44,19 +51,54 @@ def dense_graph(vectors: DataFrame, threshold: float) -> MatchGraph:
         matches = matrix_cosine_join(points, threshold)
     else:
         matches = _match_across_borders(points, groups.count, threshold)
-    return MatchGraph(groups, with_both_sides(matches, groups.leaders).select(*LINK))
+    return MatchGraph(groups, with_leaders(matches, groups).select(*LINK))
 
 
-def exact_neighbours(vectors: DataFrame, count: int) -> DataFrame:
-    """Each ``id`` with its ``count`` nearest other vectors (``partner``), ranked in ``place``.
+def dense_cosine_between(left: DataFrame, right: DataFrame, threshold: float) -> CrossMatches:
+    """The matches between two collections of vectors, whose ids are unrelated; none is missed."""
+    require_reachable(threshold)
+    a, b = collapse(left, ["vector"]), collapse(right, ["vector"])
+    probes, points, tiles = a.leaders.select("id", "vector"), b.leaders.select("id", "vector"), None
+    if not _is_small(points, min(a.count, b.count)):
+        cells, residents, tile_rows = _settle(points, b.count)
+        routes = materialize(probes.withColumn("cells", cells.within(_distance_at(threshold))))
+        tiles = _visits_if_fewer(routes, residents, tile_rows, a.count * b.count)
+    found = score_tiles(
+        tiles or all_tiles(probes, points, MATCH_TILE_SHRINK),
+        lambda visitors, hosts: kernels.matches_between(visitors, hosts, threshold),
+    )
+    return CrossMatches(a, b, with_leaders(found, a, b).select(*LINK))
 
-    With no threshold there is no distance to prune by, so all distinct vectors are compared.
-    """
+
+def exact_neighbours(vectors: DataFrame, count: int) -> DataFrame:
+    """Each ``id`` with its ``count`` nearest other vectors (``partner``), ranked in ``place``."""
     groups = collapse(vectors, ["vector"])
-    nearest = nearest_neighbours(groups.leaders, groups.leaders, count)
+    nearest = nearest_vectors(groups.leaders, groups.leaders, groups.count, count)
     return neighbours_of_rows(groups, nearest, count)
 
 
+def nearest_vectors(queries: DataFrame, others: DataFrame, size: int, count: int) -> DataFrame:
+    """For each query ``id``, exactly its ``count`` nearest among the ``size`` stored ``others``.
+
+    A query first searches its own cell. The last neighbour found there gives a radius, and only
+    the cells whose border lies within it can hold a nearer one.
+    """
+    if _is_small(others, size):
+        return nearest_neighbours(queries, others, count)
+    cells, residents, tile_rows = _settle(others.select("id", "vector"), size)
+    at_home = materialize(queries.select("id", "vector", cells.nearest(1).alias("cells")))
+    near = materialize(nearest_in_tiles(_visits(at_home, tile_rows, residents), count))
+    last = at_home.join(near.where(F.col("place") == count), "id", "left")
+    in_reach = cells.within(_distance_at(F.coalesce("score", F.lit(-1.0))))
+    further = F.array_except(in_reach, "cells").alias("cells")
+    routes, seen = measure(last.select("id", "vector", further))
+    tiles = _visits_if_fewer(routes, residents, tile_rows, seen.rows * size)
+    if not tiles:
+        return nearest_neighbours(queries, others, count)
+    found = near.union(nearest_in_tiles(tiles, count))
+    return first_rows(found, ["id"], [comparable("score").desc(), "partner"], count)
+
+
 def approx_neighbours(
     vectors: DataFrame, count: int, recall: float = 0.92, seed: int = 42
 ) -> DataFrame:
@@ -81,7 +123,7 @@ def approx_neighbours(
     depth = F.expr("array_position(cells, cell)")
     probes = depths.agg(F.percentile_approx(depth, recall)).first()[0]
     routes = materialize(points.withColumn("cells", cells.nearest(probes)))
-    nearest = nearest_in_tiles(_visits(routes, _matrix_rows(points)), count)
+    nearest = nearest_in_tiles(_visits(routes, _matrix_rows(points), routes), count)
     return neighbours_of_rows(groups, nearest, count)
 
 
@@ -95,30 +137,54 @@ def _matrix_rows(points: DataFrame) -> int:
     return max(1, min(MATRIX_ROWS.of(points), MATRIX_VALUES.of(points) // dimensions))
 
 
+def _distance_at(cosine: Column | float) -> Column:
+    """How far apart two directions with this cosine can be."""
+    return F.sqrt(2 - 2 * (F.lit(cosine) - SLACK))
+
+
+def _learn_cells(points: DataFrame, count: int) -> tuple[Cells, int]:
+    """Cells for the points, and the rows on each side of a tile."""
+    # A cell fills a tile, because sending a vector there costs as much as a thousand comparisons.
+    tile_rows = max(1, _matrix_rows(points) // MATCH_TILE_SHRINK)
+    return Cells(points, count, count // tile_rows), tile_rows
+
+
+def _settle(points: DataFrame, count: int) -> tuple[Cells, DataFrame, int]:
+    """``_learn_cells``, and between its results the points with their own cell in ``cells``."""
+    cells, tile_rows = _learn_cells(points, count)
+    return cells, materialize(points.withColumn("cells", cells.nearest(1))), tile_rows
+
+
 def _match_across_borders(points: DataFrame, count: int, threshold: float) -> DataFrame:
     """If two close vectors lie in different cells, one of them is within half their distance of
     the border between those cells. So it is enough that each visits the cells that near to it."""
-    farthest = math.sqrt(2 - 2 * (threshold - SLACK))
-    # A tile returns its matches at once, so it is smaller than other matrices. A cell fills a
-    # tile, because sending a vector there costs as much as a thousand comparisons.
-    tile_rows = max(1, _matrix_rows(points) // 4)
-    cells = Cells(points, count, count // tile_rows)
-    routes = materialize(points.withColumn("cells", cells.within(farthest / 2)))
-    per_cell = routes.select(F.posexplode("cells").alias("rank", "cell")).groupBy("cell")
-    work = per_cell.agg(F.expr("double(count(*)) * count_if(rank = 0) AS pairs"))
-    if work.agg(F.sum("pairs")).first()[0] > MOST_OF_SQUARE * count**2:
+    cells, tile_rows = _learn_cells(points, count)
+    routes = materialize(points.withColumn("cells", cells.within(_distance_at(threshold) / 2)))
+    tiles = _visits_if_fewer(routes, routes, tile_rows, math.comb(count, 2))
+    if not tiles:
         return matrix_cosine_join(points, threshold)
     found = score_tiles(
-        _visits(routes, tile_rows),
-        lambda visitors, residents: kernels.matches_between(visitors, residents, threshold),
+        tiles, lambda visitors, residents: kernels.matches_between(visitors, residents, threshold)
     )
     ends = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
-    return found.groupBy(*ends).agg(F.max("score").alias("score"))
+    return found.where("id_a != id_b").groupBy(*ends).agg(F.max("score").alias("score"))
+
+
+def _visits_if_fewer(
+    routes: DataFrame, residents: DataFrame, tile_rows: int, all_pairs: int
+) -> Tiles | None:
+    """The ``_visits``, unless they save too few comparisons to be worth their shuffle."""
+    visitors = routes.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    hosts = residents.groupBy(F.col("cells")[0].alias("cell")).agg(F.count("*").alias("hosts"))
+    pairs = visitors.join(hosts, "cell").selectExpr("nvl(sum(double(count) * hosts), 0)").first()[0]
+    is_worthwhile = pairs <= MOST_OF_ALL_PAIRS * all_pairs
+    plan = "visiting cells" if is_worthwhile else "comparing all pairs"
+    log.info("cells leave %d of %d comparisons; %s", pairs, all_pairs, plan)
+    return _visits(routes, tile_rows, residents) if is_worthwhile else None
 
 
-def _visits(routes: DataFrame, tile_rows: int) -> Tiles:
-    """Per cell, the vectors that list it (left) and those that list it first (right)."""
+def _visits(routes: DataFrame, tile_rows: int, residents: DataFrame) -> Tiles:
+    """Per cell, the routes that list it (left) and the residents that list it first (right)."""
     visitors = routes.select("id", "vector", F.explode("cells").alias("cell"))
-    residents = routes.selectExpr("id", "vector", "cells[0] AS cell")
-    sides = side(visitors, "a", "cell"), side(residents, "b", "cell")
-    return tile_crowded(*sides, ["cell"], tile_rows)
+    hosts = residents.selectExpr("id", "vector", "cells[0] AS cell")
+    return tile_crowded(side(visitors, "a", "cell"), side(hosts, "b", "cell"), ["cell"], tile_rows)

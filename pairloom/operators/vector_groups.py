@@ -11,7 +11,7 @@ from pairloom.functions.columns import uniform
 from pairloom.functions.kernels import as_lists, bands, directions
 from pairloom.functions.scores import SLACK, dense_cosine
 from pairloom.operators.features import sum_vectors, unit_length
-from pairloom.plans.limits import TASK_ROWS, task_count
+from pairloom.plans.limits import TASK_ROWS, require_convergence, task_count
 from pairloom.plans.scratch import materialize, measure
 
 # The most cells or groups. It bounds the table of centres that every task receives.
@@ -19,17 +19,23 @@ MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 40
 
 
-def learn_groups(vectors: DataFrame, groups: int, seed: int = 42) -> DataFrame:
+def learn_groups(
+    vectors: DataFrame, groups: int, seed: int = 42, max_iterations: int = 1_000
+) -> DataFrame:
     """Spherical k-means: each ``id`` gets a ``grp`` in ``1..groups``, and its ``closeness``, the
-    cosine to the mean direction of that group. The same input gives the same groups."""
+    cosine to the mean direction of that group. The same input gives the same groups.
+
+    Raises ``RuntimeError`` if the centres still move after ``max_iterations``.
+    """
     if not 0 < groups <= MAX_CELLS:
         raise ValueError(f"ask for 1 to {MAX_CELLS} groups, not {groups}")
     points, size = measure(unit_length(vectors.select("id", "vector")))
     if size.rows < 2 or groups < 2:
         grouped = points.withColumn("grp", F.lit(1))
     else:
-        estimator = KMeans(k=groups, seed=seed, maxIter=30, tol=1e-9, distanceMeasure="cosine")
-        model = _fit(points, size.rows, estimator)
+        estimator = KMeans(k=groups, seed=seed, tol=1e-9, distanceMeasure="cosine")
+        model = _fit(points, size.rows, estimator.setMaxIter(max_iterations))
+        require_convergence("k-means", model.summary.numIter, max_iterations)
         assigned = model.transform(points.withColumn("features", array_to_vector("vector")))
         grouped = materialize(assigned.selectExpr("id", "vector", "prediction + 1 AS grp"))
     centres = F.broadcast(sum_vectors(grouped, "grp"))
@@ -59,33 +65,36 @@ class Cells:
         @F.arrow_udf("array<int>")
         def nearest(vectors: pa.Array) -> pa.Array:
             matrix, centres = directions(vectors), shared.value
-            ranked = [
-                np.argsort(-matrix[band] @ centres.T, axis=1)[:, :count].astype(np.int32)
-                for band in bands(len(matrix), len(centres))
-            ]
+            wanted, ranked = min(count, len(centres)), []
+            for band in bands(len(matrix), len(centres)):
+                away = -matrix[band] @ centres.T
+                closest = np.argpartition(away, wanted - 1, axis=1)[:, :wanted]
+                order = np.take_along_axis(away, closest, axis=1).argsort(axis=1)
+                ranked.append(np.take_along_axis(closest, order, axis=1).astype(np.int32))
             return as_lists(np.concatenate(ranked))
 
         return nearest("vector")
 
-    def within(self, distance: float) -> Column:
+    def within(self, distance: Column | float) -> Column:
         """The own cell, and then each other whose border with it is at most ``distance`` away."""
         shared = self._centres
 
         @F.arrow_udf("array<int>")
-        def within(vectors: pa.Array) -> pa.Array:
+        def within(vectors: pa.Array, distances: pa.Array) -> pa.Array:
             matrix, centres, found = directions(vectors), shared.value, []
             for band in bands(len(matrix), len(centres)):
                 cosines = matrix[band] @ centres.T
                 own = cosines.argmax(axis=1)
                 spacing = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0))
                 lead = cosines.max(axis=1, keepdims=True) - cosines
-                rows, cells = np.nonzero(lead <= distance * spacing + SLACK)
+                reach = distances.to_numpy()[band, None]
+                rows, cells = np.nonzero(lead <= reach * spacing + SLACK)
                 cells = cells[np.lexsort((cells != own[rows], rows))].astype(np.int32)
                 offsets = np.searchsorted(rows, np.arange(len(own) + 1)).astype(np.int32)
                 found.append(pa.ListArray.from_arrays(offsets, cells))
             return pa.concat_arrays(found)
 
-        return within("vector")
+        return within("vector", F.lit(distance).cast("double"))
 
 
 def _fit(points: DataFrame, rows: int, estimator: KMeans) -> KMeansModel:

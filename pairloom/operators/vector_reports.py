@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pairloom.functions import kernels
 from pairloom.functions.scores import dot
+from pairloom.operators.dense_joins import nearest_vectors
 from pairloom.operators.features import sum_vectors, unit_length
-from pairloom.operators.matrix_joins import layout_for_vectors, nearest_neighbours, units
+from pairloom.operators.matrix_joins import layout_for_vectors, units
 from pairloom.operators.pairs import all_pairs, sample_pairs
 from pairloom.plans.ordering import first_rows
-from pairloom.plans.scratch import materialize
+from pairloom.plans.scratch import materialize, measure
 
 # By the Dvoretzky-Kiefer-Wolfowitz bound, a sample of this many pairs misplaces some percentile by
 # half a point or more with a chance of about 1 in 100,000.
@@ -69,10 +70,10 @@ def vote_labels(vectors: DataFrame, label: str, voters: int) -> DataFrame:
     """
     unknown = vectors.where(F.isnull(label))
     # Equal vectors tie, and ties go to small ids. So the other copies can never be voters.
-    known = first_rows(vectors.where(F.isnotnull(label)), ["vector"], ["id"], voters)
+    known, size = measure(first_rows(vectors.where(F.isnotnull(label)), ["vector"], ["id"], voters))
     tally = (
-        nearest_neighbours(unknown, known, voters)
-        .join(vectors.select("id", label).toDF("partner", "predicted_label"), "partner")
+        nearest_vectors(unknown, known, size.rows, voters)
+        .join(known.select("id", label).toDF("partner", "predicted_label"), "partner")
         .groupBy("id", "predicted_label")
         .agg(F.count("*").cast("int").alias("votes"))
     )

@@ -17,6 +17,7 @@ from pairloom.operators.blended import with_cosine
 from pairloom.operators.records import canonical_pairs
 from pairloom.operators.set_joins import score_sets
 from pairloom.operators.sparse_joins import sparse_vectors
+from pairloom.plans.limits import require_convergence
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import spread
@@ -85,12 +86,17 @@ def best_thresholds(verdicts: DataFrame, sets: DataFrame, scope: str) -> DataFra
 
 
 def match_probabilities(
-    pairs: DataFrame, verdicts: DataFrame, items: DataFrame, entries: DataFrame
+    pairs: DataFrame,
+    verdicts: DataFrame,
+    items: DataFrame,
+    entries: DataFrame,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Learn from ``verdicts``, and give each of the ``pairs`` its ``probability`` of a match.
 
     ``items`` are sets with a ``title``, and ``entries`` their sparse vectors, where they have one.
-    The model is a logistic regression on the ``SIMILARITIES`` of a pair.
+    The model is a logistic regression on the ``SIMILARITIES`` of a pair. If it has not converged
+    after ``max_iterations``, a ``RuntimeError`` is raised.
     """
     asked = pairs.selectExpr("id_a", "id_b", "boolean(NULL)")
     described, seen = measure(
@@ -101,7 +107,7 @@ def match_probabilities(
     if seen.matches in (0, seen.judged):
         probability = F.lit((seen.matches + 1) / (seen.judged + 2))
     else:
-        probability = _fit(described.where("is_match IS NOT NULL"), seen.judged)
+        probability = _fit(described.where("is_match IS NOT NULL"), seen.judged, max_iterations)
     unjudged = described.where("is_match IS NULL")
     return unjudged.select("id_a", "id_b", probability.alias("probability"))
 
@@ -132,15 +138,16 @@ def _similarities(pairs: DataFrame, items: DataFrame, entries: DataFrame) -> Dat
     return with_cosine(described, vectors).drop("vector_a", "vector_b")
 
 
-def _fit(examples: DataFrame, count: int) -> Column:
+def _fit(examples: DataFrame, count: int, max_iterations: int) -> Column:
     """The fitted model, as an expression over the similarities."""
     terms = [f"double({name} IS NULL)" for name in SIMILARITIES]
     terms += [f"greatest({name} - {bend}, 0D)" for name in SIMILARITIES for bend in BENDS]
     # Tokens and titles may count for more where there is no cosine to go by.
     terms += [f"if(cosine IS NULL, coalesce({name}, 0), 0D)" for name in SIMILARITIES[:-1]]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
-    learner = LogisticRegression(regParam=3 / count, maxIter=20, tol=1e-4)
+    learner = LogisticRegression(regParam=3 / count, maxIter=max_iterations, tol=1e-4)
     model = learner.fit(examples.select(features, F.expr("double(is_match) AS label")))
+    require_convergence("the match model", model.summary.totalIterations, max_iterations)
     weighted = [f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients, terms)]
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(weighted)})))")
 

@@ -11,12 +11,13 @@ from pairloom.operators import (
     sparse_joins,
     vector_reports,
 )
-from pairloom.operators.features import term_vectors, tfidf_entries
+from pairloom.operators.features import term_vectors, tfidf_entries, vectors_of
 from pairloom.queries.features import TERM_VECTORS_SQL
 from pairloom.queries.graphs import components_sql
 from pairloom.queries.inputs import (
     CATALOG_MEMBERS,
     DENSE_VECTORS,
+    DIMENSIONS,
     ITEM_ENTRIES,
     both_ways_sql,
     catalog,
@@ -26,6 +27,7 @@ from pairloom.queries.inputs import (
     item_entries,
     overlaps_sql,
     sparse_cosine_sql,
+    usable_vectors_sql,
     words_sql,
 )
 from pairloom.sources.tables import read_table
@@ -143,6 +145,20 @@ def cosine_join_dense(spark: SparkSession, folder: str) -> DataFrame:
 COSINE_JOIN_DENSE_SQL = dense_cosine_sql(DENSE_VECTORS, 0.9)
 
 
+def cosine_join_two_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of a probe and an item whose dense vectors have a cosine of at least 0.9."""
+    table = read_table(spark, folder, "probe_vectors")
+    probes = vectors_of(table, "probe_id", "embedding", DIMENSIONS)
+    matches = dense_joins.dense_cosine_between(probes, dense_vectors(spark, folder), 0.9)
+    return matches.pairs().toDF("probe_id", "item_id", "score")
+
+
+_PROBES = usable_vectors_sql("(SELECT *, NULL AS label FROM probe_vectors)", "probe_id", DIMENSIONS)
+COSINE_JOIN_TWO_TABLES_SQL = f"""
+    SELECT a.id AS probe_id, b.id AS item_id, list_cosine_similarity(a.vector, b.vector) AS score
+    FROM {_PROBES} a, {DENSE_VECTORS} b WHERE round(score, 9) >= 0.9"""
+
+
 def top_neighbours_dense(spark: SparkSession, folder: str) -> DataFrame:
     """The exact five nearest neighbours of every dense vector."""
     nearest = dense_joins.exact_neighbours(dense_vectors(spark, folder), 5)

@@ -28,6 +28,7 @@ SCHEMAS = {
     "offer_sets": {"offer_id": LONG, "tokens": TOKENS},
     "item_features": {"item_id": LONG, "feature_id": LONG, "weight": DOUBLE, "observed_at": TIME},
     "dense_vectors": {"item_id": LONG, "embedding": VECTOR, "label": pa.int32()},
+    "probe_vectors": {"probe_id": LONG, "embedding": VECTOR},
     "embeddings": {"vec_id": LONG, "embedding": VECTOR, "label": pa.int32()},
     "documents": {"doc_id": LONG, "text": TEXT},
     "set_lines": {"line_id": LONG, "file_name": TEXT, "line_text": TEXT},
@@ -90,7 +91,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     sets = maker.token_lists(330)
     items = maker.ids(len(sets))
     titles = [maker.text(tokens) for tokens in sets]
-    return {
+    tables = {
         "payload_records": [
             (id_, payload, pick([None, 1, 1, 1, 2, 3, -4, id_]))
             for id_, payload in zip(maker.ids(196), maker.payloads(196))
@@ -115,6 +116,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "watch_sets": [(id_, (pick(sets) or [])[:4], pick(ODD_SCORES)) for id_ in maker.ids(30)],
         "category_rules": list(enumerate(reversed(ODD_SCORES))),
     }
+    probes = tables["dense_vectors"][::2]
+    return tables | {"probe_vectors": [(id_, vector) for id_, vector, _ in probes]}
 
 
 class _Maker(random.Random):

@@ -1,8 +1,10 @@
 """Similarity joins on small, known inputs, at thresholds that the ready-made queries do not use."""
 
 import itertools
+import logging
 import math
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pairloom.functions.text import shingles, words
 from pairloom.operators.approximate import estimate_match_counts
 from pairloom.operators.blocking import rule_candidates
 from pairloom.operators.cosine import cosine_join
-from pairloom.operators.dense_joins import approx_neighbours
+from pairloom.operators.dense_joins import approx_neighbours, dense_cosine_between, exact_neighbours
 from pairloom.operators.edit_join import edit_distance_join
 from pairloom.operators.features import entries_of, sets_of
 from pairloom.operators.matrix_joins import matrix_cosine_join
@@ -104,11 +106,11 @@ def test_a_threshold_that_nothing_reaches_is_refused(spark, threshold):
 
 
 @pytest.mark.parametrize("count", [1, 40, 5_000])
-def test_top_pairs_lower_the_threshold_as_far_as_needed(spark, count):
+def test_top_pairs_lower_the_threshold_as_far_as_needed(tight, count):
     sets = random_sets(30, 60)
     unequal = [pair for pair in brute.jaccard_pairs(sets, 1e-9) if pair[2] < 1]
     expected = [(n + 1, *pair) for n, pair in enumerate(brute.best_first(unequal)[:count])]
-    assert_same_rows(top_pairs(as_sets(spark, map(sorted, sets.values())), count), expected)
+    assert_same_rows(top_pairs(as_sets(tight, map(sorted, sets.values())), count), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.9, 0.6, 0.0, -1.0])
@@ -195,6 +197,17 @@ def test_words_and_shingles_count_code_points(spark):
     assert tuple(row) == (["été", "7\U00020000", "b"], ["été 7\U00020000 ", "té 7\U00020000 b"])
 
 
+def test_words_do_not_follow_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        found = spark.range(1).select(words(F.lit("TITLE é"))).first()[0]
+    finally:
+        locale.setDefault(usual)
+    assert found == ["title", "é"]
+
+
 def test_counts_are_estimated_from_a_sample_of_a_larger_table(spark):
     families = spark.range(30_000).selectExpr(
         "id", "sequence(id div 3 * 100 + id % 3, id div 3 * 100 + id % 3 + 9) AS tokens"
@@ -232,3 +245,46 @@ def test_rules_bring_each_pair_together_once(spark):
     items = spark.createDataFrame(rows, "id long, a string, b string")
     pairs = rule_candidates(items, {"by a": F.col("a"), "by b": F.col("b")})
     assert_same_rows(pairs, [(1, 2, "by a"), (1, 3, "by b"), (2, 3, "by b")])
+
+
+def test_groups_that_have_not_converged_are_refused(spark):
+    vectors = as_arrays(spark, np.random.default_rng(0).standard_normal((300, 4)).tolist())
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learn_groups(vectors, 8, max_iterations=2)
+
+
+def test_packed_vectors_are_scored_no_slower_than_longer_ones(spark):
+    def seconds(length: int) -> float:
+        entries = spark.range(30 * length).selectExpr(
+            "id % 30 AS id", "id div 30 AS feature", "2 + sin(id) / 9 AS weight"
+        )
+        started = time.perf_counter()
+        assert cosine_graph(entries, 0.99).pairs().count() == math.comb(30, 2)
+        return time.perf_counter() - started
+
+    paged = seconds(10_001)
+    assert seconds(10_000) < 2 * paged
+
+
+def test_vectors_on_both_sides_of_the_scanned_length_get_exact_scores(spark):
+    draw = np.random.default_rng(0)
+    matrix = draw.random((12, 130)) * (draw.random((12, 130)) < np.linspace(0.6, 0.95, 12)[:, None])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = [(a, b, float(units[a] @ units[b])) for a, b in itertools.combinations(range(12), 2)]
+    assert_same_rows(cosine_join(as_maps(spark, matrix.tolist()), "id", "vector", 0.1), expected)
+
+
+def test_clustered_vectors_need_far_fewer_comparisons_for_exact_results(tight, caplog):
+    draw = np.random.default_rng(0)
+    matrix = draw.standard_normal((40, 8)).repeat(15, axis=0) + draw.normal(0, 0.02, (600, 8))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines, vectors = units @ units.T, as_arrays(tight, matrix.tolist())
+    with caplog.at_level(logging.INFO, "pairloom.operators.dense_joins"):
+        nearest = exact_neighbours(vectors, 3)
+        between = dense_cosine_between(vectors, vectors, 0.999).pairs()
+    ranked = np.ndenumerate(np.argsort(-cosines, axis=1)[:, 1:4])
+    assert_same_rows(nearest, [(a, n + 1, int(b), float(cosines[a, b])) for (a, n), b in ranked])
+    close = np.argwhere(cosines >= 0.999).tolist()
+    assert_same_rows(between, [(a, b, float(cosines[a, b])) for a, b in close])
+    shares = [r.args[0] / r.args[1] for r in caplog.records if r.msg.startswith("cells leave")]
+    assert len(shares) == 2 and max(shares) < 0.25
