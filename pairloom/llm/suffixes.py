@@ -19,6 +19,7 @@ from pairloom.llm.batches import (
     binary_array,
     bytes_of,
     offsets_of,
+    owners,
     portions,
     ranges,
     run_starts,
@@ -28,6 +29,8 @@ from pairloom.llm.batches import (
 NUMBERS = ("doc", "tag", "start", "covered", "lane")
 # Suffixes that are sorted together. So few fit the processor's cache, and leave wide digits.
 LANE_SUFFIXES = 1 << 15
+# In periodic text the anchor never changes. Cut this often, it makes few different pieces.
+PIECE_SUFFIXES = 256
 
 
 def cut(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
@@ -38,8 +41,10 @@ def cut(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch
     breaks = np.sort(np.concatenate([run_starts(anchors), offsets[:-1], lasts + 1]))
     firsts, counts = breaks[:-1], np.diff(breaks)
     rows = np.searchsorted(offsets, firsts, "right") - 1
-    real = (counts > 0) & (firsts <= lasts[rows])
-    firsts, lengths, rows = firsts[real], counts[real] + window - 1, rows[real]
+    parts = np.where(firsts <= lasts[rows], -(-counts // PIECE_SUFFIXES), 0)
+    run, skipped = owners(parts), ranges(np.zeros_like(parts), parts) * PIECE_SUFFIXES
+    firsts, rows = firsts[run] + skipped, rows[run]
+    lengths = np.minimum(counts[run] - skipped, PIECE_SUFFIXES) + window - 1
     return pa.record_batch(
         {
             "doc": texts["doc"].take(rows),
@@ -104,28 +109,22 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeats(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The stretches (``start``, ``end``) of pieces that windows of earlier documents cover."""
+    """The stretches (``start``, ``end``) of combined pieces that earlier documents' windows cover.
+
+    Equal pieces that still have their text lie in one document, so one is sorted for them all.
+    """
     pieces = pieces.take(np.argsort(pieces["lane"].to_numpy()))
-    doc, start, covered = (pieces[name].to_numpy() for name in ("doc", "start", "covered"))
-    data, offsets = bytes_of(pieces["text"])
-    counts = np.maximum(np.diff(offsets) - window + 1, 0)
-    lanes = np.append(run_starts(pieces["lane"].to_numpy()), len(pieces))
-    found = []
-    for some in portions(np.diff(offsets_of(counts)[lanes]), LANE_SUFFIXES // 2):
-        first, last = lanes[some.start], lanes[some.stop]
-        own = offsets[first:last] - offsets[first]
-        suffixes = ranges(own, counts[first:last])
-        suffixes, group = equal_groups(data[offsets[first] : offsets[last]], suffixes, window)
-        docs = doc[first:last][np.searchsorted(own, suffixes, "right") - 1]
-        later = docs > np.minimum.reduceat(docs, run_starts(group))[group]
-        found.append(offsets[first] + np.sort(suffixes[later]))
-    found = np.concatenate(found)
-    runs = run_starts(found - np.arange(len(found)))
-    rows, settled = np.searchsorted(offsets, found[runs], "right") - 1, np.flatnonzero(covered)
-    starts = np.concatenate([start[rows] + found[runs] - offsets[rows], start[settled]])
-    lengths = np.concatenate([np.diff(runs, append=len(found)) + window - 1, covered[settled]])
+    start, covered = pieces["start"].to_numpy(), pieces["covered"].to_numpy()
+    kinds = pieces["text"].dictionary_encode().indices.to_numpy()
+    distinct = pieces.take(run_starts(np.maximum.accumulate(kinds)))
+    kind, offsets, lengths = _later_runs(distinct, window)
+    counts = np.bincount(kind, minlength=len(distinct))
+    rows, runs = owners(counts[kinds]), ranges(offsets_of(counts)[kinds], counts[kinds])
+    settled = np.flatnonzero(covered)
+    starts = np.concatenate([start[rows] + offsets[runs], start[settled]])
+    ends = starts + np.concatenate([lengths[runs], covered[settled]])
     whose = pieces.select(["doc", "tag"]).take(np.concatenate([rows, settled]))
-    return whose.append_column("start", starts).append_column("end", starts + lengths)
+    return pa.record_batch([*whose.columns, starts, ends], ["doc", "tag", "start", "end"])
 
 
 def equal_groups(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
@@ -155,6 +154,29 @@ def equal_groups(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np
     return suffixes, group
 
 
+def _later_runs(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
+    """The piece, offset and length of each run of windows that tie with an earlier document's.
+
+    The pieces come in order of lanes, and a few lanes are sorted at a time.
+    """
+    doc, (data, offsets) = pieces["doc"].to_numpy(), bytes_of(pieces["text"])
+    counts = np.maximum(np.diff(offsets) - window + 1, 0)
+    lanes = np.append(run_starts(pieces["lane"].to_numpy()), len(pieces))
+    found = []
+    for some in portions(np.diff(offsets_of(counts)[lanes]), LANE_SUFFIXES // 2):
+        first, last = lanes[some.start], lanes[some.stop]
+        own = offsets[first:last] - offsets[first]
+        suffixes = ranges(own, counts[first:last])
+        suffixes, group = equal_groups(data[offsets[first] : offsets[last]], suffixes, window)
+        docs = doc[first:last][np.searchsorted(own, suffixes, "right") - 1]
+        later = docs > np.minimum.reduceat(docs, run_starts(group))[group]
+        found.append(offsets[first] + np.sort(suffixes[later]))
+    found = np.concatenate(found)
+    runs = run_starts(found - np.arange(len(found)))
+    rows = np.searchsorted(offsets, found[runs], "right") - 1
+    return rows, found[runs] - offsets[rows], np.diff(runs, append=len(found)) + window - 1
+
+
 def _words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each offset on, as a number that sorts as they do."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

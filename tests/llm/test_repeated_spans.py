@@ -78,6 +78,13 @@ def test_crowded_anchors_and_several_shuffles_change_nothing(spark):
     assert_same_rows(remove_repeated_spans(documents(session, rows)), removal(rows, 50))
 
 
+def test_long_periodic_texts_are_not_sorted_byte_by_byte(spark):
+    size = 30_000_000
+    docs = spark.range(2).selectExpr("id AS doc_id", f"id || repeat('la ', {size // 3}) AS text")
+    found = remove_repeated_spans(docs).selectExpr("doc_id", "spans", "length(kept)")
+    assert_same_rows(found, [(0, [], size + 1), (1, [{"start": 1, "end": size + 1}], 1)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert_same_rows(remove_repeated_spans(documents(spark, rows)), removal(rows, 50))
