@@ -303,20 +303,17 @@ def _join_salted(
 
 
 def _heaviest_cuts(strips: DataFrame) -> DataFrame:
-    """The keys that need more than one tile, as a small local table."""
-    cuts = (
+    """The keys that need more than one tile, as a small stored table."""
+    return materialize(
         strips.selectExpr(
             "key_hash", "greatest(strips_a, 1) AS strips_a", "greatest(strips_b, 1) AS strips_b"
         )
         .where("strips_a > 1 OR strips_b > 1")
         .orderBy(F.expr("double(strips_a) * strips_b").desc())
         .limit(MAX_CUT_KEYS)
-        .toArrow()
-    )
-    # Keys with one hash share their cuts; two rows for a hash would repeat the joined rows.
-    merged = cuts.group_by("key_hash").aggregate([("strips_a", "max"), ("strips_b", "max")])
-    return strips.sparkSession.createDataFrame(merged).selectExpr(
-        "key_hash", "strips_a_max AS strips_a", "strips_b_max AS strips_b"
+        # Keys with one hash share their cuts; two rows for a hash would repeat the joined rows.
+        .groupBy("key_hash")
+        .agg(F.max("strips_a").alias("strips_a"), F.max("strips_b").alias("strips_b"))
     )
 
 
