@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -74,7 +73,7 @@ def approx_cosine_graph(
     most_bits = BITMAP_BITS * parted + MARGIN * math.sqrt(BITMAP_BITS * parted) + 1
     keyed = _keyed(groups.leaders.select("id", keys.alias("sketch")))
     found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}")
-    pairs = with_leaders(found, replace(groups, leaders=unit_length(groups.leaders)))
+    pairs = with_leaders(found, groups.described_by(unit_length(groups.leaders)))
     scored = pairs.withColumn("score", once(F.least(dot("vector_a", "vector_b"), F.lit(1.0))))
     return MatchGraph(groups, scored.where(reaches("score", threshold)).select(*LINK))
 

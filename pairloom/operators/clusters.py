@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.remainders import finish_spread
 from pairloom.operators.connectivity import (
     components,
@@ -14,7 +13,7 @@ from pairloom.operators.connectivity import (
     spanning_forest,
     split_components,
 )
-from pairloom.operators.duplicates import MatchGraph
+from pairloom.operators.duplicates import MatchGraph, with_leaders
 from pairloom.plans.limits import require_convergence
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
@@ -50,7 +49,8 @@ def match_communities(graph: MatchGraph, ids: DataFrame, max_passes: int = 1_000
     graph = graph.materialized()
     arcs = graph.arcs().where("id != partner")
     labels = _propagate_labels(arcs, graph.groups.leaders, max_passes)
-    labelled = with_both_sides(arcs.withColumnsRenamed({"id": "id_a", "partner": "id_b"}), labels)
+    ends = arcs.withColumnsRenamed({"id": "id_a", "partner": "id_b"})
+    labelled = with_leaders(ends, graph.groups.described_by(labels))
     rated = materialize(
         labelled.selectExpr("id_a", "id_b", "members", "score", "label_a != label_b AS is_cut")
     )
@@ -73,10 +73,12 @@ def density_clusters(graph: MatchGraph, min_neighbours: int) -> DataFrame:
         .agg(F.sum("matches").alias("neighbours"))
         .where(F.col("neighbours") >= min_neighbours)
     )
-    clusters = components(with_both_sides(graph.links.select("id_a", "id_b"), cores), cores)
+    core_links = with_leaders(graph.links.select("id_a", "id_b"), graph.groups.described_by(cores))
+    clusters = components(core_links, cores)
     own = clusters.select("id", "component_id").toDF("id", "own")
+    partners = own.toDF("partner", "adjacent")
     adjacent = (
-        arcs.join(own.toDF("partner", "adjacent"), "partner")
+        balanced_lookup(arcs, partners, "partner", salt_by="id", bound=graph.groups.count)
         .groupBy("id")
         .agg(F.min("adjacent").alias("adjacent"))
     )

@@ -39,6 +39,10 @@ class Duplicates:
         """The same groups with ``repeated`` computed once, for work that runs several jobs."""
         return replace(self, repeated=materialize(self.repeated)) if self.largest > 1 else self
 
+    def described_by(self, table: DataFrame) -> "Duplicates":
+        """The same groups, with other columns for some or all of their leaders."""
+        return replace(self, leaders=table)
+
     def membership(self) -> DataFrame:
         """``id``, ``leader`` and ``members`` of every row."""
         alone = self.leaders.where("members = 1").selectExpr("id", "id AS leader", "members")

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import once, side, with_both_sides
+from pairloom.functions.columns import once, side
 from pairloom.functions.edits import edits_within
-from pairloom.operators.duplicates import MatchGraph, collapse
+from pairloom.operators.duplicates import MatchGraph, collapse, with_leaders
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import KeyCounts, join_crowded
@@ -39,7 +39,7 @@ def edit_distance_join(table: DataFrame, id_column: str, text: str, limit: int)
 
     def measured(pairs: DataFrame, among: DataFrame, distance: Column) -> DataFrame:
         return (
-            with_both_sides(pairs, among)
+            with_leaders(pairs, groups.described_by(among))
             .select("id_a", "id_b", "members_a", "members_b", once(distance).alias("distance"))
             .where("distance >= 0")
         )

@@ -9,7 +9,7 @@ from pairloom.functions.scores import comparable
 from pairloom.operators.duplicates import CrossMatches, Duplicates, MatchGraph
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import fan_out, tile_crowded
+from pairloom.plans.skew import balanced_lookup, fan_out, tile_crowded
 
 
 def match_counts(graph: MatchGraph, ids: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def source_overlap(graph: MatchGraph, sources: DataFrame) -> DataFrame:
     linked = graph.arcs().where("id != partner").selectExpr("id", "partner AS leader")
     # Per group, the sources in reach. A row that is the only one in reach is not its own match.
     in_reach = materialize(
-        linked.join(held, "leader")
+        balanced_lookup(linked, held, "leader", salt_by="id", bound=graph.groups.count)
         .select("id", "source", "count")
         .union(held)
         .groupBy(F.col("id").alias("leader"), F.col("source").alias("id_b"))

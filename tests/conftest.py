@@ -26,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+        " -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

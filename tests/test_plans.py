@@ -14,9 +14,17 @@ from pairloom.operators.match_reports import threshold_sweep, top_neighbours
 from pairloom.operators.pairs import sample_pairs
 from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph
+from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
-from pairloom.plans.skew import KeyCounts, join_crowded, salted_lookup, tile_crowded, tile_triangle
+from pairloom.plans.skew import (
+    KeyCounts,
+    balanced_lookup,
+    join_crowded,
+    salted_lookup,
+    tile_crowded,
+    tile_triangle,
+)
 from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
 from tests.compare import assert_same_rows, rows_of
@@ -67,6 +75,17 @@ def test_a_salted_lookup_accepts_a_loose_bound(tight):
     assert_same_rows(joined, [(n, 1) for n in range(20)])
 
 
+def test_an_uncounted_hot_key_is_split_without_adaptive_execution(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set(TASK_ROWS.setting, "200")
+    rows, table = plain.range(30_000).selectExpr("id", HOT_KEY), plain.range(-1, 30_000).toDF("key")
+    joined = balanced_lookup(rows, table, "key", salt_by="id")
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 30_000 and max(per_task) < 6_000
+
+
 def test_running_totals_carry_across_slices(tight):
     rows = tight.range(200).selectExpr("id", HOT_KEY, "id * 37 % 101 AS value")
     value = F.col("value")
