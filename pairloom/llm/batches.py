@@ -46,10 +46,14 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` is about ``limit`` bytes, or one longer text."""
+    """The same rows, in batches whose ``text`` is about ``limit`` bytes, or one longer text.
+
+    Workers outlive their tasks, so what Arrow has freed after a batch is given back to the system.
+    """
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

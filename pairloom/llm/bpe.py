@@ -40,8 +40,8 @@ UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "ign
 UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 
 # Bytes of words and their ids that a worker remembers, and bytes of text encoded at a time.
-REMEMBERED_BYTES = 80 << 20
-TEXT_BYTES = 6 << 20
+REMEMBERED_BYTES = 48 << 20
+TEXT_BYTES = 2 << 20
 
 
 def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], made: list[int]) -> list[int]:

@@ -23,8 +23,9 @@ from pairloom.plans.scratch import materialize
 from pairloom.plans.skew import spread
 
 CLASSES = 2
-TRAINING_BYTES = 1 << 20
-SCORING_BYTES = 4 << 20
+# Bytes of text whose n-grams are in memory at a time.
+TRAINING_BYTES = 1 << 18
+SCORING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
