@@ -144,7 +144,9 @@ def _covered_stretches(segments: DataFrame, window: int, size: int) -> DataFrame
     )
     for wide, narrow in zip(widths, widths[1:]):
         parcels = _deal_again(parcels, wide, narrow, shares=wide // widths[-1], tasks=tasks)
-    dealt = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    # Buckets are equal in work, so they are dealt to tasks in turn. Hashing would pile some up.
+    numbered = parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    dealt = numbered.repartitionById(tasks, "task").groupBy("task", "bucket")
     return dealt.applyInArrow(sort, "doc long, tag long, start long, end long")
 
 
