@@ -25,14 +25,6 @@ def side(frame: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return frame.toDF(*[name if name in shared else f"{name}_{suffix}" for name in frame.columns])
 
 
-def with_both_sides(
-    pairs: DataFrame, left: DataFrame, right: DataFrame | None = None
-) -> DataFrame:
-    """Fetch the rows of ``id_a`` and ``id_b`` from tables keyed by ``id``."""
-    right = left if right is None else right
-    return pairs.join(side(left, "a"), "id_a").join(side(right, "b"), "id_b")
-
-
 def type_of(frame: DataFrame, name: str) -> str:
     """The type of a column, as written in a schema string."""
     return frame.schema[name].dataType.simpleString()

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import SLACK, reaches
 from pairloom.operators.duplicates import MatchGraph, collapse
 from pairloom.operators.set_joins import jaccard_graph, score_sets
 from pairloom.operators.sparse_joins import SparseVectors, cosine_graph, sparse_vectors
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.scratch import materialize
+from pairloom.plans.skew import with_both_sides
 
 
 def with_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
@@ -38,7 +38,8 @@ def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataF
     with_vector = sets.join(vectors.groups.membership().selectExpr("id", "leader AS vector"), "id")
     groups = collapse(with_vector, ["tokens", "vector"])
     found = _candidates(groups.leaders.select("id", "tokens"), entries, least)
-    pairs = with_both_sides(found, groups.leaders.select("id", "members", "vector"))
+    leaders = groups.leaders.select("id", "members", "vector")
+    pairs = with_both_sides(found, leaders, bound=groups.count)
     links = with_cosine(materialize(pairs), vectors).selectExpr(
         "id_a",
         "id_b",

@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import as_set
 from pairloom.functions.text import words
 from pairloom.operators.pairs import pairs_within
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import spread
+from pairloom.plans.skew import spread, with_both_sides
 
 # Pairs are summed by the set of rules that cover them, so this bounds what the learner collects.
 MAX_RULES = 16

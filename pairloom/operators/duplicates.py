@@ -11,11 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import side
-from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import balanced_lookup, fan_out, salted_lookup
+from pairloom.plans.skew import fan_out, salted_lookup, with_both_sides
 
 LINK = ("id_a", "id_b", "members_a", "members_b", "score")
 
@@ -96,13 +94,7 @@ def collapse(rows: DataFrame, features: Sequence[str], carry: Sequence[str] = ()
 def with_leaders(pairs: DataFrame, left: Duplicates, right: Duplicates | None = None) -> DataFrame:
     """Fetch the leaders ``id_a`` and ``id_b`` of distinct pairs; one in very many is salted."""
     right = right or left
-    most = max(left.count, right.count)
-    ends = materialize(pairs) if most > TASK_ROWS.of(pairs) else pairs
-    rows = ends
-    for groups, end, other in ((left, "a", "id_b"), (right, "b", "id_a")):
-        leaders = side(groups.leaders, end)
-        rows = balanced_lookup(rows, leaders, f"id_{end}", salt_by=other, bound=most, gauge=ends)
-    return rows
+    return with_both_sides(pairs, left.leaders, right.leaders, max(left.count, right.count))
 
 
 @dataclass(frozen=True)

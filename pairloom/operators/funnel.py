@@ -5,9 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import require_share
-from pairloom.operators.duplicates import collapse
+from pairloom.operators.duplicates import collapse, with_leaders
 from pairloom.operators.prefixes import TokenOrder, self_candidates
 from pairloom.operators.set_joins import score_sets
 from pairloom.operators.variants import prepare_groups
@@ -36,14 +35,14 @@ def pruning_funnel(sets: DataFrame, threshold: float) -> DataFrame:
         return links.select(F.lit(step), pairs, F.count("*").cast("double"))
 
     met = self_candidates(prepared.postings, prepared.even_rows, overlap="0")
-    possible = with_both_sides(self_candidates(prepared.postings, prepared.even_rows), leaders)
+    possible = with_leaders(self_candidates(prepared.postings, prepared.even_rows), prepared.groups)
     start = sets.sparkSession.range(1, numPartitions=1).select(
         F.lit(1).alias("step"),
         F.lit(total).alias("pairs"),
         F.lit(float(math.comb(prepared.groups.count, 2))).alias("comparisons"),
     )
     return (
-        start.union(count(2, with_both_sides(met, leaders)))
+        start.union(count(2, with_leaders(met, prepared.groups)))
         .union(count(3, possible))
         .union(count(4, score_sets(possible).where(F.col("score") >= threshold)))
         .select(

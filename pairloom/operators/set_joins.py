@@ -24,7 +24,7 @@ from pairloom.operators.variants import prepare_groups
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import lookup, store_for_join
+from pairloom.plans.skew import balanced_lookup, lookup, store_for_join
 
 # Thresholds that a search for the best pairs tries in turn. The last admits any shared token.
 FALLING_THRESHOLDS = (0.9, 0.7, 0.5, 0.3, 0.15, 0.07, 0.03, 1e-12)
@@ -44,10 +44,12 @@ def matching_links(found: DataFrame, groups: Duplicates, threshold: float) -> Da
 def score_against(found: DataFrame, batch: DataFrame, standing: DataFrame) -> DataFrame:
     """Score candidates from a small ``batch`` (``id_a``) and a large ``standing`` table (``id_b``).
 
-    The batch's side is written out first. If Spark finds it small, the table is only scanned.
+    ``found`` is a stored table. The batch's side is written out first, and if Spark finds it small,
+    the standing table is only scanned. A set with very many candidates is salted.
     """
-    asked = materialize(found.join(side(batch, "a"), "id_a"))
-    return score_sets(asked.join(side(standing, "b"), "id_b"))
+    known = {"bound": found.count(), "gauge": found}
+    asked = materialize(balanced_lookup(found, side(batch, "a"), "id_a", salt_by="id_b", **known))
+    return score_sets(balanced_lookup(asked, side(standing, "b"), "id_b", salt_by="id_a", **known))
 
 
 def jaccard_scores(sets: DataFrame, scheme: str = "affine") -> DataFrame:

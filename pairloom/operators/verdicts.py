@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.columns import with_both_sides
 from pairloom.functions.scores import jaccard
 from pairloom.functions.text import shingles, words
 from pairloom.operators.blended import with_cosine
@@ -20,7 +19,7 @@ from pairloom.operators.sparse_joins import sparse_vectors
 from pairloom.plans.limits import require_convergence
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import spread
+from pairloom.plans.skew import spread, with_both_sides
 
 SIMILARITIES = ("token_jaccard", "title_jaccard", "spelling_jaccard", "cosine")
 # The model is piecewise linear in each similarity, and may bend at these values.

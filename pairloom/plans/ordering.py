@@ -43,7 +43,7 @@ def cumulative(
 
 def running(
     rows: DataFrame,
-    by: str,
+    by: str | Sequence[str],
     order: Sequence[str],
     *,
     sums: dict[str, Column] | None = None,
@@ -54,6 +54,7 @@ def running(
 
     ``largest`` bounds the rows of a group. Groups are sliced only if it is too many for a task.
     """
+    by = [by] if isinstance(by, str) else by
     wanted = [(name, F.sum, value, _add) for name, value in (sums or {}).items()]
     wanted += [(name, F.max, value, F.greatest) for name, value in (maxima or {}).items()]
 
@@ -62,22 +63,22 @@ def running(
         return {name: aggregate(value).over(frame) for name, aggregate, value, _ in wanted}
 
     if largest <= TASK_ROWS.of(rows):
-        return rows.withColumns(within(by))
+        return rows.withColumns(within(*by))
 
     part, before = free_name(rows, "slice"), free_name(rows, "carried")
-    sliced = _with_slices(materialize(rows), [by, *order], part)
-    earlier = Window.partitionBy(by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _with_slices(materialize(rows), [*by, *order], part)
+    earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     totals = [aggregate(name).over(earlier).alias(name) for name, aggregate, _, _ in wanted]
     # Only the first group of a slice can have begun earlier, so this has at most MAX_SLICES rows.
     carried = (
-        sliced.groupBy(by, part)
+        sliced.groupBy(*by, part)
         .agg(*[aggregate(value).alias(name) for name, aggregate, value, _ in wanted])
-        .select(by, part, F.when(F.count("*").over(earlier) > 0, F.struct(*totals)).alias(before))
+        .select(*by, part, F.when(F.count("*").over(earlier) > 0, F.struct(*totals)).alias(before))
         .where(F.isnotnull(before))
     )
     return (
-        sliced.withColumns(within(by, part))
-        .join(F.broadcast(carried), [by, part], "left")
+        sliced.withColumns(within(*by, part))
+        .join(F.broadcast(carried), [*by, part], "left")
         .withColumns({name: merge(name, f"{before}.{name}") for name, _, _, merge in wanted})
         .drop(part, before)
     )

@@ -260,6 +260,22 @@ def balanced_lookup(
     return _join_salted(rows, table, [key], _heaviest_cuts(strips), salt_by, how)
 
 
+def with_both_sides(
+    pairs: DataFrame, left: DataFrame, right: DataFrame | None = None, bound: int | None = None
+) -> DataFrame:
+    """Fetch the rows ``id_a`` and ``id_b`` of tables keyed by ``id``; one in many pairs is salted.
+
+    No id is in more than ``bound`` pairs. Unless that is known to be few, the pairs are stored.
+    """
+    right = left if right is None else right
+    if bound is None or bound > TASK_ROWS.of(pairs):
+        pairs, size = measure(pairs)
+        bound = size.rows
+    known = {"bound": bound, "gauge": pairs}
+    half = balanced_lookup(pairs, side(left, "a"), "id_a", salt_by="id_b", **known)
+    return balanced_lookup(half, side(right, "b"), "id_b", salt_by="id_a", **known)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a narrow ``table`` of one row per key: broadcast if it is small, else salted."""
     if table.count() <= BROADCAST_ROWS.of(table):

@@ -158,7 +158,7 @@ class WindowMatches(StreamJob):
         around = F.explode(F.sequence(span - 1, span + 1))
         new = recent.where(F.col("part") == number).withColumn("span", around)
         close = f"abs(time_a - time_b) <= {self._window} AND (part_b < part_a OR id_a < id_b)"
-        found = _candidates_of_other_items(new, recent, close, new_rows=3 * tokens)
+        found = materialize(_candidates_of_other_items(new, recent, close, new_rows=3 * tokens))
         return (
             score_against(found, self._sets.read([number]), self._sets.read(parts))
             .where(F.col("score") >= self._threshold)

@@ -13,7 +13,7 @@ from pairloom.operators.clusters import match_components
 from pairloom.operators.match_reports import threshold_sweep, top_neighbours
 from pairloom.operators.pairs import sample_pairs
 from pairloom.operators.records import index_records
-from pairloom.operators.set_joins import jaccard_between, jaccard_graph
+from pairloom.operators.set_joins import jaccard_between, jaccard_graph, score_against
 from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
@@ -24,6 +24,7 @@ from pairloom.plans.skew import (
     salted_lookup,
     tile_crowded,
     tile_triangle,
+    with_both_sides,
 )
 from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
@@ -161,3 +162,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("fetch", [with_both_sides, score_against])
+def test_an_id_in_every_pair_is_fetched_by_many_tasks_without_adaptive_help(spark, fetch):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set(TASK_ROWS.setting, "100")
+    sets = plain.range(3_001).selectExpr("id", "array(id) AS tokens")
+    pairs = materialize(plain.range(3_000).selectExpr("id AS id_a", "3000L AS id_b"))
+    fetched = fetch(pairs, sets, sets)
+    expected = [(n, [n], [3_000]) for n in range(3_000)]
+    assert_same_rows(fetched.select("id_a", "tokens_a", "tokens_b"), expected)
+    loads = fetched.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(load for _, load in rows_of(loads)) < 1_500
+
+
+def test_running_totals_restart_with_each_value_of_a_key_of_two_columns(tight):
+    rows = tight.range(120).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
+    counted = running(rows, ["a", "b"], ["id"], sums={"seen": F.lit(1)}, largest=20)
+    assert_same_rows(counted.select("id", "seen"), [(n, n // 6 + 1) for n in range(120)])
