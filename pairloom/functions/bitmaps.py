@@ -15,9 +15,13 @@ BITMAP_SCHEMA = ", ".join(f"{word} bigint" for word in BITMAP)
 
 def bitmap_aggregates(hashed: str) -> dict[str, Column]:
     """The bitmap columns, as aggregates over rows that each hold one ``hashed`` feature."""
-    bit = f"shiftleft(1L, int({hashed} & 63))"
+    return {word: F.expr(f"bit_or({_bit(hashed, index)})") for index, word in enumerate(BITMAP)}
+
+
+def bitmap_of(hashes: str) -> dict[str, Column]:
+    """The same bitmap columns, from an array of all the ``hashes`` of one row."""
     return {
-        word: F.expr(f"bit_or(if((shiftright({hashed}, 6) & 3) = {index}, {bit}, 0L))")
+        word: F.expr(f"aggregate({hashes}, 0L, (bits, one) -> bits | {_bit('one', index)})")
         for index, word in enumerate(BITMAP)
     }
 
@@ -40,5 +44,10 @@ def overlap_bound(count: str) -> str:
     return f"least({count}_a - {only_a}, {count}_b - {only_b})"
 
 
+def _bit(hashed: str, index: int) -> str:
+    """SQL for what a ``hashed`` feature adds to one word of the bitmap."""
+    return f"if((shiftright({hashed}, 6) & 3) = {index}, shiftleft(1L, int({hashed} & 63)), 0L)"
+
+
 def _count_bits(template: str) -> str:
     return "(" + " + ".join(f"bit_count({template.format(word)})" for word in BITMAP) + ")"

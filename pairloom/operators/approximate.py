@@ -3,19 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
 from pairloom.functions.columns import once, uniform
 from pairloom.functions.scores import SLACK, dot, reaches, require_share
 from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
-from pairloom.operators.duplicates import LINK, MatchGraph, collapse, with_leaders
+from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse, with_leaders
 from pairloom.operators.features import unit_length
-from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates
+from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates, unordered_postings
 from pairloom.operators.set_joins import matching_links, score_sets
-from pairloom.operators.variants import PreparedGroups, prepare_groups
-from pairloom.plans.scratch import materialize
+from pairloom.operators.variants import prepare_groups
+from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import KeyCounts, tile_self
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
@@ -28,6 +28,8 @@ UNRELATED_JACCARD = 0.04
 STRANGERS_PER_KEY = 100
 # Keys are kept narrow enough for a pair at the threshold to share this fraction of them.
 RAREST_COLLISION = 0.04
+# A pair of groups is counted from its larger group.
+OWNED = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
 
 
 def approx_jaccard_graph(
@@ -90,15 +92,23 @@ def estimate_match_counts(
     Pairs of equal sets are counted exactly. Every other pair belongs to its larger group of equal
     sets, and only a sample of the groups is matched, large ones with a higher chance. Their pairs
     are scaled up by that chance (Horvitz-Thompson). The sample grows until its error is small.
+
+    Only the sample is indexed, and the table is scanned against it. The whole table is indexed if
+    all of it is drawn, or if the sample crowds onto a token, since variants must then be merged.
     """
     lowest = min(percents) / 100
     require_share(lowest)
-    groups = collapse(sets, ["tokens"])
-    prepared = prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
+    groups, index = collapse(sets, ["tokens"]), None
     # A clump of sqrt(n) sets holds as many pairs as a sparse table, so the sample must hit those.
-    rate = max(first_sample, 40 * math.sqrt(prepared.groups.count)) / max(prepared.groups.count, 1)
+    rate = max(first_sample, 40 * math.sqrt(groups.count)) / max(groups.count, 1)
     while True:
-        estimates = materialize(_sampled_counts(prepared, percents, min(rate, 1.0), seed))
+        is_drawn = uniform("id", seed) < rate * F.col("members")
+        found = None if index or rate >= 1 else _scanned_candidates(groups, is_drawn, lowest)
+        if found is None:
+            index = index or prepare_groups(groups, TokenOrder.learn(groups.leaders), lowest)
+            groups, drawn = index.groups, index.postings.where(is_drawn)
+            found = candidates(drawn, index.postings, OWNED, left_rows=index.even_rows)
+        estimates = materialize(_sampled_counts(groups, found, percents, min(rate, 1.0)))
         if rate >= 1 or all(_is_settled(row, rate, tolerance) for row in estimates.collect()):
             return estimates.selectExpr("threshold_pct", "bigint(rint(pairs)) AS estimated_pairs")
         rate *= 8
@@ -126,14 +136,21 @@ def _collisions(keyed: DataFrame, possible: str) -> DataFrame:
     return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
 
 
+def _scanned_candidates(groups: Duplicates, is_drawn: Column, threshold: float) -> DataFrame | None:
+    """The candidates that the drawn groups own; None if very many of them share a prefix token."""
+    drawn = groups.leaders.where(is_drawn)
+    order = TokenOrder.learn(drawn)
+    probes, size = measure(order.postings(drawn, threshold, "members", counted=False))
+    if KeyCounts.crowded(probes, "token_hash").largest:
+        return None
+    table = unordered_postings(groups.leaders, "members")
+    return candidates(probes, table, OWNED, left_rows=size.rows)
+
+
 def _sampled_counts(
-    prepared: PreparedGroups, percents: Sequence[int], rate: float, seed: int
+    groups: Duplicates, found: DataFrame, percents: Sequence[int], rate: float
 ) -> DataFrame:
     """Per threshold, the estimated ``pairs`` and the ``variance`` of that estimate."""
-    groups, postings = prepared.groups, prepared.postings
-    drawn = postings.where(uniform("id", seed) < rate * F.col("members"))
-    owned = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
-    found = candidates(drawn, postings, owned, left_rows=prepared.even_rows)
     levels = F.explode(F.lit(list(percents))).alias("threshold_pct")
     chance = f"least({rate}D * members_a, 1)"
     sampled = (
@@ -148,7 +165,7 @@ def _sampled_counts(
     exact = inside.where("inner_score >= threshold_pct / 100").selectExpr(
         "threshold_pct", "members / 2 * (members - 1)", "0D"
     )
-    none = postings.sparkSession.range(1, numPartitions=1).select(levels, F.lit(0.0), F.lit(0.0))
+    none = found.sparkSession.range(1, numPartitions=1).select(levels, F.lit(0.0), F.lit(0.0))
     return (
         sampled.union(exact)
         .union(none)

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.bitmaps import BITMAP_SCHEMA, bitmap_aggregates, overlap_bound
-from pairloom.functions.columns import side
+from pairloom.functions.bitmaps import BITMAP_SCHEMA, bitmap_aggregates, bitmap_of, overlap_bound
+from pairloom.functions.columns import once, side
 from pairloom.functions.scores import SLACK
 from pairloom.plans.skew import KeyCounts, join_crowded
 
@@ -83,6 +83,18 @@ class TokenOrder:
         return shared.groupBy("id", "size").agg(template)
 
 
+def unordered_postings(sets: DataFrame, *keep: str) -> DataFrame:
+    """A posting for every token, whose rest is the whole set. They take no order and no shuffle.
+
+    As the right side of ``candidates`` they lose no match of the prefixes on the left.
+    """
+    hashes = once(F.transform("tokens", lambda token: F.xxhash64(token)))
+    hashed = sets.select("id", *keep, hashes.alias("hashes"))
+    size = F.size("hashes")
+    summed = hashed.withColumns({"size": size, "rest": size, **bitmap_of("hashes")})
+    return summed.selectExpr("* EXCEPT (hashes)", "explode(hashes) AS token_hash")
+
+
 def candidates(
     left: DataFrame,
     right: DataFrame,

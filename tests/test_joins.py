@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairloom.functions import kernels
+from pairloom.functions.blocks import pack_cell, unpack_cells
 from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
 from pairloom.operators.approximate import estimate_match_counts
@@ -23,6 +24,7 @@ from pairloom.operators.dense_joins import approx_neighbours, dense_cosine_betwe
 from pairloom.operators.edit_join import edit_distance_join
 from pairloom.operators.features import entries_of, sets_of
 from pairloom.operators.matrix_joins import matrix_cosine_join
+from pairloom.operators.prefixes import TokenOrder, candidates, unordered_postings
 from pairloom.operators.set_joins import jaccard_graph, jaccard_join, jaccard_scores, top_pairs
 from pairloom.operators.sparse_joins import cosine_graph, weighted_jaccard_graph
 from pairloom.operators.vector_groups import learn_groups
@@ -141,6 +143,16 @@ def test_folding_sparse_vectors_loses_no_match(threshold):
     assert_same_rows(found, cosine_pairs(matrix, threshold))
 
 
+def test_blocks_are_small_and_give_back_their_vectors_exactly():
+    entries = [[(f"wörd{at}", at % 7 / 3) for at in range(n % 9, 400, 2)] for n in range(200)]
+    vectors = pa.array(entries, pa.map_(pa.string(), pa.float64()))
+    rows = pa.table({"id": range(200), "vector": vectors, "cell": [4] * 100 + [7] * 100})
+    blocks = pa.concat_tables([pack_cell(rows[:100]), pack_cell(rows[100:])])
+    assert blocks["cell"].to_pylist() == [4, 7] and blocks.nbytes < rows.nbytes / 5
+    unit = unpack_cells(blocks.append_column("home", pa.array([True, False])))
+    assert unit.to_pylist() == [row | {"home": row["cell"] == 4} for row in rows.to_pylist()]
+
+
 def test_arrays_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 2"):
         cosine_join(as_arrays(spark, [[1], [1, 2]]), "id", "vector", 0.5)
@@ -208,7 +220,25 @@ def test_words_do_not_follow_the_locale_of_the_jvm(spark):
     assert found == ["title", "é"]
 
 
-def test_counts_are_estimated_from_a_sample_of_a_larger_table(spark):
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8])
+def test_the_prefixes_of_a_sample_find_all_their_matches_in_an_unindexed_table(spark, threshold):
+    sets = random_sets(300, 14)
+    table = as_sets(spark, map(sorted, sets.values()))
+    drawn = table.where("id % 10 = 0")
+    probes = TokenOrder.learn(drawn).postings(drawn, threshold, counted=False)
+    found = set(rows_of(candidates(probes, unordered_postings(table), left_rows=240)))
+    matches = {(a, b) for a, b, _ in brute.jaccard_pairs(sets, threshold) if a % 10 == 0}
+    assert matches and matches <= found and len(found) < 30 * 300 / 2
+
+
+def test_counts_of_a_huge_family_of_variants_take_no_comparisons(spark):
+    count = 40_000
+    sets = spark.range(count).selectExpr("id", "array_append(sequence(-9L, -1L), id) AS tokens")
+    assert rows_of(estimate_match_counts(sets, [80])) == [(80, math.comb(count, 2))]
+
+
+def test_counts_are_estimated_from_a_sample_without_indexing_the_table(spark, monkeypatch):
+    monkeypatch.delattr("pairloom.operators.approximate.prepare_groups")
     families = spark.range(30_000).selectExpr(
         "id", "sequence(id div 3 * 100 + id % 3, id div 3 * 100 + id % 3 + 9) AS tokens"
     )
