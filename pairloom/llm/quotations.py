@@ -16,8 +16,9 @@ from pairloom.functions.columns import once
 from pairloom.functions.text import words
 from pairloom.llm.columns import bind, indexes, named, running_totals, text_of
 from pairloom.llm.reply_order import reply_order
+from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import running
-from pairloom.plans.scratch import materialize
+from pairloom.plans.scratch import materialize, measure, shuffles_released
 from pairloom.plans.skew import KeyCounts
 
 QUOTE_MARKS = r"^[ \t]*>[> \t]*"
@@ -80,49 +81,15 @@ def link_quotations(
     rows = messages.select(named(conversation), named(turn), named(role), text_of(text))
     rows = rows.toDF("conv_id", "turn", "role", "text")
     rows = rows.withColumn("thread", F.to_json(F.struct("conv_id")))
-    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["introduces"])["text"]
-    stripped = (
-        rows.withColumn("lines", once(quote_levels(F.col("text"))))
-        .select(
-            *("thread", "conv_id", "turn", "role"),
-            F.md5("text").alias("raw_digest"),
-            F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
-            _hashed_passages(F.col("lines")).alias("hashes"),
-        )
-        .distinct()
-        .withColumns({"is_last": F.isnull("turn"), "digest": F.md5("text")})
-    )
-    numbered = running(
-        stripped,
-        "thread",
-        ["is_last", "turn", "role", "digest", "raw_digest"],
-        sums={"message": F.lit(1)},
-        largest=KeyCounts.of(rows, "thread").largest,
-    )
-    parsed = materialize(numbered.drop("is_last", "digest", "raw_digest"))
-    hashes = parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")
-    links = materialize(_sources(hashes))
-    quoting = links.groupBy("thread", "message").agg(
-        F.count("*").alias("n_quotes"),
-        F.count("source").alias("n_linked"),
-        F.expr("max(struct(-level, source)) FILTER (WHERE source IS NOT NULL) AS outermost"),
-    )
-    replies = materialize(
-        parsed.join(quoting, ["thread", "message"], "left").selectExpr(
-            "thread",
-            "message",
-            "coalesce(outermost.source, message - 1) AS reply_to",
-            "nvl(n_quotes, 0) AS n_quotes",
-            "nvl(n_linked, 0) AS n_linked",
-        )
-    )
-    ordered = (
-        parsed.join(replies, ["thread", "message"])
-        .join(reply_order(replies), ["thread", "message"])
-        .selectExpr(
-            *("conv_id", "message", "turn", "role", "text", "nullif(reply_to, 0) AS reply_to"),
-            *("position", "depth", "n_quotes", "n_linked"),
-        )
+    with shuffles_released(messages.sparkSession):
+        parsed, most_hashes = _parsed(rows)
+        hashes = parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")
+        links = materialize(_sources(hashes, most_hashes))
+        replies = materialize(_replies(parsed, links))
+        placed = replies.join(reply_order(replies), ["thread", "message"])
+    ordered = parsed.join(placed, ["thread", "message"]).selectExpr(
+        *("conv_id", "message", "turn", "role", "text", "nullif(reply_to, 0) AS reply_to"),
+        *("position", "depth", "n_quotes", "n_linked"),
     )
     return Threads(ordered, links.drop("thread"))
 
@@ -139,8 +106,11 @@ def quote_levels(text: Column) -> Column:
         return bind(marks, parts)
 
     def levelled(lines: Column) -> Column:
-        fences = running_totals(F.transform(lines, lambda line: line.rlike(CODE_FENCE).cast("int")))
-        return F.zip_with(lines, fences, split_marks)
+        def so_far(fences: Column) -> Column:
+            return F.when(F.array_contains(fences, 1), running_totals(fences)).otherwise(fences)
+
+        is_fence = F.transform(lines, lambda line: line.rlike(CODE_FENCE).cast("int"))
+        return F.zip_with(lines, bind(is_fence, so_far), split_marks)
 
     def marked(lines: Column) -> Column:
         def mark(line: Column, at: Column) -> Column:
@@ -153,6 +123,33 @@ def quote_levels(text: Column) -> Column:
     return bind(bind(F.split(text, r"\r?\n"), levelled), marked)
 
 
+def _parsed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The stored messages, numbered and stripped, and a bound on the ``hashes`` of one thread."""
+    longest = KeyCounts.of(rows, "thread").largest
+    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["introduces"])["text"]
+    stripped = rows.withColumn("lines", once(quote_levels(F.col("text")))).select(
+        *("thread", "conv_id", "turn", "role"),
+        F.unhex(F.md5("text")).alias("raw_digest"),
+        F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
+        _hashed_passages(F.col("lines")).alias("hashes"),
+    )
+    ties = {"is_last": F.isnull("turn"), "digest": F.md5("text")}
+    numbered = running(
+        _by_thread(stripped, longest).distinct().withColumns(ties),
+        "thread",
+        ["is_last", "turn", "role", "digest", "raw_digest"],
+        sums={"message": F.lit(1)},
+        largest=longest,
+    )
+    parsed, seen = measure(numbered.drop(*ties, "raw_digest"), hashes=F.max(F.size("hashes")))
+    return parsed, max(longest, 1) * seen.hashes
+
+
+def _by_thread(rows: DataFrame, largest: int) -> DataFrame:
+    """If the ``largest`` thread fits a task, one shuffle by thread serves all the next steps."""
+    return rows.repartition("thread") if largest <= TASK_ROWS.of(rows) else rows
+
+
 def _hashed_passages(lines: Column) -> Column:
     """For each passage and each line of one: its ``hash`` and ``length``, once normalized.
 
@@ -188,19 +185,40 @@ def _hashed_passages(lines: Column) -> Column:
     return bind(F.transform(lines, normalized), passages)
 
 
-def _sources(hashes: DataFrame) -> DataFrame:
-    """Each quoted passage with the message in which its longest known part last stood unquoted."""
-    wording = F.struct("thread", "hash", "length")
-    hashes = hashes.withColumns({"wording": wording, "is_own": F.col("level") == 0})
+def _sources(hashes: DataFrame, most: int) -> DataFrame:
+    """Each quoted passage with the message in which its longest known part last stood unquoted.
+
+    No thread has more than ``most`` hashes. Only if that is many are the wordings counted.
+    """
+    wording = ["thread", "hash", "length"]
+    placed = _by_thread(hashes, most).withColumn("is_own", F.col("level") == 0)
+    if most > TASK_ROWS.of(hashes):
+        most = KeyCounts.of(hashes.select(F.xxhash64(*wording).alias("key")), "key").largest
     known = running(
-        hashes,
-        "wording",
+        placed,
+        wording,
         ["message", "is_own", "line"],
         maxima={"source": F.expr("if(is_own, message, NULL)")},
-        largest=KeyCounts.of(hashes, "wording").largest,
+        largest=most,
     )
     return (
         known.where("NOT is_own")
         .groupBy("thread", "conv_id", "message", "line", "level")
         .agg(F.expr("max_by(source, struct(source IS NOT NULL, length, source)) AS source"))
     )
+
+
+def _replies(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each message with the one that it replies to, 0 for the first, and its counts of quotes."""
+    quoting = links.groupBy("thread", "message").agg(
+        F.count("*").alias("n_quotes"),
+        F.count("source").alias("n_linked"),
+        F.expr("max(struct(-level, source)) FILTER (WHERE source IS NOT NULL) AS outermost"),
+    )
+    return messages.join(quoting, ["thread", "message"], "left").selectExpr(
+        "thread",
+        "message",
+        "coalesce(outermost.source, message - 1) AS reply_to",
+        "nvl(n_quotes, 0) AS n_quotes",
+        "nvl(n_linked, 0) AS n_linked",
+    )
