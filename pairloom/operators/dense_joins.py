@@ -3,16 +3,20 @@
 import logging
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions import kernels
 from pairloom.functions.columns import side, uniform
 from pairloom.functions.scores import SLACK, comparable, require_reachable
+from pairloom.functions.thinning import thin_links
 from pairloom.operators.duplicates import LINK, CrossMatches, MatchGraph, collapse, with_leaders
 from pairloom.operators.match_reports import neighbours_of_rows
 from pairloom.operators.matrix_joins import (
     all_tiles,
+    layout_for_vectors,
+    match_units,
     matrix_cosine_join,
     nearest_in_tiles,
     nearest_neighbours,
@@ -42,15 +46,21 @@ def dense_cosine_join(vectors: DataFrame, threshold: float) -> DataFrame:
     return dense_graph(vectors, threshold).pairs()
 
 
-def dense_graph(vectors: DataFrame, threshold: float) -> MatchGraph:
-    """The matches of ``dense_cosine_join``, as a graph for further analysis."""
+def dense_graph(vectors: DataFrame, threshold: float, thin_to: int | None = None) -> MatchGraph:
+    """The matches of ``dense_cosine_join``, as a graph for further analysis.
+
+    With ``thin_to``, each task returns a few links per vector, not every pair of a clump. Such a
+    graph has the same components, and the same density clusters for up to that many neighbours.
+    """
     require_reachable(threshold)
     groups = collapse(vectors, ["vector"])
-    points = groups.leaders.select("id", "vector")
-    if _is_small(points, groups.count):
-        matches = matrix_cosine_join(points, threshold)
+    points, tiles = groups.leaders.select("id", "vector"), None
+    if not _is_small(points, groups.count):
+        tiles = _visits_across_borders(points, groups.count, threshold)
+    if tiles:
+        matches = _match_in_tiles(tiles, threshold, thin_to)
     else:
-        matches = _match_across_borders(points, groups.count, threshold)
+        matches = match_units(*layout_for_vectors(points), threshold, thin_to=thin_to)
     return MatchGraph(groups, with_leaders(matches, groups).select(*LINK))
 
 
@@ -155,17 +165,25 @@ def _settle(points: DataFrame, count: int) -> tuple[Cells, DataFrame, int]:
     return cells, materialize(points.withColumn("cells", cells.nearest(1))), tile_rows
 
 
-def _match_across_borders(points: DataFrame, count: int, threshold: float) -> DataFrame:
+def _visits_across_borders(points: DataFrame, count: int, threshold: float) -> Tiles | None:
     """If two close vectors lie in different cells, one of them is within half their distance of
     the border between those cells. So it is enough that each visits the cells that near to it."""
     cells, tile_rows = _learn_cells(points, count)
     routes = materialize(points.withColumn("cells", cells.within(_distance_at(threshold) / 2)))
-    tiles = _visits_if_fewer(routes, routes, tile_rows, math.comb(count, 2))
-    if not tiles:
-        return matrix_cosine_join(points, threshold)
-    found = score_tiles(
-        tiles, lambda visitors, residents: kernels.matches_between(visitors, residents, threshold)
-    )
+    return _visits_if_fewer(routes, routes, tile_rows, math.comb(count, 2))
+
+
+def _match_in_tiles(tiles: Tiles, threshold: float, thin_to: int | None) -> DataFrame:
+    """The matches ``id_a < id_b`` in tiles of one table, each once."""
+
+    def matches(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        links = kernels.matches_between(visitors, residents, threshold)
+        if thin_to is None:
+            return links
+        ids = pa.chunked_array([kernels.flat(visitors["id_a"]), kernels.flat(residents["id_b"])])
+        return pa.Table.from_batches(thin_links(links.to_batches(), ids, thin_to), links.schema)
+
+    found = score_tiles(tiles, matches)
     ends = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
     return found.where("id_a != id_b").groupBy(*ends).agg(F.max("score").alias("score"))
 

@@ -217,7 +217,7 @@ LABEL_PAIR_SIMILARITY_SQL = f"""
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of dense vectors around those with three or more neighbours from 0.9 up."""
-    graph = dense_joins.dense_graph(dense_vectors(spark, folder), 0.9)
+    graph = dense_joins.dense_graph(dense_vectors(spark, folder), 0.9, thin_to=3)
     return clusters.density_clusters(graph, 3).withColumnRenamed("id", "item_id")
 
 
