@@ -82,16 +82,13 @@ def link_quotations(
     rows = rows.toDF("conv_id", "turn", "role", "text")
     rows = rows.withColumn("thread", F.to_json(F.struct("conv_id")))
     with shuffles_released(messages.sparkSession):
-        parsed, most_hashes = _parsed(rows)
+        longest = KeyCounts.of(rows, "thread").largest
+        parsed, most_hashes = _parsed(rows, longest)
         hashes = parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")
         links = materialize(_sources(hashes, most_hashes))
         replies = materialize(_replies(parsed, links))
         placed = replies.join(reply_order(replies), ["thread", "message"])
-    ordered = parsed.join(placed, ["thread", "message"]).selectExpr(
-        *("conv_id", "message", "turn", "role", "text", "nullif(reply_to, 0) AS reply_to"),
-        *("position", "depth", "n_quotes", "n_linked"),
-    )
-    return Threads(ordered, links.drop("thread"))
+    return Threads(_with_places(parsed, placed, longest), links.drop("thread"))
 
 
 def quote_levels(text: Column) -> Column:
@@ -123,9 +120,8 @@ def quote_levels(text: Column) -> Column:
     return bind(bind(F.split(text, r"\r?\n"), levelled), marked)
 
 
-def _parsed(rows: DataFrame) -> tuple[DataFrame, int]:
+def _parsed(rows: DataFrame, longest: int) -> tuple[DataFrame, int]:
     """The stored messages, numbered and stripped, and a bound on the ``hashes`` of one thread."""
-    longest = KeyCounts.of(rows, "thread").largest
     own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["introduces"])["text"]
     stripped = rows.withColumn("lines", once(quote_levels(F.col("text")))).select(
         *("thread", "conv_id", "turn", "role"),
@@ -145,9 +141,9 @@ def _parsed(rows: DataFrame) -> tuple[DataFrame, int]:
     return parsed, max(longest, 1) * seen.hashes
 
 
-def _by_thread(rows: DataFrame, largest: int) -> DataFrame:
+def _by_thread(rows: DataFrame, largest: int, key: str = "thread") -> DataFrame:
     """If the ``largest`` thread fits a task, one shuffle by thread serves all the next steps."""
-    return rows.repartition("thread") if largest <= TASK_ROWS.of(rows) else rows
+    return rows.repartition(key) if largest <= TASK_ROWS.of(rows) else rows
 
 
 def _hashed_passages(lines: Column) -> Column:
@@ -217,8 +213,25 @@ def _replies(messages: DataFrame, links: DataFrame) -> DataFrame:
     )
     return messages.join(quoting, ["thread", "message"], "left").selectExpr(
         "thread",
+        "conv_id",
         "message",
         "coalesce(outermost.source, message - 1) AS reply_to",
         "nvl(n_quotes, 0) AS n_quotes",
         "nvl(n_linked, 0) AS n_linked",
     )
+
+
+def _with_places(messages: DataFrame, placed: DataFrame, longest: int) -> DataFrame:
+    """Each message with its place in the reply tree.
+
+    The two halves meet in a grouping. Unlike a join, that can leave them dealt by conversation
+    alone, so the texts are not shuffled again to make the chats.
+    """
+    keys = ["conv_id", "message"]
+    place = "struct(nullif(reply_to, 0) AS reply_to, position, depth, n_quotes, n_linked) AS place"
+    halves = messages.selectExpr(*keys, "struct(turn, role, text) AS said").unionByName(
+        placed.selectExpr(*keys, place), allowMissingColumns=True
+    )
+    both = [F.first(half, ignorenulls=True).alias(half) for half in ("said", "place")]
+    whole = _by_thread(halves, longest, "conv_id").groupBy(*keys).agg(*both)
+    return whole.select(*keys, "said.*", "place.*")

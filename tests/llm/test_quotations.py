@@ -1,6 +1,7 @@
 """Quotation links and reply order. Every chat turn here is made up for the test."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,14 @@ def test_a_huge_thread_that_repeats_one_passage_comes_in_parts(tight):
     assert_same_rows(parts, [(0, 12), (1, 12), (2, 6)])
 
 
+def test_chats_need_no_shuffle_beyond_those_of_their_messages(spark, capsys):
+    linked = threads(spark, [(7, turn, "a", text) for turn, text in enumerate(THREAD)])
+    linked.chats().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(conv_id") == 1
+    assert not re.search(r"Exchange hashpartitioning\(conv_id#\w+, [a-z_]", plan)
+
+
 def test_reply_order_is_depth_first_for_trees_of_any_shape(tight):
     rng = random.Random(0)
     shapes = {
