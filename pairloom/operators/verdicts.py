@@ -95,13 +95,15 @@ def match_probabilities(
 
     ``items`` are sets with a ``title``, and ``entries`` their sparse vectors, where they have one.
     The model is a logistic regression on the ``SIMILARITIES`` of a pair. If it has not converged
-    after ``max_iterations``, a ``RuntimeError`` is raised.
+    after ``max_iterations``, a ``RuntimeError`` is raised. Equal verdicts become one weighted
+    example first, so a pair that is judged very often crowds no task.
     """
-    asked = pairs.selectExpr("id_a", "id_b", "boolean(NULL)")
+    examples = verdicts.groupBy("id_a", "id_b", "is_match").agg(F.count("*").alias("repeats"))
+    asked = pairs.selectExpr("id_a", "id_b", "boolean(NULL)", "0L")
     described, seen = measure(
-        _similarities(verdicts.union(asked), items, entries),
-        judged=F.count("is_match"),
-        matches=F.count_if("is_match"),
+        _similarities(examples.union(asked), items, entries),
+        judged=F.sum("repeats"),
+        matches=F.expr("sum(if(is_match, repeats, 0))"),
     )
     if seen.matches in (0, seen.judged):
         probability = F.lit((seen.matches + 1) / (seen.judged + 2))
@@ -145,7 +147,8 @@ def _fit(examples: DataFrame, count: int, max_iterations: int) -> Column:
     terms += [f"if(cosine IS NULL, coalesce({name}, 0), 0D)" for name in SIMILARITIES[:-1]]
     features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
     learner = LogisticRegression(regParam=3 / count, maxIter=max_iterations, tol=1e-4)
-    model = learner.fit(examples.select(features, F.expr("double(is_match) AS label")))
+    labelled = examples.select(features, "repeats", F.expr("double(is_match) AS label"))
+    model = learner.setWeightCol("repeats").fit(labelled)
     require_convergence("the match model", model.summary.totalIterations, max_iterations)
     weighted = [f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients, terms)]
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(weighted)})))")
