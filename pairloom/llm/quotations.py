@@ -3,8 +3,8 @@
 A line's level is the number of ``>`` marks that open it, and a *passage* is a run of lines on one
 level. Passages and their lines are normalized and hashed. A quoted hash is joined to the latest
 earlier message of its conversation that has it unquoted: a running maximum, so a passage that a
-thread repeats endlessly makes no pairs. Only built-in expressions are used, and no conversation is
-ever gathered whole.
+thread repeats endlessly makes no pairs. Only built-in expressions are used, and no large
+conversation is ever gathered whole.
 """
 
 from dataclasses import dataclass
@@ -87,7 +87,7 @@ def link_quotations(
         hashes = parsed.selectExpr("thread", "conv_id", "message", "inline(hashes)")
         links = materialize(_sources(hashes, most_hashes))
         replies = materialize(_replies(parsed, links))
-        placed = replies.join(reply_order(replies), ["thread", "message"])
+        placed = replies.join(reply_order(replies, longest), ["thread", "message"])
     return Threads(_with_places(parsed, placed, longest), links.drop("thread"))
 
 

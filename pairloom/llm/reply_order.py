@@ -1,8 +1,10 @@
-"""The depth-first order of reply trees, without gathering any tree in one place.
+"""The depth-first order of reply trees, without gathering a large tree in one place.
 
-A walk around a tree enters and leaves each message once, and every step has exactly one step before
-it. Pointer jumping along that chain counts the earlier steps in logarithmically many joins, and as
-no two steps share a predecessor, no key of those joins is crowded.
+A tree that is counted to be small is ordered inside one row, by the paths from its root.
+
+A walk around a larger tree enters and leaves each message once, and every step has exactly one step
+before it. Pointer jumping along that chain counts the earlier steps in logarithmically many joins,
+and as no two steps share a predecessor, no key of those joins is crowded.
 """
 
 from functools import reduce
@@ -10,30 +12,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import salted_lookup
 
 
-def reply_order(replies: DataFrame) -> DataFrame:
+def reply_order(replies: DataFrame, longest: int | None = None) -> DataFrame:
     """The ``position`` (from 1) and ``depth`` (from 0) of each ``message`` of each ``thread``.
 
     Messages are numbered from 1, and ``reply_to`` an earlier one; it is 0 for the first. A message
-    is followed by its replies, each with all that follows from it, the earliest first.
+    is followed by its replies, each with all that follows from it, the earliest first. If no thread
+    has more than ``longest`` messages and that is few, the threads need not be counted.
     """
+    if longest is not None and longest <= TILE_ROWS.of(replies):
+        return _by_paths(replies)
+    is_small = f"size <= {TILE_ROWS.of(replies)}"
     threads, seen = measure(
         replies.groupBy("thread").agg(
             F.count("*").alias("size"), F.expr("bool_or(reply_to != message - 1) AS branches")
         ),
         largest=F.max("size"),
-        largest_tree=F.expr("max(if(branches, size, 0))"),
+        largest_tree=F.expr(f"max(if(branches AND NOT {is_small}, size, 0))"),
     )
     sized = salted_lookup(
         replies, threads, ["thread"], count="size", largest=seen.largest, salt_by="message"
     )
-    chains = sized.where("NOT branches")
+    chains, trees = sized.where("NOT branches"), sized.where("branches")
     done = [chains.selectExpr("thread", "message", "message AS position", "message - 1 AS depth")]
-    steps, reach = _walk(sized.where("branches"), seen.largest_tree), 1
+    done.append(_by_paths(trees.where(is_small)))
+    steps, reach = _walk(trees.where(f"NOT {is_small}"), seen.largest_tree), 1
     while reach < 2 * seen.largest_tree:
         steps, reach = materialize(_jump(steps)), 2 * reach
         entries = steps.where(f"2 * size <= {reach} AND step % 2 = 0")
@@ -42,6 +50,26 @@ def reply_order(replies: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, done)
 
 
+def _by_paths(replies: DataFrame) -> DataFrame:
+    """Sort each small thread's paths from the root. Path 0 is empty, and path m ends in m."""
+    paths = (
+        "aggregate(replies, array(cast(array() AS array<bigint>)),"
+        " (paths, one) -> array_append(paths, array_append(paths[one.reply_to], one.message)))"
+    )
+    return (
+        replies.groupBy("thread")
+        .agg(F.expr("sort_array(collect_list(struct(message, reply_to))) AS replies"))
+        .selectExpr("thread", f"posexplode(sort_array({paths})) AS (place, path)")
+        .where("place > 0")
+        .selectExpr(
+            "thread",
+            "try_element_at(path, -1) AS message",
+            "bigint(place) AS position",
+            "size(path) - 1L AS depth",
+        )
+    )
+
+
 def _walk(replies: DataFrame, largest: int) -> DataFrame:
     """Step 2m enters message m and step 2m + 1 leaves it; ``before`` is negative for the first.
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from pairloom.llm.quotations import link_quotations
@@ -83,8 +84,9 @@ def test_chats_need_no_shuffle_beyond_those_of_their_messages(spark, capsys):
     assert not re.search(r"Exchange hashpartitioning\(conv_id#\w+, [a-z_]", plan)
 
 
-def test_reply_order_is_depth_first_for_trees_of_any_shape(tight):
-    rng = random.Random(0)
+@pytest.mark.parametrize("limits", ["spark", "tight"])
+def test_reply_order_is_depth_first_for_trees_of_any_shape(request, limits):
+    session, rng = request.getfixturevalue(limits), random.Random(0)
     shapes = {
         "single": {1: 0},
         "chain": {n: n - 1 for n in range(1, 90)},
@@ -98,5 +100,5 @@ def test_reply_order_is_depth_first_for_trees_of_any_shape(tight):
         for name, parents in shapes.items()
         for position, (message, depth) in enumerate(depth_first(parents), 1)
     ]
-    replies = tight.createDataFrame(rows, "thread string, message long, reply_to long")
+    replies = session.createDataFrame(rows, "thread string, message long, reply_to long")
     assert_same_rows(reply_order(replies), expected)
