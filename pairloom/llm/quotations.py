@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.columns import once
-from pairloom.functions.text import words
+from pairloom.functions.text import lower
 from pairloom.llm.columns import bind, indexes, named, running_totals, text_of
 from pairloom.llm.reply_order import reply_order
 from pairloom.plans.limits import TASK_ROWS
@@ -25,6 +25,8 @@ QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 # A line that introduces the quotation below it, as mail programs write it in four languages.
 ATTRIBUTION = r"(?:wrote|said|schrieb(?: [^:]{1,80})?|a écrit|escribió) ?:\s*$"
 CODE_FENCE = r"^ {0,3}```"
+# What lies between words, unless it is one space already. Naming a-z spares most Unicode lookups.
+WORD_GAP = r"[^a-z\p{L}\p{N}](?:[^a-z\p{L}\p{N}]+|(?<! ))"
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 
@@ -117,7 +119,13 @@ def quote_levels(text: Column) -> Column:
 
         return F.transform(lines, mark)
 
-    return bind(bind(F.split(text, r"\r?\n"), levelled), marked)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return bind(bind(lines, levelled), marked)
+
+
+def plain_wording(text: Column) -> Column:
+    """The lower-cased runs of letters and numbers in the text, joined by single spaces."""
+    return F.trim(F.regexp_replace(lower(text), WORD_GAP, " "))
 
 
 def _parsed(rows: DataFrame, longest: int) -> tuple[DataFrame, int]:
@@ -153,7 +161,7 @@ def _hashed_passages(lines: Column) -> Column:
     """
 
     def normalized(line: Column) -> Column:
-        return F.when(line["introduces"], "").otherwise(F.array_join(words(line["text"]), " "))
+        return F.when(line["introduces"], "").otherwise(plain_wording(line["text"]))
 
     def passages(plain: Column) -> Column:
         def edges(side: int) -> Column:

@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom.llm.quotations import link_quotations
+from pairloom.functions.text import words
+from pairloom.llm.quotations import link_quotations, plain_wording
 from pairloom.llm.reply_order import reply_order
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import assert_stays_in_jvm, prose
@@ -47,6 +48,14 @@ def test_nested_rewrapped_and_partial_quotes_find_their_sources(spark, capsys):
     assert_stays_in_jvm(linked.chats(), capsys)
 
 
+def test_plain_wording_is_the_words_joined_by_spaces(spark):
+    rng = random.Random(0)
+    texts = [("".join(rng.choices("aZé7字𝒜😀  \t\r,- ́", k=n % 12)),) for n in range(900)]
+    both = plain_wording(F.col("text")), F.array_join(words("text"), " ")
+    found = rows_of(spark.createDataFrame(texts, "text string").select(*both))
+    assert all(wording == joined for wording, joined in found)
+
+
 def test_nulls_ties_repeats_and_a_very_long_message(spark):
     long = prose(1, 40_000)
     quoting = "> " + long.replace("\n", "\n> ") + "\nYes."
