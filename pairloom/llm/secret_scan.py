@@ -108,12 +108,16 @@ class SecretScanner:
     classes: Sequence[CharacterClass] = CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """The secrets in a text as ``kind``, ``start`` and ``end``, by start and then listed kind.
 
         Offsets count code points from 0, and the end is exclusive. Kinds may overlap each other.
+        With ``whole_matches``, a signature's span also covers what leads up to the secret, such as
+        the ``password = `` of an assignment.
         """
-        finds = [(one.kind, self._by_signature(text, one)) for one in self.signatures]
+        finds = [
+            (one.kind, self._by_signature(text, one, whole_matches)) for one in self.signatures
+        ]
         finds += [(one.kind, self._by_entropy(text, one)) for one in self.classes]
 
         def ranked(rank: int, found: Column) -> Column:
@@ -126,11 +130,15 @@ class SecretScanner:
         )
 
     def scan(
-        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+        self,
+        docs: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        whole_matches: bool = False,
     ) -> DataFrame:
         """Each row's id and ``spans``; none for a null text. Repeated rows are each reported."""
         texts = id_and_text(docs, id_column, text_column)
-        spans = once(self.spans(F.col("text")))
+        spans = once(self.spans(F.col("text"), whole_matches))
         return texts.select(F.col("id").alias(id_column), spans.alias("spans"))
 
     def redact(
@@ -148,9 +156,16 @@ class SecretScanner:
 
         return docs.withColumn(text_column, bind(bind(text, self.spans), redacted))
 
-    def _by_signature(self, text: Column, signature: Signature) -> Column:
-        matches = located(text, signature.pattern, signature.group)
-        return F.filter(matches, lambda one: one["end"] - one["start"] >= signature.min_length)
+    def _by_signature(self, text: Column, signature: Signature, whole_matches: bool) -> Column:
+        if whole_matches and signature.group:
+            found = F.zip_with(
+                located(text, signature.pattern),
+                F.regexp_extract_all(text, F.lit(signature.pattern), signature.group),
+                lambda match, secret: match.withField("value", secret),
+            )
+        else:
+            found = located(text, signature.pattern, signature.group)
+        return F.filter(found, lambda one: F.length(one["value"]) >= signature.min_length)
 
     def _by_entropy(self, text: Column, kind: CharacterClass) -> Column:
         allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)"
