@@ -30,6 +30,7 @@ from pairloom.operators.sparse_joins import cosine_graph, weighted_jaccard_graph
 from pairloom.operators.vector_groups import learn_groups
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
+from tests.effort import shuffled
 
 VECTORS = [[3.0, 4, 0], [6.0, 8, 0], [1.0, 0, 0], [0.0, 0, 2], [-3.0, -4, 0]]
 
@@ -318,3 +319,12 @@ def test_clustered_vectors_need_far_fewer_comparisons_for_exact_results(tight, c
     assert_same_rows(between, [(a, b, float(cosines[a, b])) for a, b in close])
     shares = [r.args[0] / r.args[1] for r in caplog.records if r.msg.startswith("cells leave")]
     assert len(shares) == 2 and max(shares) < 0.25
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.9])
+def test_sparse_vectors_are_shuffled_once_however_many_tasks_score_them(tight, threshold):
+    matrix = topic_vectors(300, topics=6, width=100)
+    with shuffled(tight) as moved:
+        found = rows_of(matrix_cosine_join(as_maps(tight, matrix), threshold))
+    assert_same_rows(found, cosine_pairs(matrix, threshold))
+    assert moved.rows == len(matrix)
