@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
 from pairloom.operators.layout_reports import (
+    arrivals,
     communication_cost,
     layout_figures,
     pair_coverage,
@@ -35,6 +36,7 @@ from pairloom.plans.layouts import layout_for
 from pairloom.plans.primes import NoFittingPrime, fitting_prime, prime_at_least
 from pairloom.sources.synthetic import synthetic_records
 from tests.compare import assert_same_rows, rows_of
+from tests.effort import shuffled
 
 
 def numbered(spark, count: int) -> Records:
@@ -248,3 +250,13 @@ def test_numbering_keeps_other_columns_and_refuses_to_replace_one(spark):
         index_records(table.withColumnRenamed("slice", "pos"), "id")
     with pytest.raises(ValueError, match="id"):
         all_pairs(table, "slice")
+
+
+def test_payloads_reach_every_pair_key_without_a_shuffled_row_for_each(spark):
+    payloads = [None, "", "é", "a", "A"] * 40
+    rows = spark.createDataFrame(enumerate(payloads, 1), "pos long, payload string")
+    with shuffled(spark) as moved:
+        arrived = rows_of(arrivals(Records(rows, 200), layout_for("naive", 200)))
+    different = sum(len(set(pair) - {None}) for pair in itertools.combinations(payloads, 2))
+    assert arrived == [(200 * 199, math.comb(200, 2), 160 * 199, different)]
+    assert 0 < moved.rows < 200 * 199 / 10
