@@ -17,6 +17,7 @@ from pairloom.functions import kernels
 from pairloom.functions.blocks import pack_cell, unpack_cells
 from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
+from pairloom.operators import set_joins
 from pairloom.operators.approximate import estimate_match_counts
 from pairloom.operators.blocking import rule_candidates
 from pairloom.operators.cosine import cosine_join
@@ -328,3 +329,19 @@ def test_sparse_vectors_are_shuffled_once_however_many_tasks_score_them(tight, t
         found = rows_of(matrix_cosine_join(as_maps(tight, matrix), threshold))
     assert_same_rows(found, cosine_pairs(matrix, threshold))
     assert moved.rows == len(matrix)
+
+
+def test_unrelated_long_sets_are_ruled_out_before_their_tokens_are_fetched(spark, monkeypatch):
+    draw, tokens = random.Random(0), [str(n) for n in range(5000)]
+    lists = [draw.sample(tokens, size) for size in [10, 150, *range(1000, 1200, 5)]]
+    lists += [some[: len(some) * 4 // 5] for some in lists]
+    scored, score = [], set_joins.matching_links
+
+    def counted(found, *arguments):
+        scored.append(found.count())
+        return score(found, *arguments)
+
+    monkeypatch.setattr(set_joins, "matching_links", counted)
+    matches = jaccard_join(as_sets(spark, lists), 0.8)
+    assert_same_rows(matches, [(n, n + 42, 0.8) for n in range(42)])
+    assert scored == [42]
