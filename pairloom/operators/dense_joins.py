@@ -14,12 +14,12 @@ from pairloom.functions.thinning import thin_links
 from pairloom.operators.duplicates import LINK, CrossMatches, MatchGraph, collapse, with_leaders
 from pairloom.operators.match_reports import neighbours_of_rows
 from pairloom.operators.matrix_joins import (
-    all_tiles,
     layout_for_vectors,
     match_units,
     matrix_cosine_join,
     nearest_in_tiles,
     nearest_neighbours,
+    score_blocks,
     score_tiles,
 )
 from pairloom.operators.vector_groups import Cells
@@ -34,6 +34,11 @@ log = logging.getLogger(__name__)
 EXHAUSTIVE_UP_TO = 8
 # Cells must leave clearly fewer comparisons than there are pairs.
 MOST_OF_ALL_PAIRS = 0.6
+# Every visit is a shuffled copy. More than a few of each vector must save nearly all comparisons.
+FEW_VISITS = 8
+FEW_OF_ALL_PAIRS = 0.05
+# The routes from which the work of all visits is estimated.
+GAUGED_ROUTES = 20_000
 # A tile returns its matches at once, so its sides are this much shorter than other matrices.
 MATCH_TILE_SHRINK = 4
 CALIBRATION_QUERIES = 400
@@ -71,12 +76,16 @@ def dense_cosine_between(left: DataFrame, right: DataFrame, threshold: float) ->
     probes, points, tiles = a.leaders.select("id", "vector"), b.leaders.select("id", "vector"), None
     if not _is_small(points, min(a.count, b.count)):
         cells, residents, tile_rows = _settle(points, b.count)
-        routes = materialize(probes.withColumn("cells", cells.within(_distance_at(threshold))))
-        tiles = _visits_if_fewer(routes, residents, tile_rows, a.count * b.count)
-    found = score_tiles(
-        tiles or all_tiles(probes, points, MATCH_TILE_SHRINK),
-        lambda visitors, hosts: kernels.matches_between(visitors, hosts, threshold),
-    )
+        routes = probes.withColumn("cells", cells.within(_distance_at(threshold)))
+        tiles = _visits_if_fewer(routes, a.count, residents, tile_rows, a.count * b.count)
+
+    def matches(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        return kernels.matches_between(visitors, hosts, threshold)
+
+    if tiles:
+        found = score_tiles(tiles, matches)
+    else:
+        found = score_blocks(probes, points, matches, MATCH_TILE_SHRINK)
     return CrossMatches(a, b, with_leaders(found, a, b).select(*LINK))
 
 
@@ -96,13 +105,13 @@ def nearest_vectors(queries: DataFrame, others: DataFrame, size: int, count: int
     if _is_small(others, size):
         return nearest_neighbours(queries, others, count)
     cells, residents, tile_rows = _settle(others.select("id", "vector"), size)
-    at_home = materialize(queries.select("id", "vector", cells.nearest(1).alias("cells")))
+    at_home, seen = measure(queries.select("id", "vector", cells.nearest(1).alias("cells")))
     near = materialize(nearest_in_tiles(_visits(at_home, tile_rows, residents), count))
     last = at_home.join(near.where(F.col("place") == count), "id", "left")
     in_reach = cells.within(_distance_at(F.coalesce("score", F.lit(-1.0))))
     further = F.array_except(in_reach, "cells").alias("cells")
-    routes, seen = measure(last.select("id", "vector", further))
-    tiles = _visits_if_fewer(routes, residents, tile_rows, seen.rows * size)
+    routes = last.select("id", "vector", further)
+    tiles = _visits_if_fewer(routes, seen.rows, residents, tile_rows, seen.rows * size)
     if not tiles:
         return nearest_neighbours(queries, others, count)
     found = near.union(nearest_in_tiles(tiles, count))
@@ -170,7 +179,7 @@ def _visits_across_borders(points: DataFrame, count: int, threshold: float) -> T
     the border between those cells. So it is enough that each visits the cells that near to it."""
     cells, tile_rows = _learn_cells(points, count)
     routes = materialize(points.withColumn("cells", cells.within(_distance_at(threshold) / 2)))
-    return _visits_if_fewer(routes, routes, tile_rows, math.comb(count, 2))
+    return _visits_if_fewer(routes, count, routes, tile_rows, math.comb(count, 2))
 
 
 def _match_in_tiles(tiles: Tiles, threshold: float, thin_to: int | None) -> DataFrame:
@@ -189,16 +198,26 @@ def _match_in_tiles(tiles: Tiles, threshold: float, thin_to: int | None) -> Data
 
 
 def _visits_if_fewer(
-    routes: DataFrame, residents: DataFrame, tile_rows: int, all_pairs: int
+    routes: DataFrame, count: int, residents: DataFrame, tile_rows: int, all_pairs: int
 ) -> Tiles | None:
-    """The ``_visits``, unless they save too few comparisons to be worth their shuffle."""
-    visitors = routes.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    """The ``_visits`` of ``count`` routes, unless they save too little to be worth their shuffle.
+
+    A sample decides that, so long routes are not listed only to be turned down.
+    """
+    rate = min(1.0, GAUGED_ROUTES / max(1, count))
+    gauged = routes.where(uniform("id", seed=0) < rate)
+    visitors = gauged.select(F.explode("cells").alias("cell")).groupBy("cell").count()
     hosts = residents.groupBy(F.col("cells")[0].alias("cell")).agg(F.count("*").alias("hosts"))
-    pairs = visitors.join(hosts, "cell").selectExpr("nvl(sum(double(count) * hosts), 0)").first()[0]
-    is_worthwhile = pairs <= MOST_OF_ALL_PAIRS * all_pairs
+    sums = visitors.join(hosts, "cell").selectExpr("sum(count)", "sum(double(count) * hosts)")
+    visits, pairs = ((total or 0) / rate for total in sums.first())
+    share = MOST_OF_ALL_PAIRS if visits <= FEW_VISITS * count else FEW_OF_ALL_PAIRS
+    # Inside one table the other plan shuffles copies too.
+    is_worthwhile = pairs <= (MOST_OF_ALL_PAIRS if routes is residents else share) * all_pairs
     plan = "visiting cells" if is_worthwhile else "comparing all pairs"
     log.info("cells leave %d of %d comparisons; %s", pairs, all_pairs, plan)
-    return _visits(routes, tile_rows, residents) if is_worthwhile else None
+    if not is_worthwhile:
+        return None
+    return _visits(routes if routes is residents else materialize(routes), tile_rows, residents)
 
 
 def _visits(routes: DataFrame, tile_rows: int, residents: DataFrame) -> Tiles:

@@ -345,3 +345,24 @@ def test_unrelated_long_sets_are_ruled_out_before_their_tokens_are_fetched(spark
     matches = jaccard_join(as_sets(spark, lists), 0.8)
     assert_same_rows(matches, [(n, n + 42, 0.8) for n in range(42)])
     assert scored == [42]
+
+
+def test_two_tables_without_clusters_are_not_shuffled_for_every_tile(tight):
+    draw = np.random.default_rng(1)
+    left = draw.standard_normal((300, 48))
+    right = left + draw.normal(0, 0.5, left.shape)
+    sides = as_arrays(tight, left.tolist()), as_arrays(tight, right.tolist())
+    with shuffled(tight) as moved:
+        found = rows_of(dense_cosine_between(*sides, 0.9).pairs())
+    close = cosine_pairs(np.vstack([left, right]), 0.9)
+    assert_same_rows(found, [(a, b - 300, score) for a, b, score in close if a < 300 <= b])
+    assert 0 < moved.rows < 10 * 600
+
+
+def test_single_precision_decides_no_match_near_the_threshold():
+    cosines = 0.9 + np.arange(-600, 600) * 1e-9
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((48, 2)))[0].T
+    others = np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ basis
+    left = pa.table({"id_a": [0], "vector_a": kernels.as_lists(basis[:1])})
+    right = pa.table({"id_b": range(1200), "vector_b": kernels.as_lists(others)})
+    assert kernels.matches_between(left, right, 0.9)["id_b"].to_pylist() == [*range(600, 1200)]
