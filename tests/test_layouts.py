@@ -31,12 +31,13 @@ from pairloom.operators.records import (
     bucket_members,
     gather,
     index_records,
+    replicate,
 )
 from pairloom.plans.layouts import layout_for
 from pairloom.plans.primes import NoFittingPrime, fitting_prime, prime_at_least
 from pairloom.sources.synthetic import synthetic_records
 from tests.compare import assert_same_rows, rows_of
-from tests.effort import shuffled
+from tests.effort import shuffled, written_bytes
 
 
 def numbered(spark, count: int) -> Records:
@@ -260,3 +261,11 @@ def test_payloads_reach_every_pair_key_without_a_shuffled_row_for_each(spark):
     different = sum(len(set(pair) - {None}) for pair in itertools.combinations(payloads, 2))
     assert arrived == [(200 * 199, math.comb(200, 2), 160 * 199, different)]
     assert 0 < moved.rows < 200 * 199 / 10
+
+
+def test_the_copies_of_all_pairs_are_complete_and_take_little_room(spark, tmp_path):
+    copies = replicate(numbered(spark, 2000), layout_for("naive", 2000)).select("k1", "k2")
+    assert written_bytes(copies, tmp_path / "copies") < 2000 * 1999
+    keys = spark.read.parquet(str(tmp_path / "copies")).groupBy("k1", "k2").count()
+    tally = keys.groupBy("count", F.expr("1 <= k1 AND k1 < k2 AND k2 <= 2000")).agg(F.count("*"))
+    assert rows_of(tally) == [(2, True, math.comb(2000, 2))]
