@@ -269,3 +269,10 @@ def test_the_copies_of_all_pairs_are_complete_and_take_little_room(spark, tmp_pa
     keys = spark.read.parquet(str(tmp_path / "copies")).groupBy("k1", "k2").count()
     tally = keys.groupBy("count", F.expr("1 <= k1 AND k1 < k2 AND k2 <= 2000")).agg(F.count("*"))
     assert rows_of(tally) == [(2, True, math.comb(2000, 2))]
+
+
+def test_copies_with_their_ids_take_little_room(spark, tmp_path):
+    copies = replicate(numbered(spark, 2000), layout_for("naive", 2000)).select("k1", "k2", "id")
+    assert written_bytes(copies, tmp_path / "copies") < 2000 * 1999
+    partners = copies.where("id IN (k1, k2)").groupBy("id").agg(F.expr("sum(k1 + k2 - id)"))
+    assert_same_rows(partners, [(n, math.comb(2001, 2) - n) for n in range(1, 2001)])
