@@ -276,3 +276,18 @@ def test_copies_with_their_ids_take_little_room(spark, tmp_path):
     assert written_bytes(copies, tmp_path / "copies") < 2000 * 1999
     partners = copies.where("id IN (k1, k2)").groupBy("id").agg(F.expr("sum(k1 + k2 - id)"))
     assert_same_rows(partners, [(n, math.comb(2001, 2) - n) for n in range(1, 2001)])
+
+
+@pytest.mark.parametrize("count, page_rows", [(3000, 10), (2990, 7), (61, 2)])
+def test_groups_are_paged_before_they_are_copied(spark, count, page_rows):
+    grouped = layout_for("grouped", count)
+    with shuffled(spark) as moved:
+        pages = gather(numbered(spark, count), grouped, ["id"], page_rows)
+        found = rows_of(pages.withColumn("members", F.col("members.id")))
+    ids, size, expected = [*range(1, count + 1)], grouped.group_size, []
+    for a, b in itertools.combinations(range(30), 2):
+        bucket = ids[a * size :][:size] + ids[b * size :][:size]
+        for page, start in enumerate(range(0, len(bucket), page_rows)):
+            expected.append((a + 1, b + 1, len(bucket), page, bucket[start : start + page_rows]))
+    assert_same_rows(found, expected)
+    assert 0 < moved.rows <= 2 * count + 2 * grouped.keys
