@@ -60,6 +60,39 @@ def hyperplane_keys(vector: Column | str, tables: int, width: int, seed: int) ->
     return sketch(vector)
 
 
+def coarse_direction(vector: Column | str) -> Column:
+    """A vector's direction, rounded to one byte for each element."""
+
+    @F.arrow_udf("binary")
+    def rounded(vectors: pa.Array) -> pa.Array:
+        matrix = directions(vectors)
+        codes = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+        return pa.array([code.tobytes() for code in codes], pa.binary())
+
+    return rounded(vector)
+
+
+def highest_cosine(a: Column | str, b: Column | str) -> Column:
+    """The highest cosine that two vectors can have, given each one's ``coarse_direction``."""
+
+    @F.arrow_udf("double")
+    def bound(left: pa.Array, right: pa.Array) -> pa.Array:
+        (own, error), (other, other_error) = _decode(left), _decode(right)
+        angle = np.arccos(np.einsum("ij,ij->i", own, other).clip(-1, 1))
+        return pa.array(np.cos(np.maximum(angle - error - other_error, 0)))
+
+    return bound(a, b)
+
+
+def _decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Coarse directions at length 1, and the widest angle by which rounding has turned each."""
+    packed = b"".join(codes.to_numpy(zero_copy_only=False))
+    matrix = np.frombuffer(packed, np.int8).reshape(len(codes), -1).astype(np.float64)
+    length = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    shift = math.sqrt(matrix.shape[1]) / 2 / length
+    return matrix / length[:, None], np.where(shift < 1, np.arcsin(shift.clip(max=1)), np.pi)
+
+
 def _pack(keys: np.ndarray, bits: np.ndarray) -> pa.StructArray:
     words = np.packbits(bits, axis=1).view(np.int64).T
     return pa.StructArray.from_arrays([as_lists(keys), *map(pa.array, words)], ["keys", *BITMAP])

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
 from pairloom.functions.columns import once, uniform
 from pairloom.functions.scores import SLACK, dot, reaches, require_share
-from pairloom.functions.sketches import hyperplane_keys, min_hash_keys, tables_needed
+from pairloom.functions.sketches import (
+    coarse_direction,
+    highest_cosine,
+    hyperplane_keys,
+    min_hash_keys,
+    tables_needed,
+)
 from pairloom.operators.duplicates import LINK, Duplicates, MatchGraph, collapse, with_leaders
 from pairloom.operators.features import unit_length
 from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates, unordered_postings
@@ -65,7 +71,8 @@ def approx_cosine_graph(
 ) -> MatchGraph:
     """Nearly all dense vectors whose cosine reaches ``threshold``, by random hyperplanes.
 
-    Equal vectors are never missed.
+    Equal vectors are never missed. Rounded directions travel with the keys and rule out chance
+    collisions where they arise, so only pairs near the threshold or above it are shuffled.
     """
     require_share(threshold)
     groups = collapse(vectors, ["vector"])
@@ -73,8 +80,10 @@ def approx_cosine_graph(
     width = _key_width(groups.count, 0.5, 1 - parted, least=8)
     keys = hyperplane_keys("vector", tables_needed(1 - parted, width, miss_rate), width, seed)
     most_bits = BITMAP_BITS * parted + MARGIN * math.sqrt(BITMAP_BITS * parted) + 1
-    keyed = _keyed(groups.leaders.select("id", keys.alias("sketch")))
-    found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}")
+    coarse = coarse_direction("vector").alias("coarse")
+    keyed = _keyed(groups.leaders.select("id", coarse, keys.alias("sketch")))
+    is_close = highest_cosine("coarse_a", "coarse_b") >= threshold - SLACK
+    found = _collisions(keyed, f"{differing_bits()} <= {math.ceil(most_bits)}", is_close)
     pairs = with_leaders(found, groups.described_by(unit_length(groups.leaders)))
     scored = pairs.withColumn("score", once(F.least(dot("vector_a", "vector_b"), F.lit(1.0))))
     return MatchGraph(groups, scored.where(reaches("score", threshold)).select(*LINK))
@@ -130,10 +139,10 @@ def _keyed(sketches: DataFrame) -> DataFrame:
     return rows.drop("sketch", "keys")
 
 
-def _collisions(keyed: DataFrame, possible: str) -> DataFrame:
-    """The pairs ``id_a < id_b`` that share a key and are ``possible``."""
-    tiles = tile_self(keyed, ["key"])
-    return tiles.join(F.expr(f"id_a < id_b AND {possible}")).select("id_a", "id_b").distinct()
+def _collisions(keyed: DataFrame, possible: str, test: Column | str = "true") -> DataFrame:
+    """The pairs ``id_a < id_b`` that share a key, are ``possible`` and pass a costlier ``test``."""
+    pairs = tile_self(keyed, ["key"]).join(F.expr(f"id_a < id_b AND {possible}"))
+    return pairs.where(test).select("id_a", "id_b").distinct()
 
 
 def _scanned_candidates(groups: Duplicates, is_drawn: Column, threshold: float) -> DataFrame | None:

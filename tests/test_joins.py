@@ -17,7 +17,7 @@ from pairloom.functions import kernels
 from pairloom.functions.blocks import pack_cell, unpack_cells
 from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
-from pairloom.operators import set_joins
+from pairloom.operators import approximate, set_joins
 from pairloom.operators.approximate import estimate_match_counts
 from pairloom.operators.blocking import rule_candidates
 from pairloom.operators.cosine import cosine_join
@@ -366,3 +366,18 @@ def test_single_precision_decides_no_match_near_the_threshold():
     left = pa.table({"id_a": [0], "vector_a": kernels.as_lists(basis[:1])})
     right = pa.table({"id_b": range(1200), "vector_b": kernels.as_lists(others)})
     assert kernels.matches_between(left, right, 0.9)["id_b"].to_pylist() == [*range(600, 1200)]
+
+
+def test_vectors_are_fetched_only_for_collisions_near_the_threshold(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    matrix = draw.standard_normal(48) + draw.normal(0, 0.6, (300, 48))
+    fetched, fetch = [], approximate.with_leaders
+
+    def listed(found, groups):
+        fetched.extend(rows_of(found))
+        return fetch(found, groups)
+
+    monkeypatch.setattr(approximate, "with_leaders", listed)
+    graph = approximate.approx_cosine_graph(as_arrays(spark, matrix.tolist()), 0.85, 1e-9)
+    assert_same_rows(graph.pairs(), cosine_pairs(matrix, 0.85))
+    assert fetched and set(fetched) <= {(a, b) for a, b, _ in cosine_pairs(matrix, 0.83)}
