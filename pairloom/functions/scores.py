@@ -70,9 +70,16 @@ def sparse_cosine(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(_total(F.map_values(products)), norm_a * norm_b)
 
 
-def edit_similarity(a: Column | str, b: Column | str) -> Column:
-    """``1 / (1 + d)`` for two strings that are ``d`` single-character edits apart."""
-    return 1 / (1 + F.levenshtein(a, b))
+def edit_similarity(a: Column | str, b: Column | str, least: float = 0.0) -> Column:
+    """``1 / (1 + d)`` for two strings that are ``d`` single-character edits apart.
+
+    A comparison stops, with a null score, as soon as it cannot reach ``least`` any more.
+    """
+    require_reachable(least)
+    if least < SLACK:
+        return 1 / (1 + F.levenshtein(a, b))
+    # Beyond its limit the distance is given as -1.
+    return F.try_divide(F.lit(1), 1 + F.levenshtein(a, b, int(1 / least - 1 + SLACK)))
 
 
 def _total(values: Column) -> Column:

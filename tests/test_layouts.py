@@ -291,3 +291,12 @@ def test_groups_are_paged_before_they_are_copied(spark, count, page_rows):
             expected.append((a + 1, b + 1, len(bucket), page, bucket[start : start + page_rows]))
     assert_same_rows(found, expected)
     assert 0 < moved.rows <= 2 * count + 2 * grouped.keys
+
+
+@pytest.mark.parametrize("least", [1.0, 0.5, 1 / 3, 0.3])
+def test_an_edit_score_stops_early_only_below_the_least_wanted(spark, least):
+    texts = ["".join(one) for n in range(5) for one in itertools.product("aéè👩", repeat=n)]
+    table = spark.createDataFrame([(text,) for text in texts], "a string")
+    full, bounded = edit_similarity("a", "b"), edit_similarity("a", "b", least)
+    differs = ~bounded.eqNullSafe(F.when(full >= least, full))
+    assert table.crossJoin(table.toDF("b")).where(differs).count() == 0
