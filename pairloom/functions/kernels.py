@@ -90,16 +90,32 @@ def sparse_matches(
 
 def unit_histogram(unit: pa.Table, bins: int) -> pa.Table:
     """The number of the unit's own pairs in each of ``bins`` equal ranges of cosine."""
-    cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()
+    unit = unit.sort_by("cell")
+    matrix, home = directions(unit["vector"]), unit["home"].to_numpy()
+    starts = np.unique(unit["cell"].to_numpy(), return_index=True)[1]
+    # With one more column, the product is the cosine's place on the scale of bins.
+    scaled = np.insert(matrix, 0, 1 + 0.5 / SCORE_STEPS, axis=1) * (bins / 2)
+    padded = np.insert(matrix, 0, 1, axis=1)
     counts = np.zeros(bins + 1, dtype=np.int64)
-    for band, scores in _cosines(unit["vector"]):
-        owned = np.triu((cell[band, None] != cell[band.start :]) | home[band, None], 1)
-        steps = np.rint(scores[owned] * SCORE_STEPS).astype(np.int64) + SCORE_STEPS
-        counts += np.bincount(steps * bins // (2 * SCORE_STEPS), minlength=bins + 1)
+    for start, stop in zip(starts, [*starts[1:], len(matrix)]):
+        for top in range(start, stop, SQUARE_ROWS // 4):
+            bottom = min(top + SQUARE_ROWS // 4, stop)
+            band = scaled[top:bottom]
+            if home[start]:
+                counts += _tally((band @ padded[top:bottom].T)[np.triu_indices(len(band), 1)], bins)
+            for first in range(bottom if home[start] else stop, len(matrix), SQUARE_ROWS):
+                counts += _tally((band @ padded[first : first + SQUARE_ROWS].T).ravel(), bins)
     counts[bins - 1] += counts[bins]
     return pa.table({"bin": np.arange(bins, dtype=np.int32), "pairs": counts[:bins]})
 
 
+def block_histogram(left: pa.Table, right: pa.Table | None, bins: int) -> Iterator[pa.RecordBatch]:
+    """The ``unit_histogram`` of the pairs between two cells, or inside ``left``."""
+    unit = left if right is None else pa.concat_tables([left, right])
+    home = pa.repeat(right is None, len(unit))
+    yield from unit_histogram(unit.append_column("home", home), bins).to_batches()
+
+
 def matches_between(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
     """The pairs of an ``id_a`` and an ``id_b`` whose cosine reaches ``threshold``."""
     return _pick_pairs(left, right, lambda scores: _reaching(scores, threshold), threshold)
@@ -113,6 +129,19 @@ def nearest(left: pa.Table, right: pa.Table, count: int) -> pa.Table:
     return pairs.filter(pc.not_equal(pairs["id_a"], pairs["id_b"]))
 
 
+def _tally(places: np.ndarray, bins: int) -> np.ndarray:
+    """The cosines in each bin from 0 to ``bins``, from their places, half a score step up."""
+    if bins > 255 or 2 * SCORE_STEPS % bins:
+        steps = (places * (2 * SCORE_STEPS / bins)).astype(np.int64)
+        return np.bincount(steps * bins // (2 * SCORE_STEPS), minlength=bins + 1)
+    # The edges lie on whole steps and a bin fits a byte, so two are counted at once.
+    codes = places.astype(np.uint8)
+    even = len(codes) // 2 * 2
+    twos = np.bincount(codes[:even].view(np.uint16), minlength=256 * (bins + 1))
+    twos = twos.reshape(bins + 1, 256)[:, : bins + 1]
+    return twos.sum(axis=0) + twos.sum(axis=1) + np.bincount(codes[even:], minlength=bins + 1)
+
+
 def _own_matches(unit: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     ids = flat(unit["id"])
     cell, home = unit["cell"].to_numpy(), unit["home"].to_numpy()

@@ -9,7 +9,7 @@ from pairloom.functions import kernels
 from pairloom.functions.scores import dot
 from pairloom.operators.dense_joins import nearest_vectors
 from pairloom.operators.features import sum_vectors, unit_length
-from pairloom.operators.matrix_joins import layout_for_vectors, units
+from pairloom.operators.matrix_joins import map_block_pairs
 from pairloom.operators.pairs import all_pairs, sample_pairs
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
@@ -24,8 +24,8 @@ def score_histogram(vectors: DataFrame, bins: int) -> DataFrame:
 
     Each unit of work returns only its counts, so no pair becomes a row.
     """
-    counts = units(*layout_for_vectors(vectors)).applyInArrow(
-        lambda unit: kernels.unit_histogram(unit, bins), "bin int, pairs long"
+    counts = map_block_pairs(
+        vectors, lambda a, b: kernels.block_histogram(a, b, bins), "bin int, pairs long"
     )
     empty = vectors.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0L")
     return counts.union(empty).groupBy("bin").agg(F.sum("pairs").alias("pairs"))

@@ -5,6 +5,7 @@ import logging
 import math
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -381,3 +382,21 @@ def test_vectors_are_fetched_only_for_collisions_near_the_threshold(spark, monke
     graph = approximate.approx_cosine_graph(as_arrays(spark, matrix.tolist()), 0.85, 1e-9)
     assert_same_rows(graph.pairs(), cosine_pairs(matrix, 0.85))
     assert fetched and set(fetched) <= {(a, b) for a, b, _ in cosine_pairs(matrix, 0.83)}
+
+
+@pytest.mark.parametrize("bins", [1, 7, 40, 400])
+def test_a_histogram_counts_each_own_pair_once_in_little_memory(bins):
+    draw = np.random.default_rng(bins)
+    matrix = draw.choice([-2.0, -1.0, 1.0, 2.0], (1500, 4))
+    cell = draw.integers(5, size=len(matrix))
+    unit = pa.table({"cell": cell, "home": cell == 2, "vector": kernels.as_lists(matrix)})
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    owned = np.triu((cell[:, None] != cell) | (cell == 2), 1)
+    steps = np.rint((units @ units.T)[owned] * 10**9).astype(np.int64) + 10**9
+    expected = np.bincount(np.minimum(steps * bins // (2 * 10**9), bins - 1), minlength=bins)
+    assert kernels.unit_histogram(unit, bins)["pairs"].to_pylist() == expected.tolist()
+    tracemalloc.start()
+    kernels.unit_histogram(unit, bins)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000
