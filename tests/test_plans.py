@@ -28,6 +28,7 @@ from pairloom.plans.skew import (
 )
 from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
+from pairloom.sources.store import Parts
 from tests.compare import assert_same_rows, rows_of
 
 HOT_KEY = "if(id % 3 = 0, -1, id) AS key"
@@ -183,3 +184,12 @@ def test_running_totals_restart_with_each_value_of_a_key_of_two_columns(tight):
     rows = tight.range(120).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
     counted = running(rows, ["a", "b"], ["id"], sums={"seen": F.lit(1)}, largest=20)
     assert_same_rows(counted.select("id", "seen"), [(n, n // 6 + 1) for n in range(120)])
+
+
+def test_no_task_writes_a_whole_bucket_of_a_large_part(spark, tmp_path):
+    parts = Parts(Folder(spark, str(tmp_path)), "id long, token long", "token")
+    parts.add(0, lambda: spark.range(1_100_000).selectExpr("id", "id div 2 AS token"))
+    sizes = [size for _, size in rows_of(parts.read().groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 1_100_000 and max(sizes) <= TASK_ROWS.default
+    found = parts.read(keys=spark.range(7, 8).toDF("token"))
+    assert_same_rows(found.where("token = 7"), [(14, 7), (15, 7)])
