@@ -108,12 +108,13 @@ def nearest_vectors(queries: DataFrame, others: DataFrame, size: int, count: int
     at_home, seen = measure(queries.select("id", "vector", cells.nearest(1).alias("cells")))
     near = materialize(nearest_in_tiles(_visits(at_home, tile_rows, residents), count))
     last = at_home.join(near.where(F.col("place") == count), "id", "left")
-    in_reach = cells.within(_distance_at(F.coalesce("score", F.lit(-1.0))))
+    floor = F.coalesce("score", F.lit(-1.0))
+    in_reach = cells.within(_distance_at(floor))
     further = F.array_except(in_reach, "cells").alias("cells")
     routes = last.select("id", "vector", further)
     tiles = _visits_if_fewer(routes, seen.rows, residents, tile_rows, seen.rows * size)
     if not tiles:
-        return nearest_neighbours(queries, others, count)
+        return nearest_neighbours(last.withColumn("floor", floor), others, count, has_floor=True)
     found = near.union(nearest_in_tiles(tiles, count))
     return first_rows(found, ["id"], [comparable("score").desc(), "partner"], count)
 

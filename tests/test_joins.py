@@ -400,3 +400,16 @@ def test_a_histogram_counts_each_own_pair_once_in_little_memory(bins):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 3_000_000
+
+
+def test_exact_neighbours_without_clusters_need_no_copy_for_every_tile(tight):
+    matrix = np.random.default_rng(2).standard_normal((600, 48))
+    matrix[:20] = matrix[0] * 2.0 ** np.arange(20)[:, None]
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = units @ units.T - 3 * np.eye(600)
+    nearest = exact_neighbours(as_arrays(tight, matrix.tolist()), 3)
+    with shuffled(tight) as moved:
+        found = rows_of(nearest)
+    ranked = np.ndenumerate(np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :3])
+    assert_same_rows(found, [(a, n + 1, int(b), float(cosines[a, b])) for (a, n), b in ranked])
+    assert 0 < moved.rows < 30 * 600
