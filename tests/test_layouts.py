@@ -300,3 +300,12 @@ def test_an_edit_score_stops_early_only_below_the_least_wanted(spark, least):
     full, bounded = edit_similarity("a", "b"), edit_similarity("a", "b", least)
     differs = ~bounded.eqNullSafe(F.when(full >= least, full))
     assert table.crossJoin(table.toDF("b")).where(differs).count() == 0
+
+
+def test_pairs_clustered_by_a_column_take_little_room_when_sorted_by_it(spark, tmp_path):
+    table = spark.range(2000).selectExpr("id", "md5(string(id)) AS text")
+    pairs = all_pairs(table, "id", "naive", cluster_by=["text"]).selectExpr(
+        "k1", "k2", "least(text_a, text_b) AS low", "greatest(text_a, text_b) AS high"
+    )
+    assert written_bytes(pairs, tmp_path / "pairs") < 1.5 * math.comb(2000, 2)
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == math.comb(2000, 2)
