@@ -40,7 +40,7 @@ class SetIndex:
         self._copies = Parts(folder / "copies", "id long, leader long, members long", "leader")
         self._order = Parts(folder / "token_order", COUNT_SCHEMA, "token_hash")
         self._postings = Parts(folder / "postings", f"id bigint, {POSTING_SCHEMA}", "token_hash")
-        self._leaders.add(0, lambda: groups().leaders)
+        self._leaders.add(0, lambda: groups().leaders, count_first=True)
         self._copies.add(0, lambda: groups().repeated)
         self._order.add(0, lambda: TokenOrder.learn(self._leaders.read()).counts.table)
         self._postings.add(0, lambda: self._postings_of(self._leaders.read()))

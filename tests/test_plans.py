@@ -14,7 +14,7 @@ from pairloom.operators.match_reports import threshold_sweep, top_neighbours
 from pairloom.operators.pairs import sample_pairs
 from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph, score_against
-from pairloom.plans.limits import TASK_ROWS
+from pairloom.plans.limits import STORED_ROWS, TASK_ROWS
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
 from pairloom.plans.skew import (
@@ -30,6 +30,7 @@ from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
 from pairloom.sources.store import Parts
 from tests.compare import assert_same_rows, rows_of
+from tests.effort import shuffled
 
 HOT_KEY = "if(id % 3 = 0, -1, id) AS key"
 
@@ -193,3 +194,25 @@ def test_no_task_writes_a_whole_bucket_of_a_large_part(spark, tmp_path):
     assert sum(sizes) == 1_100_000 and max(sizes) <= TASK_ROWS.default
     found = parts.read(keys=spark.range(7, 8).toDF("token"))
     assert_same_rows(found.where("token = 7"), [(14, 7), (15, 7)])
+
+
+def test_a_part_is_cut_into_a_few_buckets_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STORED_ROWS.setting, "100")
+    parts = Parts(Folder(session, str(tmp_path)), "id long", "id")
+    with shuffled(session) as moved:
+        parts.add(0, lambda: session.range(700))
+    assert moved.rows == 0
+    assert_same_rows(parts.read(), [(n,) for n in range(700)])
+
+
+@pytest.mark.parametrize("bucket_rows, buckets", [(1500, 4), (40, 128)])
+def test_counted_rows_go_straight_to_their_buckets(spark, tmp_path, bucket_rows, buckets):
+    session = spark.newSession()
+    session.conf.set(STORED_ROWS.setting, str(bucket_rows))
+    parts = Parts(Folder(session, str(tmp_path)), "id long", "id")
+    parts.add(0, lambda: session.range(3000), count_first=True)
+    assert len(list(tmp_path.glob("part=0/bucket=*"))) == buckets
+    assert_same_rows(parts.read(), [(n,) for n in range(3000)])
+    found = rows_of(parts.read(keys=session.range(7, 8)))
+    assert (7,) in found and len(found) < bucket_rows
