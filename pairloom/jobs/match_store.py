@@ -89,13 +89,13 @@ class MatchStore:
 
     def _take_snapshot(self, version: int, items: DataFrame) -> None:
         self._orders.add(version, lambda: TokenOrder.learn(items).counts.table)
-        self.items.snapshots.add(version, lambda: self._with_postings(items, version))
+        self.items.snapshots.add(
+            version, lambda: self._with_postings(items, version), count_first=True
+        )
 
     def _with_postings(self, items: DataFrame, snapshot: int) -> DataFrame:
         order = TokenOrder.read(self._orders.read([snapshot], keys=token_hashes(items)))
-        postings = order.postings(items, self._threshold, counted=False)
-        packed = F.collect_list(F.struct(*postings.drop("id", "holders").columns)).alias("postings")
-        return items.join(postings.groupBy("id").agg(packed), "id", "left")
+        return order.with_postings(items, self._threshold)
 
     def _catch_up(self) -> int:
         """Bring the index and the matches to the version of the items, and return it."""
@@ -108,7 +108,9 @@ class MatchStore:
             return version
         snapshot = self.items.snapshots.numbers()[-1]
         snapshots = self.items.snapshots
-        self._index.snapshots.add(snapshot, lambda: _postings(snapshots.read([snapshot])))
+        self._index.snapshots.add(
+            snapshot, lambda: _postings(snapshots.read([snapshot])), count_first=True
+        )
         self._index.changes.add(version, lambda: _postings(self.items.changes.read([version])))
         self.matches.merge(version, lambda: self._match_changes(version))
         return version

@@ -11,11 +11,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.plans.limits import TASK_ROWS
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import fan_out, salted_lookup, with_both_sides
 
 LINK = ("id_a", "id_b", "members_a", "members_b", "score")
+# Groups that fill at most this share of a task are so few that their features may move twice.
+SMALL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -79,16 +82,22 @@ def collapse(rows: DataFrame, features: Sequence[str], carry: Sequence[str] = ()
         F.lit(1.0).alias("inner_score"),
         *[F.min(name).alias(name) for name in carry],
     )
-    leaders, size = measure(grouped, largest=F.max("members"))
-    shared = leaders.where("members > 1").withColumnRenamed("id", "leader")
-    repeated = salted_lookup(
-        rows.select("id", *features),
-        shared.select("leader", "members", *features),
-        features,
-        count="members",
-        largest=size.largest,
+    leaders, size = measure(
+        grouped, largest=F.max("members"), repeated=F.expr("sum(if(members > 1, members, 0))")
     )
-    return Duplicates(leaders, repeated.select("id", "leader", "members"), size.rows, size.largest)
+    shared = leaders.where("members > 1").withColumnRenamed("id", "leader")
+
+    def members_by(*keys: Column | str) -> DataFrame:
+        own, led = rows.select("id", *keys), shared.select("leader", "members", *keys)
+        found = salted_lookup(own, led, own.columns[1:], count="members", largest=size.largest)
+        return found.select("id", "leader", "members")
+
+    if size.repeated and size.rows > SMALL_SHARE * TASK_ROWS.of(rows):
+        # A hash leads every member to its group. Any further row would be a collision.
+        repeated, seen = measure(members_by(F.xxhash64(*features).alias("features_hash")))
+        if seen.rows == size.repeated:
+            return Duplicates(leaders, repeated, size.rows, size.largest)
+    return Duplicates(leaders, members_by(*features), size.rows, size.largest)
 
 
 def with_leaders(pairs: DataFrame, left: Duplicates, right: Duplicates | None = None) -> DataFrame:

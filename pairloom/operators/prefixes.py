@@ -12,32 +12,52 @@ bitmap sums them up. If the token is the first that two sets share, their overla
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.bitmaps import BITMAP_SCHEMA, bitmap_aggregates, bitmap_of, overlap_bound
+from pairloom.functions.bitmaps import (
+    BITMAP,
+    BITMAP_SCHEMA,
+    bitmap_aggregates,
+    bitmap_of,
+    overlap_bound,
+)
 from pairloom.functions.columns import once, side
+from pairloom.functions.rankings import ranked_tokens
 from pairloom.functions.scores import SLACK
-from pairloom.plans.skew import KeyCounts, join_crowded
+from pairloom.plans.limits import BROADCAST_ROWS, TILE_ROWS
+from pairloom.plans.skew import KeyCounts, join_crowded, join_self
 
 COUNT_SCHEMA = "token_hash bigint, holders bigint"
 POSTING_SCHEMA = f"token_hash bigint, size int, min_score double, rest int, {BITMAP_SCHEMA}"
 
 IN_PREFIX = f"rest >= min_score * size - {SLACK}"
 JACCARD_OVERLAP = "min_score_a / (1 + min_score_a) * (size_a + size_b)"
+# Tokens whose holders fill at most this share of a strip make few pairs in any order.
+RARE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class TokenOrder:
-    """``counts`` of the sets that hold each ``token_hash``, for tokens in more than one set."""
+    """``counts`` of the sets that hold each ``token_hash``. Tokens without one are the rarest.
+
+    Counts that are few enough to broadcast rank a set inside its row; otherwise its tokens are
+    shuffled to their counts and back. A learned order also has ``shared``, the counts of all
+    tokens in more than one set.
+    """
 
     counts: KeyCounts
+    shared: KeyCounts | None = None
 
     @classmethod
     def learn(cls, sets: DataFrame) -> "TokenOrder":
-        """The order of the tokens of ``sets``."""
-        return cls(KeyCounts.of(token_hashes(sets), "token_hash"))
+        """The order of the tokens of ``sets``. Rare ones tie, if the rest can then be broadcast."""
+        shared = KeyCounts.of(token_hashes(sets), "token_hash")
+        rare = RARE_SHARE * TILE_ROWS.of(sets)
+        return cls(shared.commonest(BROADCAST_ROWS.of(sets), rare) or shared, shared)
 
     @classmethod
     def read(cls, table: DataFrame) -> "TokenOrder":
@@ -54,17 +74,50 @@ class TokenOrder:
     ) -> DataFrame:
         """The postings of ``sets``, with ``id`` and the ``keep`` columns, for ``min_score`` and up.
 
-        ``counted`` says that the order was learned from all the sets that will be joined. Then a
-        token without a count is in one set only and is skipped; otherwise it is taken as rarest.
+        ``counted`` says that the order was learned from all the sets that will be joined. Then
+        tokens that it knows to be in one set only are skipped.
         """
-        tokens = token_hashes(
-            sets,
-            "id",
-            *keep,
-            F.size("tokens").alias("size"),
-            F.lit(min_score).cast("double").alias("min_score"),
-        )
-        ranked = self.counts.attach(tokens, "inner" if counted else "left")
+        figures = {"size": F.size("tokens"), "min_score": F.lit(min_score).cast("double")}
+        sized = sets.withColumns(figures).select("id", *keep, *figures, "tokens")
+        skips = counted and self.counts is self.shared
+        if self._listed is None:
+            return self._ranked_by_join(sized, "inner" if skips else "left").where(where)
+        least = F.expr(f"min_score * size - {SLACK}" if where == IN_PREFIX else "0D")
+        ranked = sized.select("*", F.inline(ranked_tokens("tokens", least, self._listed)))
+        postings = ranked.drop("tokens").where(where)
+        return postings.where("holders IS NOT NULL") if skips else postings
+
+    def with_postings(self, sets: DataFrame, min_score: float) -> DataFrame:
+        """Add the array ``postings`` to sets that the order need not have been learned from."""
+        if self._listed is None:
+            postings = self.postings(sets, min_score, counted=False)
+            packed = F.collect_list(F.struct(*postings.drop("id", "holders").columns))
+            return sets.join(postings.groupBy("id").agg(packed.alias("postings")), "id", "left")
+        size, score = F.size("tokens"), F.lit(float(min_score))
+
+        def posting(token: Column) -> Column:
+            rest = [token[name].alias(name) for name in ("rest", *BITMAP)]
+            own = size.alias("size"), score.alias("min_score")
+            return F.struct(token["token_hash"].alias("token_hash"), *own, *rest)
+
+        ranked = ranked_tokens("tokens", score * size - SLACK, self._listed)
+        return sets.withColumn("postings", F.transform(ranked, posting))
+
+    def shared_tokens(self, sets: DataFrame) -> DataFrame:
+        """``id``, ``size`` and ``template``, the sorted tokens of a set that others hold too."""
+        tokens = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+        shared = self.shared.attach(tokens.withColumn("token_hash", F.xxhash64("token")))
+        template = F.sort_array(F.collect_list("token")).alias("template")
+        return shared.groupBy("id", "size").agg(template)
+
+    @cached_property
+    def _listed(self) -> pa.Table | None:
+        """The counts, if they are few enough for every task to hold."""
+        table = self.counts.table
+        return table.toArrow() if self.counts.keys <= BROADCAST_ROWS.of(table) else None
+
+    def _ranked_by_join(self, sized: DataFrame, how: str) -> DataFrame:
+        ranked = self.counts.attach(token_hashes(sized, *sized.drop("tokens").columns), how)
         # A set came from one row, so its window is bounded.
         from_commonest = (
             Window.partitionBy("id")
@@ -72,15 +125,7 @@ class TokenOrder:
             .rowsBetween(Window.unboundedPreceding, 0)
         )
         rest = {"rest": F.row_number(), **bitmap_aggregates("token_hash")}
-        summed = ranked.withColumns({name: one.over(from_commonest) for name, one in rest.items()})
-        return summed.where(where)
-
-    def shared_tokens(self, sets: DataFrame) -> DataFrame:
-        """``id``, ``size`` and ``template``, the sorted tokens of a set that others hold too."""
-        tokens = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
-        shared = self.counts.attach(tokens.withColumn("token_hash", F.xxhash64("token")))
-        template = F.sort_array(F.collect_list("token")).alias("template")
-        return shared.groupBy("id", "size").agg(template)
+        return ranked.withColumns({name: one.over(from_commonest) for name, one in rest.items()})
 
 
 def unordered_postings(sets: DataFrame, *keep: str) -> DataFrame:
@@ -109,7 +154,7 @@ def candidates(
     ``condition`` and ``overlap`` are SQL over both sides' columns. If ``left_rows`` says that the
     left side is small, it is broadcast and the right side is only scanned.
     """
-    possible = f"({condition}) AND {overlap_bound('rest')} >= {overlap} - {SLACK}"
+    possible = _possible(condition, overlap)
     met = join_crowded(side(left, "a", *on), side(right, "b", *on), on, possible, left_rows)
     return met.select("id_a", "id_b").distinct()
 
@@ -122,9 +167,11 @@ def self_candidates(
 ) -> DataFrame:
     """The pairs ``id_a < id_b`` in a table of ``rows`` postings that could reach their score."""
     # Against a set at least as large, more of a set must be shared, so a shorter prefix will do.
-    smaller = postings.where(f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}")
+    as_smaller = f"rest >= 2 * min_score / (1 + min_score) * size - {SLACK}"
     ordered = f"(size_a < size_b OR (size_a = size_b AND id_a < id_b)) AND ({condition})"
-    found = candidates(smaller, postings, ordered, overlap=overlap, left_rows=rows)
+    possible = _possible(ordered, overlap)
+    met = join_self(postings.drop("holders"), ["token_hash"], possible, as_smaller, rows)
+    found = met.select("id_a", "id_b").distinct()
     return found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
 
 
@@ -132,3 +179,7 @@ def token_hashes(sets: DataFrame, *keep: Column | str) -> DataFrame:
     """One row for each token of the sets: the ``keep`` columns and its ``token_hash``."""
     exploded = sets.select(*keep, "tokens").selectExpr("*", "explode(tokens) AS token")
     return exploded.selectExpr("* EXCEPT (tokens, token)", "xxhash64(token) AS token_hash")
+
+
+def _possible(condition: str, overlap: str) -> str:
+    return f"({condition}) AND {overlap_bound('rest')} >= {overlap} - {SLACK}"

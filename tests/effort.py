@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """The ``rows`` that the jobs of the block write to shuffles; filled in when it ends."""
+    """The ``rows`` and ``bytes`` that the block's jobs shuffle; filled in when it ends."""
     context, group, total = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,6 +23,14 @@ def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     total.rows = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    total.bytes = sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def unbroadcast(spark: SparkSession) -> SparkSession:
+    """A new session in which Spark takes no table to be small, as if all were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 def written_bytes(frame: DataFrame, folder: Path) -> int:

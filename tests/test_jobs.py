@@ -18,6 +18,7 @@ from pairloom.sources.sinks import FORMATS
 from pairloom.sources.store import Parts
 from pairloom.streaming.feeds import CHANGES
 from tests.compare import assert_same_rows, rows_of
+from tests.effort import shuffled, unbroadcast
 from tests.failures import Stopped, stopping_before
 
 # Input files, made up for the tests, with deliberately broken lines.
@@ -229,3 +230,14 @@ def test_the_list_of_queries_describes_every_query():
     listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
     for name, query in all_queries().items():
         assert f"| `{name}` | {query.__doc__} |" in listing
+
+
+def test_a_store_is_filled_and_changed_without_a_shuffled_row_for_each_token(spark, tmp_path):
+    session = unbroadcast(spark)
+    tokens = "transform(sequence(1, 100), n -> string(pmod(hash(id div 2, n), 3000))) AS tokens"
+    store = MatchStore(session, str(tmp_path), 0.95)
+    with shuffled(session) as moved:
+        store.load(session.range(1000).selectExpr("id", tokens), "id", "tokens")
+        store.apply(changes(session, (1, 0, 2, "")))
+    assert_same_rows(store.matches.read(), [(n, n + 1, 1.0) for n in range(2, 1000, 2)])
+    assert moved.rows < 1000 * 100 / 2

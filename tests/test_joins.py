@@ -30,6 +30,7 @@ from pairloom.operators.prefixes import TokenOrder, candidates, unordered_postin
 from pairloom.operators.set_joins import jaccard_graph, jaccard_join, jaccard_scores, top_pairs
 from pairloom.operators.sparse_joins import cosine_graph, weighted_jaccard_graph
 from pairloom.operators.vector_groups import learn_groups
+from pairloom.plans.limits import BROADCAST_ROWS
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 from tests.effort import shuffled
@@ -413,3 +414,24 @@ def test_exact_neighbours_without_clusters_need_no_copy_for_every_tile(tight):
     ranked = np.ndenumerate(np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :3])
     assert_same_rows(found, [(a, n + 1, int(b), float(cosines[a, b])) for (a, n), b in ranked])
     assert 0 < moved.rows < 30 * 600
+
+
+@pytest.mark.parametrize("counted", [True, False])
+def test_sets_ranked_inside_their_rows_get_the_same_postings_as_by_a_join(spark, counted):
+    joining = spark.newSession()
+    joining.conf.set(BROADCAST_ROWS.setting, "1")
+    tokens = "transform(sequence(0, id % 300), n -> pmod(hash(id, n), 1 + n * n))"
+    found = []
+    for session in (spark, joining):
+        sets = sets_of(session.range(900, numPartitions=1), "id", F.expr(tokens))
+        postings = TokenOrder.learn(sets).postings(sets, 0.7, counted=counted)
+        found.append(set(rows_of(postings.select(*sorted(postings.columns)))))
+    assert found[0] == found[1] != set()
+
+
+def test_an_order_of_only_the_commonest_tokens_loses_no_match(spark):
+    session, sets = spark.newSession(), random_sets(400, 150)
+    session.conf.set(BROADCAST_ROWS.setting, "40")
+    table = as_sets(session, map(sorted, sets.values()))
+    assert 0 < TokenOrder.learn(table).counts.table.count() <= 40
+    assert_same_rows(jaccard_join(table, 0.3), brute.jaccard_pairs(sets, 0.3))

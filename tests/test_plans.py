@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.assignment import one_to_one
 from pairloom.operators.clusters import match_components
+from pairloom.operators.duplicates import collapse
 from pairloom.operators.match_reports import threshold_sweep, top_neighbours
 from pairloom.operators.pairs import sample_pairs
 from pairloom.operators.records import index_records
 from pairloom.operators.set_joins import jaccard_between, jaccard_graph, score_against
-from pairloom.plans.limits import STORED_ROWS, TASK_ROWS
+from pairloom.plans.limits import STORED_ROWS, TASK_ROWS, TILE_ROWS
 from pairloom.plans.ordering import running
 from pairloom.plans.scratch import materialize, measure, scratch_scope, shared_folder
 from pairloom.plans.skew import (
     KeyCounts,
     balanced_lookup,
     join_crowded,
+    join_self,
     salted_lookup,
     tile_crowded,
     tile_triangle,
@@ -30,7 +32,7 @@ from pairloom.queries.catalogue import all_queries
 from pairloom.sources.folders import Folder
 from pairloom.sources.store import Parts
 from tests.compare import assert_same_rows, rows_of
-from tests.effort import shuffled
+from tests.effort import shuffled, unbroadcast
 
 HOT_KEY = "if(id % 3 = 0, -1, id) AS key"
 
@@ -216,3 +218,31 @@ def test_counted_rows_go_straight_to_their_buckets(spark, tmp_path, bucket_rows,
     assert_same_rows(parts.read(), [(n,) for n in range(3000)])
     found = rows_of(parts.read(keys=session.range(7, 8)))
     assert (7,) in found and len(found) < bucket_rows
+
+
+def test_a_self_join_shuffles_the_rows_of_uncrowded_keys_once(spark):
+    session = unbroadcast(spark)
+    session.conf.set(TILE_ROWS.setting, "500")
+    rows = session.range(40_000).selectExpr("id", "if(id < 1200, -1, id div 2) AS key")
+    with shuffled(session) as moved:
+        pairs = rows_of(join_self(rows, ["key"], "id_b - id_a = 1", "id % 2 = 0").select("id_a"))
+    assert_same_rows(pairs, [(n,) for n in range(0, 40_000, 2)])
+    assert moved.rows < 1.4 * 40_000
+
+
+def test_members_find_their_group_without_moving_their_features_again(spark):
+    session = unbroadcast(spark)
+    session.conf.set(TASK_ROWS.setting, "100")
+    wide = "transform(sequence(1, 200), n -> xxhash64(id % 900, n)) AS tokens"
+    rows = session.range(1000).selectExpr("id", wide)
+    with shuffled(session) as moved:
+        repeated = rows_of(collapse(rows, ["tokens"]).repeated)
+    assert_same_rows(repeated, [(n, n % 900, 2) for n in range(1000) if n % 900 < 100])
+    assert moved.bytes < 1.5 * 1000 * 200 * 8
+
+
+def test_different_features_with_one_hash_stay_in_different_groups(tight):
+    # Spark's hash of an array skips its nulls.
+    rows = tight.range(12).selectExpr("id", "array(greatest(id, 2)) AS tokens")
+    rows = rows.union(tight.range(12, 13).selectExpr("id", "array(2L, NULL)"))
+    assert_same_rows(collapse(rows, ["tokens"]).repeated, [(n, 0, 3) for n in range(3)])
