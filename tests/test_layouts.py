@@ -309,3 +309,17 @@ def test_pairs_clustered_by_a_column_take_little_room_when_sorted_by_it(spark, t
     )
     assert written_bytes(pairs, tmp_path / "pairs") < 1.5 * math.comb(2000, 2)
     assert spark.read.parquet(str(tmp_path / "pairs")).count() == math.comb(2000, 2)
+
+
+@pytest.mark.parametrize("count, groups", [(300, 30), (299, 30), (301, 30), (200, 11)])
+def test_a_group_meets_itself_at_one_key_only(spark, count, groups):
+    layout = layout_for("grouped", count, groups)
+    with shuffled(spark) as moved:
+        pairs = pair_records(numbered(spark, count), layout)
+        found = rows_of(pairs.select("id_a", "id_b", "k1", "k2"))
+    expected = []
+    for a, b in itertools.combinations(range(1, count + 1), 2):
+        one, other = ((pos - 1) // layout.group_size + 1 for pos in (a, b))
+        expected.append((a, b, *sorted([one, one % groups + 1 if one == other else other])))
+    assert sorted(found) == expected
+    assert moved.rows <= count * (groups + 1)
