@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
+from pairloom.jobs.pairing import run_pairing
 from pairloom.operators.layout_reports import (
     arrivals,
     communication_cost,
@@ -323,3 +324,27 @@ def test_a_group_meets_itself_at_one_key_only(spark, count, groups):
         expected.append((a, b, *sorted([one, one % groups + 1 if one == other else other])))
     assert sorted(found) == expected
     assert moved.rows <= count * (groups + 1)
+
+
+def test_the_first_copies_of_a_run_are_shown_without_making_all_the_others(spark):
+    table = spark.range(1, 8001).selectExpr("id AS record_id", "string(id) AS payload")
+    with shuffled(spark) as moved:
+        run = run_pairing(table, "naive")
+    first = [(1, k2, str(pos)) for k2 in range(2, 15) for pos in (1, k2)]
+    assert [(row.k1, row.k2, row.payload) for row in run.sample] == first[:25]
+    assert run.report.first().map_rows == 8000 * 7999
+    assert moved.rows < 2 * 8000
+
+
+@pytest.mark.parametrize("scheme, count", [("naive", 4), ("grouped", 1), ("grouped", 31)])
+def test_the_copies_shown_are_the_first_of_all_copies(spark, scheme, count):
+    run = run_pairing(spark.range(count).selectExpr("id AS record_id", "'x' AS payload"), scheme)
+    copies = rows_of(bucket_members(run.records, run.layout).select("k1", "k2", "slot", "id"))
+    assert [(row.k1, row.k2, row.slot, row.id) for row in run.sample] == sorted(copies)[:25]
+
+
+def test_the_records_of_all_pair_keys_take_little_room(spark, tmp_path):
+    pairs = pair_records(numbered(spark, 4000), layout_for("naive", 4000))
+    apart = pairs.where("k1 <= 1000 AND k2 > 2000").select("k1", "k2", "id_a", "id_b")
+    assert written_bytes(apart, tmp_path / "pairs") < 1000 * 2000
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == 1000 * 2000
