@@ -44,6 +44,12 @@ def overlap_bound(count: str) -> str:
     return f"least({count}_a - {only_a}, {count}_b - {only_b})"
 
 
+def folded_overlap_bound(count: str) -> str:
+    """``overlap_bound`` where a side may have folded the words of its bitmap into one."""
+    a, b = ("(" + " | ".join(f"{word}_{end}" for word in BITMAP) + ")" for end in "ab")
+    return f"least({count}_a - bit_count({a} & ~{b}), {count}_b - bit_count({b} & ~{a}))"
+
+
 def _bit(hashed: str, index: int) -> str:
     """SQL for what a ``hashed`` feature adds to one word of the bitmap."""
     return f"if((shiftright({hashed}, 6) & 3) = {index}, shiftleft(1L, int({hashed} & 63)), 0L)"

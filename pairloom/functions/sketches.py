@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairloom.functions.bitmaps import BITMAP, BITMAP_BITS, BITMAP_SCHEMA
+from pairloom.functions.bitmaps import BITMAP, BITMAP_BITS, BITMAP_SCHEMA, WORD_BITS
 from pairloom.functions.kernels import as_lists, directions, flat
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,8 +24,12 @@ def tables_needed(agreement: float, width: int, miss_rate: float) -> int:
     return 1 if collision >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-collision))
 
 
-def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int) -> Column:
-    """A struct of a non-empty set's ``keys``, each of ``width`` min-hashes, and its bitmap."""
+def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int, short: int) -> Column:
+    """A struct of a non-empty set's ``keys``, each of ``width`` min-hashes, and its bitmap.
+
+    Both are shuffled once for every table, so they are made to compress: a key is its table's
+    number and 32 random bits, and a set of at most ``short`` tokens folds its bitmap into one word.
+    """
     factors = np.random.default_rng(seed).integers(2**63, size=(tables, width), dtype=np.uint64)
     factors = factors * 2 + 1
 
@@ -39,8 +43,9 @@ def min_hash_keys(tokens: Column | str, tables: int, width: int, seed: int) -> C
         for (table, _), factor in np.ndenumerate(factors):
             keys[:, table] += np.minimum.reduceat(hashes * factor, starts)
         bits = np.zeros((len(sets), BITMAP_BITS), dtype=bool)
-        bits[np.repeat(np.arange(len(sets)), sizes), hashes % BITMAP_BITS] = True
-        return _pack(keys.view(np.int64), bits)
+        used = np.where(sizes <= short, WORD_BITS, BITMAP_BITS).astype(np.uint64)
+        bits[np.repeat(np.arange(len(sets)), sizes), hashes % np.repeat(used, sizes)] = True
+        return _pack(keys.astype(np.uint32) + (np.arange(tables, dtype=np.int64) << 32), bits)
 
     return sketch(F.transform(tokens, lambda token: F.xxhash64(token)))
 

@@ -6,7 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pairloom.functions.bitmaps import BITMAP_BITS, differing_bits, overlap_bound
+from pairloom.functions.bitmaps import (
+    BITMAP_BITS,
+    differing_bits,
+    folded_overlap_bound,
+    overlap_bound,
+)
 from pairloom.functions.columns import once, uniform
 from pairloom.functions.scores import SLACK, dot, reaches, require_share
 from pairloom.functions.sketches import (
@@ -22,7 +27,7 @@ from pairloom.operators.prefixes import TokenOrder, candidates, self_candidates,
 from pairloom.operators.set_joins import matching_links, score_sets
 from pairloom.operators.variants import prepare_groups
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import KeyCounts, tile_self
+from pairloom.plans.skew import KeyCounts, join_self
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_RATE = 0.002
@@ -34,6 +39,8 @@ UNRELATED_JACCARD = 0.04
 STRANGERS_PER_KEY = 100
 # Keys are kept narrow enough for a pair at the threshold to share this fraction of them.
 RAREST_COLLISION = 0.04
+# One word of bits tells strangers apart in sets of up to this many tokens times the threshold.
+TOKENS_PER_WORD = 40
 # A pair of groups is counted from its larger group.
 OWNED = "members_a > members_b OR (members_a = members_b AND id_a < id_b)"
 
@@ -49,11 +56,13 @@ def approx_jaccard_graph(
     require_share(threshold)
     groups = collapse(sets, ["tokens"])
     width = _key_width(groups.count, UNRELATED_JACCARD, threshold, least=2)
-    keys = min_hash_keys("tokens", tables_needed(threshold, width, miss_rate), width, seed)
+    short = int(TOKENS_PER_WORD * threshold)
+    keys = min_hash_keys("tokens", tables_needed(threshold, width, miss_rate), width, seed, short)
     size = F.size("tokens").alias("size")
     keyed = _keyed(groups.leaders.select("id", size, keys.alias("sketch")))
     needed = f"{threshold / (1 + threshold)}D * (size_a + size_b) - {SLACK}"
-    possible = f"{overlap_bound('size')} >= {needed}"
+    folded, whole = folded_overlap_bound("size"), overlap_bound("size")
+    possible = f"if(least(size_a, size_b) <= {short}, {folded}, {whole}) >= {needed}"
     crowds = KeyCounts.crowded(keyed, "key")
     if crowds.largest:
         # Small sets with one common token pile up on a key. Their rarer tokens tell them apart.
@@ -141,7 +150,7 @@ def _keyed(sketches: DataFrame) -> DataFrame:
 
 def _collisions(keyed: DataFrame, possible: str, test: Column | str = "true") -> DataFrame:
     """The pairs ``id_a < id_b`` that share a key, are ``possible`` and pass a costlier ``test``."""
-    pairs = tile_self(keyed, ["key"]).join(F.expr(f"id_a < id_b AND {possible}"))
+    pairs = join_self(keyed, ["key"], f"id_a < id_b AND {possible}")
     return pairs.where(test).select("id_a", "id_b").distinct()
 
 

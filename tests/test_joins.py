@@ -6,6 +6,7 @@ import math
 import random
 import time
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -435,3 +436,19 @@ def test_an_order_of_only_the_commonest_tokens_loses_no_match(spark):
     table = as_sets(session, map(sorted, sets.values()))
     assert 0 < TokenOrder.learn(table).counts.table.count() <= 40
     assert_same_rows(jaccard_join(table, 0.3), brute.jaccard_pairs(sets, 0.3))
+
+
+def test_min_hash_keys_of_short_sets_take_few_bytes(spark):
+    twins = "transform(sequence(1, 20), n -> hash(if(n > 1, id % 5000, id), n))"
+    sets = sets_of(spark.range(5100), "id", F.expr(twins))
+    # With many tasks, the keys of a set go separate ways and each carries its own bitmap.
+    with mock.patch("pairloom.plans.skew.ROWS_PER_TASK", 2000), shuffled(spark) as moved:
+        found = rows_of(approximate.approx_jaccard_graph(sets, 0.6).pairs())
+    assert_same_rows(found, [(n, n + 5000, 19 / 21) for n in range(100)])
+    assert moved.bytes < 40 * moved.rows
+
+
+def test_short_and_long_sets_find_each_other_by_min_hashes(spark):
+    sets = {n: frozenset(map(str, range(n + 1))) for n in range(70)}
+    graph = approximate.approx_jaccard_graph(as_sets(spark, map(sorted, sets.values())), 0.6, 1e-9)
+    assert_same_rows(graph.pairs(), brute.jaccard_pairs(sets, 0.6))
