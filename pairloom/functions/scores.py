@@ -1,5 +1,6 @@
 """Similarity scores as expressions over two feature columns, and how scores are compared."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +54,27 @@ def jaccard(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(shared, F.array_size(a) + F.array_size(b) - shared)
 
 
+def shingle_jaccard(a: Column | str, b: Column | str, width: int) -> Column:
+    """``jaccard`` of the runs of ``width`` code points in two strings; null if one has none.
+
+    The runs take several times the room of their string, so they are made only here.
+    """
+
+    def score(*texts: str | None) -> float | None:
+        own, other = (
+            {text[start : start + width] for start in range(len(text or "") - width + 1)}
+            for text in texts
+        )
+        shared = len(own & other)
+        return shared / (len(own) + len(other) - shared) if own and other else None
+
+    @F.arrow_udf("double")
+    def scores(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(score, left.to_pylist(), right.to_pylist()), pa.float64())
+
+    return scores(a, b)
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """The dot product of two arrays, in double precision."""
     return _total(F.zip_with(a, b, lambda x, y: x.cast("double") * y))

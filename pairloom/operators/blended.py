@@ -3,30 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.columns import side
 from pairloom.functions.scores import SLACK, reaches
 from pairloom.operators.duplicates import MatchGraph, collapse
 from pairloom.operators.set_joins import jaccard_graph, score_sets
 from pairloom.operators.sparse_joins import SparseVectors, cosine_graph, sparse_vectors
 from pairloom.plans.limits import TILE_ROWS
-from pairloom.plans.scratch import materialize
-from pairloom.plans.skew import with_both_sides
+from pairloom.plans.scratch import materialize, measure
+from pairloom.plans.skew import balanced_lookup, with_both_sides
+
+PACKED_DOT = """aggregate(map_entries(weights_a), 0D, (total, entry) ->
+    total + coalesce((entry.value * scale_a) * (weights_b[entry.key] * scale_b), 0))"""
 
 
 def with_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
     """Add ``cosine`` to rows that name two leading vectors, ``vector_a`` and ``vector_b``.
 
-    It is null where one of them is null. ``pairs`` is read more than once.
+    It is null where one of them is null. ``pairs`` is read more than once. Two short vectors are
+    brought to their row and scored there; only the others are listed entry by entry.
     """
-    keyed = pairs.selectExpr(
-        "*", "least(vector_a, vector_b) AS low", "greatest(vector_a, vector_b) AS high"
-    )
-    different = keyed.where("low != high")
-    wanted = different.select("low", "high").distinct().toDF("id_a", "id_b")
-    cosines = vectors.score(wanted).select("id_a", "id_b", "cosine").toDF("low", "high", "cosine")
-    scored = different.join(cosines, ["low", "high"], "left").fillna(0.0, ["cosine"])
+    different = both = pairs.where("vector_a != vector_b")
+    short = vectors.short_vectors.withColumnRenamed("id", "vector")
+    known = {"salt_by": "salt", "bound": pairs.count(), "gauge": different, "how": "left"}
+    for end in "ab":
+        salted = both.withColumn("salt", F.hash(*pairs.columns))
+        both = balanced_lookup(salted, side(short, end), f"vector_{end}", **known)
+    cosine = f"nvl2(norm_a * norm_b, least({PACKED_DOT} / (norm_a * norm_b), 1), NULL) AS cosine"
+    scored, seen = measure(both.select(*pairs.columns, F.expr(cosine)), known=F.count("cosine"))
+    if seen.known < seen.rows:
+        longer = _with_listed_cosine(scored.where("cosine IS NULL").drop("cosine"), vectors)
+        scored = scored.where("cosine IS NOT NULL").unionByName(longer)
+    rest = pairs.where("(vector_a != vector_b) IS NOT TRUE")
     plain = F.expr("if(vector_a = vector_b, 1D, NULL)")
-    rest = keyed.where("low <=> high").withColumn("cosine", plain)
-    return scored.unionByName(rest).drop("low", "high")
+    return scored.unionByName(rest.withColumn("cosine", plain))
 
 
 def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
@@ -53,6 +62,17 @@ def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataF
     return graph.pairs(jaccard=F.lit(1.0), cosine=F.lit(1.0))
 
 
+def _with_listed_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
+    """``with_cosine`` for two different vectors of any length."""
+    keyed = pairs.selectExpr(
+        "*", "least(vector_a, vector_b) AS low", "greatest(vector_a, vector_b) AS high"
+    )
+    wanted, size = measure(keyed.select("low", "high").distinct().toDF("id_a", "id_b"))
+    scores = vectors.score(wanted, size.rows)
+    cosines = scores.select("id_a", "id_b", "cosine").toDF("low", "high", "cosine")
+    return keyed.join(cosines, ["low", "high"], "left").fillna(0.0, ["cosine"]).drop("low", "high")
+
+
 def _candidates(sets: DataFrame, entries: DataFrame, least: float) -> DataFrame:
     """Pairs, with their Jaccard ``score``, among which are all whose two scores reach ``least``.
 

@@ -19,7 +19,7 @@ from pairloom.functions.columns import once, side
 from pairloom.functions.scores import SLACK, reaches, require_share
 from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse, with_leaders
 from pairloom.operators.features import INFINITY
-from pairloom.plans.limits import PACKED_ENTRIES, TASK_ROWS
+from pairloom.plans.limits import BROADCAST_ROWS, PACKED_ENTRIES, TASK_ROWS
 from pairloom.plans.ordering import first_rows, running
 from pairloom.plans.scratch import materialize, measure
 from pairloom.plans.skew import (
@@ -65,13 +65,25 @@ class SparseVectors:
         """The entries of the leaders, with their vector's figures."""
         return self._packed.select("id", *FIGURES, F.explode("weights").alias("feature", "weight"))
 
-    def shared_entries(self, pairs: DataFrame) -> DataFrame:
+    @property
+    def short_vectors(self) -> DataFrame:
+        """``id``, ``scale``, ``norm`` and the map ``weights`` of the leaders with few entries."""
+        short = self._packed.where(F.col("length") <= min(SCANNED_ENTRIES, self._packed_length))
+        return short.select("id", "scale", "norm", "weights")
+
+    def shared_entries(self, pairs: DataFrame, count: int | None = None) -> DataFrame:
         """For each pair of leaders, one row per ``feature`` that both have.
 
         The rows hold ``PAIR_FIGURES``, the ``smaller`` weight and the scaled weights' ``product``.
+        If the ``count`` of stored pairs says that they are few, only their vectors are shuffled.
         """
+        groups, packed = self.groups, self._packed
+        if count is not None and 2 * count <= BROADCAST_ROWS.of(pairs):
+            named = F.broadcast(pairs.selectExpr("explode(array(id_a, id_b)) AS id"))
+            groups = groups.described_by(groups.leaders.join(named, "id", "left_semi"))
+            packed = packed.join(named, "id", "left_semi")
         # The shorter vector is listed and the other one is only looked up.
-        oriented = with_leaders(pairs.select("id_a", "id_b"), self.groups).selectExpr(
+        oriented = with_leaders(pairs.select("id_a", "id_b"), groups).selectExpr(
             *PAIR_FIGURES,
             "if(length_a <= length_b, id_a, id_b) AS id",
             "if(length_a <= length_b, id_b, id_a) AS id_other",
@@ -79,18 +91,18 @@ class SparseVectors:
             f"greatest(length_a, length_b) > {self._packed_length} AS is_long",
         )
         if not self._has_long and self.groups.count <= TASK_ROWS.of(pairs):
-            return self._meet_packed(oriented)
+            return self._meet_packed(oriented, packed)
         oriented, seen = measure(oriented, long=F.count_if("is_long"))
-        met = self._meet_packed(oriented.where("NOT is_long"))
+        met = self._meet_packed(oriented.where("NOT is_long"), packed)
         return met.union(self._meet_long(oriented.where("is_long"))) if seen.long else met
 
-    def score(self, pairs: DataFrame) -> DataFrame:
+    def score(self, pairs: DataFrame, count: int | None = None) -> DataFrame:
         """``cosine``, ``weighted_jaccard`` and the ``shared`` features of pairs of leaders.
 
-        Pairs without a shared feature are left out.
+        Pairs without a shared feature are left out. For ``count``, see ``shared_entries``.
         """
         sums = (
-            self.shared_entries(pairs)
+            self.shared_entries(pairs, count)
             .groupBy(*PAIR_FIGURES)
             .agg(
                 F.expr("count(*) AS shared"),
@@ -126,8 +138,8 @@ class SparseVectors:
         pages = entries.withColumn("page", page).repartition(*keys).groupBy(*keys, *FIGURES)
         return materialize(pages.agg(weights.alias("weights")))
 
-    def _meet_packed(self, oriented: DataFrame) -> DataFrame:
-        whole = self._packed.where(F.col("length") <= self._packed_length)
+    def _meet_packed(self, oriented: DataFrame, pages: DataFrame) -> DataFrame:
+        whole = pages.where(F.col("length") <= self._packed_length)
         packed = whole.select("id", "scale", "weights")
         hubs = {"bound": self.groups.count, "gauge": oriented}
         both = balanced_lookup(oriented, packed, "id", salt_by="id_other", **hubs)

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.scores import jaccard
-from pairloom.functions.text import shingles, words
+from pairloom.functions.scores import jaccard, shingle_jaccard
+from pairloom.functions.text import spaced_words, words
 from pairloom.operators.blended import with_cosine
 from pairloom.operators.records import canonical_pairs
 from pairloom.operators.set_joins import score_sets
@@ -123,9 +123,11 @@ def _similarities(pairs: DataFrame, items: DataFrame, entries: DataFrame) -> Dat
     """Add the ``SIMILARITIES`` to pairs of known items; null where an item lacks the feature."""
     vectors = sparse_vectors(entries)
     leaders = vectors.groups.membership().selectExpr("id", "leader AS vector")
-    views = {"token": F.col("tokens"), "spelling": shingles("title", 4), "title": words("title")}
+    views = {"token": F.col("tokens"), "title": words("title")}
     profiles = spread(items, "id").select(
-        "id", *[_hash_set(tokens).alias(name) for name, tokens in views.items()]
+        "id",
+        spaced_words("title").alias("spelling"),
+        *[_hash_set(tokens).alias(name) for name, tokens in views.items()],
     )
     overlaps = [
         F.when(
@@ -134,7 +136,9 @@ def _similarities(pairs: DataFrame, items: DataFrame, entries: DataFrame) -> Dat
         ).alias(f"{name}_jaccard")
         for name in views
     ]
-    both = with_both_sides(pairs, materialize(profiles.join(leaders, "id", "left")))
+    overlaps.append(shingle_jaccard("spelling_a", "spelling_b", 4).alias("spelling_jaccard"))
+    # All three joins are by item, so they share one shuffle of the profiles.
+    both = with_both_sides(pairs, profiles.join(leaders, "id", "left"))
     described = materialize(both.select(*pairs.columns, "vector_a", "vector_b", *overlaps))
     return with_cosine(described, vectors).drop("vector_a", "vector_b")
 
