@@ -14,10 +14,10 @@ from pairloom.operators.connectivity import (
     split_components,
 )
 from pairloom.operators.duplicates import MatchGraph, with_leaders
-from pairloom.plans.limits import require_convergence
+from pairloom.plans.limits import BROADCAST_ROWS, TASK_ROWS, require_convergence
 from pairloom.plans.ordering import first_rows
 from pairloom.plans.scratch import materialize, measure
-from pairloom.plans.skew import balanced_lookup
+from pairloom.plans.skew import balanced_lookup, narrow_lookup
 
 
 def match_components(graph: MatchGraph, ids: DataFrame) -> DataFrame:
@@ -126,6 +126,9 @@ def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> D
 
     If a group wants the label that one of its matches is about to give up, only one of the two
     moves. Every pass then raises the score between equal labels, so the labels come to rest.
+
+    Only a group that wanted to move, or that matches one, can want to in the next pass. A large
+    graph asks no other group again, so its many late passes cost little.
     """
     # Votes are whole thousandths, so that ties do not depend on the order of a sum.
     voters, size = measure(
@@ -134,14 +137,16 @@ def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> D
         )
     )
 
-    def fetch(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-        return balanced_lookup(rows, table, key, salt_by=salt_by, bound=size.rows)
+    def fetch(rows: DataFrame, table: DataFrame, key: str, *sizes: int) -> DataFrame:
+        other_end = "partner" if key == "id" else "id"
+        return narrow_lookup(rows, table, key, salt_by=other_end, sizes=sizes)
 
-    labels = materialize(voters.groupBy("id").agg(F.min("partner").alias("label")))
+    labels, groups = measure(voters.groupBy("id").agg(F.min("partner").alias("label")))
+    asked, votes = voters, size
     for passes in itertools.count():
         # A tie keeps the present label, which stops one label from creeping along a chain.
         wishes, restless = measure(
-            fetch(voters, labels.toDF("partner", "label"), "partner", "id")
+            fetch(asked, labels.toDF("partner", "label"), "partner", votes.rows, groups.rows)
             .groupBy("id", "label")
             .agg(F.expr("-sum(votes) AS against"), F.expr("min(id != partner) AS is_new"))
             .groupBy("id")
@@ -156,15 +161,21 @@ def _propagate_labels(arcs: DataFrame, leaders: DataFrame, max_passes: int) -> D
         require_convergence("label propagation", passes, max_passes)
         leaving = wishes.selectExpr("id AS partner", "held AS given_up")
         draws = [f"struct(xxhash64({end}, {passes}), {end} AS id)" for end in ("id", "partner")]
+        around = fetch(asked, wishes, "id", votes.rows, restless.rows)
         waiting = (
-            fetch(fetch(voters, wishes, "id", "partner"), leaving, "partner", "id")
+            fetch(around, leaving, "partner", votes.rows, restless.rows)
             .where("wanted = given_up")
             .selectExpr(f"greatest({', '.join(draws)}).id AS id")
         )
         moves = wishes.join(waiting.distinct(), "id", "left_anti")
+        if restless.rows <= BROADCAST_ROWS.of(moves):
+            moves = F.broadcast(moves)
         labels = materialize(
             labels.join(moves, "id", "left").selectExpr("id", "coalesce(wanted, label) AS label")
         )
+        if size.rows > TASK_ROWS.of(voters):
+            stirred, near = measure(around.selectExpr("partner AS id").distinct())
+            asked, votes = measure(fetch(voters, stirred, "id", size.rows, near.rows))
 
 
 def _search(frontier: DataFrame, arcs: DataFrame) -> DataFrame:

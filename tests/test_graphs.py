@@ -21,6 +21,7 @@ from pairloom.operators.set_joins import jaccard_between
 from pairloom.plans.limits import TASK_ROWS
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
+from tests.effort import shuffled, unbroadcast
 
 
 @pytest.fixture(params=["spark", "tight"])
@@ -138,3 +139,16 @@ def test_pivots_lose_no_connection_in_loose_clumps(spark):
     expected = [(n, min(trees.get(n, {n})), len(trees.get(n, {n}))) for n in sets]
     found = match_components(jaccard_connections(table, 0.8), table.select("id"))
     assert_same_rows(found, expected)
+
+
+def test_settled_communities_do_not_vote_again_while_a_chain_moves(spark):
+    session = unbroadcast(spark)
+    session.conf.set(TASK_ROWS.setting, "7000")
+    couples = [(n, n + 1, 0.9) for n in range(6, 4000, 2)]
+    chain, effort = [(n, n + 1, 30.0 - 2 * n) for n in range(5)], []
+    for pairs in (couples, couples + chain):
+        with shuffled(session) as moved:
+            found = rows_of(match_communities(graph_of(session, 4000, pairs), session.range(4000)))
+        effort.append(moved.rows)
+    assert_same_rows(found, [(n, 0, 6) if n < 6 else (n, n - n % 2, 2) for n in range(4000)])
+    assert effort[1] < 1.2 * effort[0]
