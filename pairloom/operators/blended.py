@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.columns import side
 from pairloom.functions.scores import SLACK, reaches
-from pairloom.operators.duplicates import MatchGraph, collapse
-from pairloom.operators.set_joins import jaccard_graph, score_sets
+from pairloom.operators.duplicates import Duplicates, MatchGraph, collapse
+from pairloom.operators.set_joins import jaccard_graph_of, score_sets
 from pairloom.operators.sparse_joins import SparseVectors, cosine_graph, sparse_vectors
 from pairloom.plans.limits import TILE_ROWS
 from pairloom.plans.scratch import materialize, measure
@@ -44,9 +44,8 @@ def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataF
     if not 0 < least < 1:
         raise ValueError(f"the threshold must be above 0.5 and at most 1, got {threshold}")
     vectors = sparse_vectors(entries)
-    with_vector = sets.join(vectors.groups.membership().selectExpr("id", "leader AS vector"), "id")
-    groups = collapse(with_vector, ["tokens", "vector"])
-    found = _candidates(groups.leaders.select("id", "tokens"), entries, least)
+    groups, by_set = _equal_rows(sets, vectors)
+    found = _candidates(by_set, sets.select("id", "tokens"), entries, least)
     leaders = groups.leaders.select("id", "members", "vector")
     pairs = with_both_sides(found, leaders, bound=groups.count)
     links = with_cosine(materialize(pairs), vectors).selectExpr(
@@ -62,6 +61,21 @@ def blended_join(sets: DataFrame, entries: DataFrame, threshold: float) -> DataF
     return graph.pairs(jaccard=F.lit(1.0), cosine=F.lit(1.0))
 
 
+def _equal_rows(sets: DataFrame, vectors: SparseVectors) -> tuple[Duplicates, Duplicates]:
+    """The groups of rows with equal sets and vectors, and their leaders grouped by ``tokens``.
+
+    Sets and vectors are named by their leaders here, so tokens are not shuffled with each grouping.
+    """
+    distinct = collapse(sets, ["tokens"])
+    set_ids = distinct.membership().selectExpr("id", "leader AS set_id")
+    vector_ids = vectors.groups.membership().selectExpr("id", "leader AS vector")
+    groups = collapse(materialize(set_ids.join(vector_ids, "id")), ["set_id", "vector"])
+    by_set = collapse(groups.leaders, ["set_id"])
+    tokens = distinct.leaders.selectExpr("id AS set_id", "tokens")
+    described = materialize(by_set.leaders.join(tokens, "set_id").drop("set_id"))
+    return groups, by_set.described_by(described)
+
+
 def _with_listed_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
     """``with_cosine`` for two different vectors of any length."""
     keyed = pairs.selectExpr(
@@ -73,13 +87,13 @@ def _with_listed_cosine(pairs: DataFrame, vectors: SparseVectors) -> DataFrame:
     return keyed.join(cosines, ["low", "high"], "left").fillna(0.0, ["cosine"]).drop("low", "high")
 
 
-def _candidates(sets: DataFrame, entries: DataFrame, least: float) -> DataFrame:
+def _candidates(by_set: Duplicates, sets: DataFrame, entries: DataFrame, least: float) -> DataFrame:
     """Pairs, with their Jaccard ``score``, among which are all whose two scores reach ``least``.
 
     Either score can find them. Tokens do, except among rows whose set very many rows have: those
     are told apart by their vectors.
     """
-    by_tokens, crowd = jaccard_graph(sets, least), TILE_ROWS.of(sets)
+    by_tokens, crowd = jaccard_graph_of(by_set, least), TILE_ROWS.of(sets)
     found = by_tokens.widen(by_tokens.with_loops().where(f"least(members_a, members_b) <= {crowd}"))
     if by_tokens.groups.largest <= crowd:
         return found

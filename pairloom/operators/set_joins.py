@@ -77,7 +77,12 @@ def jaccard_scores(sets: DataFrame, scheme: str = "affine") -> DataFrame:
 def jaccard_graph(sets: DataFrame, threshold: float) -> MatchGraph:
     """The sets whose Jaccard score is at least ``threshold``, as a graph for further analysis."""
     require_share(threshold)
-    groups = collapse(sets, ["tokens"])
+    return jaccard_graph_of(collapse(sets, ["tokens"]), threshold)
+
+
+def jaccard_graph_of(groups: Duplicates, threshold: float) -> MatchGraph:
+    """``jaccard_graph`` of rows that are already grouped by their ``tokens``."""
+    require_share(threshold)
     return _graph_at(groups, TokenOrder.learn(groups.leaders), threshold)
 
 

@@ -29,6 +29,7 @@ from pairloom.plans.skew import (
     join_crowded,
     salted_lookup,
     store_for_join,
+    totals_by,
 )
 
 # Extreme vectors are scaled by a power of two, which is exact, so that squares stay in range.
@@ -178,8 +179,8 @@ class SparseVectors:
 
 def sparse_vectors(entries: DataFrame) -> SparseVectors:
     """Prepare entries for scoring. Vectors with a non-finite or no non-zero weight are left out."""
-    entries = materialize(entries.where("weight != 0"))
-    profiles, figures = measure(_profiles(entries), longest=F.max("length"))
+    entries, size = measure(entries.where("weight != 0"))
+    profiles, figures = measure(_profiles(entries, size.rows), longest=F.max("length"))
     groups = collapse(profiles, ["digest0", "digest1"], carry=FIGURES)
     return SparseVectors(groups, entries, figures.longest)
 
@@ -277,10 +278,12 @@ def match_evidence(entries: DataFrame, threshold: float, count: int) -> DataFram
     return graph.widen(evidence)
 
 
-def _profiles(entries: DataFrame) -> DataFrame:
+def _profiles(entries: DataFrame, count: int) -> DataFrame:
     """One row per finite vector. Vectors with the same 128-bit digest are taken to be equal."""
     # Each half feeds the hash in its own order, so the halves do not collide together.
-    sums = entries.groupBy("id").agg(
+    sums = totals_by(
+        entries,
+        "id",
         F.expr("bit_xor(xxhash64(feature, weight)) AS digest0"),
         F.expr("bit_xor(xxhash64(weight, 1, feature)) AS digest1"),
         F.expr("count(*) AS length"),
@@ -289,6 +292,7 @@ def _profiles(entries: DataFrame) -> DataFrame:
         F.expr("sum(pow(weight * pow(2, -600), 2)) AS shrunk"),
         F.expr("sum(pow(weight, 2)) AS plain"),
         F.expr("sum(pow(weight * pow(2, 600), 2)) AS grown"),
+        bound=count,
     )
     norm = "sqrt(CASE WHEN scale < 1 THEN shrunk WHEN scale > 1 THEN grown ELSE plain END) AS norm"
     return (

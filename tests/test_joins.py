@@ -21,6 +21,7 @@ from pairloom.functions.edits import edits_within
 from pairloom.functions.text import shingles, words
 from pairloom.operators import approximate, set_joins
 from pairloom.operators.approximate import estimate_match_counts
+from pairloom.operators.blended import blended_join
 from pairloom.operators.blocking import rule_candidates
 from pairloom.operators.cosine import cosine_join
 from pairloom.operators.dense_joins import approx_neighbours, dense_cosine_between, exact_neighbours
@@ -34,7 +35,7 @@ from pairloom.operators.vector_groups import learn_groups
 from pairloom.plans.limits import BROADCAST_ROWS
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
-from tests.effort import shuffled
+from tests.effort import shuffled, unbroadcast
 
 VECTORS = [[3.0, 4, 0], [6.0, 8, 0], [1.0, 0, 0], [0.0, 0, 2], [-3.0, -4, 0]]
 
@@ -452,3 +453,14 @@ def test_short_and_long_sets_find_each_other_by_min_hashes(spark):
     sets = {n: frozenset(map(str, range(n + 1))) for n in range(70)}
     graph = approximate.approx_jaccard_graph(as_sets(spark, map(sorted, sets.values())), 0.6, 1e-9)
     assert_same_rows(graph.pairs(), brute.jaccard_pairs(sets, 0.6))
+
+
+def test_a_blended_join_shuffles_a_set_once_for_all_the_items_that_have_it(spark):
+    session = unbroadcast(spark)
+    tokens = "transform(sequence(1, 50), n -> sha2(concat(id div 10, '-', n), 512))"
+    sets = sets_of(session.range(1000), "id", F.expr(tokens))
+    entries = session.range(1, 1000).selectExpr("id", "id div 2 AS feature", "1D + id % 3 weight")
+    with shuffled(session) as moved:
+        found = rows_of(blended_join(sets, entries, 0.8))
+    assert_same_rows(found, [(n, n + 1, 1.0, 1.0, 1.0) for n in range(2, 1000, 2)])
+    assert moved.bytes < 1000 * 50 * 128

@@ -26,6 +26,7 @@ from pairloom.plans.skew import (
     salted_lookup,
     tile_crowded,
     tile_triangle,
+    totals_by,
     with_both_sides,
 )
 from pairloom.queries.catalogue import all_queries
@@ -246,3 +247,13 @@ def test_different_features_with_one_hash_stay_in_different_groups(tight):
     rows = tight.range(12).selectExpr("id", "array(greatest(id, 2)) AS tokens")
     rows = rows.union(tight.range(12, 13).selectExpr("id", "array(2L, NULL)"))
     assert_same_rows(collapse(rows, ["tokens"]).repeated, [(n, 0, 3) for n in range(3)])
+
+
+def test_only_crowded_keys_are_summed_before_the_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.setting, "1000")
+    rows = session.range(20_000).selectExpr("if(id < 100, id % 50, -1) AS key")
+    with shuffled(session) as moved:
+        found = rows_of(totals_by(rows, "key", F.count("*")))
+    assert_same_rows(found, [(-1, 19_900), *[(key, 2) for key in range(50)]])
+    assert moved.rows < 200
