@@ -446,7 +446,7 @@ def test_min_hash_keys_of_short_sets_take_few_bytes(spark):
     with mock.patch("pairloom.plans.skew.ROWS_PER_TASK", 2000), shuffled(spark) as moved:
         found = rows_of(approximate.approx_jaccard_graph(sets, 0.6).pairs())
     assert_same_rows(found, [(n, n + 5000, 19 / 21) for n in range(100)])
-    assert moved.bytes < 40 * moved.rows
+    assert moved.bytes < 32 * moved.rows
 
 
 def test_short_and_long_sets_find_each_other_by_min_hashes(spark):
