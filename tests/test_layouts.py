@@ -346,5 +346,5 @@ def test_the_copies_shown_are_the_first_of_all_copies(spark, scheme, count):
 def test_the_records_of_all_pair_keys_take_little_room(spark, tmp_path):
     pairs = pair_records(numbered(spark, 4000), layout_for("naive", 4000))
     apart = pairs.where("k1 <= 1000 AND k2 > 2000").select("k1", "k2", "id_a", "id_b")
-    assert written_bytes(apart, tmp_path / "pairs") < 1000 * 2000
+    assert written_bytes(apart, tmp_path / "pairs") < 1000 * 2000 / 2
     assert spark.read.parquet(str(tmp_path / "pairs")).count() == 1000 * 2000
