@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pairloom.functions.scores import edit_similarity
@@ -36,6 +37,7 @@ from pairloom.operators.records import (
 )
 from pairloom.plans.layouts import layout_for
 from pairloom.plans.primes import NoFittingPrime, fitting_prime, prime_at_least
+from pairloom.plans.skew import ROWS_PER_TASK
 from pairloom.sources.synthetic import synthetic_records
 from tests.compare import assert_same_rows, rows_of
 from tests.effort import shuffled, written_bytes
@@ -279,6 +281,26 @@ def test_copies_with_their_ids_take_little_room(spark, tmp_path):
     assert_same_rows(partners, [(n, math.comb(2001, 2) - n) for n in range(1, 2001)])
 
 
+@pytest.mark.parametrize("count", [1009, 2016, 5000])
+def test_a_record_is_shuffled_once_however_many_keys_it_has(spark, count):
+    copies = replicate(numbered(spark, count), layout_for("naive", count))
+    seen = Observation()
+    figures = [F.count("*").alias("rows"), F.expr("sum(k2 - k1) AS gaps")]
+    with shuffled(spark) as moved:
+        copies.observe(seen, *figures).write.format("noop").mode("append").save()
+    assert seen.get == {"rows": count * (count - 1), "gaps": 2 * math.comb(count + 1, 3)}
+    assert moved.rows == count
+
+
+def test_many_copies_come_in_bounded_tasks_and_take_under_a_fifth_of_a_byte(spark, tmp_path):
+    copies = replicate(numbered(spark, 4000), layout_for("naive", 4000))
+    rows = copies.selectExpr("k1", "k2", "left(md5(string(id)), 12) AS payload")
+    assert written_bytes(rows, tmp_path / "copies") < 4000 * 3999 / 5
+    tasks = dict(rows_of(copies.groupBy(F.spark_partition_id()).count()))
+    assert sum(tasks.values()) == 4000 * 3999
+    assert max(tasks.values()) < 1.5 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("count, page_rows", [(3000, 10), (2990, 7), (61, 2)])
 def test_groups_are_paged_before_they_are_copied(spark, count, page_rows):
     grouped = layout_for("grouped", count)
